@@ -1,0 +1,52 @@
+"""Small files and folder listings on any file system that the session can reach."""
+
+import json
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, in name order, that matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def publish_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file so that readers see all of it or none of it.
+
+    Raises ``FileExistsError`` if another writer got there first.
+    """
+    folder, _, name = path.rpartition("/")
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)

@@ -1,0 +1,20 @@
+"""Tables of settings and summaries that start out as Python values."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a Spark schema string."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A table in one partition. Built from Arrow, its size is known and it needs no Python task."""
+    columns = arrow_schema(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns)).coalesce(1)

@@ -7,6 +7,7 @@ from mulescope.jobs.outcome import Outcome
 from mulescope.plans.scratch import materialize
 from mulescope.sources import deliveries, ledger_store
 from mulescope.sources.inputs import Inputs
+from mulescope.sources.outputs import write_parquet
 from mulescope.sources.store import Store
 
 TRANSFERS = "transfers.parquet"
@@ -17,24 +18,31 @@ def read_files(spark: SparkSession, input_dir: str, output_dir: str) -> Outcome:
     """Turn delivered files into typed transfers, and quarantine the lines that cannot be read."""
     checked = materialize(deliveries.check_lines(Inputs(spark, input_dir).delivered_lines))
     transfers = deliveries.accepted_transfers(checked)
-    transfers.write.parquet(f"{output_dir}/{TRANSFERS}", mode="overwrite")
-    deliveries.rejected_lines(checked).write.parquet(f"{output_dir}/{QUARANTINE}", mode="overwrite")
+    write_parquet(transfers, f"{output_dir}/{TRANSFERS}")
+    write_parquet(deliveries.rejected_lines(checked), f"{output_dir}/{QUARANTINE}")
     statuses = checked.where(F.col("status").isNotNull()).groupBy("status").count()
     return Outcome(transfers, {"lines": dict(statuses.collect())})
 
 
 def append_files(spark: SparkSession, input_dir: str, output_dir: str) -> Outcome:
-    """Add delivered files to the ledger stored in the output folder, each file exactly once.
+    """Add delivered files to the ledger stored in the output folder, each file exactly once."""
+    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
+    changed = load_deliveries(store, inputs)
+    return Outcome(ledger_store.daily_totals(store), {"version": store.version, "changed": changed})
+
+
+def load_deliveries(store: Store, inputs: Inputs) -> bool:
+    """Load the files that the store has not seen, and say whether there were any.
 
     A new store starts as the input ledger. Transfers, quarantine and the record of loaded files are
     committed together, so a load that is cut off can simply be run again.
     """
-    inputs, store = Inputs(spark, input_dir), Store(spark, output_dir)
     if not store.has(ledger_store.TRANSFERS):
         with store.transaction() as transaction:
             ledger_store.append_transfers(transaction, inputs.ledger)
     lines = ledger_store.unloaded_lines(store, inputs.delivered_lines)
-    if lines is not None:
-        with store.transaction() as transaction:
-            ledger_store.append_transfers(transaction, ledger_store.take_delivery(transaction, lines))
-    return Outcome(ledger_store.daily_totals(store), {"version": store.version, "changed": lines is not None})
+    if lines is None:
+        return False
+    with store.transaction() as transaction:
+        ledger_store.append_transfers(transaction, ledger_store.take_delivery(transaction, lines))
+    return True

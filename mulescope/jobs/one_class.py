@@ -43,7 +43,7 @@ def run(
     scores = forest.score(profiles).select("cohort", "acct", "score")
     scores = materialize(_with_unprofiled(scores, inputs.predict) if keep_missing else scores)
     detector = Detector(forest, score_thresholds(scores.where(is_alert)))
-    labels = flag_at_levels(scores, detector.thresholds).fillna(0, ["label"])
+    labels = flag_at_levels(scores, detector.thresholds, flag_inliers).fillna(0, ["label"])
     submitted = labels.where(F.col("cohort") == PREDICT)
 
     write_csv(profiles.selectExpr("cohort", *POOLED_FEATURES, "acct"), f"{output_dir}/{PROFILES}", ["cohort"])

@@ -17,7 +17,8 @@ _MIN_GAIN = 1e-6
 # A block holds as many trees as together take this many whole Newton steps.
 _STEPS_PER_BLOCK = 2.5
 
-Split = tuple[int, int, float]
+# Rows times trees that are routed at once; this many fit in a processor's cache.
+_ROUTED_CELLS = 2**17
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class BoostingSettings:
     min_leaf_hessian: float = 1.0
 
     def __post_init__(self) -> None:
-        if not (self.trees > 0 and self.learning_rate > 0 and self.l2 > 0):
-            raise ValueError("trees, learning_rate and l2 must be positive")
+        if min(self.trees, self.learning_rate, self.max_depth, self.l2, self.min_leaf_hessian) <= 0:
+            raise ValueError("all settings must be positive")
         if not 2 <= self.max_leaves <= 256:
             raise ValueError("max_leaves must be from 2 to 256")
 
@@ -51,29 +52,25 @@ class Trees(NamedTuple):
     threshold: np.ndarray
     value: np.ndarray
 
-    @classmethod
-    def blank(cls, trees: int, leaves: int) -> "Trees":
-        """Trees without splits that predict 0."""
-        shape = (trees, leaves)
-        parent, feature = np.full(shape, -1, np.int16), np.zeros(shape, np.int16)
-        return cls(parent, feature, np.zeros(shape, np.float32), np.zeros(shape))
-
-    def leaves(self, tree: int, values: np.ndarray) -> np.ndarray:
-        """The leaf of one tree that each row falls into."""
-        leaves = np.zeros(values.shape[1], np.uint8)
-        splits = [part[tree, 1:].tolist() for part in (self.parent, self.feature, self.threshold)]
-        for leaf, (parent, feature, threshold) in enumerate(zip(*splits), start=1):
-            if parent < 0:
-                break
-            moves = (leaves == parent) & (values[feature] > threshold)
-            leaves += moves.view(np.uint8) * (leaf - parent)
-        return leaves
+    def route(self, trees: range, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Yield each of the given trees with the leaf that each row falls into."""
+        step = max(1, _ROUTED_CELLS // max(1, values.shape[1]))
+        for start in range(0, len(trees), step):
+            some = trees[start : start + step]
+            parent, feature, threshold = (part[some] for part in self[:3])
+            leaves = np.zeros((len(some), values.shape[1]), np.uint8)
+            jump = np.where(parent < 0, 0, np.arange(parent.shape[1]) - parent).astype(np.uint8)
+            for leaf in np.flatnonzero(jump.any(axis=0)):
+                moves = values[feature[:, leaf]] > threshold[:, leaf, None]
+                moves &= leaves == parent[:, leaf, None].astype(np.uint8)
+                leaves += moves.view(np.uint8) * jump[:, leaf, None]
+            yield from zip(some, leaves, strict=True)
 
     def margins(self, values: np.ndarray, trees: int | None = None) -> np.ndarray:
         """Each row's log-odds under the first ``trees`` trees, or under all."""
         margins = np.zeros(values.shape[1])
-        for tree, leaf_values in enumerate(self.value[:trees]):
-            margins += leaf_values.take(self.leaves(tree, values))
+        for tree, leaves in self.route(range(len(self.value))[:trees], values):
+            margins += self.value[tree].take(leaves)
         return margins
 
 
@@ -82,106 +79,11 @@ def probability(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margins, -700)))
 
 
-class ShardDescent:
-    """Newton boosting of the weighted logistic loss, on one of ``shards`` like shards of the rows.
-
-    The shard bears its share of the regularisation, so its steps estimate those of the whole table.
-    """
-
-    def __init__(
-        self,
-        labels: np.ndarray,
-        weights: np.ndarray,
-        margins: np.ndarray,
-        settings: BoostingSettings,
-        shards: int,
-    ) -> None:
-        self._labels, self._weights, self._margins = labels, weights, margins
-        self._settings = settings
-        self._l2 = settings.l2 / shards
-        self._min_hessian = settings.min_leaf_hessian / shards
-        self._differentiate()
-
-    def step(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sum the gradients and Hessians in each leaf of a tree, then take the shard's step."""
-        leaves = leaves.astype(np.intp)
-        gradient = np.bincount(leaves, self._gradients, 1)
-        hessian = np.bincount(leaves, self._hessians, 1)
-        self._margins -= (self._settings.learning_rate * gradient / (hessian + self._l2))[leaves]
-        self._differentiate()
-        return gradient, hessian
-
-    def grow(self, bins: np.ndarray, edges: np.ndarray) -> tuple[list[Split], np.ndarray]:
-        """The splits (parent, feature, threshold) of the next tree, and each row's leaf in it.
-
-        ``edges`` holds each feature's upper bin edges, and ``bins``, by rows and features, the flat
-        index of a value's edge.
-        """
-        settings = self._settings
-        splits, leaves, candidates = [], np.zeros(len(bins), np.uint8), []
-
-        def consider(children: tuple, rows: tuple, sums: np.ndarray, depth: int) -> None:
-            gains, cuts = self._best_cuts(sums)
-            for i, (gain, cut) in enumerate(zip(gains.tolist(), cuts.tolist())):
-                if gain > _MIN_GAIN:
-                    heapq.heappush(candidates, (-gain, children[i], cut, depth, rows[i], sums[:, i]))
-
-        everything = np.arange(len(bins))
-        consider((0,), (everything,), self._sums_up_to(bins, everything, edges.shape)[:, None], 1)
-        while candidates and len(splits) + 1 < settings.max_leaves:
-            _, parent, cut, depth, rows, sums = heapq.heappop(candidates)
-            feature = cut // edges.shape[1]
-            splits.append((parent, feature, edges.item(cut)))
-            above = bins[rows, feature] > cut
-            halves = [(parent, rows[~above]), (len(splits), rows[above])]
-            leaves[halves[1][1]] = len(splits)
-            if depth < settings.max_depth:
-                children, child_rows = zip(*sorted(halves, key=lambda half: len(half[1])))
-                both = np.empty((2, 2, *edges.shape))
-                both[:, 0] = self._sums_up_to(bins, child_rows[0], edges.shape)
-                np.subtract(sums, both[:, 0], out=both[:, 1])
-                consider(children, child_rows, both, depth + 1)
-        return splits, leaves
-
-    def _differentiate(self) -> None:
-        predicted = probability(self._margins)
-        self._gradients = self._weights * (predicted - self._labels)
-        self._hessians = self._weights * predicted * (1 - predicted)
-
-    def _sums_up_to(self, bins: np.ndarray, rows: np.ndarray, shape: tuple) -> np.ndarray:
-        """The rows' gradient and Hessian sums up to each edge of each feature."""
-        cells = bins.take(rows, axis=0).ravel()
-        sums = np.empty((2, *shape))
-        for values, out in zip((self._gradients, self._hessians), sums):
-            histogram = np.bincount(cells, values.take(rows).repeat(shape[0]), out.size)
-            histogram.reshape(shape).cumsum(axis=1, out=out)
-        return sums
-
-    def _best_cuts(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each of a few leaves, the greatest gain and the flat index of the edge that gives it."""
-        gradient, hessian = sums.reshape(2, sums.shape[1], -1)
-        all_gradient, all_hessian = gradient[:, -1:], hessian[:, -1:]
-        hessian_above = all_hessian - hessian
-        fit = gradient**2 / (hessian + self._l2)
-        fit += (all_gradient - gradient) ** 2 / (hessian_above + self._l2)
-        unsplit = fit[:, -1].copy()
-        fit *= np.minimum(hessian, hessian_above) >= self._min_hessian
-        return fit.max(axis=1) - unsplit, fit.argmax(axis=1)
-
-
-def quantile_bins(values: np.ndarray, count: int = _BINS) -> tuple[np.ndarray, np.ndarray]:
-    """The ``bins`` and ``edges`` for ``ShardDescent.grow``, with about equally many rows per bin."""
-    rows = values.shape[1]
-    edges = np.sort(values, axis=1)[:, (np.arange(1, count + 1) * rows - 1) // count]
-    places = [i * count + np.searchsorted(edges[i], column) for i, column in enumerate(values)]
-    return np.stack(places, axis=1), edges
-
-
 class Shard(NamedTuple):
-    """One of ``count`` random parts of the training table."""
+    """One of ``among`` random parts of the training table."""
 
     number: int
-    count: int
+    among: int
     values: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
@@ -200,24 +102,94 @@ class Progress(NamedTuple):
         """Yield (tree, leaf, gradient, Hessian, parent, feature, threshold) for one shard.
 
         The leaves of the previous block get their sums. If it is this shard's turn to search, the
-        leaves of the next block get their splits.
+        leaves of the next block get their splits. Until the sums of all shards are known, the shard
+        takes its own Newton steps, bearing its share of the regularisation.
         """
+        settings = self.settings
         rows = np.flatnonzero(shard.folds != self.held_out)
-        measured = self.settings.block(turn - 1)
-        searched = self.settings.block(turn) if shard.number == turn % shard.count else ()
+        measured = settings.block(turn - 1)
+        searched = settings.block(turn) if shard.number == turn % shard.among else ()
         if not len(rows) or not (measured or searched):
             return
-        values, labels = shard.values[np.ix_(self.columns, rows)], shard.labels[rows]
+        values, labels = shard.values[self.columns].take(rows, axis=1), shard.labels[rows]
         weights = np.where(labels, self.positive_weight, 1.0)
         margins = self.trees.margins(values, measured.start)
-        descent = ShardDescent(labels, weights, margins, self.settings, shard.count)
-        for tree in measured:
-            gradients, hessians = descent.step(self.trees.leaves(tree, values))
-            for leaf, sums in enumerate(zip(gradients.tolist(), hessians.tolist())):
+
+        def derivatives() -> np.ndarray:
+            predicted = probability(margins)
+            return weights * [predicted - labels, predicted * (1 - predicted)]
+
+        def step(leaves: np.ndarray, slopes: np.ndarray) -> Iterator[tuple[float, float]]:
+            leaves = leaves.astype(np.intp, copy=False)
+            gradient, hessian = (np.bincount(leaves, slope) for slope in slopes)
+            change = -settings.learning_rate * gradient / (hessian + settings.l2 / shard.among)
+            margins[:] += change.take(leaves)
+            return zip(gradient.tolist(), hessian.tolist(), strict=True)
+
+        for tree, leaves in self.trees.route(measured, values):
+            for leaf, sums in enumerate(step(leaves, derivatives())):
                 yield tree, leaf, *sums, None, None, None
-        binned = quantile_bins(values) if searched else None
+        search = SplitSearch(values, settings, shard.among) if searched else None
         for tree in searched:
-            splits, leaves = descent.grow(*binned)
-            descent.step(leaves)
+            slopes = derivatives()
+            splits, leaves = search.grow(slopes)
+            step(leaves, slopes)
             for leaf, split in enumerate(splits, start=1):
                 yield tree, leaf, None, None, *split
+
+
+class SplitSearch:
+    """Finds splits from histograms over the quantiles of one of ``shards`` like shards."""
+
+    def __init__(self, values: np.ndarray, settings: BoostingSettings, shards: int) -> None:
+        self._values, self._settings = values, settings
+        self._l2, self._min_hessian = settings.l2 / shards, settings.min_leaf_hessian / shards
+        ranks = (np.arange(1, _BINS + 1) * values.shape[1] - 1) // _BINS
+        self._edges = np.sort(values, axis=1)[:, ranks]
+        # By rows and features, the flat index of the lowest edge that a value does not exceed.
+        places = [i * _BINS + self._edges[i].searchsorted(column) for i, column in enumerate(values)]
+        self._bins = np.stack(places, axis=1)
+
+    def grow(self, slopes: np.ndarray) -> tuple[list[tuple], np.ndarray]:
+        """From gradients and Hessians, a tree's (parent, feature, threshold)s and each row's leaf."""
+        settings, leaves = self._settings, np.zeros(len(self._bins), np.intp)
+        splits, candidates = [], []
+
+        def consider(parts: list[tuple], sums: np.ndarray, depth: int) -> None:
+            for i, ((leaf, rows), (gain, cut)) in enumerate(zip(parts, self._best_cuts(sums))):
+                if gain > _MIN_GAIN:
+                    heapq.heappush(candidates, (-gain, leaf, cut, depth, rows, sums[:, i]))
+
+        sums = np.empty((2, 1, *self._edges.shape))
+        self._sum_up_to_edges(self._bins, slopes, out=sums[:, 0])
+        consider([(0, np.arange(len(leaves)))], sums, 1)
+        while candidates and len(splits) + 1 < settings.max_leaves:
+            _, parent, cut, depth, rows, whole = heapq.heappop(candidates)
+            feature, threshold = cut // _BINS, self._edges.item(cut)
+            splits.append((parent, feature, threshold))
+            above = self._values[feature].take(rows) > threshold
+            stayed, moved = rows.compress(~above), rows.compress(above)
+            leaves[moved] = len(splits)
+            if depth < settings.max_depth:
+                # Only the smaller half is summed; the other is what is left of the whole.
+                halves = sorted([(parent, stayed), (len(splits), moved)], key=lambda half: len(half[1]))
+                fewer, sums = halves[0][1], np.empty((2, 2, *self._edges.shape))
+                self._sum_up_to_edges(self._bins.take(fewer, 0), slopes.take(fewer, 1), out=sums[:, 0])
+                np.subtract(whole, sums[:, 0], out=sums[:, 1])
+                consider(halves, sums, depth + 1)
+        return splits, leaves
+
+    @staticmethod
+    def _sum_up_to_edges(bins: np.ndarray, slopes: np.ndarray, out: np.ndarray) -> None:
+        for slope, sums in zip(slopes, out):
+            histogram = np.bincount(bins.ravel(), slope.repeat(bins.shape[1]), sums.size)
+            histogram.reshape(sums.shape).cumsum(axis=1, out=sums)
+
+    def _best_cuts(self, sums: np.ndarray) -> Iterator[tuple[float, int]]:
+        """For each leaf, the greatest gain and the flat index of the edge that gives it."""
+        below = sums.reshape(2, sums.shape[1], -1)
+        above = below[:, :, -1:] - below
+        fits = below[0] ** 2 / (below[1] + self._l2) + above[0] ** 2 / (above[1] + self._l2)
+        allowed = fits * (np.minimum(below[1], above[1]) >= self._min_hessian)
+        for i, cut in enumerate(allowed.argmax(axis=1).tolist()):
+            yield allowed.item(i, cut) - fits.item(i, -1), cut

@@ -7,6 +7,9 @@ Spark deals the accounts into shards of bounded size. Trees are added in blocks,
 * every shard sums its gradients in the leaves of the block found before, and Spark adds these up,
   so every leaf's value and every split's gain come from all rows.
 
+Positives are rare, so each is dealt to several shards with a matching part of its weight. Totals
+stay as they are, and no search is short of examples.
+
 A fit of 200 trees takes nine passes, and all the fits of a sweep share them. Spark ML's booster
 takes one pass per level of each tree, or 1,200 for each such fit.
 """
@@ -16,14 +19,13 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mulescope.errors import NotEnoughData
@@ -40,7 +42,7 @@ from mulescope.sources.store import Store, Transaction
 # Tasks get this code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(boosted_trees)
 
-# The two models that are compared.
+# The two models that are compared. With 30 leaves, a depth of 29 is no limit.
 PRESETS = {
     DEPTHWISE: BoostingSettings(trees=200, learning_rate=0.1, max_depth=6, max_leaves=2**6),
     LEAF_CAPPED: BoostingSettings(trees=300, learning_rate=0.05, max_depth=29, max_leaves=30),
@@ -48,10 +50,10 @@ PRESETS = {
 
 SHARD_ROWS = 250_000
 
-_MIN_SHARDS = 2
+_MIN_SHARDS = 3
 _MAX_FIT_GROUPS = 32
 
-_SHARD_SCHEMA = "shard int, `values` binary, labels binary, folds binary"
+_SHARD_SCHEMA = "shard int, features binary, labels binary, folds binary"
 _LEAF_SCHEMA = (
     "fit int, seconds double, tree int, leaf int, gradient double, hessian double, "
     "parent int, feature int, threshold double"
@@ -70,7 +72,7 @@ _LEAF_TOTALS = {
 
 @dataclass(frozen=True)
 class Fit:
-    """A model to be fitted: on these features, and on all rows or all but those of one ``fold``."""
+    """A model to be fitted: on these features, and on all rows or all but one ``fold``."""
 
     settings: BoostingSettings
     features: Sequence[str]
@@ -89,15 +91,15 @@ class Booster:
     @classmethod
     def load(cls, store: Store) -> Self:
         """The model that was last saved in a store."""
-        about = store.note("booster")
-        leaves = store.read("booster").toArrow().sort_by([("tree", "ascending"), ("leaf", "ascending")])
+        table, about = store.read("booster"), store.note("booster")
+        leaves = table.toArrow().sort_by([("tree", "ascending"), ("leaf", "ascending")])
         trees = Trees(*[leaves[name].to_numpy().reshape(about["shape"]) for name in Trees._fields])
         return cls(about["features"], trees, about["gains"], about["seconds"])
 
     def save(self, transaction: Transaction) -> None:
         """Write the trees as a table of leaves, together with the feature list."""
         shape = self.trees.value.shape
-        arrays = dict(zip(("tree", "leaf"), np.indices(shape))) | self.trees._asdict()
+        arrays = dict(zip(("tree", "leaf"), np.indices(shape), strict=True)) | self.trees._asdict()
         leaves = pa.table({name: array.ravel() for name, array in arrays.items()})
         transaction.replace("booster", transaction.store.spark.createDataFrame(leaves).coalesce(1))
         about = {"features": self.features, "gains": self.gains, "seconds": self.seconds}
@@ -111,7 +113,7 @@ class Booster:
 def probabilities(boosters: Sequence[Booster]) -> Column:
     """An array of each model's probability of label 1, from one transfer of the row to Python."""
     features = _all_features(boosters)
-    models = [([features.index(name) for name in model.features], model.trees) for model in boosters]
+    models = [(list(map(features.index, booster.features)), booster.trees) for booster in boosters]
 
     @F.pandas_udf("array<double>")
     def predict(rows: pd.DataFrame) -> pd.Series:
@@ -119,7 +121,7 @@ def probabilities(boosters: Sequence[Booster]) -> Column:
         margins = np.stack([trees.margins(values[columns]) for columns, trees in models], axis=1)
         return pd.Series(list(boosted_trees.probability(margins)))
 
-    return predict(F.struct(*_model_inputs(features)))
+    return predict(F.expr(f"struct({', '.join(_model_inputs(features))})"))
 
 
 def score_with_each(labelled: DataFrame, boosters: Sequence[Booster]) -> DataFrame:
@@ -135,90 +137,99 @@ def score_with_each(labelled: DataFrame, boosters: Sequence[Booster]) -> DataFra
 def fit_boosters(
     labelled: DataFrame, fits: Sequence[Fit], seed: int = SEED, shard_rows: int = SHARD_ROWS
 ) -> list[Booster]:
-    """Fit models on a table of ``account``, ``label``, features and, if any is held out, ``fold``.
+    """Fit models on a table of ``account``, ``label``, features and, if one is held out, ``fold``.
 
-    In each fit the positives together weigh as much as the negatives. A model depends on its own
-    rows, settings and the seed, but not on their order or on the other fits.
+    In each fit the positives together weigh as much as the negatives. A model does not depend on
+    the order or partitioning of the rows, nor on the other fits.
     """
     if not fits:
         return []
-    if not all(fit.features for fit in fits):
-        raise NotEnoughData("a model needs at least one feature")
     if all(fit.held_out is None for fit in fits):
         labelled = labelled.withColumn("fold", F.lit(0))
-    fold_sizes = labelled.groupBy("fold").agg(*named(CLASS_COUNTS)).collect()
+    folds = labelled.groupBy("fold").agg(*named(CLASS_COUNTS)).collect()
+    weights = [_positive_weight(fit, folds) for fit in fits]
+
+    classes = _class_counts(folds)
+    shard_count = max(_MIN_SHARDS, math.ceil(sum(classes) / shard_rows))
+    # The copies of positives make a shard at most a quarter larger.
+    copies = min(shard_count, 1 + shard_count * shard_rows // (4 * classes.positives))
     features = _all_features(fits)
-    runs = [_Run(fit, features, fold_sizes) for fit in fits]
-    rows = sum(fold.positives + fold.negatives for fold in fold_sizes)
-    shard_count = max(_MIN_SHARDS, math.ceil(rows / shard_rows))
-    shards = _pack_shards(labelled, features, shard_count, seed)
-    for turn in count():
-        active = [run for run in runs if turn == 0 or run.progress.settings.block(turn - 1)]
-        if not active:
-            return [run.booster() for run in runs]
+    shards = _pack_shards(labelled, features, shard_count, copies, seed)
+
+    runs = [_Run(fit, features, weight / copies) for fit, weight in zip(fits, weights, strict=True)]
+    active, turn = runs, 0
+    while active:
         totals = _take_turn(shards, shard_count, [run.progress for run in active], turn)
         for position, leaves in totals.groupby("fit"):
-            active[position].record(leaves, turn)
+            active[position].record(leaves.to_records())
+        active = [run for run in active if run.progress.settings.block(turn)]
+        turn += 1
+    return [run.booster() for run in runs]
 
 
 class _Run:
-    """One fit between the turns: it turns the totals over all shards into leaf values and gains."""
-
-    def __init__(self, fit: Fit, all_features: list[str], fold_sizes: list) -> None:
-        kept = [fold for fold in fold_sizes if fold.fold != fit.held_out]
-        classes = ClassCounts(sum(f.positives for f in kept), sum(f.negatives for f in kept))
-        if not all(classes):
-            raise NotEnoughData("a model needs accounts of both classes")
-        self._features = list(fit.features)
-        self._gains = np.zeros(len(fit.features))
+    """One fit between the turns: it makes leaf values and gains of the totals over all shards."""
+
+    def __init__(self, fit: Fit, all_features: list[str], positive_weight: float) -> None:
+        shape = (fit.settings.trees, fit.settings.max_leaves)
+        parent, feature = np.full(shape, -1, np.int16), np.zeros(shape, np.int16)
+        self._fit = fit
+        self._trees = Trees(parent, feature, np.zeros(shape, np.float32), np.zeros(shape))
+        self._sums = np.zeros((2, *shape))
         self._seconds = 0.0
-        self.progress = Progress(
-            fit.settings,
-            [all_features.index(name) for name in fit.features],
-            fit.held_out,
-            classes.positive_weight,
-            Trees.blank(fit.settings.trees, fit.settings.max_leaves),
-        )
-
-    def record(self, leaves: pd.DataFrame, turn: int) -> None:
-        """Take in the splits of the turn's block, and finish the block before it."""
-        settings, trees = self.progress.settings, self.progress.trees
-        self._seconds += leaves.seconds.sum()
-        found = leaves[leaves.parent.notna()]
-        for name in ("parent", "feature", "threshold"):
-            getattr(trees, name)[found.tree, found.leaf] = found[name]
-        block, measured = settings.block(turn - 1), leaves[leaves.hessian.notna()]
-        sums = np.zeros((2, len(block), settings.max_leaves))
-        sums[:, measured.tree - block.start, measured.leaf] = measured.gradient, measured.hessian
-        finished = slice(block.start, block.stop)
-        trees.value[finished] = -settings.learning_rate * sums[0] / (sums[1] + settings.l2)
-        self._add_gains(trees.parent[finished], trees.feature[finished], sums)
+        columns = list(map(all_features.index, fit.features))
+        self.progress = Progress(fit.settings, columns, fit.held_out, positive_weight, self._trees)
+
+    def record(self, leaves: np.recarray) -> None:
+        """Take in the splits that a turn found and the sums that it measured."""
+        found, measured = leaves[~np.isnan(leaves.parent)], leaves[~np.isnan(leaves.hessian)]
+        self._trees.parent[found.tree, found.leaf] = found.parent
+        self._trees.feature[found.tree, found.leaf] = found.feature
+        self._trees.threshold[found.tree, found.leaf] = found.threshold
+        self._sums[:, measured.tree, measured.leaf] = measured.gradient, measured.hessian
+        (gradient, hessian), settings = self._sums, self._fit.settings
+        self._trees.value[:] = -settings.learning_rate * gradient / (hessian + settings.l2)
+        self._seconds += float(leaves.seconds.sum())
 
     def booster(self) -> Booster:
         """The finished model."""
-        return Booster(self._features, self.progress.trees, self._gains.tolist(), float(self._seconds))
+        return Booster(list(self._fit.features), self._trees, self._gains(), self._seconds)
 
-    def _add_gains(self, parents: np.ndarray, features: np.ndarray, sums: np.ndarray) -> None:
+    def _gains(self) -> list[float]:
         """Undo the splits from the last to the first; a split's gain is what undoing it loses."""
 
-        def fit(part: np.ndarray) -> np.ndarray:
-            return part[0] ** 2 / (part[1] + self.progress.settings.l2)
+        def quality(part: np.ndarray) -> np.ndarray:
+            return part[0] ** 2 / (part[1] + self._fit.settings.l2)
+
+        gains, sums = np.zeros(len(self._fit.features)), self._sums.copy()
+        for leaf in reversed(range(self._fit.settings.max_leaves)):
+            trees = np.flatnonzero(self._trees.parent[:, leaf] >= 0)
+            parents = self._trees.parent[trees, leaf]
+            stayed, moved = sums[:, trees, parents], sums[:, trees, leaf]
+            gain = quality(stayed) + quality(moved) - quality(stayed + moved)
+            np.add.at(gains, self._trees.feature[trees, leaf], np.maximum(gain, 0))
+            sums[:, trees, parents] = stayed + moved
+        return gains.tolist()
+
+
+def _class_counts(folds: Sequence[Row]) -> ClassCounts:
+    return ClassCounts(*[sum(fold[name] for fold in folds) for name in ClassCounts._fields])
+
 
-        for leaf in range(parents.shape[1] - 1, 0, -1):
-            trees = np.flatnonzero(parents[:, leaf] >= 0)
-            stayed, moved = sums[:, trees, parents[trees, leaf]], sums[:, trees, leaf]
-            gain = fit(stayed) + fit(moved) - fit(stayed + moved)
-            np.add.at(self._gains, features[trees, leaf], np.maximum(gain, 0))
-            sums[:, trees, parents[trees, leaf]] = stayed + moved
+def _positive_weight(fit: Fit, folds: Sequence[Row]) -> float:
+    classes = _class_counts([fold for fold in folds if fold.fold != fit.held_out])
+    if not (fit.features and classes.positives and classes.negatives):
+        raise NotEnoughData("a model needs at least one feature and accounts of both classes")
+    return classes.positive_weight
 
 
 def _all_features(models: Sequence[Fit | Booster]) -> list[str]:
     return list(dict.fromkeys(name for model in models for name in model.features))
 
 
-def _model_inputs(features: Sequence[str]) -> list[Column]:
+def _model_inputs(features: Sequence[str]) -> list[str]:
     """Single precision halves the data, and hides the rounding noise of sums from the splits."""
-    return named({name: f"float({zero_filled(name)})" for name in features})
+    return [f"float({zero_filled(name)}) AS `{name}`" for name in features]
 
 
 def _per_fit_group(rows: DataFrame, fits: int, work: Callable[[list[int]], DataFrame]) -> DataFrame:
@@ -227,29 +238,38 @@ def _per_fit_group(rows: DataFrame, fits: int, work: Callable[[list[int]], DataF
     return reduce(DataFrame.union, [work(list(range(i, fits, groups))) for i in range(groups)])
 
 
-def _pack_shards(labelled: DataFrame, features: list[str], shard_count: int, seed: int) -> DataFrame:
+def _pack_shards(
+    labelled: DataFrame, features: list[str], shard_count: int, copies: int, seed: int
+) -> DataFrame:
     """One partition per shard, holding one row with the shard's arrays, in shared storage."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             rows = pa.Table.from_batches(batches)
-            values = np.stack([rows[name].to_numpy() for name in features])
-            arrays = {"values": values, "labels": rows["label"].to_numpy(), "folds": rows["fold"].to_numpy()}
+            arrays = {
+                "features": np.stack([rows[name].to_numpy() for name in features]),
+                "labels": rows["label"].to_numpy(),
+                "folds": rows["fold"].to_numpy(),
+            }
             packed = {name: [array.tobytes()] for name, array in arrays.items()}
-            yield pa.record_batch({"shard": rows["shard"].chunk(0)[:1], **packed})
+            yield pa.record_batch({"shard": batches[0]["shard"][:1], **packed})
 
-    dealt = labelled.select(
-        F.expr(f"int(pmod(xxhash64('shard', {seed}, account), {shard_count})) AS shard"),
+    copied = labelled.selectExpr("*", f"explode(sequence(1, if(label = 1, {copies}, 1))) AS _copy")
+    first_shard = f"pmod(xxhash64('shard', {seed}, account), {shard_count})"
+    dealt = copied.selectExpr(
+        f"int(({first_shard} + _copy) % {shard_count}) AS shard",
         "account",
-        F.expr("label <=> 1 AS label"),
-        F.expr("int(fold) AS fold"),
+        "label <=> 1 AS label",
+        "int(fold) AS fold",
         *_model_inputs(features),
     )
     placed = dealt.repartitionById(shard_count, "shard").sortWithinPartitions("account")
     return checkpoint(placed.drop("account").mapInArrow(pack, _SHARD_SCHEMA))
 
 
-def _take_turn(shards: DataFrame, shard_count: int, fits: list[Progress], turn: int) -> pd.DataFrame:
+def _take_turn(
+    shards: DataFrame, shard_count: int, fits: list[Progress], turn: int
+) -> pd.DataFrame:
     """One pass over all shards. The result has a row per fit and leaf of two blocks of trees."""
     schema = arrow_schema(_LEAF_SCHEMA)
 
@@ -259,14 +279,14 @@ def _take_turn(shards: DataFrame, shard_count: int, fits: list[Progress], turn:
         def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for packed in (row for batch in batches for row in batch.to_pylist()):
                 labels = np.frombuffer(packed["labels"], bool)
-                values = np.frombuffer(packed["values"], np.float32).reshape(-1, len(labels))
+                values = np.frombuffer(packed["features"], np.float32).reshape(-1, len(labels))
                 folds = np.frombuffer(packed["folds"], np.int32)
                 shard = Shard(packed["shard"], shard_count, values, labels, folds)
                 for position, progress in own_fits.items():
                     started = time.perf_counter()
                     rows = [(position, 0.0, *leaf) for leaf in progress.take_turn(shard, turn)]
                     rows.append((position, time.perf_counter() - started, 0, 0, *[None] * 5))
-                    yield pa.record_batch(list(zip(*rows)), schema=schema)
+                    yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
         return shards.mapInArrow(work, _LEAF_SCHEMA)
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mulescope.functions.clock import is_valid_time
 from mulescope.functions.numbers import named
 from mulescope.operators.legs import is_usable, legs_by_account, to_legs
 from mulescope.plans.skew import KeyedRows, lookup_join
@@ -116,4 +117,5 @@ def list_coverage(ledger: DataFrame, alerts: DataFrame, predict: DataFrame) -> D
 
 
 def _is_visible() -> Column:
-    return F.col("txn_hour").isNotNull() & (F.col("txn_date") < F.col("horizon"))
+    """One condition rather than two, or Spark would parse the times of unlisted accounts too."""
+    return F.when(F.expr("txn_date < horizon"), is_valid_time("txn_time"))

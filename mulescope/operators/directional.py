@@ -30,7 +30,8 @@ _FLOWS = {
     "min_out_amt": "coalesce(sent_min, 0D)",
     "max_out_amt": "coalesce(sent_max, 0D)",
     "net_flow": "in_sum - out_sum",
-    "turnover_ratio": "coalesce(try_divide(out_sum, in_sum + 1), 0D)",
+    # Reversals can bring the divisor to 0, give or take the rounding of the sum.
+    "turnover_ratio": "if(abs(in_sum + 1) < 1e-10, 0D, out_sum / (in_sum + 1))",
 }
 
 _COUNTERPARTIES = {
@@ -110,10 +111,10 @@ def _statistics(rules: LedgerRules) -> dict[str, str]:
         legs = f"{side}_legs"
         statistics |= {
             f"{side}_count": tallies.total(legs),
-            f"{side}_sum": tallies.total(f"{side}_amount"),
-            f"{side}_night_count": tallies.total(f"{side}_night"),
-            f"{side}_other_bank_count": tallies.total(f"{side}_other_bank"),
-            f"{side}_unknown_count": tallies.total(f"{side}_unknown"),
+            f"{side}_sum": f"sum({side}_amount)",
+            f"{side}_night_count": f"sum(if({rules.at_night}, {legs}, 0))",
+            f"{side}_other_bank_count": f"sum({side}_other_bank)",
+            f"{side}_unknown_count": f"sum({side}_unknown)",
             f"{side}_late_count": tallies.late_legs(legs, rules.late_days),
             f"{side}_first": tallies.first_day(legs),
             f"{side}_last": tallies.last_day(legs),

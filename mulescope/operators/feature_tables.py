@@ -9,11 +9,6 @@ from mulescope.functions.numbers import missing_as_zero, named
 from mulescope.plans.ordering import exact_percentiles
 
 
-def fill_missing(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The table with the features as doubles, and 0 for null and NaN."""
-    return table.withColumns({name: missing_as_zero(name) for name in features})
-
-
 def feature_values(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``feature`` and ``value`` per cell, gaps as 0, next to the columns in ``keep``."""
     cells = ", ".join(f"'{name}', double(`{name}`)" for name in features)

@@ -15,15 +15,17 @@ def add_legs(transaction: Transaction, profile: Profile, legs: KeyedRows) -> Dat
     Only the new tallies are written, and only the touched accounts' old ones are shuffled.
     """
     store = transaction.store
-    if not store.has(TALLIES):
-        first = transaction.append(TALLIES, legs.aggregate(profile.tally))
-        return KeyedRows.split(first, "account").aggregate(profile.describe)
-
-    old = store.read(TALLIES)
+    old = store.read(TALLIES) if store.has(TALLIES) else None
     if len(store.segments(TALLIES)) >= MAX_SEGMENTS:
-        old = transaction.replace(TALLIES, profile.merge(old))
-    new = transaction.append(TALLIES, legs.aggregate(profile.tally))
+        transaction.replace(TALLIES, profile.merge(old))
+        old = transaction.last_written(TALLIES)
+
+    transaction.append(TALLIES, legs.aggregate(profile.tally))
+    new = transaction.last_written(TALLIES)
+    if old is None:
+        return KeyedRows.split(new, "account").aggregate(profile.describe)
+
     touched = new.select(*profile.keys).distinct()
     other_keys = [key for key in profile.keys if key != "account"]
-    tallies = KeyedRows.split(old.unionByName(new), "account").join(touched, "left_semi", other_keys)
-    return tallies.aggregate(lambda part: profile.describe(profile.merge(part)))
+    both = KeyedRows.split(old.unionByName(new), "account").join(touched, "left_semi", other_keys)
+    return both.aggregate(lambda part: profile.describe(profile.merge(part)))

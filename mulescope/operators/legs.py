@@ -19,20 +19,16 @@ def to_legs(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
 
     A self-transfer gives its account both legs. A NaN amount becomes null.
     """
-    hour = F.col("txn_hour")
     counterparty_type = F.expr("if(is_out, to_acct_type, from_acct_type)")
-    timed = ledger.withColumn("txn_hour", hour_of_day("txn_time"))
-    legs = timed.selectExpr("*", "explode(array(true, false)) AS is_out").select(
+    legs = ledger.selectExpr("*", "explode(array(true, false)) AS is_out").select(
         F.expr("if(is_out, from_acct, to_acct) AS account"),
         F.expr("if(is_out, 'out', 'in') AS side"),
         F.expr("if(is_out, to_acct, from_acct) AS counterparty"),
         nan_as_null("txn_amt").alias("txn_amt"),
         "txn_date",
         "txn_time",
-        "txn_hour",
         "channel_type",
         "is_out",
-        flag((hour >= rules.night_from_hour) | (hour < rules.night_until_hour)).alias("is_night"),
         flag(counterparty_type.isin(*rules.other_bank_types)).alias("is_other_bank"),
         flag(F.col("channel_type") == rules.unknown_channel).alias("is_unk"),
     )
@@ -50,13 +46,15 @@ def ledger_accounts(ledger: DataFrame) -> DataFrame:
     return ids.where("account IS NOT NULL").distinct()
 
 
-def flag_late(legs: KeyedRows, within: str, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``is_late``: the leg lies in its account's last week among legs equal in ``within``.
+def flag_times(legs: KeyedRows, within: str, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``txn_hour``, ``is_night`` and ``is_late``.
 
-    The last days are aggregated and joined back, since a window would put a hub in one task.
+    A late leg lies in the last week of those of its account's legs that share its ``within``.
     """
-    last_day = F.max("txn_date").cast("bigint").alias("last_day")
-    last_days = legs.rows().groupBy("account", within).agg(last_day)
-    is_late = flag(F.col("txn_date") > F.col("last_day") - rules.late_days)
-    dated = legs.join(last_days, also_on=[within]).rows()
-    return dated.withColumn("is_late", is_late).drop("last_day")
+    dated = legs.with_totals({"last_day": F.expr("max(bigint(txn_date))")}, [within])
+    flagged = dated.withColumn("txn_hour", hour_of_day("txn_time")).selectExpr(
+        "*",
+        f"if({rules.at_night}, 1, 0) AS is_night",
+        f"if(txn_date > last_day - {rules.late_days}, 1, 0) AS is_late",
+    )
+    return flagged.drop("last_day")

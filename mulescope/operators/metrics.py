@@ -102,5 +102,10 @@ def _with_sweep(counts: DataFrame) -> DataFrame:
 
     sweep = f"array({', '.join(map(point, range(len(THRESHOLDS))))})"
     default = f"sweep[{THRESHOLDS.index(DEFAULT_THRESHOLD)}]"
-    best = f"aggregate(sweep, {default}, (best, next) -> if(next.f1 > best.f1, next, best))"
+    best = f"""aggregate(
+        sweep,
+        sweep[0],
+        (best, next) -> if(next.f1 > best.f1, next, best),
+        best -> if(best.f1 > 0, best, {default})
+    )"""
     return counts.selectExpr("*", f"{sweep} AS sweep").selectExpr("*", f"{best} AS best")

@@ -93,9 +93,12 @@ def components(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     members = materialize(
         accounts.join(roots, "account", "left").withColumn("root", F.coalesce("root", "account"))
     )
-    sizes = {"component": "min(account)", "accounts": "count(*)", "alert_accounts": "sum(is_alert)"}
-    networks = members.groupBy("root").agg(*named(sizes))
-    return lookup_join(members, networks, "root").select("account", *sizes)
+    totals = {
+        "component": F.min("account"),
+        "accounts": F.count("*"),
+        "alert_accounts": F.sum("is_alert"),
+    }
+    return KeyedRows.split(members, "root").with_totals(totals).select("account", *totals)
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
@@ -112,8 +115,7 @@ def _payment_shares(ledger: DataFrame) -> DataFrame:
     """Links from senders to receivers, with the receiver's ``share`` of the sender's transfers."""
     links = between_accounts(ledger).selectExpr("from_acct AS account", "to_acct AS neighbour")
     counts = materialize(links.groupBy("account", "neighbour").count())
-    sent = counts.groupBy("account").agg(F.sum("count").alias("sent"))
-    shares = lookup_join(counts, sent, "account")
+    shares = KeyedRows.split(counts, "account").with_totals({"sent": F.sum("count")})
     return materialize(shares.selectExpr("account", "neighbour", "count / sent AS share"))
 
 

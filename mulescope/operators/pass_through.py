@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mulescope.functions.clock import SECONDS_PER_DAY, second_of_day
 from mulescope.functions.numbers import named
 from mulescope.operators.cohorts import account_cutoffs
-from mulescope.operators.legs import legs_by_account, to_legs
+from mulescope.operators.legs import is_usable, legs_by_account, to_legs
 from mulescope.rules import DEFAULT_RULES, LedgerRules
 
 _DAILY_COUNTS = {"daily_out": "count_if(is_out)", "daily_in": "count_if(NOT is_out)"}
@@ -80,24 +80,13 @@ def payment_delays(ledger: DataFrame) -> DataFrame:
     their own day, to which the next day's payments are added. Legs of the same second are counted
     together first, so a window holds at most two days' worth of seconds, however busy the account.
     """
-    timed = (
-        to_legs(ledger)
-        .where("txn_date IS NOT NULL AND NOT account <=> counterparty")
-        .select("account", "is_out", "txn_date", second_of_day("txn_time").alias("second"))
-        .where("second IS NOT NULL")
-    )
-    moments = (
-        timed.selectExpr("*", "explode(if(is_out, array(0, 1), array(0))) AS days_back")
-        .groupBy(
-            "account",
-            F.expr("bigint(txn_date) - days_back AS day"),
-            F.expr(f"second + days_back * {SECONDS_PER_DAY} AS moment"),
-        )
-        .agg(*named({"received": "count_if(NOT is_out)", "paid": "any(is_out)"}))
-    )
+    moments = {
+        "day": "bigint(txn_date) - days_back",
+        "moment": f"second + days_back * {SECONDS_PER_DAY}",
+    }
+    sides = {"received": "count_if(NOT is_out)", "paid": "any(is_out)"}
     from_the_end = Window.partitionBy("account", "day").orderBy(F.desc("moment"))
-    next_payment = F.min(F.when(F.col("paid"), F.col("moment"))).over(from_the_end)
-    delays = moments.withColumn("delay", next_payment - F.col("moment")).where("received > 0")
+    delay = F.expr("min(if(paid, moment, NULL))").over(from_the_end) - F.col("moment")
     followed = f"if(delay <= {SECONDS_PER_DAY}, received, 0)"
     summary = {
         "receipts": "sum(received)",
@@ -105,4 +94,18 @@ def payment_delays(ledger: DataFrame) -> DataFrame:
         "followed_ratio": f"sum({followed}) / (sum(received) + 1)",
         "avg_delay_seconds": f"try_divide(sum({followed} * delay), sum({followed}))",
     }
-    return delays.groupBy("account").agg(*named(summary))
+
+    def summarise(legs: DataFrame) -> DataFrame:
+        return (
+            legs.where(is_usable() & F.expr("NOT account <=> counterparty"))
+            .withColumn("second", second_of_day("txn_time"))
+            .selectExpr("*", "explode(if(is_out, array(0, 1), array(0))) AS days_back")
+            .groupBy("account", *named(moments))
+            .agg(*named(sides))
+            .withColumn("delay", delay)
+            .where("received > 0")
+            .groupBy("account")
+            .agg(*named(summary))
+        )
+
+    return legs_by_account(ledger).aggregate(summarise)

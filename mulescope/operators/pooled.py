@@ -57,25 +57,25 @@ ACTIVITY = FeatureGroup(
 )
 
 COUNTERPARTIES = FeatureGroup(
-    [COUNTERPARTY],
+    [DAY, COUNTERPARTY],
     {
         "unique_counterparty_count": "partners",
-        "counterparty_concentration": "partner_legs / (partners + 1)",
+        "counterparty_concentration": "legs / (partners + 1)",
         "other_bank_count": "other_bank",
-        "other_bank_ratio": "other_bank / partner_legs",
-        "cross_bank_intensity": "other_bank / partner_legs * partners",
+        "other_bank_ratio": "other_bank / legs",
+        "cross_bank_intensity": "other_bank / legs * partners",
     },
 )
 
 HOURS_AND_CHANNELS = FeatureGroup(
-    [HOUR, CHANNEL],
+    [DAY, HOUR, CHANNEL],
     {
         "night_transaction_count": "night",
-        "night_transaction_ratio": "night / timed_legs",
+        "night_transaction_ratio": "night / legs",
         # Taking log2(p + 1e-10) for log2(p) lowers the entropy by 1e-10 / ln(2) for each hour.
         "time_entropy": "entropy - hours * 1e-10 / ln(2)",
         "channel_diversity": "channels",
-        "unk_channel_ratio": "unknown_channel / timed_legs",
+        "unk_channel_ratio": "unknown_channel / legs",
     },
 )
 
@@ -98,12 +98,12 @@ ALL_FEATURES = FeatureGroup(tallies.FACETS, {name: _FORMULAS[name] for name in P
 
 
 def _statistics(rules: LedgerRules) -> dict[str, str]:
-    day_std = "if(txn_date IS NOT NULL AND amounts > 1, sqrt(amount_squares / (amounts - 1)), NULL)"
+    day_std = "if(amounts > 1, sqrt(amount_squares / (amounts - 1)), NULL)"
     return {
         "legs": tallies.total(BOTH_SIDES),
-        "in_sum": tallies.total("in_amount"),
-        "out_sum": tallies.total("out_amount"),
-        "mean": tallies.amount_mean(),
+        "in_sum": "sum(in_amount)",
+        "out_sum": "sum(out_amount)",
+        "mean": tallies.AMOUNT_MEAN,
         "smallest": "min(amount_min)",
         "largest": "max(amount_max)",
         "spread": tallies.amount_std(),
@@ -114,15 +114,13 @@ def _statistics(rules: LedgerRules) -> dict[str, str]:
         "late": tallies.late_legs(BOTH_SIDES, rules.late_days),
         "spread_days": f"count({day_std})",
         "daily_spread": f"avg({day_std})",
-        "partner_legs": tallies.total(BOTH_SIDES, COUNTERPARTY),
         "partners": "count_if(counterparty != account)",
-        "other_bank": tallies.total("out_other_bank + in_other_bank", COUNTERPARTY),
-        "timed_legs": tallies.total(BOTH_SIDES, HOUR),
-        "night": tallies.total("out_night + in_night", HOUR),
+        "other_bank": "sum(out_other_bank + in_other_bank)",
+        "night": f"sum(if({rules.at_night}, {BOTH_SIDES}, 0))",
         "hours": "count(txn_hour)",
         "entropy": tallies.hour_entropy(BOTH_SIDES),
         "channels": "count(channel_type)",
-        "unknown_channel": tallies.total("out_unknown + in_unknown", CHANNEL),
+        "unknown_channel": "sum(out_unknown + in_unknown)",
     }
 
 

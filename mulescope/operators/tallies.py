@@ -5,7 +5,8 @@ Every feature is then one aggregate over an account's tallies, so a whole profil
 window or sort. Tallies of different transfers add up, which is what lets a stored profile be
 refreshed, or follow a stream, without the old transfers being read again.
 
-The functions that return SQL text are the aggregates that profiles are defined with.
+All tallies have ``out_legs`` and ``in_legs``. Amounts and flags are kept on those by day alone.
+The functions here return SQL text: they are the aggregates that profiles are defined with.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from mulescope.functions.clock import hour_of_day
 from mulescope.functions.numbers import named
 from mulescope.plans.skew import KeyedRows
 
@@ -21,38 +23,32 @@ DAY, HOUR, COUNTERPARTY, CHANNEL = FACETS = ("txn_date", "txn_hour", "counterpar
 SIDES = ("out", "in")
 BOTH_SIDES = "(out_legs + in_legs)"
 
-# What a leg adds to each sum that is kept per side, as out_<name> and in_<name>.
-_SUMS = {
-    "legs": "1",
-    "amount": "coalesce(txn_amt, 0D)",
-    "night": "is_night",
-    "other_bank": "is_other_bank",
-    "unknown": "is_unk",
-}
+AMOUNT_MEAN = "try_divide(sum(amount_sum), sum(amounts))"
 
 
-def _on(facet: str, value: str) -> str:
-    return f"if(facet = {FACETS.index(facet)}, {value}, NULL)"
+def only(aggregate: str, condition: str) -> str:
+    """The aggregate over just the rows that meet the condition."""
+    return f"{aggregate} FILTER (WHERE {condition})"
 
 
-def total(measure: str, facet: str = DAY) -> str:
-    """The sum of a measure over all legs; any one facet holds each leg exactly once."""
-    return f"sum({_on(facet, measure)})"
+def total(legs: str, facet: str = DAY) -> str:
+    """The number of the given legs; any one facet holds each leg exactly once."""
+    return only(f"sum({legs})", _is(facet))
 
 
 def distinct(facet: str, legs: str) -> str:
     """The number of distinct non-null values of a facet among the given legs."""
-    return f"count_if({facet} IS NOT NULL AND {legs} > 0)"
+    return only(f"count({facet})", f"{legs} > 0")
 
 
 def first_day(legs: str) -> str:
     """The earliest day of the given legs; null if none is dated."""
-    return f"min(if({legs} > 0, txn_date, NULL))"
+    return only("min(txn_date)", f"{legs} > 0")
 
 
 def last_day(legs: str) -> str:
     """The latest day of the given legs; null if none is dated."""
-    return f"max(if({legs} > 0, txn_date, NULL))"
+    return only("max(txn_date)", f"{legs} > 0")
 
 
 def late_legs(legs: str, days: int) -> str:
@@ -61,44 +57,48 @@ def late_legs(legs: str, days: int) -> str:
     Those days all leave different remainders when divided by ``days``, and each is the latest with
     its remainder. So one slot per remainder is enough, and the last day need not be known ahead.
     """
-    slots = [f"if({legs} > 0 AND pmod(txn_date, {days}) = {i}, txn_date, NULL)" for i in range(days)]
-    start = f"bigint({last_day(legs)}) - {days}"
-    return " + ".join(f"if(max({day}) > {start}, max_by({legs}, {day}), 0)" for day in slots)
+
+    def in_slot(remainder: int) -> str:
+        slot = f"pmod(txn_date, {days}) = {remainder} AND {legs} > 0"
+        day, count = only("max(txn_date)", slot), only(f"max_by({legs}, txn_date)", slot)
+        return f"if({day} > bigint({last_day(legs)}) - {days}, {count}, 0)"
+
+    return " + ".join(map(in_slot, range(days)))
 
 
 def hour_entropy(legs: str) -> str:
     """The entropy, in bits, of the valid hours of the given legs; 0 if there are none."""
-    in_hour = f"if(txn_hour IS NOT NULL AND {legs} > 0, {legs}, NULL)"
-    timed = f"sum({in_hour})"
-    return f"coalesce(({timed} * log2({timed}) - sum({in_hour} * log2({in_hour}))) / {timed}, 0D)"
+    used = f"txn_hour IS NOT NULL AND {legs} > 0"
+    timed, weighted = only(f"sum({legs})", used), only(f"sum({legs} * log2({legs}))", used)
+    return f"coalesce(({timed} * log2({timed}) - {weighted}) / {timed}, 0D)"
 
 
-def _mean(count: str, mean: str) -> str:
-    return f"try_divide(sum({count} * {mean}), sum({count}))"
+def amount_std() -> str:
+    """The sample standard deviation of the measured amounts; null with fewer than two."""
+    return f"if(sum(amounts) > 1, sqrt({_squared_deviations()} / (sum(amounts) - 1)), NULL)"
 
 
-def _squared_deviations(count: str, mean: str, squares: str) -> str:
-    """Pool the sums of squared deviations of groups with the given counts and means.
+def _squared_deviations() -> str:
+    """Pool the tallies' sums of squared deviations.
 
-    The part between the groups, sum(n * (m - M)^2), is written with two covariances. Spark updates
+    The part between them, the sum of n * (m - M)^2, is written with two covariances. Spark updates
     those around running means, whereas a difference of sums of squares loses all its digits for
     large, nearly equal amounts.
     """
-    weighted = f"covar_pop({count} * {mean}, {mean})"
-    between = f"count({mean}) * ({weighted} - {_mean(count, mean)} * covar_pop({count}, {mean}))"
-    return f"if(min(amount_min) = max(amount_max), 0D, sum({squares}) + greatest({between}, 0D))"
-
-
-def amount_mean() -> str:
-    """The mean of the measured amounts; null if there are none."""
-    return _mean(_on(DAY, "amounts"), _on(DAY, "amount_mean"))
+    tallies, with_sums, with_counts = (
+        only(aggregate, "amounts > 0")
+        for aggregate in (
+            "count(*)",
+            "covar_pop(amount_sum, try_divide(amount_sum, amounts))",
+            "covar_pop(amounts, try_divide(amount_sum, amounts))",
+        )
+    )
+    between = f"greatest({tallies} * ({with_sums} - {AMOUNT_MEAN} * {with_counts}), 0D)"
+    return f"if(min(amount_min) = max(amount_max), 0D, sum(amount_squares) + {between})"
 
 
-def amount_std() -> str:
-    """The sample standard deviation of the measured amounts; null with fewer than two."""
-    parts = [_on(DAY, measure) for measure in ("amounts", "amount_mean", "amount_squares")]
-    count = total("amounts")
-    return f"if({count} > 1, sqrt({_squared_deviations(*parts)} / ({count} - 1)), NULL)"
+def _is(facet: str) -> str:
+    return f"facet = {FACETS.index(facet)}"
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ class Profile:
 
     ``keys`` identify a row and include ``account``. ``measured_amount`` is the amount of a leg
     whose mean, extremes and spread are kept, or null. ``statistics`` are aggregates over tallies,
-    and ``features`` are formulas over the statistics.
+    and ``features`` are formulas over the statistics. Spark drops whatever no feature needs.
     """
 
     keys: Sequence[str]
@@ -122,34 +122,46 @@ class Profile:
 
     def tally(self, legs: DataFrame) -> DataFrame:
         """Count legs by key and by each value of each facet."""
-        numbers = ", ".join(str(FACETS.index(facet)) for facet in self.facets)
-        amount = self.measured_amount
-        measures = {
-            **{f"out_{name}": f"sum(if(is_out, {value}, 0))" for name, value in _SUMS.items()},
-            **{f"in_{name}": f"sum(if(is_out, 0, {value}))" for name, value in _SUMS.items()},
-            "amounts": f"count({amount})",
-            "amount_mean": f"try_divide(sum({amount}), count({amount}))",
-            "amount_squares": f"var_pop({amount}) * count({amount})",
-            "amount_min": f"min({amount})",
-            "amount_max": f"max({amount})",
+        measures = {}
+        for side, on_side in zip(SIDES, ("is_out", "NOT is_out"), strict=True):
+            daily = f"{_is(DAY)} AND {on_side}"
+            measures |= {
+                f"{side}_legs": only("count(*)", on_side),
+                f"{side}_amount": f"coalesce({only('sum(txn_amt)', daily)}, 0D)",
+                f"{side}_other_bank": only("count(*)", f"{daily} AND is_other_bank = 1"),
+                f"{side}_unknown": only("count(*)", f"{daily} AND is_unk = 1"),
+            }
+        count, amount, variance, smallest, largest = (
+            only(f"{function}({self.measured_amount})", _is(DAY))
+            for function in ("count", "sum", "var_pop", "min", "max")
+        )
+        measures |= {
+            "amounts": count,
+            "amount_sum": amount,
+            "amount_squares": f"{variance} * {count}",
+            "amount_min": smallest,
+            "amount_max": largest,
         }
+        numbers = ", ".join(str(FACETS.index(facet)) for facet in self.facets)
+        values = {facet: f"if({_is(facet)}, {facet}, NULL)" for facet in self.facets}
+        values |= {facet: f"if(false, {facet}, NULL)" for facet in FACETS if facet not in values}
         return (
-            legs.selectExpr("*", f"explode(array({numbers})) AS facet")
-            .groupBy(*self.keys, "facet", *named({facet: _on(facet, facet) for facet in FACETS}))
+            legs.withColumn("txn_hour", hour_of_day("txn_time"))
+            .selectExpr("*", f"explode(array({numbers})) AS facet")
+            .groupBy(*self.keys, "facet", *named(values))
             .agg(*named(measures))
         )
 
     def merge(self, tallies: DataFrame) -> DataFrame:
         """Add up tallies of different legs, into what ``tally`` gives for all of these legs."""
-        sums = [f"{side}_{name}" for side in SIDES for name in _SUMS]
-        measures = {
-            **{name: f"sum({name})" for name in [*sums, "amounts"]},
-            "amount_mean": _mean("amounts", "amount_mean"),
-            "amount_squares": _squared_deviations("amounts", "amount_mean", "amount_squares"),
+        groups = [*self.keys, "facet", *FACETS]
+        measures = {name: f"sum({name})" for name in tallies.columns if name not in groups}
+        measures |= {
+            "amount_squares": _squared_deviations(),
             "amount_min": "min(amount_min)",
             "amount_max": "max(amount_max)",
         }
-        return tallies.groupBy(*self.keys, "facet", *FACETS).agg(*named(measures))
+        return tallies.groupBy(*groups).agg(*named(measures))
 
     def describe(self, tallies: DataFrame) -> DataFrame:
         """The features, from tallies that hold each key and facet value once."""

@@ -6,12 +6,12 @@ are broadcast to them, and only their partial aggregates are shuffled. Both halv
 steps, so which keys are called hot changes the speed and never the result.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mulescope.plans.sizes import is_small
@@ -97,6 +97,25 @@ class KeyedRows:
         result = step(self.ordinary.repartition(self.key))
         return result if self.hot is None else result.unionByName(step(self.hot))
 
+    def with_totals(self, totals: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
+        """Give every row aggregates over the rows with its key; no grouping column may be null.
+
+        Ordinary keys use a window. That would put a hot key in one task, so their totals are
+        aggregated and broadcast back, as are those of a small table.
+        """
+        groups = [self.key, *within]
+
+        def joined(rows: DataFrame) -> DataFrame:
+            found = rows.groupBy(*groups).agg(*[value.alias(name) for name, value in totals.items()])
+            return rows.join(F.broadcast(found), groups)
+
+        def windowed(rows: DataFrame) -> DataFrame:
+            group = Window.partitionBy(*groups)
+            return rows.withColumns({name: value.over(group) for name, value in totals.items()})
+
+        result = joined(self.ordinary) if is_small(self.ordinary) else windowed(self.ordinary)
+        return result if self.hot is None else result.unionByName(joined(self.hot))
+
     def rows(self) -> DataFrame:
         """Both halves as one table again."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)

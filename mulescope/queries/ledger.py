@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mulescope.jobs import loading
 from mulescope.operators import cohorts, legs, quality
-from mulescope.plans.scratch import scratch_path
-from mulescope.queries.running import rows_of
-from mulescope.sources import deliveries
+from mulescope.queries.running import new_store, rows_of
+from mulescope.sources import deliveries, ledger_store
 from mulescope.sources.inputs import Inputs
 
 _LEG_COLUMNS = (
@@ -35,9 +34,10 @@ def ledger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the stored ledger, after the files are delivered and then redelivered."""
-    store_dir = scratch_path(spark, "ledger")
-    loading.append_files(spark, data_dir, store_dir)
-    return loading.append_files(spark, data_dir, store_dir).rows
+    inputs, store = Inputs(spark, data_dir), new_store(spark)
+    loading.load_deliveries(store, inputs)
+    loading.load_deliveries(store, inputs)
+    return ledger_store.daily_totals(store)
 
 
 def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def list_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's flagged history; the last week is that of each side on its own."""
     history = legs.legs_by_account(Inputs(spark, data_dir).ledger)
-    return legs.flag_late(history, within="side").selectExpr("account", *_LEG_COLUMNS)
+    return legs.flag_times(history, within="side").selectExpr("account", *_LEG_COLUMNS)
 
 
 def cohort_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged history of listed accounts, reported ones strictly before their cutoff."""
     inputs = Inputs(spark, data_dir)
     history = cohorts.member_legs(inputs.ledger, cohorts.both_cohorts(inputs.alerts, inputs.predict))
-    flagged = legs.flag_late(history, within="cohort")
+    flagged = legs.flag_times(history, within="cohort")
     return flagged.selectExpr("cohort", "account AS acct", *_LEG_COLUMNS)

@@ -46,7 +46,7 @@ def stream_directional_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's latest directional profile."""
     store = new_store(spark)
     catch_up(monitors.track_directional_profiles(replay(Inputs(spark, data_dir).ledger), store))
-    return store.read(monitors.PROFILES)
+    return store.read(monitors.DIRECTIONAL_PROFILES)
 
 
 def stream_pooled_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_pooled_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = Inputs(spark, data_dir), new_store(spark)
     transfers = replay(inputs.ledger)
     catch_up(monitors.track_pooled_profiles(transfers, store, inputs.alerts, inputs.predict))
-    return store.read(monitors.PROFILES)
+    return store.read(monitors.POOLED_PROFILES)
 
 
 def stream_post_alert_legs(spark: SparkSession, data_dir: str) -> DataFrame:

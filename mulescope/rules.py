@@ -13,5 +13,10 @@ class LedgerRules:
     unknown_channel: str = "UNK"
     late_days: int = 7
 
+    @property
+    def at_night(self) -> str:
+        """The SQL condition that ``txn_hour`` lies in the night."""
+        return f"(txn_hour >= {self.night_from_hour} OR txn_hour < {self.night_until_hour})"
+
 
 DEFAULT_RULES = LedgerRules()

@@ -3,9 +3,9 @@
 from pyspark.sql import SparkSession
 
 
-def job_session(name: str) -> SparkSession:
+def job_session() -> SparkSession:
     """The session of a submitted job; master and sizes come from ``spark-submit``."""
-    return SparkSession.builder.appName(f"mulescope-{name}").getOrCreate()
+    return SparkSession.builder.appName("mulescope").getOrCreate()
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:

@@ -21,9 +21,9 @@ _NULL_TEXT = "\x00null\x00"
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a folder of CSV files with headers, replacing the table written there before."""
-    writer = rows.write.options(partitionOverwriteMode="static", **_DIALECT)
-    writer.partitionBy(*partition_by).csv(path, mode="overwrite")
+    """Write a folder of CSV files with headers, which replaces the one written there before."""
+    with files.replacing(rows.sparkSession, path) as draft:
+        rows.write.options(**_DIALECT).partitionBy(*partition_by).csv(draft)
 
 
 def read_written_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from mulescope.functions.fields import parse_decimal, parse_integer, split_record, unquote
 from mulescope.functions.numbers import named
 from mulescope.plans.ordering import row_numbers
-from mulescope.plans.skew import lookup_join
+from mulescope.plans.scratch import materialize
+from mulescope.plans.skew import KeyedRows, lookup_join
 from mulescope.schemas import LEDGER
 
 ACCEPTED = "accepted"
@@ -24,11 +25,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("line_text"),
     )
-    placed = row_numbers(lines, ["file_name", "block", "line"], "place")
-    starts = placed.groupBy("file_name").agg(F.min("place").alias("start"))
-    return lookup_join(placed, starts, "file_name").selectExpr(
-        "file_name", "place - start + 1 AS line_no", "line_text"
-    )
+    placed = materialize(row_numbers(lines, ["file_name", "block", "line"], "place"))
+    by_file = KeyedRows.split(placed, "file_name").with_totals({"start": F.min("place")})
+    return by_file.selectExpr("file_name", "place - start + 1 AS line_no", "line_text")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -36,7 +35,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     The status is null on the header, else 'empty', 'accepted' or the first reason to reject:
     'header' (a ledger column is absent or named twice), 'shape' (broken quoting or another number
-    of fields than the header has) or 'day' (neither empty nor a 32-bit integer).
+    of fields than the header has) or 'day' (neither empty nor a 32-bit integer). Only rejected
+    lines keep their text.
     """
     records = lookup_join(lines, _layouts(lines), "file_name").withColumn(
         "fields", split_record(F.col("line_text"))
@@ -53,7 +53,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     typed = {"status": status, "txn_date": day, "txn_amt": parse_decimal(F.col("txn_amt"))}
     checked = records.withColumns(text).withColumns(typed)
-    return checked.select("file_name", "line_no", "line_text", "status", *LEDGER)
+    evidence = F.when(F.col("status").isin(*REJECTIONS), F.col("line_text")).alias("line_text")
+    return checked.select("file_name", "line_no", evidence, "status", *LEDGER)
 
 
 def accepted_transfers(checked: DataFrame) -> DataFrame:

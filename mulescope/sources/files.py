@@ -1,6 +1,8 @@
 """Small files and folder listings on any file system that the session can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -50,3 +52,31 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def draft_path(folder: str) -> str:
+    """An unused path in a folder, under a name that readers of the folder pass over."""
+    return f"{folder}/_drafts/{uuid4().hex}"
+
+
+def swap_in(spark: SparkSession, draft: str, path: str) -> None:
+    """Put a finished draft in the place of ``path``; without a draft, that place is left empty.
+
+    Whatever was there is kept, in the folder ``_replaced`` next to it.
+    """
+    folder, _, name = path.rpartition("/")
+    for source, target in ((path, f"{folder}/_replaced/{uuid4().hex}/{name}"), (draft, path)):
+        file_system, location = _locate(spark, source)
+        _, destination = _locate(spark, target)
+        if file_system.exists(location):
+            file_system.mkdirs(destination.getParent())
+            if not file_system.rename(location, destination):
+                raise OSError(f"could not move {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write to, which takes the place of ``path`` if the block ends without an error."""
+    draft = draft_path(path.rpartition("/")[0])
+    yield draft
+    swap_in(spark, draft, path)

@@ -1,7 +1,6 @@
 """The ledger as a stored table, divided by day, with a quarantine and a record of loaded files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mulescope.functions.numbers import named, zero_filled
 from mulescope.plans.scratch import materialize, materialize_counted
@@ -43,9 +42,7 @@ def unloaded_lines(store: Store, lines: DataFrame) -> DataFrame | None:
 
 def take_delivery(transaction: Transaction, lines: DataFrame) -> DataFrame:
     """Record the files as loaded, quarantine their rejected lines, and return their transfers."""
-    is_rejected = F.col("status").isin(*deliveries.REJECTIONS)
-    checked = deliveries.check_lines(lines).withColumn("line_text", F.when(is_rejected, F.col("line_text")))
-    checked = materialize(checked)
+    checked = materialize(deliveries.check_lines(lines))
     transaction.append(LOADED_FILES, deliveries.audit_files(checked))
     transaction.append(REJECTED_LINES, deliveries.rejected_lines(checked))
     return deliveries.accepted_transfers(checked)

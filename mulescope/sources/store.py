@@ -51,6 +51,8 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """The table's committed rows. Later commits do not change the returned DataFrame."""
+        if not self.has(table):
+            raise FileNotFoundError(f"no table {table} has been committed in {self.root}")
         return _read(self, table, self._commit["tables"][table])
 
     @contextmanager
@@ -63,7 +65,7 @@ class Store:
 
 
 class Transaction:
-    """The writes of one commit. Each returns the rows that it wrote, read back from their files."""
+    """The writes of one commit."""
 
     def __init__(self, store: Store, commit: dict) -> None:
         self.store = store
@@ -78,30 +80,33 @@ class Transaction:
         """Keep a small JSON value with the tables."""
         self._commit["notes"][name] = value
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the rows all that the table holds."""
         self._commit["tables"].pop(table, None)
-        return self.append(table, rows, partition_by)
+        self.append(table, rows, partition_by)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, creating it if need be."""
         created = {"schema": rows.schema.jsonValue(), "keys": [], "segments": []}
         entry = self._commit["tables"].setdefault(table, created)
         segment = f"segment={self.version:010d}-{len(entry['segments']):06d}-{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{table}/{segment}")
         entry["segments"].append(segment)
-        return _read(self.store, table, entry | {"segments": [segment]})
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows with distinct keys, which take the place of stored rows with the same keys.
 
         Only these rows are written; readers take each key from the last segment that has it.
         """
         if len(self.store.segments(table)) >= MAX_SEGMENTS:
             self.replace(table, _read(self.store, table, self._commit["tables"][table]))
-        written = self.append(table, rows)
+        self.append(table, rows)
         self._commit["tables"][table]["keys"] = list(keys)
-        return written
+
+    def last_written(self, table: str) -> DataFrame:
+        """The rows of the latest write to a table, from their files."""
+        entry = self._commit["tables"][table]
+        return _read(self.store, table, entry | {"segments": entry["segments"][-1:]})
 
 
 def _read(store: Store, table: str, entry: dict) -> DataFrame:

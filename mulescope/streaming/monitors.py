@@ -8,7 +8,6 @@ for a hub would not fit in one state value, so their state is the table of talli
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mulescope.functions.numbers import nan_as_null
@@ -25,7 +24,8 @@ from mulescope.streaming.sink import into_store
 FLOWS = "flows"
 MATCHES = "same_day_matches"
 CUTOFFS = "cutoffs"
-PROFILES = "profiles"
+DIRECTIONAL_PROFILES = "directional_profiles"
+POOLED_PROFILES = "pooled_profiles"
 SCORES = "scores"
 POST_ALERT_LEGS = "post_alert_legs"
 
@@ -62,7 +62,8 @@ def track_directional_profiles(transfers: DataFrame, store: Store) -> DataStream
     profile = directional.definition()
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.upsert(PROFILES, add_legs(transaction, profile, legs_by_account(batch)), ["account"])
+        changed = add_legs(transaction, profile, legs_by_account(batch))
+        transaction.upsert(DIRECTIONAL_PROFILES, changed, ["account"])
 
     return into_store(transfers, store, write)
 
@@ -74,7 +75,8 @@ def track_pooled_profiles(
     members = materialize(cohorts.both_cohorts(alerts, predict))
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        transaction.upsert(PROFILES, _changed_pooled(transaction, batch, members), ["cohort", "acct"])
+        changed = _changed_pooled(transaction, batch, members)
+        transaction.upsert(POOLED_PROFILES, changed, ["cohort", "acct"])
 
     return into_store(transfers, store, write)
 

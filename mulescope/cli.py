@@ -15,6 +15,7 @@ from mulescope.jobs import (
     training_set,
     watching,
 )
+from mulescope.plans.scratch import temporary_scratch
 from mulescope.schemas import MODELS
 from mulescope.session import job_session
 
@@ -71,11 +72,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its report as JSON."""
     options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, spark = options.pop("job"), job_session()
     try:
-        outcome = job(job_session(), **options)
+        with temporary_scratch(spark):
+            report = job(spark, **options).report
     except FileNotFoundError as error:
         raise SystemExit(f"not found: {error}") from error
     except NotEnoughData as error:
         raise SystemExit(f"not enough data: {error}") from error
-    print(json.dumps(outcome.report, indent=2))
+    print(json.dumps(report, indent=2))

@@ -1,6 +1,6 @@
 """Arithmetic that says what happens to null, NaN and a zero divisor."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +39,9 @@ def double_literal(value: float) -> str:
 def zero_filled(column: str) -> str:
     """SQL text for the column as a double, with 0 for null and NaN."""
     return f"coalesce(nanvl(double(`{column}`), 0D), 0D)"
+
+
+def records(rows: Iterable[Mapping[str, str]]) -> str:
+    """SQL text for an array of structs, one per table of formulas, such as ``inline`` takes."""
+    fields = [", ".join(f"{formula} AS `{name}`" for name, formula in row.items()) for row in rows]
+    return "array(" + ", ".join(f"struct({row})" for row in fields) + ")"

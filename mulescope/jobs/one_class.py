@@ -46,7 +46,8 @@ def run(
     labels = flag_at_levels(scores, detector.thresholds, flag_inliers).fillna(0, ["label"])
     submitted = labels.where(F.col("cohort") == PREDICT)
 
-    write_csv(profiles.selectExpr("cohort", *POOLED_FEATURES, "acct"), f"{output_dir}/{PROFILES}", ["cohort"])
+    key_last = profiles.selectExpr("cohort", *POOLED_FEATURES, "acct")
+    write_csv(key_last, f"{output_dir}/{PROFILES}", ["cohort"])
     write_submission(submitted, f"{output_dir}/{SUBMISSIONS}")
     with Store(spark, f"{output_dir}/{MODEL}").transaction() as transaction:
         detector.save(transaction)

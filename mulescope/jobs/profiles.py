@@ -15,7 +15,7 @@ from mulescope.plans.skew import KeyedRows
 from mulescope.sources import ledger_store
 from mulescope.sources.inputs import Inputs
 from mulescope.sources.outputs import replace_partitions
-from mulescope.sources.store import Store
+from mulescope.sources.store import Store, Transaction
 
 PROFILES = "profiles"
 SNAPSHOTS = "snapshots.parquet"
@@ -41,7 +41,10 @@ def refresh_pooled(spark: SparkSession, input_dir: str, output_dir: str) -> Outc
 
 
 def backfill_snapshots(
-    spark: SparkSession, input_dir: str, output_dir: str, cutoff_dates: Sequence[int] = SNAPSHOT_CUTOFFS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    cutoff_dates: Sequence[int] = SNAPSHOT_CUTOFFS,
 ) -> Outcome:
     """Write the pooled profiles of the accounts to score as they stood before each given day.
 
@@ -65,8 +68,7 @@ def _refresh(
     if not store.has(PROFILES):
         with store.transaction() as transaction:
             first = add_legs(transaction, profile, legs_of(inputs.ledger))
-            stamped = first.selectExpr("*", "'kept' AS change", f"{transaction.version} AS version")
-            transaction.upsert(PROFILES, stamped, keys)
+            _upsert(transaction, first.withColumn("change", F.lit("kept")), keys)
 
     lines = ledger_store.unloaded_lines(store, inputs.delivered_lines)
     if lines is not None:
@@ -75,8 +77,12 @@ def _refresh(
             transfers = ledger_store.take_delivery(transaction, lines)
             touched = add_legs(transaction, profile, legs_of(transfers))
             changed = touched.join(known, keys, "left").fillna("inserted", ["change"])
-            transaction.upsert(PROFILES, changed.withColumn("version", F.lit(transaction.version)), keys)
+            _upsert(transaction, changed, keys)
 
     change = f"if(version = {store.version}, change, 'kept') AS change"
     table = store.read(PROFILES).selectExpr(*keys, change, *profile.features)
     return Outcome(table, {"version": store.version, "changed": lines is not None})
+
+
+def _upsert(transaction: Transaction, profiles: DataFrame, keys: list[str]) -> None:
+    transaction.upsert(PROFILES, profiles.withColumn("version", F.lit(transaction.version)), keys)

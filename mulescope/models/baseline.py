@@ -13,7 +13,7 @@ from mulescope.plans.skew import KeyedRows
 
 
 def percentile_scores(labelled: DataFrame, feature_sets: Sequence[Sequence[str]]) -> DataFrame:
-    """For every account and set of features: the set's position as ``fit``, ``label`` and ``score``.
+    """Per account and feature set, the ``label``, the set's position ``fit`` and a ``score``.
 
     An account's standing in a feature is the number of accounts with a smaller value. Standings are
     summed as integers, so equal sums give exactly equal scores.
@@ -29,6 +29,6 @@ def percentile_scores(labelled: DataFrame, feature_sets: Sequence[Sequence[str]]
         standings.withColumn("value_key", value_key), also_on=["feature", "value"]
     )
     columns = {name: f"max(if(feature = '{name}', before, NULL))" for name in features}
-    accounts = placed.rows().groupBy("account", "label").agg(*named(columns | {"rows": "max(total)"}))
-    scores = [f"({' + '.join(names)}) / ({len(names)} * rows)" for names in feature_sets]
+    accounts = placed.rows().groupBy("account", "label", "total").agg(*named(columns))
+    scores = [f"({' + '.join(names)}) / ({len(names)} * total)" for names in feature_sets]
     return accounts.selectExpr("label", f"posexplode(array({', '.join(scores)})) AS (fit, score)")

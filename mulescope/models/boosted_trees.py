@@ -39,7 +39,7 @@ class BoostingSettings:
             raise ValueError("max_leaves must be from 2 to 256")
 
     def block(self, turn: int) -> range:
-        """The trees whose splits are searched in a turn; none before the first or after the last."""
+        """The trees whose splits are searched in a turn; none outside the fit's turns."""
         size = max(1, round(_STEPS_PER_BLOCK / self.learning_rate))
         return range(max(0, turn * size), min((turn + 1) * size, self.trees))
 
@@ -96,6 +96,7 @@ class Progress(NamedTuple):
     columns: list[int]
     held_out: int | None
     positive_weight: float
+    first_shard: int
     trees: Trees
 
     def take_turn(self, shard: Shard, turn: int) -> Iterator[tuple]:
@@ -108,7 +109,8 @@ class Progress(NamedTuple):
         settings = self.settings
         rows = np.flatnonzero(shard.folds != self.held_out)
         measured = settings.block(turn - 1)
-        searched = settings.block(turn) if shard.number == turn % shard.among else ()
+        its_turn = shard.number == (self.first_shard + turn) % shard.among
+        searched = settings.block(turn) if its_turn else ()
         if not len(rows) or not (measured or searched):
             return
         values, labels = shard.values[self.columns].take(rows, axis=1), shard.labels[rows]
@@ -147,11 +149,11 @@ class SplitSearch:
         ranks = (np.arange(1, _BINS + 1) * values.shape[1] - 1) // _BINS
         self._edges = np.sort(values, axis=1)[:, ranks]
         # By rows and features, the flat index of the lowest edge that a value does not exceed.
-        places = [i * _BINS + self._edges[i].searchsorted(column) for i, column in enumerate(values)]
-        self._bins = np.stack(places, axis=1)
+        places = np.stack(list(map(np.searchsorted, self._edges, values)), axis=1)
+        self._bins = places + np.arange(len(values)) * _BINS
 
     def grow(self, slopes: np.ndarray) -> tuple[list[tuple], np.ndarray]:
-        """From gradients and Hessians, a tree's (parent, feature, threshold)s and each row's leaf."""
+        """A tree's splits and each row's leaf; ``slopes`` are the gradients and the Hessians."""
         settings, leaves = self._settings, np.zeros(len(self._bins), np.intp)
         splits, candidates = [], []
 
@@ -170,11 +172,12 @@ class SplitSearch:
             above = self._values[feature].take(rows) > threshold
             stayed, moved = rows.compress(~above), rows.compress(above)
             leaves[moved] = len(splits)
-            if depth < settings.max_depth:
+            if depth < settings.max_depth and len(splits) + 1 < settings.max_leaves:
                 # Only the smaller half is summed; the other is what is left of the whole.
-                halves = sorted([(parent, stayed), (len(splits), moved)], key=lambda half: len(half[1]))
-                fewer, sums = halves[0][1], np.empty((2, 2, *self._edges.shape))
-                self._sum_up_to_edges(self._bins.take(fewer, 0), slopes.take(fewer, 1), out=sums[:, 0])
+                halves = [(parent, stayed), (len(splits), moved)]
+                halves.sort(key=lambda half: len(half[1]))
+                few, sums = halves[0][1], np.empty((2, 2, *self._edges.shape))
+                self._sum_up_to_edges(self._bins.take(few, 0), slopes.take(few, 1), out=sums[:, 0])
                 np.subtract(whole, sums[:, 0], out=sums[:, 1])
                 consider(halves, sums, depth + 1)
         return splits, leaves

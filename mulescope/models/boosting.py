@@ -15,8 +15,10 @@ takes one pass per level of each tree, or 1,200 for each such fit.
 """
 
 import math
+import pickle
 import time
-from collections.abc import Callable, Iterator, Sequence
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -35,6 +37,7 @@ from mulescope.models.boosted_trees import BoostingSettings, Progress, Shard, Tr
 from mulescope.operators.metrics import CLASS_COUNTS
 from mulescope.operators.splits import SEED, ClassCounts
 from mulescope.plans.scratch import checkpoint
+from mulescope.plans.sizes import use_all_cores
 from mulescope.schemas import DEPTHWISE, LEAF_CAPPED
 from mulescope.sources.literals import arrow_schema
 from mulescope.sources.store import Store, Transaction
@@ -51,7 +54,6 @@ PRESETS = {
 SHARD_ROWS = 250_000
 
 _MIN_SHARDS = 3
-_MAX_FIT_GROUPS = 32
 
 _SHARD_SCHEMA = "shard int, features binary, labels binary, folds binary"
 _LEAF_SCHEMA = (
@@ -125,13 +127,9 @@ def probabilities(boosters: Sequence[Booster]) -> Column:
 
 
 def score_with_each(labelled: DataFrame, boosters: Sequence[Booster]) -> DataFrame:
-    """For every row and model, the model's position as ``fit``, the ``label`` and the ``score``."""
-
-    def score(group: list[int]) -> DataFrame:
-        scores = F.map_from_arrays(F.lit(group), probabilities([boosters[i] for i in group]))
-        return labelled.select("label", F.explode(scores).alias("fit", "score"))
-
-    return _per_fit_group(labelled, len(boosters), score)
+    """For every row and model, the ``label``, the model's position as ``fit`` and the ``score``."""
+    scores = F.posexplode(probabilities(boosters)).alias("fit", "score")
+    return use_all_cores(labelled).select("label", scores)
 
 
 def fit_boosters(
@@ -156,7 +154,10 @@ def fit_boosters(
     features = _all_features(fits)
     shards = _pack_shards(labelled, features, shard_count, copies, seed)
 
-    runs = [_Run(fit, features, weight / copies) for fit, weight in zip(fits, weights, strict=True)]
+    runs = [
+        _Run(fit, features, weight / copies, shard_count)
+        for fit, weight in zip(fits, weights, strict=True)
+    ]
     active, turn = runs, 0
     while active:
         totals = _take_turn(shards, shard_count, [run.progress for run in active], turn)
@@ -170,7 +171,7 @@ def fit_boosters(
 class _Run:
     """One fit between the turns: it makes leaf values and gains of the totals over all shards."""
 
-    def __init__(self, fit: Fit, all_features: list[str], positive_weight: float) -> None:
+    def __init__(self, fit: Fit, all_features: list[str], weight: float, shards: int) -> None:
         shape = (fit.settings.trees, fit.settings.max_leaves)
         parent, feature = np.full(shape, -1, np.int16), np.zeros(shape, np.int16)
         self._fit = fit
@@ -178,7 +179,9 @@ class _Run:
         self._sums = np.zeros((2, *shape))
         self._seconds = 0.0
         columns = list(map(all_features.index, fit.features))
-        self.progress = Progress(fit.settings, columns, fit.held_out, positive_weight, self._trees)
+        # Fits start at different shards, so that their searches fall to different tasks.
+        first = zlib.crc32(f"{fit.settings} {list(fit.features)} {fit.held_out}".encode()) % shards
+        self.progress = Progress(fit.settings, columns, fit.held_out, weight, first, self._trees)
 
     def record(self, leaves: np.recarray) -> None:
         """Take in the splits that a turn found and the sums that it measured."""
@@ -232,12 +235,6 @@ def _model_inputs(features: Sequence[str]) -> list[str]:
     return [f"float({zero_filled(name)}) AS `{name}`" for name in features]
 
 
-def _per_fit_group(rows: DataFrame, fits: int, work: Callable[[list[int]], DataFrame]) -> DataFrame:
-    """Divide fits among separate tasks over the same rows, so that few rows still use all cores."""
-    groups = min(fits, rows.sparkSession.sparkContext.defaultParallelism, _MAX_FIT_GROUPS)
-    return reduce(DataFrame.union, [work(list(range(i, fits, groups))) for i in range(groups)])
-
-
 def _pack_shards(
     labelled: DataFrame, features: list[str], shard_count: int, copies: int, seed: int
 ) -> DataFrame:
@@ -271,24 +268,26 @@ def _take_turn(
     shards: DataFrame, shard_count: int, fits: list[Progress], turn: int
 ) -> pd.DataFrame:
     """One pass over all shards. The result has a row per fit and leaf of two blocks of trees."""
-    schema = arrow_schema(_LEAF_SCHEMA)
-
-    def for_group(group: list[int]) -> DataFrame:
-        own_fits = {position: fits[position] for position in group}
-
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for packed in (row for batch in batches for row in batch.to_pylist()):
-                labels = np.frombuffer(packed["labels"], bool)
-                values = np.frombuffer(packed["features"], np.float32).reshape(-1, len(labels))
-                folds = np.frombuffer(packed["folds"], np.int32)
-                shard = Shard(packed["shard"], shard_count, values, labels, folds)
-                for position, progress in own_fits.items():
-                    started = time.perf_counter()
-                    rows = [(position, 0.0, *leaf) for leaf in progress.take_turn(shard, turn)]
-                    rows.append((position, time.perf_counter() - started, 0, 0, *[None] * 5))
-                    yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
-
-        return shards.mapInArrow(work, _LEAF_SCHEMA)
-
-    leaves = _per_fit_group(shards, len(fits), for_group)
-    return leaves.groupBy("fit", "tree", "leaf").agg(*named(_LEAF_TOTALS)).toArrow().to_pandas()
+    context, schema = shards.sparkSession.sparkContext, arrow_schema(_LEAF_SCHEMA)
+    # With fewer shards than cores, a shard is read by several tasks, each for a group of the fits.
+    groups = max(1, min(len(fits), 2 * context.defaultParallelism // shard_count))
+    dealt = sorted(enumerate(fits), key=lambda fit: fit[1].first_shard)
+    models = context.broadcast(cloudpickle.dumps(dealt))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in (row for batch in batches for row in batch.to_pylist()):
+            labels = np.frombuffer(packed["labels"], bool)
+            values = np.frombuffer(packed["features"], np.float32).reshape(-1, len(labels))
+            folds = np.frombuffer(packed["folds"], np.int32)
+            shard = Shard(packed["shard"], shard_count, values, labels, folds)
+            for position, progress in pickle.loads(models.value)[packed["fit_group"] :: groups]:
+                started = time.perf_counter()
+                rows = [(position, 0.0, *leaf) for leaf in progress.take_turn(shard, turn)]
+                rows.append((position, time.perf_counter() - started, 0, 0, *[None] * 5))
+                yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
+
+    tasks = [shards.selectExpr("*", f"{group} AS fit_group") for group in range(groups)]
+    leaves = reduce(DataFrame.union, tasks).mapInArrow(work, _LEAF_SCHEMA)
+    totals = leaves.groupBy("fit", "tree", "leaf").agg(*named(_LEAF_TOTALS)).toArrow()
+    models.unpersist()
+    return totals.to_pandas()

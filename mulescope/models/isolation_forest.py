@@ -1,4 +1,4 @@
-"""An isolation forest: accounts that few random splits set apart are unlike those it learnt from."""
+"""An isolation forest: what few random splits set apart is unlike the accounts it learnt from."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -96,7 +96,8 @@ class IsolationForest:
 
         @F.pandas_udf("double")
         def path_length(rows: pd.DataFrame) -> pd.Series:
-            return pd.Series(isolation_trees.mean_path(rows.to_numpy(), features, splits, leaf_paths))
+            values = rows.to_numpy()
+            return pd.Series(isolation_trees.mean_path(values, features, splits, leaf_paths))
 
         usual_path = double_literal(isolation_trees.unbuilt_path(sample_size))
         paths = table.withColumn("path_length", path_length(F.struct(*self.scaling.columns())))
@@ -105,7 +106,8 @@ class IsolationForest:
 
 def _draw_samples(table: DataFrame, key: str, rows: int, settings: ForestSettings) -> DataFrame:
     """For each tree, the accounts with the smallest hashes of seed, tree and key."""
-    draws = table.selectExpr("*", f"explode(sequence(0, {settings.trees - 1})) AS tree_id").selectExpr(
+    per_tree = table.selectExpr("*", f"explode(sequence(0, {settings.trees - 1})) AS tree_id")
+    draws = per_tree.selectExpr(
         "*", f"shiftrightunsigned(xxhash64({settings.seed}, tree_id, `{key}`), 1) AS draw"
     )
     # Only this share of the hashes is ranked. The chance that it holds too few is below 1e-40.

@@ -1,13 +1,13 @@
 """One-class detection: learn what reported accounts look like, with no negative examples."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mulescope.functions.numbers import double_literal, named
+from mulescope.functions.numbers import double_literal, records
 from mulescope.models.isolation_forest import DEFAULT_FOREST, ForestSettings, IsolationForest
 from mulescope.operators.cohorts import alert_members, listed_accounts
 from mulescope.operators.contamination import LEVELS, flag_at_levels, level_tag, score_thresholds
@@ -34,7 +34,10 @@ class Detector:
 
     @classmethod
     def fit(
-        cls, profiles: DataFrame, levels: Sequence[int] = LEVELS, settings: ForestSettings = DEFAULT_FOREST
+        cls,
+        profiles: DataFrame,
+        levels: Sequence[int] = LEVELS,
+        settings: ForestSettings = DEFAULT_FOREST,
     ) -> Self:
         """Learn from materialized profiles of reported accounts. One forest serves all levels."""
         forest = IsolationForest.fit(profiles, POOLED_FEATURES, settings=settings)
@@ -51,7 +54,7 @@ class Detector:
         self.forest.save(transaction)
         transaction.set_note("thresholds", list(self.thresholds.items()))
 
-    def flag(self, profiles: DataFrame, level: int = DEFAULT_LEVEL, inliers: bool = False) -> DataFrame:
+    def flag(self, profiles: DataFrame, level: int, inliers: bool = False) -> DataFrame:
         """Add the ``score``, and one level's ``threshold`` and ``label``."""
         return flag_at_levels(self.forest.score(profiles), {level: self.thresholds[level]}, inliers)
 
@@ -86,19 +89,29 @@ def backtest(ledger: DataFrame, alerts: DataFrame, levels: Sequence[int] = LEVEL
     detector = Detector.fit(split.where(is_train), levels)
     unreported = unreported_profiles(ledger, alerts).withColumn("label", F.lit(0))
     tested = split.where(~is_train).drop("split").unionByName(unreported)
-    outliers = {
+    above = {
         f"{name}_above_{level}": f"if(score > {double_literal(threshold)}, {name}, 0)"
         for level, threshold in detector.thresholds.items()
         for name in ("positives", "negatives")
     }
-    rows = ", ".join(
-        f"""'{level_tag(level)}', 'outlier', positives_above_{level}, negatives_above_{level}, auc,
-            '{level_tag(level)}', 'inlier',
-            positives - positives_above_{level}, negatives - negatives_above_{level}, 1 - auc"""
-        for level in levels
-    )
-    counts = roc_auc(detector.forest.score(tested), [], outliers).selectExpr(
-        "positives", "negatives", f"stack({2 * len(levels)}, {rows}) AS (level, flag, tp, fp, auc)"
-    )
-    quality = named(precision_recall_f1("tp", "fp", "positives"))
-    return counts.select("level", "flag", "positives", "negatives", "tp", "fp", *quality, "auc")
+    outcomes = records(outcome for level in levels for outcome in _both_flags(level))
+    return roc_auc(detector.forest.score(tested), [], above).selectExpr(f"inline({outcomes})")
+
+
+def _both_flags(level: int) -> Iterator[dict[str, str]]:
+    found, mistaken = f"positives_above_{level}", f"negatives_above_{level}"
+    flags = {
+        "outlier": (found, mistaken, "auc"),
+        "inlier": (f"(positives - {found})", f"(negatives - {mistaken})", "1 - auc"),
+    }
+    for flag, (tp, fp, auc) in flags.items():
+        yield {
+            "level": f"'{level_tag(level)}'",
+            "flag": f"'{flag}'",
+            "positives": "positives",
+            "negatives": "negatives",
+            "tp": tp,
+            "fp": fp,
+            **precision_recall_f1(tp, fp, "positives"),
+            "auc": auc,
+        }

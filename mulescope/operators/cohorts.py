@@ -55,7 +55,9 @@ def list_entries(alerts: DataFrame, predict: DataFrame) -> DataFrame:
 
 def alert_members(alerts: DataFrame) -> DataFrame:
     """Reported accounts, seen strictly before their cutoff; a null cutoff shows nothing."""
-    return account_cutoffs(alerts).selectExpr(f"'{ALERT}' AS cohort", "account", "cutoff AS horizon")
+    return account_cutoffs(alerts).selectExpr(
+        f"'{ALERT}' AS cohort", "account", "cutoff AS horizon"
+    )
 
 
 def predict_members(predict: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mulescope.functions.numbers import named
+from mulescope.functions.numbers import named, records
 from mulescope.operators import tallies
 from mulescope.operators.legs import legs_by_account, to_legs
 from mulescope.operators.tallies import BOTH_SIDES, COUNTERPARTY, DAY, HOUR, SIDES, Profile
@@ -177,12 +177,9 @@ def quick_transfers(ledger: DataFrame) -> DataFrame:
 
 def side_behaviour(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
     """The shares and hour entropy of each side that an account has, before they are averaged."""
-
-    def side_row(side: str) -> str:
-        columns = {"side": f"'{side}'", "legs": f"{side}_count", **_behaviour(side)}
-        return f"struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})"
-
-    sides = {"sides": f"array({', '.join(map(side_row, SIDES))})"}
-    profile = replace(definition(rules=rules), features=sides, facets=[DAY, HOUR])
+    sides = records(
+        {"side": f"'{side}'", "legs": f"{side}_count", **_behaviour(side)} for side in SIDES
+    )
+    profile = replace(definition(rules=rules), features={"sides": sides}, facets=[DAY, HOUR])
     accounts = profile.of(legs_by_account(ledger, rules))
     return accounts.select("account", F.inline("sides")).where("legs > 0")

@@ -9,7 +9,9 @@ from mulescope.functions.numbers import missing_as_zero, named
 from mulescope.plans.ordering import exact_percentiles
 
 
-def feature_values(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def feature_values(
+    table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row of ``feature`` and ``value`` per cell, gaps as 0, next to the columns in ``keep``."""
     cells = ", ".join(f"'{name}', double(`{name}`)" for name in features)
     stacked = table.selectExpr(*keep, f"stack({len(features)}, {cells}) AS (feature, value)")

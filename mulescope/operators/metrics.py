@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mulescope.functions.numbers import named
+from mulescope.functions.numbers import named, records
 from mulescope.plans.ordering import range_slices
 
 THRESHOLDS = tuple(percent / 100 for percent in range(10, 100, 5))
@@ -47,7 +47,8 @@ def roc_auc(
             *named({name: f"sum({formula})" for name, formula in sums.items()}),
         )
     )
-    auc = "try_divide(sum(wins + positives * double(below)), double(sum(positives)) * sum(negatives))"
+    pairs = "double(sum(positives)) * sum(negatives)"
+    auc = f"try_divide(sum(wins + positives * double(below)), {pairs})"
     return (
         slices.withColumn("below", _negatives_below(groups, "slice"))
         .groupBy(*groups)
@@ -94,13 +95,12 @@ def _flagged() -> dict[str, str]:
 def _with_sweep(counts: DataFrame) -> DataFrame:
     """Add the metrics at all thresholds, and the best: highest F1, ties to the lowest threshold."""
 
-    def point(i: int) -> str:
+    def point(i: int) -> dict[str, str]:
         tp, fp = f"tp_{i}", f"fp_{i}"
         fields = {"threshold": f"{THRESHOLDS[i]}D", "tp": tp, "fp": fp, "fn": f"positives - {tp}"}
-        fields |= precision_recall_f1(tp, fp, "positives")
-        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+        return fields | precision_recall_f1(tp, fp, "positives")
 
-    sweep = f"array({', '.join(map(point, range(len(THRESHOLDS))))})"
+    sweep = records(map(point, range(len(THRESHOLDS))))
     default = f"sweep[{THRESHOLDS.index(DEFAULT_THRESHOLD)}]"
     best = f"""aggregate(
         sweep,

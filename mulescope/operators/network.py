@@ -4,8 +4,6 @@ A table of *links* has an ``account`` and a ``neighbour``. Every step of an iter
 the shared scratch folder, so a lost executor costs at most that step.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,7 +106,7 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, account, neighbour, neighbour, account) AS (account, neighbour)")
+    return links.selectExpr("stack(2, account, neighbour, neighbour, account)").toDF(*links.columns)
 
 
 def _payment_shares(ledger: DataFrame) -> DataFrame:
@@ -125,7 +123,7 @@ def _spread_minimum(links: DataFrame, start: DataFrame, offer: str) -> DataFrame
     ``offer`` is a formula over a link and its account's ``best``, null for no offer. Only accounts
     that improved in the last step make offers.
     """
-    state, improved = start.withColumn("improved", F.lit(True)), 1
+    state, improved = start.withColumn("improved", F.lit(True)), True
     outcome = {
         "best": "least(min(best), min(offered))",
         "improved": "coalesce(min(offered) < min(best), min(best) IS NULL)",
@@ -152,21 +150,11 @@ def _component_roots(links: DataFrame) -> DataFrame:
     The links shrink geometrically, so even a long chain takes a logarithmic number of steps
     (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    merges = []
-    links = materialize(links)
-    for step in count():
-        choices = _both_ways(links).selectExpr(
-            "account",
-            f"if(xxhash64({step}, account) < xxhash64({step}, neighbour), account, neighbour) AS id",
-        )
-        leader = F.expr(f"min_by(id, xxhash64({step}, id)) AS root")
-        merge = materialize(choices.groupBy("account").agg(leader))
+    merges, links, remaining = [], materialize(links), True
+    while remaining:
+        merge = materialize(_choose_roots(links, seed=len(merges)))
         merges.append(merge)
-        half = lookup_join(links, merge, "account").selectExpr("neighbour AS account", "root AS end")
-        merged = lookup_join(half, merge, "account")
-        links, remaining = materialize_counted(_distinct_pairs(merged, "end", "root"))
-        if not remaining:
-            break
+        links, remaining = materialize_counted(_between_roots(links, merge))
     roots = merges.pop()
     for merge in reversed(merges):
         later = roots.selectExpr("account AS root", "root AS last_root")
@@ -175,3 +163,18 @@ def _component_roots(links: DataFrame) -> DataFrame:
         )
         roots = roots if is_small(roots) else materialize(roots)
     return roots
+
+
+def _choose_roots(links: DataFrame, seed: int) -> DataFrame:
+    def draw(account: str) -> str:
+        return f"xxhash64({seed}, {account})"
+
+    lower = f"if({draw('account')} < {draw('neighbour')}, account, neighbour)"
+    root = F.expr(f"min_by({lower}, {draw(lower)}) AS root")
+    return _both_ways(links).groupBy("account").agg(root)
+
+
+def _between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    one_end = lookup_join(links, roots, "account")
+    turned = one_end.selectExpr("neighbour AS account", "root AS other_root")
+    return _distinct_pairs(lookup_join(turned, roots, "account"), "root", "other_root")

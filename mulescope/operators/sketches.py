@@ -40,7 +40,8 @@ def counterparty_estimates(ledger: DataFrame) -> DataFrame:
         "unique_senders": estimate("NOT is_out"),
         "unique_counterparty_count": estimate("counterparty != account"),
     }
-    return legs_by_account(ledger).aggregate(lambda legs: legs.groupBy("account").agg(*named(counts)))
+    legs = legs_by_account(ledger)
+    return legs.aggregate(lambda part: part.groupBy("account").agg(*named(counts)))
 
 
 def hub_accounts(ledger: DataFrame, min_share: float = 0.0015) -> DataFrame:
@@ -74,7 +75,8 @@ def threshold_estimates(
     Its rank is off by at most 0.05% of the rows.
     """
     quantiles = [1 - level / 100 for level in levels]
-    sketched = feature_values(table, features).groupBy("feature").agg(
+    values = feature_values(table, features)
+    sketched = values.groupBy("feature").agg(
         F.count("*").alias("accounts"),
         F.percentile_approx("value", quantiles, _QUANTILE_ACCURACY).alias("threshold"),
         F.lit([level_tag(level) for level in levels]).alias("level"),

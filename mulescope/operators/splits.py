@@ -71,7 +71,11 @@ def class_balance(labelled: DataFrame, percent: int = VALIDATION_PERCENT) -> Dat
     train = whole.without(validation)
     parts = small_table(
         labelled.sparkSession,
-        [("all", *whole, None), (TRAIN, *train, train.positive_weight), (VALIDATION, *validation, None)],
+        [
+            ("all", *whole, None),
+            (TRAIN, *train, train.positive_weight),
+            (VALIDATION, *validation, None),
+        ],
         "split string, positives bigint, negatives bigint, positive_weight double",
     )
     return parts.selectExpr(

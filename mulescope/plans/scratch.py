@@ -1,13 +1,20 @@
 """Intermediate results that outlive the executors that computed them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mulescope.sources import files
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_paths: ContextVar[list[str]] = ContextVar("own_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
@@ -24,7 +31,26 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, below a folder of this application's own."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/mulescope-{application}/{purpose}-{uuid4().hex}"
+    path = f"{shared_folder(spark)}/mulescope-{application}/{purpose}-{uuid4().hex}"
+    _own_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that were made in it, and only those.
+
+    Results may be read lazily from such folders, so they must be used up within the block.
+    """
+    made: list[str] = []
+    token = _own_paths.set(made)
+    try:
+        yield
+    finally:
+        _own_paths.reset(token)
+        for path in made:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -13,3 +13,11 @@ def is_small(rows: DataFrame) -> bool:
     """Whether all the rows' inputs together stay under the session's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if their files are too small to be split."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if input_bytes(rows) > settings.filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -100,14 +100,14 @@ class KeyedRows:
     def with_totals(self, totals: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:
         """Give every row aggregates over the rows with its key; no grouping column may be null.
 
-        Ordinary keys use a window. That would put a hot key in one task, so their totals are
-        aggregated and broadcast back, as are those of a small table.
+        Ordinary keys use a window. That would put a hot key in one task, so the few hot keys'
+        totals are aggregated and broadcast back, as are those of a small table.
         """
         groups = [self.key, *within]
 
         def joined(rows: DataFrame) -> DataFrame:
-            found = rows.groupBy(*groups).agg(*[value.alias(name) for name, value in totals.items()])
-            return rows.join(F.broadcast(found), groups)
+            columns = [value.alias(name) for name, value in totals.items()]
+            return rows.join(F.broadcast(rows.groupBy(*groups).agg(*columns)), groups)
 
         def windowed(rows: DataFrame) -> DataFrame:
             group = Window.partitionBy(*groups)

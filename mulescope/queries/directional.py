@@ -61,13 +61,18 @@ def quick_transfer_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return directional.quick_transfers(Inputs(spark, data_dir).ledger)
 
 
+def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's numbers of payments and receipts on each day on which it has any."""
+    return pass_through.daily_counts(Inputs(spark, data_dir).ledger)
+
+
 def same_day_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an account both received and paid."""
-    return pass_through.same_day_matches(pass_through.daily_counts(Inputs(spark, data_dir).ledger))
+    return pass_through.same_day_matches(daily_counts(spark, data_dir))
 
 
 def top_pass_through_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten unreported accounts with the most same-day matches, for an analyst to check."""
+    """Each day's ten unreported accounts with the most same-day matches, for an analyst."""
     inputs = Inputs(spark, data_dir)
     return pass_through.review_list(inputs.ledger, inputs.alerts)
 

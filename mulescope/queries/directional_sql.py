@@ -119,6 +119,12 @@ SELECT account, quick_count, in_txn_count, quick_transfer_ratio FROM ({_PROFILE}
 
 SIDE_BEHAVIOUR = _sides_of(f"({LEGS})")
 
+DAILY_COUNTS = f"""
+SELECT account, txn_date, count(*) FILTER (side = 'out') AS daily_out,
+    count(*) FILTER (side = 'in') AS daily_in
+FROM ({LEGS}) WHERE txn_date IS NOT NULL GROUP BY account, txn_date
+"""
+
 SAME_DAY_PASS_THROUGH = _matches_of(f"({LEGS})")
 
 BUILD_TRAINING_SET = f"""

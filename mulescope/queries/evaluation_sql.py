@@ -10,7 +10,10 @@ def cells_of(table: str, features: Sequence[str], keep: str) -> str:
     values = ", ".join(f"{name}::DOUBLE" for name in features)
     return f"""
     SELECT * REPLACE (if(value IS NULL OR isnan(value), 0, value) AS value)
-    FROM (SELECT {keep}, unnest({list(features)}) AS feature, unnest([{values}]) AS value FROM {table})
+    FROM (
+        SELECT {keep}, unnest({list(features)}) AS feature, unnest([{values}]) AS value
+        FROM {table}
+    )
     """
 
 
@@ -56,9 +59,18 @@ def _thresholds_of(scores: str, groups: str) -> str:
 
 LABELLED_CELLS = cells_of("train_features", DIRECTIONAL_FEATURES, "account, label")
 
-FEATURE_AUC = _auc_of(f"({LABELLED_CELLS})", "feature")
 
-THRESHOLD_METRICS = _thresholds_of(f"({cells_of('train_features', SHARE_FEATURES, 'label')})", "feature")
+def _scores_of(features: Sequence[str]) -> str:
+    """One blank row per feature counts for nothing, but keeps it in an empty table's result."""
+    return f"""(
+        {cells_of("train_features", features, "label")}
+        UNION ALL BY NAME SELECT unnest({list(features)}) AS feature
+    )"""
+
+
+FEATURE_AUC = _auc_of(_scores_of(DIRECTIONAL_FEATURES), "feature")
+
+THRESHOLD_METRICS = _thresholds_of(_scores_of(SHARE_FEATURES), "feature")
 
 CONTAMINATION_SWEEP = f"""
 WITH cells AS ({LABELLED_CELLS}),
@@ -81,7 +93,8 @@ GROUP BY feature, percent, threshold
 
 CLASS_BALANCE = """
 WITH whole AS (
-    SELECT count(*) AS n, count(*) FILTER (label = 1) AS p, (count(*) + 4) // 5 AS v FROM train_features
+    SELECT count(*) AS n, count(*) FILTER (label = 1) AS p, (count(*) + 4) // 5 AS v
+    FROM train_features
 ), quota AS (
     SELECT *, coalesce(floor(v * p / nullif(n, 0) + 0.5), 0)::BIGINT AS vp FROM whole
 ), parts AS (
@@ -127,14 +140,16 @@ standings AS (
     FROM ({LABELLED_CELLS})
 ), scores AS (
     SELECT model, n_features, label,
-        sum(standing) OVER (PARTITION BY model, account ORDER BY n_features) / (n_features * n) AS value
+        sum(standing) OVER (PARTITION BY model, account ORDER BY n_features)
+            / (n_features * n) AS value
     FROM standings JOIN prefixes USING (feature)
 )
 SELECT model, n_features, features, auc, threshold AS best_threshold, "precision", recall, f1,
     row_number() OVER (PARTITION BY model ORDER BY f1 DESC, n_features) = 1 AS is_best
 FROM prefixes
 JOIN ({_auc_of("scores", "model, n_features")}) USING (model, n_features)
-JOIN (FROM ({_thresholds_of("scores", "model, n_features")}) WHERE is_best) USING (model, n_features)
+JOIN (FROM ({_thresholds_of("scores", "model, n_features")}) WHERE is_best)
+    USING (model, n_features)
 """
 
 _CURVES = ", ".join(

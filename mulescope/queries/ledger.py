@@ -32,6 +32,12 @@ def ledger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_files(deliveries.check_lines(Inputs(spark, data_dir).delivered_lines))
 
 
+def rejected_ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that cannot be read, with the reason, to send back for correction."""
+    checked = deliveries.check_lines(Inputs(spark, data_dir).delivered_lines)
+    return deliveries.rejected_lines(checked)
+
+
 def append_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the stored ledger, after the files are delivered and then redelivered."""
     inputs, store = Inputs(spark, data_dir), new_store(spark)
@@ -71,6 +77,6 @@ def account_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged history of listed accounts, reported ones strictly before their cutoff."""
     inputs = Inputs(spark, data_dir)
-    history = cohorts.member_legs(inputs.ledger, cohorts.both_cohorts(inputs.alerts, inputs.predict))
-    flagged = legs.flag_times(history, within="cohort")
+    members = cohorts.both_cohorts(inputs.alerts, inputs.predict)
+    flagged = legs.flag_times(cohorts.member_legs(inputs.ledger, members), within="cohort")
     return flagged.selectExpr("cohort", "account AS acct", *_LEG_COLUMNS)

@@ -150,9 +150,10 @@ WITH marked AS (
     SELECT file_name, line_no, line_text, is_header, {_BOUND},
         coalesce({_NAMED_ONCE}, false) AS header_ok,
         coalesce(len(fields) = len(names), false) AS shape_ok
-    FROM parsed JOIN (SELECT file_name, fields AS names FROM parsed WHERE is_header) USING (file_name)
+    FROM parsed
+    JOIN (SELECT file_name, fields AS names FROM parsed WHERE is_header) USING (file_name)
 )
-SELECT file_name, line_no, from_acct, from_acct_type, to_acct, to_acct_type,
+SELECT file_name, line_no, line_text, from_acct, from_acct_type, to_acct, to_acct_type,
     CASE WHEN regexp_full_match(txn_amt, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
         AND isfinite(try_cast(txn_amt AS DOUBLE)) THEN try_cast(txn_amt AS DOUBLE) END AS txn_amt,
     try_cast(txn_date AS INT) AS txn_date, txn_time, channel_type,
@@ -167,10 +168,17 @@ SELECT file_name, line_no, from_acct, from_acct_type, to_acct, to_acct_type,
 FROM bound
 """
 
-READ_LEDGER_FILES = f"SELECT * EXCLUDE (status) FROM ({_JUDGED_LINES}) WHERE status = 'accepted'"
+READ_LEDGER_FILES = f"""
+SELECT * EXCLUDE (line_text, status) FROM ({_JUDGED_LINES}) WHERE status = 'accepted'
+"""
+
+REJECTED_LEDGER_LINES = f"""
+SELECT file_name, line_no, line_text, status AS reason FROM ({_JUDGED_LINES})
+WHERE status NOT IN ('accepted', 'empty')
+"""
 
 DELIVERED = f"(SELECT * EXCLUDE (file_name, line_no) FROM ({READ_LEDGER_FILES}))"
-LEDGER_AND_DELIVERED = f"(SELECT * FROM acct_transaction UNION ALL BY NAME SELECT * FROM {DELIVERED})"
+LEDGER_AND_DELIVERED = f"(FROM acct_transaction UNION ALL BY NAME FROM {DELIVERED})"
 
 LEDGER_FILE_AUDIT = f"""
 SELECT file_name, count(status) AS data_lines,

@@ -2,7 +2,9 @@
 
 from mulescope.queries.ledger_sql import ALERT_ACCOUNTS, ALERT_CUTOFFS, LEDGER_ACCOUNTS, LEGS
 
-_ACCOUNTS = f"SELECT account, (account IN ({ALERT_ACCOUNTS}))::INT AS is_alert FROM ({LEDGER_ACCOUNTS})"
+_ACCOUNTS = f"""
+SELECT account, (account IN ({ALERT_ACCOUNTS}))::INT AS is_alert FROM ({LEDGER_ACCOUNTS})
+"""
 
 COUNTERPARTY_PAIRS = f"""
 SELECT account, counterparty,
@@ -53,7 +55,8 @@ ONWARD_FLOW_REACH = f"""
 WITH RECURSIVE transfers AS MATERIALIZED (
     FROM acct_transaction WHERE from_acct != to_acct AND txn_date IS NOT NULL
 ), direct AS MATERIALIZED (
-    SELECT to_acct, min(txn_date) AS txn_date FROM transfers JOIN ({ALERT_CUTOFFS}) ON from_acct = acct
+    SELECT to_acct, min(txn_date) AS txn_date
+    FROM transfers JOIN ({ALERT_CUTOFFS}) ON from_acct = acct
     WHERE txn_date >= event_date::BIGINT - 7 AND txn_date < event_date GROUP BY to_acct
 ), reached(account, reached_date) USING KEY (account) AS (
     FROM direct
@@ -82,7 +85,8 @@ WITH RECURSIVE shares AS MATERIALIZED (
     SELECT step + 1, account, is_alert, base, pays,
         0.15 * base + 0.85 * (coalesce(handed, 0) + base * sum(if(pays, 0, risk)) OVER ())
     FROM walk LEFT JOIN (
-        SELECT to_acct, sum(risk * share) AS handed FROM walk JOIN shares USING (account) GROUP BY ALL
+        SELECT to_acct, sum(risk * share) AS handed
+        FROM walk JOIN shares USING (account) GROUP BY ALL
     ) ON account = to_acct
     WHERE step < 20
 )

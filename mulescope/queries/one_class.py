@@ -1,5 +1,7 @@
 """One-class detection, step by step and as a whole."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,23 +9,37 @@ from mulescope.jobs import one_class as job
 from mulescope.models import one_class
 from mulescope.models.isolation_forest import NODE_SCHEMA, IsolationForest
 from mulescope.models.scaling import Scaling
-from mulescope.operators.cohorts import ALERT
+from mulescope.operators.cohorts import ALERT, PREDICT
+from mulescope.operators.contamination import flag_summary
 from mulescope.plans.scratch import materialize
 from mulescope.queries.pooled import pooled_profile
 from mulescope.queries.running import empty_without_model, new_store, rows_of
 from mulescope.schemas import POOLED_FEATURES
 from mulescope.sources.inputs import Inputs
 
-
-@empty_without_model(
-    "cohort string, acct string, level string, contamination double, score double, "
-    "threshold double, label int"
+_LABELS = (
+    "acct string, level string, contamination double, score double, threshold double, label int"
 )
+
+
+@empty_without_model(f"cohort string, {_LABELS}")
 def detect_one_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed account's label at five contamination levels; 1 is unlike the reported ones."""
     return rows_of(job.run, spark, data_dir)
 
 
+@empty_without_model(_LABELS)
+def detect_like_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels for every account to score, with or without history; 1 is like the reported ones."""
+    labels = rows_of(partial(job.run, flag_inliers=True, keep_missing=True), spark, data_dir)
+    return labels.where(F.col("cohort") == PREDICT).drop("cohort")
+
+
+def one_class_flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts of each cohort each level flags, and so how much work it makes."""
+    return flag_summary(detect_one_class(spark, data_dir), ["cohort", "level", "threshold"])
+
+
 def standardize_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both cohorts' pooled features, in standard deviations from the reported accounts' mean."""
     profiles = materialize(pooled_profile(spark, data_dir))

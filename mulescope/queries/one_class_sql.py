@@ -5,7 +5,8 @@ from mulescope.queries.pooled_sql import POOLED_PROFILE
 from mulescope.schemas import POOLED_FEATURES
 
 _SCALED = ", ".join(
-    f"max((value - mean) / deviation) FILTER (feature = '{name}') AS {name}" for name in POOLED_FEATURES
+    f"max((value - mean) / deviation) FILTER (feature = '{name}') AS {name}"
+    for name in POOLED_FEATURES
 )
 
 STANDARDIZE_PROFILES = f"""

@@ -64,12 +64,15 @@ def stream_post_alert_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(monitors.POST_ALERT_LEGS)
 
 
-@empty_without_model("acct string, total_transactions bigint, score double, threshold double, label int")
+@empty_without_model(
+    "acct string, total_transactions bigint, score double, threshold double, label int"
+)
 def stream_one_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest one-class score of each account to score, under a detector saved beforehand."""
     inputs, model, store = Inputs(spark, data_dir), new_store(spark), new_store(spark)
+    reported = alert_profiles(inputs.ledger, inputs.alerts)
     with model.transaction() as transaction:
-        Detector.fit(alert_profiles(inputs.ledger, inputs.alerts), [DEFAULT_LEVEL]).save(transaction)
-    transfers = replay(inputs.ledger)
-    catch_up(monitors.track_one_class_scores(transfers, store, inputs.predict, Detector.load(model)))
+        Detector.fit(reported, [DEFAULT_LEVEL]).save(transaction)
+    transfers, detector = replay(inputs.ledger), Detector.load(model)
+    catch_up(monitors.track_one_class_scores(transfers, store, inputs.predict, detector))
     return store.read(monitors.SCORES)

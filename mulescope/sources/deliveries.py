@@ -7,6 +7,7 @@ from mulescope.functions.fields import parse_decimal, parse_integer, split_recor
 from mulescope.functions.numbers import named
 from mulescope.plans.ordering import row_numbers
 from mulescope.plans.scratch import materialize
+from mulescope.plans.sizes import use_all_cores
 from mulescope.plans.skew import KeyedRows, lookup_join
 from mulescope.schemas import LEDGER
 
@@ -38,9 +39,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     of fields than the header has) or 'day' (neither empty nor a 32-bit integer). Only rejected
     lines keep their text.
     """
-    records = lookup_join(lines, _layouts(lines), "file_name").withColumn(
-        "fields", split_record(F.col("line_text"))
-    )
+    placed = lookup_join(use_all_cores(lines), _layouts(lines), "file_name")
+    records = placed.withColumn("fields", split_record(F.col("line_text")))
     text = {name: unquote(F.get("fields", F.col("places")[i])) for i, name in enumerate(LEDGER)}
     day = parse_integer(F.col("txn_date"))
     status = (

@@ -9,27 +9,28 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     matches = file_system.globStatus(location)
     return matches[-1].getPath().toString() if matches else None
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -43,8 +44,8 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     Raises ``FileExistsError`` if another writer got there first.
     """
     folder, _, name = path.rpartition("/")
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{folder}/.{name}.{uuid4().hex}")
+    file_system, location = locate(spark, path)
+    _, draft = locate(spark, f"{folder}/.{name}.{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(content).encode())
@@ -66,8 +67,8 @@ def swap_in(spark: SparkSession, draft: str, path: str) -> None:
     """
     folder, _, name = path.rpartition("/")
     for source, target in ((path, f"{folder}/_replaced/{uuid4().hex}/{name}"), (draft, path)):
-        file_system, location = _locate(spark, source)
-        _, destination = _locate(spark, target)
+        file_system, location = locate(spark, source)
+        _, destination = locate(spark, target)
         if file_system.exists(location):
             file_system.mkdirs(destination.getParent())
             if not file_system.rename(location, destination):

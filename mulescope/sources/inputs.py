@@ -76,4 +76,5 @@ class Inputs:
         """Tools tend to name the column after themselves, so any ``importance*`` will do."""
         text = with_row_order(read_csv_text(self.spark, ranking_path(self.folder, model)))
         names = {name: "importance" for name in text.columns if name.startswith("importance")}
-        return bind(text.withColumnsRenamed(names).withColumn("model", F.lit(model)), schemas.RANKING)
+        ranking = text.withColumnsRenamed(names).withColumn("model", F.lit(model))
+        return bind(ranking, schemas.RANKING)

@@ -36,7 +36,8 @@ def unloaded_lines(store: Store, lines: DataFrame) -> DataFrame | None:
     if not store.has(LOADED_FILES):
         return lines
     offered = lines.select("file_name").distinct()
-    new_files, count = materialize_counted(offered.join(store.read(LOADED_FILES), "file_name", "left_anti"))
+    unseen = offered.join(store.read(LOADED_FILES), "file_name", "left_anti")
+    new_files, count = materialize_counted(unseen)
     return lookup_join(lines, new_files, "file_name", "left_semi") if count else None
 
 

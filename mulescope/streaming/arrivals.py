@@ -13,7 +13,8 @@ def arriving_files(
     spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int = 1_000
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, with a declared schema."""
-    return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(ddl(columns))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:

@@ -36,7 +36,8 @@ def store_ledger(transfers: DataFrame, store: Store) -> DataStreamWriter:
     def write(transaction: Transaction, batch: DataFrame) -> None:
         ledger_store.append_transfers(transaction, batch.where(is_usable()))
         reason = "if(txn_date IS NULL, 'null_day', 'invalid_time') AS reason"
-        transaction.append(ledger_store.REJECTED_TRANSFERS, batch.where(~is_usable()).selectExpr(reason, "*"))
+        rejected = batch.where(~is_usable()).selectExpr(reason, "*")
+        transaction.append(ledger_store.REJECTED_TRANSFERS, rejected)
 
     return into_store(transfers.withColumn("txn_amt", nan_as_null("txn_amt")), store, write)
 
@@ -82,7 +83,11 @@ def track_pooled_profiles(
 
 
 def track_one_class_scores(
-    transfers: DataFrame, store: Store, predict: DataFrame, detector: Detector, level: int = DEFAULT_LEVEL
+    transfers: DataFrame,
+    store: Store,
+    predict: DataFrame,
+    detector: Detector,
+    level: int = DEFAULT_LEVEL,
 ) -> DataStreamWriter:
     """Score a listed account again with a fixed detector whenever its pooled profile changes."""
     members = materialize(cohorts.predict_members(predict))
@@ -95,22 +100,26 @@ def track_one_class_scores(
     return into_store(transfers, store, write)
 
 
-def watch_reported_accounts(transfers: DataFrame, store: Store, alerts: DataFrame) -> DataStreamWriter:
+def watch_reported_accounts(
+    transfers: DataFrame, store: Store, alerts: DataFrame
+) -> DataStreamWriter:
     """Append every leg that a reported account still has on or after its cutoff."""
     cutoffs = materialize(cohorts.account_cutoffs(alerts))
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         hits = lookup_join(to_legs(batch), cutoffs, "account").where("txn_date >= cutoff")
-        columns = ["side", "counterparty", "txn_date", "txn_time", "txn_amt"]
-        transaction.append(
-            POST_ALERT_LEGS, hits.selectExpr("account AS acct", *columns, "txn_date - cutoff AS days_after")
-        )
+        copied = ["side", "counterparty", "txn_date", "txn_time", "txn_amt"]
+        legs = hits.selectExpr("account AS acct", *copied, "txn_date - cutoff AS days_after")
+        transaction.append(POST_ALERT_LEGS, legs)
 
     return into_store(transfers, store, write)
 
 
 def _upsert(updates: DataFrame, store: Store, table: str, keys: list[str]) -> DataStreamWriter:
-    return into_store(updates, store, lambda transaction, batch: transaction.upsert(table, batch, keys))
+    def write(transaction: Transaction, batch: DataFrame) -> None:
+        transaction.upsert(table, batch, keys)
+
+    return into_store(updates, store, write)
 
 
 def _changed_pooled(transaction: Transaction, batch: DataFrame, members: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        differing = [(i, a, b) for i, (a, b) in enumerate(zip(got, wanted, strict=True)) if not _same(a, b)]
+        differing = [pair for pair in zip(got, wanted, strict=True) if not _same(*pair)]
         assert not differing, f"{differing} in {got}"
 
 

@@ -1,5 +1,5 @@
 import os
-from contextlib import contextmanager
+from contextlib import chdir, contextmanager
 from pathlib import Path
 
 import pytest
@@ -14,7 +14,9 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session()
+    # Started elsewhere, the executors cannot import the package, just as on a bare cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = local_session()
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

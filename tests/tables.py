@@ -134,7 +134,8 @@ def odd_tables() -> dict[str, list]:
     backwards = [csv_line(["m,1", *random_transfer()[::-1]], csv.QUOTE_ALL) for _ in range(10)]
     damaged = ["", HEADER, "a,b", 'a1,01,"a2,01,5,3,1:2:3,01', "a1,01,a2,01,5,3.5,1:2:3,01"]
     lines = file_lines("plain", HEADER, *delivered, *damaged, csv_line(transfer("fresh", "a1")))
-    lines += file_lines("backwards", "﻿memo," + ",".join(reversed(schemas.LEDGER)), *backwards)
+    marked_header = ",".join(["\ufeffmemo", *reversed(schemas.LEDGER)])
+    lines += file_lines("backwards", marked_header, *backwards)
     lines += file_lines("bare", HEADER) + file_lines("lacking", "from_acct", "a1", "")
 
     ranked = [

@@ -94,7 +94,9 @@ def test_leaf_values_come_from_the_rows_of_all_shards(points, grid):
     np.testing.assert_allclose(booster.trees.value[0, : len(steps)], 0.5 * steps, atol=1e-5)
 
 
-@pytest.mark.parametrize(("model", "leaves", "depths"), [("depthwise", 64, {6}), ("leaf_capped", 30, range(6, 30))])
+@pytest.mark.parametrize(
+    ("model", "leaves", "depths"), [("depthwise", 64, {6}), ("leaf_capped", 30, range(6, 30))]
+)
 def test_trees_keep_to_their_limits(model, leaves, depths):
     draw = np.random.default_rng(0)
     search = SplitSearch(draw.random((5, 5000), np.float32), PRESETS[model], shards=1)
@@ -110,9 +112,8 @@ def test_a_model_depends_neither_on_row_order_nor_on_other_fits_nor_on_its_held_
     folded = points.selectExpr("*", "int(account) % 4 AS fold")
     fit = Fit(QUICK, ["x", "y"], held_out=3)
     [alone] = fit_boosters(folded, [fit])
-    altered = folded.selectExpr(
-        "account", "fold", "y", "if(fold = 3, 1 - label, label) AS label", "if(fold = 3, -x, x) AS x"
-    )
+    flipped = folded.where("fold = 3").selectExpr("account", "1 - label", "-x", "y", "fold")
+    altered = folded.where("fold != 3").union(flipped)
     _, in_company = fit_boosters(altered.repartition(7), [Fit(replace(QUICK, trees=3), ["y"]), fit])
     assert same_trees(alone, in_company)
 
@@ -125,7 +126,9 @@ def test_a_loaded_model_equals_the_saved_one(spark, points, tmp_path):
     assert same_trees(loaded, booster) and loaded.features == ["y", "x"]
 
 
-@pytest.mark.parametrize(("rows", "features"), [("label = 0", ["x"]), ("label = 1", ["x"]), ("true", [])])
+@pytest.mark.parametrize(
+    ("rows", "features"), [("label = 0", ["x"]), ("label = 1", ["x"]), ("true", [])]
+)
 def test_a_model_needs_a_feature_and_both_classes(points, rows, features):
     with pytest.raises(NotEnoughData):
         fit_boosters(points.where(rows), [Fit(QUICK, features)])

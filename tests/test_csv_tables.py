@@ -35,7 +35,8 @@ def test_the_ledger_is_bound_by_header_name(spark, tmp_path):
     rows = [transfer("01", " b"), transfer("a", "b", "N/A", None)]
     header = ["memo", *reversed(LEDGER)]
     write_csv_file(tmp_path / "acct_transaction.csv", header, [["x", *row[::-1]] for row in rows])
-    assert Inputs(spark, str(tmp_path)).ledger.collect() == [rows[0], transfer("a", "b", None, None)]
+    ledger = Inputs(spark, str(tmp_path)).ledger
+    assert ledger.collect() == [rows[0], transfer("a", "b", None, None)]
 
 
 def test_a_day_that_is_no_integer_fails_the_job(spark, tmp_path):
@@ -54,7 +55,7 @@ def test_a_missing_file_or_column_is_reported(spark, tmp_path):
 
 
 def test_the_last_line_of_the_alert_file_wins(spark, tmp_path):
-    (tmp_path / "acct_alert.csv").write_text("﻿acct,event_date\nA,5\nA,10\nA,7\n")
+    (tmp_path / "acct_alert.csv").write_text("\ufeffacct,event_date\nA,5\nA,10\nA,7\n")
     [row] = alert_cutoffs(Inputs(spark, str(tmp_path)).alerts).collect()
     assert (row.event_date, row.alert_rows) == (7, 3)
 
@@ -62,7 +63,8 @@ def test_the_last_line_of_the_alert_file_wins(spark, tmp_path):
 def test_ranking_files_keep_their_row_order(spark, tmp_path):
     rows = [["net_flow", 0.2], ["days_span", 0], ["last_date", 0.8]]
     write_csv_file(tmp_path / "feature_ranking_depthwise.csv", ["feature", "importance_gain"], rows)
-    write_csv_file(tmp_path / "feature_ranking_leaf_capped.csv", ["feature", "importance"], rows[::-1])
+    rows.reverse()
+    write_csv_file(tmp_path / "feature_ranking_leaf_capped.csv", ["feature", "importance"], rows)
     assert fetch_rankings(Inputs(spark, str(tmp_path)).rankings) == {
         "depthwise": ["net_flow", "last_date"],
         "leaf_capped": ["last_date", "net_flow"],

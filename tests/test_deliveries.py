@@ -33,7 +33,9 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert [row.status for row in checked(spark, HEADER, *statuses)] == list(statuses.values())
 
 
-@pytest.mark.parametrize("header", [HEADER + ",txn_amt", HEADER.upper(), " " + HEADER, HEADER + ',"'])
+@pytest.mark.parametrize(
+    "header", [HEADER + ",txn_amt", HEADER.upper(), " " + HEADER, HEADER + ',"']
+)
 def test_a_header_must_name_each_column_exactly_once(spark, header):
     assert [row.status for row in checked(spark, header, "anything", "")] == ["header", "empty"]
 
@@ -51,7 +53,7 @@ def test_an_amount_is_a_finite_decimal_or_missing(spark):
     amounts = {"1.5e3": 1500.0, "-.5": -0.5, "+5.": 5.0, "1E-2": 0.01}
     amounts |= dict.fromkeys(["NaN", "Infinity", "1e999", "1,200", " 5", "5d", "0x10", ".", ""])
     rows = checked(spark, HEADER, *[csv_line(transfer("a", "b", text)) for text in amounts])
-    assert [(row.status, row.txn_amt) for row in rows] == [("accepted", a) for a in amounts.values()]
+    assert [row.txn_amt for row in rows if row.status == "accepted"] == list(amounts.values())
 
 
 @settings(max_examples=4, deadline=None, database=None)
@@ -80,4 +82,4 @@ def test_lines_are_numbered_even_when_a_file_is_split_among_tasks(spark, configu
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
     configure("spark.sql.files.maxPartitionBytes", "1000")
     rows = read_lines(spark, str(tmp_path)).collect()
-    assert sorted(rows) == [row for name, lines in files.items() for row in file_lines(name, *lines)]
+    assert sorted(rows) == [row for name in files for row in file_lines(name, *files[name])]

@@ -44,7 +44,11 @@ def test_empty_tables(spark, tmp_path, query, rows):
 
 @pytest.mark.parametrize(
     ("query", "positives"),
-    [(boosting.compare_models, 0), (boosting.tune_booster, 0), (boosting.cross_validate_booster, 1)],
+    [
+        (boosting.compare_models, 0),
+        (boosting.tune_booster, 0),
+        (boosting.cross_validate_booster, 1),
+    ],
 )
 def test_too_few_positives_give_no_rows(spark, tmp_path, query, positives):
     tables = odd_tables() | {"train_features": labelled_rows(30, positives)}

@@ -47,6 +47,11 @@ def out(tmp_path) -> Path:
     return tmp_path / "out"
 
 
+def assert_submitted(rows: list, folder: Path) -> None:
+    written = [tuple(row.values()) for row in read_csv_folder(folder)]
+    assert rows and sorted(written) == sorted((row.acct, str(row.label)) for row in rows)
+
+
 def test_the_training_set_from_csv_files_on_the_command_line(spark, csv_dir, odd_dir, out, capsys):
     for options in (["--corrected"], []):
         cli.main(["build-training-set", str(csv_dir), str(out), *options])
@@ -70,7 +75,9 @@ def test_the_command_line_names_a_missing_file(spark, tmp_path, out):
 
 def test_one_class_files_hold_the_returned_labels(spark, csv_dir, out):
     outliers = one_class.run(spark, str(csv_dir), str(out)).rows.collect()
-    labels, report = one_class.run(spark, str(csv_dir), str(out), flag_inliers=True, keep_missing=True)
+    labels, report = one_class.run(
+        spark, str(csv_dir), str(out), flag_inliers=True, keep_missing=True
+    )
     labels = labels.collect()
     assert_same_rows([r for r in labels if r.score], [(*r[:-1], 1 - r.label) for r in outliers])
     unprofiled = {(row.acct, row.label) for row in labels if row.score is None}
@@ -78,9 +85,8 @@ def test_one_class_files_hold_the_returned_labels(spark, csv_dir, out):
 
     assert [summary["level"] for summary in report["levels"]] == ["15", "20", "25", "30", "35"]
     for summary in report["levels"]:
-        written = read_csv_folder(out / one_class.SUBMISSIONS / f"level={summary['level']}")
         own = [row for row in labels if (row.cohort, row.level) == ("predict", summary["level"])]
-        assert sorted(tuple(row.values()) for row in written) == sorted((r.acct, str(r.label)) for r in own)
+        assert_submitted(own, out / one_class.SUBMISSIONS / f"level={summary['level']}")
         assert summary["flagged"] == sum(row.label for row in own)
     written = read_csv_folder(out / one_class.PROFILES / "cohort=predict")
     assert list(written[0]) == [*schemas.POOLED_FEATURES, "acct"]
@@ -125,15 +131,17 @@ def test_every_listed_account_gets_a_prediction(spark, tmp_path, out):
     rows = sorted(prediction.retrain_and_predict(spark, data_dir, str(out)).rows.collect())
     labels = [(row.acct, row.has_history, row.score is not None, row.label) for row in rows]
     assert labels == [("ghost", False, False, 0), ("lark", True, True, 0), ("owl", True, True, 1)]
-    written = {row["acct"]: int(row["label"]) for row in read_csv_folder(out / prediction.SUBMISSION)}
-    assert written == {row.acct: row.label for row in rows}
+    assert_submitted(rows, out / prediction.SUBMISSION)
 
 
 def test_a_workflow_stopped_three_times_ends_like_an_unbroken_one(
     spark, samples, tmp_path, out, stop_before_commit, monkeypatch
 ):
-    data_dir = str(samples / "sf0.01")
-    unbroken = submission.run(spark, data_dir, str(tmp_path / "unbroken"), SMALL_MODELS).rows.collect()
+    def run(folder: Path) -> list:
+        outcome = submission.run(spark, str(samples / "sf0.01"), str(folder), SMALL_MODELS)
+        return sorted(outcome.rows.collect())
+
+    unbroken = run(tmp_path / "unbroken")
     swept, sweep = [], experiments.sweep_prefixes
 
     def noted_sweep(split, rankings, presets):
@@ -143,13 +151,12 @@ def test_a_workflow_stopped_three_times_ends_like_an_unbroken_one(
     monkeypatch.setattr(experiments, "sweep_prefixes", noted_sweep)
     for version in (2, 4, 6):
         with stop_before_commit(out / submission.STAGES, version):
-            submission.run(spark, data_dir, str(out), SMALL_MODELS)
-    assert sorted(submission.run(spark, data_dir, str(out), SMALL_MODELS).rows.collect()) == sorted(unbroken)
+            run(out)
+    assert run(out) == unbroken
     assert swept == ["depthwise", "leaf_capped", "leaf_capped"]
 
     assert all(row.label == (row.score >= row.threshold) for row in unbroken)
-    written = read_csv_folder(out / prediction.SUBMISSION)
-    assert sorted(tuple(row.values()) for row in written) == sorted((r.acct, str(r.label)) for r in unbroken)
+    assert_submitted(unbroken, out / prediction.SUBMISSION)
     with pytest.raises(ValueError, match="holds a run over"):
         submission.run(spark, str(samples / "sf0.001"), str(out), SMALL_MODELS)
 
@@ -191,7 +198,8 @@ def test_a_stopped_refresh_leaves_the_old_table_and_a_repeated_one_changes_nothi
 def test_redoing_snapshots_replaces_only_their_rows(spark, tmp_path, out):
     def backfill(days: list[int], cutoff_dates: list[int]) -> dict:
         ledger = [transfer("a", "b", day=day) for day in days]
-        data_dir = write_tables(tmp_path / str(len(days)), acct_transaction=ledger, acct_predict=[("a",)])
+        folder = tmp_path / str(len(days))
+        data_dir = write_tables(folder, acct_transaction=ledger, acct_predict=[("a",)])
         table = profiles.backfill_snapshots(spark, data_dir, str(out), cutoff_dates).rows
         return dict(table.select("cutoff_date", "total_transactions").collect())
 

@@ -32,7 +32,8 @@ def test_auc_across_slices_equals_a_count_of_all_pairs(spark, uncoalesced):
     rows = [("all", i % 2, round(draw.gauss(i % 2), 1)) for i in range(1500)]
     scores = np.array([score for *_, score in rows])
     expected = (np.sign(scores[1::2, None] - scores[::2]).mean() + 1) / 2
-    assert metrics.roc_auc(frame(spark, SCORED, rows), ["fit"]).first().auc == pytest.approx(expected)
+    found = metrics.roc_auc(frame(spark, SCORED, rows), ["fit"]).first()
+    assert found.auc == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -43,8 +44,8 @@ def test_auc_across_slices_equals_a_count_of_all_pairs(spark, uncoalesced):
         ([0.0, 0.0], [], ("depthwise", 1, None)),
     ],
 )
-def test_ties_go_to_the_fewest_features_and_to_the_second_model(spark, depthwise, leaf_capped, winner):
+def test_ties_go_to_fewer_features_and_to_the_second_model(spark, depthwise, leaf_capped, winner):
     curves = {"depthwise": depthwise, "leaf_capped": leaf_capped}
-    rows = [(model, n, f1) for model, curve in curves.items() for n, f1 in enumerate(curve, start=1)]
+    rows = [(model, n, f1) for model in curves for n, f1 in enumerate(curves[model], start=1)]
     results = selection.mark_winner(selection.mark_best(frame(spark, RESULTS, rows)))
     assert results.where("is_winner").select("model", "n_features", "margin").collect() == [winner]

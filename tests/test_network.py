@@ -54,7 +54,8 @@ def test_money_moves_only_forward_in_time(spark):
 
 
 def test_risk_follows_payments_and_returns_from_dead_ends(spark):
-    ledger = frame(spark, LEDGER, [transfer("mule", receiver) for receiver in ["a", "a", "a", "b", "mule"]])
+    receivers = ["a", "a", "a", "b", "mule"]
+    ledger = frame(spark, LEDGER, [transfer("mule", receiver) for receiver in receivers])
     found = network.propagate_risk(ledger, frame(spark, ALERTS, [(1, "mule", 1)]), steps=2)
     handed = 0.85 * 0.15
     expected = {"mule": 1 - handed, "a": handed * 3 / 4, "b": handed / 4}

@@ -57,7 +57,8 @@ def thresholds(scores) -> dict:
 def cloud(spark):
     """More points than a tree draws, and one far from the others."""
     points = np.random.default_rng(0).normal(size=(3000, 2)).tolist()
-    return frame(spark, POINTS, [(f"p{i}", *point) for i, point in enumerate(points)] + [("far", 9, -9)])
+    rows = [(f"p{i}", *point) for i, point in enumerate(points)]
+    return frame(spark, POINTS, [*rows, ("far", 9, -9)])
 
 
 def test_a_constant_feature_keeps_its_units(spark):
@@ -99,6 +100,29 @@ def test_labels_follow_from_the_scores(spark, odd_dir, scores, thresholds):
     assert_same_rows(queries.detect_one_class(spark, odd_dir), expected)
 
 
+def test_inliers_can_be_flagged_instead_with_a_row_for_every_account(
+    spark, odd_dir, scores, thresholds
+):
+    listed = {row.acct for row in Inputs(spark, odd_dir).predict.collect()} - {None}
+    known = {row.acct: row.score for row in scores if row.cohort == "predict"}
+    expected = [
+        (acct, str(level), int(known.get(acct, math.inf) <= threshold))
+        for acct in listed
+        for level, threshold in thresholds.items()
+    ]
+    labels = queries.detect_like_alerts(spark, odd_dir)
+    assert_same_rows(labels.select("acct", "level", "label"), expected)
+
+
+def test_flag_rates_count_the_labels(spark, odd_dir, scores, thresholds):
+    rates = queries.one_class_flag_rates(spark, odd_dir).collect()
+    assert len(rates) == 10
+    for rate in rates:
+        own = np.array([row.score for row in scores if row.cohort == rate.cohort])
+        flags = own > thresholds[int(rate.level)]
+        assert rate[3:] == pytest.approx((len(own), flags.sum(), 100 * flags.mean()))
+
+
 def test_streamed_scores_end_as_the_batch_scores(spark, odd_dir, scores, thresholds):
     expected = [
         (row.acct, row.score, thresholds[25], int(row.score > thresholds[25]))
@@ -129,7 +153,7 @@ def test_the_backtest_finds_held_out_alerts_among_the_inliers(spark, tmp_path):
     alerts = [(i, mule, 9) for i, mule in enumerate(mules)]
     data_dir = write_tables(tmp_path, acct_transaction=transfers, acct_alert=alerts)
     result = queries.one_class_backtest(spark, data_dir).toPandas().sort_values("level")
-    inlier, outlier = (result[result.flag == flag].set_index("level") for flag in ("inlier", "outlier"))
+    inlier, outlier = (rows.set_index("level") for _, rows in result.groupby("flag"))
     assert (set(result.positives), set(result.negatives)) == ({13}, {80})
     assert list(inlier.tp + outlier.tp) == [13] * 5 and list(inlier.fp + outlier.fp) == [80] * 5
     assert outlier.tp.is_monotonic_increasing and outlier.fp.is_monotonic_increasing
@@ -157,6 +181,7 @@ def test_a_loaded_detector_equals_the_saved_one(spark, cloud, tmp_path):
 
 def test_equal_accounts_give_bare_roots_and_a_single_one_gives_no_forest(spark):
     twins = frame(spark, POINTS, [("a", 1, None), ("b", 1, 0)])
-    assert {row.score for row in IsolationForest.fit(twins, ["x", "y"]).score(twins).collect()} == {0.5}
+    forest = IsolationForest.fit(twins, ["x", "y"])
+    assert {row.score for row in forest.score(twins).collect()} == {0.5}
     with pytest.raises(NotEnoughData):
         IsolationForest.fit(twins.where("acct = 'a'"), ["x", "y"])

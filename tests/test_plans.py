@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mulescope.plans import ordering, skew
-from mulescope.plans.scratch import shared_folder
+from mulescope.plans.scratch import materialize, shared_folder, temporary_scratch
 from mulescope.queries import directional, pooled
+from mulescope.sources import files
 from tests.compare import assert_same_rows
 from tests.tables import frame
 
@@ -26,7 +27,8 @@ def plan_of(capsys):
 @pytest.fixture
 def skewed(spark):
     """Key -1 holds a third of the rows, and the others have at most two each."""
-    return spark.range(0, 3000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id div 2) AS key", "id")
+    rows = spark.range(0, 3000, numPartitions=8)
+    return rows.selectExpr("if(id % 3 = 0, -1, id div 2) AS key", "id")
 
 
 def largest_partition(rows) -> int:
@@ -38,7 +40,8 @@ def test_a_hot_key_stays_spread_through_a_join(spark, as_if_large, uncoalesced,
     lookup = spark.range(-1, 900).selectExpr("id AS key", "id * 2 AS twice")
     assert skew.hot_keys(skewed, "key") == [-1]
     for how in ("inner", "left", "left_semi", "left_anti"):
-        assert_same_rows(skew.lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
+        plain = skewed.join(lookup, "key", how)
+        assert_same_rows(skew.lookup_join(skewed, lookup, "key", how), plain)
     assert largest_partition(skewed.join(lookup, "key")) > 1000
     assert largest_partition(skew.lookup_join(skewed, lookup, "key")) < 400
 
@@ -75,7 +78,9 @@ def test_percentiles_are_exact_across_slices(spark, uncoalesced):
     assert_same_rows(ordering.exact_percentiles(table, ["name"], percents), expected)
 
 
-@pytest.mark.parametrize("query", [directional.directional_profile, pooled.pooled_profile_all_accounts])
+@pytest.mark.parametrize(
+    "query", [directional.directional_profile, pooled.pooled_profile_all_accounts]
+)
 def test_a_profile_is_one_scan_and_one_shuffle_of_hash_aggregates(spark, odd_dir, plan_of, query):
     plan = plan_of(query(spark, odd_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
@@ -92,7 +97,8 @@ def test_hubs_are_aggregated_before_they_are_shuffled(spark, as_if_large, odd_di
 def test_scans_read_only_what_is_needed(spark, odd_dir, plan_of):
     fan_out = plan_of(directional.account_counterparties(spark, odd_dir))
     assert "ReadSchema: struct<from_acct:string,to_acct:string>" in fan_out
-    assert "LessThanOrEqual(txn_date,31)" in plan_of(pooled.pooled_profile_first_month(spark, odd_dir))
+    first_month = plan_of(pooled.pooled_profile_first_month(spark, odd_dir))
+    assert "LessThanOrEqual(txn_date,31)" in first_month
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -101,3 +107,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
     assert shared_folder(named) == "hdfs:///scratch"
+
+
+def test_temporary_scratch_removes_only_what_was_made_in_it(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        made = materialize(spark.range(3)).inputFiles()
+    assert made and not any(files.exists(spark, path) for path in made)
+    assert earlier.count() == 3

@@ -127,7 +127,8 @@ def test_pooled_features(ledger, members):
 def test_transfers_from_the_cutoff_on_do_not_change_an_alert_profile(spark, ledger, members):
     later = frame(spark, LEDGER, [transfer("A", "Z", 1e6, day) for day in (10, 11, 99)])
     reported = members.where("cohort = 'alert'")
-    assert_same_rows(pooled_profile(ledger.union(later), reported), pooled_profile(ledger, reported))
+    before = pooled_profile(ledger, reported)
+    assert_same_rows(pooled_profile(ledger.union(later), reported), before)
 
 
 def test_rules_can_be_changed(ledger):

@@ -7,10 +7,12 @@ import pytest
 
 from tests.compare import assert_matches_sql
 
+AREAS = ("ledger", "directional", "pooled", "one_class", "evaluation", "network", "streams")
+
 
 def _queries_with_sql() -> list:
     cases = []
-    for area in ("ledger", "directional", "pooled", "one_class", "evaluation", "network", "streams"):
+    for area in AREAS:
         queries = import_module(f"mulescope.queries.{area}")
         statements = vars(import_module(f"mulescope.queries.{area}_sql"))
         cases += [

@@ -35,7 +35,8 @@ def test_hubs_are_found_among_more_accounts_than_a_sketch_tracks(spark):
     ledger = spark.range(0, 300_000, numPartitions=3).selectExpr(
         "if(id % 250 = 0, 'over', if(id % 501 = 1, 'under', concat('s', id))) AS from_acct",
         "if(id % 3 = 0, 'hub', concat('r', id)) AS to_acct",
-        *[f"'01' AS {name}" for name in ("from_acct_type", "to_acct_type", "txn_time", "channel_type")],
+        *[f"'01' AS {name}" for name in ("from_acct_type", "to_acct_type", "channel_type")],
+        "'12:00:00' AS txn_time",
         "1D AS txn_amt",
         "1 AS txn_date",
     )

@@ -47,6 +47,7 @@ def test_the_split_depends_on_the_seed_and_not_on_any_order(spark):
 
 
 def test_folds_are_even_within_each_class(spark):
-    sizes = Counter((row.label, row.fold) for row in stratified_folds(accounts(spark, 103, 12)).collect())
+    dealt = stratified_folds(accounts(spark, 103, 12))
+    sizes = Counter((row.label, row.fold) for row in dealt.collect())
     assert [sizes[1, fold] for fold in range(1, 6)] == [3, 3, 2, 2, 2]
     assert [sizes[0, fold] for fold in range(1, 6)] == [19, 18, 18, 18, 18]

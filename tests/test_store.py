@@ -25,7 +25,8 @@ def test_tables_change_together_or_not_at_all(spark, store):
         transaction.set_note("done", True)
         raise KeyboardInterrupt
     for view in (store, Store(spark, store.root)):
-        assert (view.read("numbers").count(), view.has("others"), view.note("done")) == (3, False, None)
+        assert view.read("numbers").count() == 3
+        assert not view.has("others") and view.note("done") is None
 
 
 def test_of_two_writers_only_the_first_commits(spark, store):

@@ -39,7 +39,9 @@ def deliver(folder: Path, table: str, rows: list, number: int = 0) -> None:
 
 
 @pytest.mark.parametrize("table", CASES)
-def test_no_batch_is_lost_or_doubled(spark, odd_dir, tmp_path, stop_before_commit, monkeypatch, table):
+def test_no_batch_is_lost_or_doubled(
+    spark, odd_dir, tmp_path, stop_before_commit, monkeypatch, table
+):
     (streamed, sql), tables = CASES[table], odd_tables()
     folder, out = tmp_path / "in", tmp_path / "out"
     for fixed in {schemas.ALERT_TABLE, schemas.PREDICT_TABLE} - {streamed}:
@@ -55,9 +57,10 @@ def test_no_batch_is_lost_or_doubled(spark, odd_dir, tmp_path, stop_before_commi
     deliver(folder, streamed, tables[streamed][1::3], 1)
     with stop_before_commit(out / table, 2):
         watch(spark, str(folder), str(out), table)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="after the commit"):
+    with monkeypatch.context() as patch:
         patch.setattr(files, "publish_json", commit_and_stop)
-        watch(spark, str(folder), str(out), table)
+        with pytest.raises(StreamingQueryException, match="after the commit"):
+            watch(spark, str(folder), str(out), table)
     deliver(folder, streamed, tables[streamed][2::3], 2)
 
     rows, report = watch(spark, str(folder), str(out), table)

@@ -36,10 +36,10 @@ from mulescope.models import boosted_trees
 from mulescope.models.boosted_trees import BoostingSettings, Progress, Shard, Trees
 from mulescope.operators.metrics import CLASS_COUNTS
 from mulescope.operators.splits import SEED, ClassCounts
+from mulescope.plans.literals import arrow_schema
 from mulescope.plans.scratch import checkpoint
 from mulescope.plans.sizes import use_all_cores
 from mulescope.schemas import DEPTHWISE, LEAF_CAPPED
-from mulescope.sources.literals import arrow_schema
 from mulescope.sources.store import Store, Transaction
 
 # Tasks get this code with their closure, so executors need no copy of the package.

@@ -42,7 +42,11 @@ def feature_matrix(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def label_contrast(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The mean and the exact quartiles of each feature, for each label."""
+    """The mean and the exact quartiles of each feature, for each label.
+
+    The values become shuffle keys, so pass a stored table: a sum that is recomputed after a lost
+    executor may differ in its last bits.
+    """
     values = feature_values(labelled, features, ["label"])
     quartiles = exact_percentiles(values, ["feature", "label"], [25, 50, 75])
     return quartiles.withColumnRenamed("count", "accounts")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from mulescope.functions.numbers import named
 from mulescope.operators.metrics import CLASS_COUNTS
+from mulescope.plans.literals import small_table
 from mulescope.plans.ordering import shuffled_places
-from mulescope.sources.literals import small_table
 
 TRAIN = "train"
 VALIDATION = "validation"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mulescope.errors import NotEnoughData
 from mulescope.jobs.outcome import Outcome
+from mulescope.plans.literals import small_table
 from mulescope.plans.scratch import scratch_path
-from mulescope.sources.literals import small_table
 from mulescope.sources.store import Store
 
 Query = Callable[[SparkSession, str], DataFrame]

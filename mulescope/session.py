@@ -2,10 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def job_session() -> SparkSession:
-    """The session of a submitted job; master and sizes come from ``spark-submit``."""
-    return SparkSession.builder.appName("mulescope").getOrCreate()
+    """The session of a submitted job; master and sizes come from ``spark-submit``.
+
+    Streams forget no account, so unless told otherwise their state is kept off the heap.
+    """
+    spark = SparkSession.builder.appName("mulescope").getOrCreate()
+    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
+        spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE)
+    return spark
 
 
 def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mulescope import files
 from mulescope.functions.fields import parse_decimal, parse_integer
 from mulescope.plans.ordering import row_numbers
-from mulescope.sources import files
 
 _DIALECT = {
     "header": True,

@@ -7,8 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mulescope import schemas
-from mulescope.sources import files
+from mulescope import files, schemas
 from mulescope.sources.csv_tables import bind, read_csv_text, with_row_order
 from mulescope.sources.deliveries import read_lines
 

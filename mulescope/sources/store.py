@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mulescope.sources import files
+from mulescope import files
 
 # A table whose segments must be merged on every read is rewritten once it has this many.
 MAX_SEGMENTS = 16

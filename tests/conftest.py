@@ -4,13 +4,16 @@ from pathlib import Path
 
 import pytest
 
+from mulescope import files
 from mulescope.plans.skew import HOT_KEY_ROWS_SETTING
 from mulescope.session import local_session
-from mulescope.sources import files
 from tests.tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+# Small tables take the paths of large ones: nothing counts as small, and busy keys are hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "25"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,9 +43,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: nothing is small and busy keys are hot."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure(HOT_KEY_ROWS_SETTING, "25")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mulescope import files
 from mulescope.plans import ordering, skew
 from mulescope.plans.scratch import materialize, shared_folder, temporary_scratch
 from mulescope.queries import directional, pooled
-from mulescope.sources import files
 from tests.compare import assert_same_rows
 from tests.tables import frame
 

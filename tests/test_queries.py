@@ -1,16 +1,18 @@
 """Every query that SQL can state is compared with that SQL, run by DuckDB."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, sql_result
+from tests.conftest import AS_IF_LARGE
 
 AREAS = ("ledger", "directional", "pooled", "one_class", "evaluation", "network", "streams")
 
 
-def _queries_with_sql() -> list:
+def queries_with_sql() -> list:
     cases = []
     for area in AREAS:
         queries = import_module(f"mulescope.queries.{area}")
@@ -23,15 +25,34 @@ def _queries_with_sql() -> list:
     return cases
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
+@pytest.fixture(scope="module", params=["sample", "odd_with_hot_keys"])
+def setting(request, spark, samples, odd_dir):
+    if request.param == "sample":
+        return spark, str(samples / "sf0.001")
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return session, odd_dir
 
 
-@each_query
-def test_on_sample_tables(spark, samples, query, sql):
-    data_dir = str(samples / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module")
+def answers(request, setting):
+    """The selected queries, run a few at a time: on such small tables each keeps one core busy."""
 
+    def answer(query) -> tuple[list[str], list]:
+        result = query(*setting)
+        return result.columns, result.collect()
 
-@each_query
-def test_on_odd_tables_with_hot_keys(spark, as_if_large, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(5)
+    yield {query: pool.submit(answer, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
+def test_query_equals_its_sql(setting, answers, query, sql):
+    expected_columns, expected_rows = sql_result(sql, setting[1])
+    columns, rows = answers[query].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

@@ -6,10 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mulescope import schemas
+from mulescope import files, schemas
 from mulescope.jobs.watching import watch
 from mulescope.queries import streams_sql
-from mulescope.sources import files
 from mulescope.sources.inputs import Inputs
 from mulescope.sources.store import Store
 from mulescope.streaming import monitors

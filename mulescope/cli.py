@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from mulescope.errors import NotEnoughData
@@ -72,6 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print its report as JSON."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("mulescope").setLevel(logging.INFO)
     job, spark = options.pop("job"), job_session()
     try:
         with temporary_scratch(spark):

@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that the session can reach."""
 
 import json
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -15,6 +16,12 @@ def locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def split(path: str) -> tuple[str, str]:
+    """The folder that holds a path, and the path's name in it."""
+    folder, name = posixpath.split(path.rstrip("/"))
+    return folder or ".", name
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)
@@ -43,7 +50,7 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
 
     Raises ``FileExistsError`` if another writer got there first.
     """
-    folder, _, name = path.rpartition("/")
+    folder, name = split(path)
     file_system, location = locate(spark, path)
     _, draft = locate(spark, f"{folder}/.{name}.{uuid4().hex}")
     stream = file_system.create(draft, False)
@@ -60,13 +67,13 @@ def draft_path(folder: str) -> str:
     return f"{folder}/_drafts/{uuid4().hex}"
 
 
-def swap_in(spark: SparkSession, draft: str, path: str) -> None:
-    """Put a finished draft in the place of ``path``; without a draft, that place is left empty.
+def swap_in(spark: SparkSession, draft: str, folder: str, name: str) -> None:
+    """Give a finished draft a name in a folder; without a draft, that name is left unused.
 
-    Whatever was there is kept, in the folder ``_replaced`` next to it.
+    Whatever had the name before is kept, below ``_replaced`` in the same folder.
     """
-    folder, _, name = path.rpartition("/")
-    for source, target in ((path, f"{folder}/_replaced/{uuid4().hex}/{name}"), (draft, path)):
+    path, kept = f"{folder}/{name}", f"{folder}/_replaced/{uuid4().hex}/{name}"
+    for source, target in ((path, kept), (draft, path)):
         file_system, location = locate(spark, source)
         _, destination = locate(spark, target)
         if file_system.exists(location):
@@ -78,6 +85,7 @@ def swap_in(spark: SparkSession, draft: str, path: str) -> None:
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """A path to write to, which takes the place of ``path`` if the block ends without an error."""
-    draft = draft_path(path.rpartition("/")[0])
+    folder, name = split(path)
+    draft = draft_path(folder)
     yield draft
-    swap_in(spark, draft, path)
+    swap_in(spark, draft, folder, name)

@@ -41,7 +41,12 @@ def zero_filled(column: str) -> str:
     return f"coalesce(nanvl(double(`{column}`), 0D), 0D)"
 
 
+def record(formulas: Mapping[str, str]) -> str:
+    """SQL text for a struct with one field per entry of a table of formulas."""
+    fields = [f"{formula} AS `{name}`" for name, formula in formulas.items()]
+    return f"struct({', '.join(fields)})"
+
+
 def records(rows: Iterable[Mapping[str, str]]) -> str:
-    """SQL text for an array of structs, one per table of formulas, such as ``inline`` takes."""
-    fields = [", ".join(f"{formula} AS `{name}`" for name, formula in row.items()) for row in rows]
-    return "array(" + ", ".join(f"struct({row})" for row in fields) + ")"
+    """SQL text for an array of such structs, as ``inline`` takes it."""
+    return f"array({', '.join(map(record, rows))})"

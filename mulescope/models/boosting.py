@@ -14,6 +14,7 @@ A fit of 200 trees takes nine passes, and all the fits of a sweep share them. Sp
 takes one pass per level of each tree, or 1,200 for each such fit.
 """
 
+import logging
 import math
 import pickle
 import time
@@ -42,6 +43,8 @@ from mulescope.plans.sizes import use_all_cores
 from mulescope.schemas import DEPTHWISE, LEAF_CAPPED
 from mulescope.sources.store import Store, Transaction
 
+_log = logging.getLogger(__name__)
+
 # Tasks get this code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(boosted_trees)
 
@@ -160,6 +163,7 @@ def fit_boosters(
     ]
     active, turn = runs, 0
     while active:
+        _log.info("pass %d for %d fits over %d shards", turn + 1, len(active), shard_count)
         totals = _take_turn(shards, shard_count, [run.progress for run in active], turn)
         for position, leaves in totals.groupby("fit"):
             active[position].record(leaves.to_records())

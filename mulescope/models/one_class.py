@@ -1,5 +1,6 @@
 """One-class detection: learn what reported accounts look like, with no negative examples."""
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -7,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mulescope.functions.numbers import double_literal, records
+from mulescope.functions.numbers import records
 from mulescope.models.isolation_forest import DEFAULT_FOREST, ForestSettings, IsolationForest
 from mulescope.operators.cohorts import alert_members, listed_accounts
 from mulescope.operators.contamination import LEVELS, flag_at_levels, level_tag, score_thresholds
@@ -89,17 +90,14 @@ def backtest(ledger: DataFrame, alerts: DataFrame, levels: Sequence[int] = LEVEL
     detector = Detector.fit(split.where(is_train), levels)
     unreported = unreported_profiles(ledger, alerts).withColumn("label", F.lit(0))
     tested = split.where(~is_train).drop("split").unionByName(unreported)
-    above = {
-        f"{name}_above_{level}": f"if(score > {double_literal(threshold)}, {name}, 0)"
-        for level, threshold in detector.thresholds.items()
-        for name in ("positives", "negatives")
-    }
-    outcomes = records(outcome for level in levels for outcome in _both_flags(level))
+    # An outlier's score is strictly above the threshold, so it reaches the next larger double.
+    above = [math.nextafter(detector.thresholds[level], math.inf) for level in levels]
+    outcomes = records(row for i, level in enumerate(levels) for row in _both_flags(level, i))
     return roc_auc(detector.forest.score(tested), [], above).selectExpr(f"inline({outcomes})")
 
 
-def _both_flags(level: int) -> Iterator[dict[str, str]]:
-    found, mistaken = f"positives_above_{level}", f"negatives_above_{level}"
+def _both_flags(level: int, entry: int) -> Iterator[dict[str, str]]:
+    found, mistaken = f"sweep[{entry}].tp", f"sweep[{entry}].fp"
     flags = {
         "outlier": (found, mistaken, "auc"),
         "inlier": (f"(positives - {found})", f"(negatives - {mistaken})", "1 - auc"),

@@ -83,7 +83,7 @@ def member_legs(
     ledger: DataFrame, members: DataFrame, rules: LedgerRules = DEFAULT_RULES
 ) -> KeyedRows:
     """Per membership, the account's legs with a day before the horizon and a valid time."""
-    legs = legs_by_account(ledger, rules).join(members)
+    legs = legs_by_account(ledger, rules).narrow(members).join(members)
     return legs.transform(lambda part: part.where(_is_visible()).drop("horizon"))
 
 
@@ -96,7 +96,7 @@ def list_coverage(ledger: DataFrame, alerts: DataFrame, predict: DataFrame) -> D
         " AS (cohort, is_member, horizon)",
     )
     members = members.where("is_member")
-    legs = lookup_join(to_legs(ledger), members, "account")
+    legs = lookup_join(to_legs(ledger), members, "account", selective=True)
     counts = (
         legs.unionByName(members, allowMissingColumns=True)
         .groupBy("cohort", F.col("account").alias("acct"), "horizon", "on_both_lists")

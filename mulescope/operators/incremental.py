@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from mulescope.operators.tallies import Profile
+from mulescope.plans.scratch import materialize_unless_small
 from mulescope.plans.skew import KeyedRows
 from mulescope.sources.store import MAX_SEGMENTS, Transaction
 
@@ -12,7 +13,7 @@ TALLIES = "tallies"
 def add_legs(transaction: Transaction, profile: Profile, legs: KeyedRows) -> DataFrame:
     """Store the tallies of new legs, and return the whole new profile of each row that they touch.
 
-    Only the new tallies are written, and only the touched accounts' old ones are shuffled.
+    Only the new tallies are written. The old ones are scanned, and those of touched rows shuffled.
     """
     store = transaction.store
     old = store.read(TALLIES) if store.has(TALLIES) else None
@@ -25,7 +26,8 @@ def add_legs(transaction: Transaction, profile: Profile, legs: KeyedRows) -> Dat
     if old is None:
         return KeyedRows.split(new, "account").aggregate(profile.describe)
 
-    touched = new.select(*profile.keys).distinct()
+    touched = materialize_unless_small(new.select(*profile.keys).distinct())
     other_keys = [key for key in profile.keys if key != "account"]
-    both = KeyedRows.split(old.unionByName(new), "account").join(touched, "left_semi", other_keys)
-    return both.aggregate(lambda part: profile.describe(profile.merge(part)))
+    both = KeyedRows.split(old.unionByName(new), "account")
+    needed = both.narrow(touched).join(touched, "left_semi", other_keys)
+    return needed.aggregate(lambda part: profile.describe(profile.merge(part)))

@@ -2,14 +2,17 @@
 
 The input has a ``score``, a ``label`` (1 is positive; a null one counts for nothing) and columns
 that tell apart the few sets of scores being measured, such as one per feature or per model.
+
+A *sweep* is an array with one entry per threshold: the counts ``tp``, ``fp`` and ``fn`` and the
+precision, recall and F1 of flagging ``score >= threshold``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mulescope.functions.numbers import named, records
+from mulescope.functions.numbers import double_literal, named, record
 from mulescope.plans.ordering import range_slices
 
 THRESHOLDS = tuple(percent / 100 for percent in range(10, 100, 5))
@@ -17,6 +20,16 @@ DEFAULT_THRESHOLD = 0.5
 
 CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label != 1)"}
 
+_CLASS_SUMS = {name: f"sum({name})" for name in CLASS_COUNTS}
+
+# The entry with the highest F1, ties to the lowest threshold; the default one if no F1 is above 0.
+_BEST_OF_SWEEP = f"""aggregate(
+    sweep,
+    sweep[0],
+    (best, next) -> if(next.f1 > best.f1, next, best),
+    best -> if(best.f1 > 0, best, sweep[{THRESHOLDS.index(DEFAULT_THRESHOLD)}])
+)"""
+
 
 def precision_recall_f1(tp: str, fp: str, positives: str) -> dict[str, str]:
     """The three formulas, from those of the counts; a zero divisor gives 0."""
@@ -28,84 +41,68 @@ def precision_recall_f1(tp: str, fp: str, positives: str) -> dict[str, str]:
 
 
 def roc_auc(
-    scored: DataFrame, groups: Sequence[str], sums: Mapping[str, str] | None = None
+    scored: DataFrame, groups: Sequence[str], thresholds: Sequence[float] = ()
 ) -> DataFrame:
-    """Per group, ``positives``, ``negatives`` and the exact ``auc``, null with one class only.
+    """Per group, both class sizes, the exact ``auc`` and, for any thresholds, their ``sweep``.
 
-    Equal scores are counted together first. Pairs are then counted within slices of the score
-    range and between whole slices, so no task sorts a whole group. ``sums`` are further totals to
-    take on the way, of formulas over a ``score`` and its ``positives`` and ``negatives``.
+    The area is null with one class only. Equal scores are counted together first. Pairs are then
+    counted within slices of the score range and between whole slices, so no task sorts a group.
     """
-    sums = {"positives": "positives", "negatives": "negatives", **(sums or {})}
     ties = scored.groupBy(*groups, "score").agg(*named(CLASS_COUNTS))
-    sliced = range_slices(ties, [*groups, "score"], "slice")
-    slices = (
-        sliced.withColumn("below", _negatives_below([*groups, "slice"], "score"))
-        .groupBy(*groups, "slice")
-        .agg(
-            F.expr("sum(positives * (below + negatives / 2)) AS wins"),
-            *named({name: f"sum({formula})" for name, formula in sums.items()}),
-        )
+    sliced = range_slices(ties, [*groups, "score"], "slice").withColumn("band", _band(thresholds))
+    place = ["slice", "band"]
+    parts = (
+        sliced.withColumn("below", _negatives_below([*groups, *place], ["score"]))
+        .groupBy(*groups, *place)
+        .agg(*named(_CLASS_SUMS | {"wins": "sum(positives * (below + negatives / 2))"}))
     )
     pairs = "double(sum(positives)) * sum(negatives)"
-    auc = f"try_divide(sum(wins + positives * double(below)), {pairs})"
-    return (
-        slices.withColumn("below", _negatives_below(groups, "slice"))
-        .groupBy(*groups)
-        .agg(*named({name: f"sum({name})" for name in sums} | {"auc": auc}))
-    )
+    totals = _CLASS_SUMS | {"auc": f"try_divide(sum(wins + positives * double(below)), {pairs})"}
+    placed = parts.withColumn("below", _negatives_below(groups, place))
+    return _totals_and_sweep(placed, groups, totals, thresholds)
 
 
 def threshold_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Counts, precision, recall and F1 of ``score >= threshold``, for each group and threshold."""
-    classes = scored.selectExpr("*", "int(label = 1) AS positives", "int(label != 1) AS negatives")
-    sums = {"positives": "positives", **_flagged()}
-    counts = classes.groupBy(*groups).agg(
-        *named({name: f"coalesce(sum({formula}), 0)" for name, formula in sums.items()})
-    )
-    rows = _with_sweep(counts).select(*groups, "best", F.inline("sweep"))
+    """Each group's sweep over the 18 thresholds as rows, with ``is_best`` on one of them."""
+    bands = scored.groupBy(*groups, _band(THRESHOLDS).alias("band")).agg(*named(CLASS_COUNTS))
+    swept = _totals_and_sweep(bands, groups, _CLASS_SUMS, THRESHOLDS)
+    rows = swept.selectExpr(*groups, f"{_BEST_OF_SWEEP} AS best", "inline(sweep)")
     return rows.selectExpr("*", "threshold = best.threshold AS is_best").drop("best")
 
 
 def evaluate(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group, the ``auc``, and the ``best_threshold`` with its precision, recall and F1."""
-    return _with_sweep(roc_auc(scored, groups, _flagged())).selectExpr(
-        *groups,
-        "auc",
-        "best.threshold AS best_threshold",
-        "best.precision",
-        "best.recall",
-        "best.f1",
-    )
-
-
-def _negatives_below(partition: Sequence[str], order: str) -> Column:
-    upward = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("negatives").over(upward) - F.col("negatives")
+    swept = roc_auc(scored, groups, THRESHOLDS).selectExpr("*", f"{_BEST_OF_SWEEP} AS best")
+    quality = ["best.precision", "best.recall", "best.f1"]
+    return swept.selectExpr(*groups, "auc", "best.threshold AS best_threshold", *quality)
 
 
-def _flagged() -> dict[str, str]:
-    return {
-        f"{name}_{i}": f"if(score >= {threshold}D, {count}, 0)"
-        for i, threshold in enumerate(THRESHOLDS)
-        for name, count in (("tp", "positives"), ("fp", "negatives"))
-    }
+def _band(thresholds: Sequence[float]) -> Column:
+    """The highest threshold that the score reaches, or null."""
+    highest = "double(NULL)"
+    for threshold in map(double_literal, sorted(thresholds)):
+        highest = f"if(score >= {threshold}, {threshold}, {highest})"
+    return F.expr(highest)
 
 
-def _with_sweep(counts: DataFrame) -> DataFrame:
-    """Add the metrics at all thresholds, and the best: highest F1, ties to the lowest threshold."""
+def _negatives_below(partition: Sequence[str], order: Sequence[str]) -> Column:
+    upward = Window.partitionBy(*partition).orderBy(*order)
+    return F.sum("negatives").over(upward) - F.col("negatives")
 
-    def point(i: int) -> dict[str, str]:
-        tp, fp = f"tp_{i}", f"fp_{i}"
-        fields = {"threshold": f"{THRESHOLDS[i]}D", "tp": tp, "fp": fp, "fn": f"positives - {tp}"}
-        return fields | precision_recall_f1(tp, fp, "positives")
 
-    sweep = records(map(point, range(len(THRESHOLDS))))
-    default = f"sweep[{THRESHOLDS.index(DEFAULT_THRESHOLD)}]"
-    best = f"""aggregate(
-        sweep,
-        sweep[0],
-        (best, next) -> if(next.f1 > best.f1, next, best),
-        best -> if(best.f1 > 0, best, {default})
-    )"""
-    return counts.selectExpr("*", f"{sweep} AS sweep").selectExpr("*", f"{best} AS best")
+def _totals_and_sweep(
+    bands: DataFrame, groups: Sequence[str], totals: dict[str, str], thresholds: Sequence[float]
+) -> DataFrame:
+    """Aggregate class counts by band, of which a group has about one per threshold and slice."""
+    if not thresholds:
+        return bands.groupBy(*groups).agg(*named(totals))
+    tp, fp = (
+        f"aggregate(bands, 0L, (flagged, b) -> flagged + if(b.band >= threshold, b.{name}, 0))"
+        for name in CLASS_COUNTS
+    )
+    entry = {"threshold": "threshold", "tp": tp, "fp": fp, "fn": f"positives - {tp}"}
+    entry |= precision_recall_f1(tp, fp, "positives")
+    grid = ", ".join(map(double_literal, thresholds))
+    listed = totals | {"bands": "collect_list(struct(band, positives, negatives))"}
+    sweep = f"transform(array({grid}), threshold -> {record(entry)}) AS sweep"
+    return bands.groupBy(*groups).agg(*named(listed)).selectExpr(*groups, *totals, sweep)

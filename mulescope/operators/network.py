@@ -11,8 +11,12 @@ from mulescope.functions.numbers import named
 from mulescope.operators.cohorts import account_cutoffs
 from mulescope.operators.counterparties import between_accounts, mark_alerts
 from mulescope.operators.legs import ledger_accounts
-from mulescope.plans.scratch import materialize, materialize_counted, materialize_measured
-from mulescope.plans.sizes import is_small
+from mulescope.plans.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_unless_small,
+)
 from mulescope.plans.skew import KeyedRows, lookup_join
 
 
@@ -43,7 +47,7 @@ def onward_reach(ledger: DataFrame, alerts: DataFrame, days_before: int = 7) ->
         .distinct()
     )
     direct = materialize(
-        lookup_join(transfers, account_cutoffs(alerts), "account")
+        lookup_join(transfers, account_cutoffs(alerts), "account", selective=True)
         .where(f"txn_date >= cutoff - {days_before} AND txn_date < cutoff")
         .groupBy(F.col("neighbour").alias("account"))
         .agg(F.min("txn_date").alias("best"))
@@ -161,7 +165,7 @@ def _component_roots(links: DataFrame) -> DataFrame:
         roots = lookup_join(merge, later, "root", "left").selectExpr(
             "account", "coalesce(last_root, root) AS root"
         )
-        roots = roots if is_small(roots) else materialize(roots)
+        roots = materialize_unless_small(roots)
     return roots
 
 

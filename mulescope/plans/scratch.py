@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mulescope import files
+from mulescope.plans.sizes import is_small
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -84,3 +85,8 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, f
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows."""
     return materialize_measured(rows, F.count("*"))
+
+
+def materialize_unless_small(rows: DataFrame) -> DataFrame:
+    """For a lookup drawn from large tables: once it is written, it may prove small after all."""
+    return rows if is_small(rows) else materialize(rows)

@@ -6,6 +6,7 @@ are broadcast to them, and only their partial aggregates are shuffled. Both halv
 steps, so which keys are called hot changes the speed and never the result.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -16,12 +17,17 @@ from pyspark.sql import functions as F
 
 from mulescope.plans.sizes import is_small
 
+_log = logging.getLogger(__name__)
+
 HOT_KEY_ROWS_SETTING = "spark.mulescope.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 200_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
 
+# A Bloom filter has at most this many 64-bit words, which is of use for up to 100 million keys.
+_FILTER_WORDS = 2**22
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -39,18 +45,14 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in largest.take(_MAX_HOT_KEYS)]
 
 
-def _is_among(key: str, values: Sequence) -> Column:
-    return F.col(key).isNotNull() & F.col(key).isin(*values)
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedRows:
     """Rows divided into those of ordinary and those of hot values of one key column."""
 
     key: str
     ordinary: DataFrame
     hot: DataFrame | None = None
-    hot_values: Sequence = ()
+    is_hot: Column | None = None
 
     @classmethod
     def split(cls, rows: DataFrame, key: str) -> Self:
@@ -58,14 +60,30 @@ class KeyedRows:
         values = hot_keys(rows, key)
         if not values:
             return cls(key, rows)
-        is_hot = _is_among(key, values)
-        return cls(key, rows.where(~is_hot), rows.where(is_hot), values)
+        _log.info("%d hot values of %s", len(values), key)
+        is_hot = F.col(key).isNotNull() & F.col(key).isin(values)
+        return cls(key, rows.where(~is_hot), rows.where(is_hot), is_hot)
 
     def transform(self, step: Step) -> Self:
         """Apply a row-by-row step that leaves the key column as it is."""
         hot = None if self.hot is None else step(self.hot)
         return replace(self, ordinary=step(self.ordinary), hot=hot)
 
+    def narrow(self, lookup: DataFrame) -> Self:
+        """Drop most rows whose key a lookup lacks, before a join with it would shuffle them.
+
+        A lookup too large to broadcast is stood in for by a Bloom filter of its keys. That lets
+        some other rows through, and leaves these to the join.
+        """
+        if is_small(lookup):
+            return self
+        word = F.expr(f"pmod(xxhash64(`{self.key}`), {_FILTER_WORDS})")
+        bits = F.expr(f"(1L << hash(`{self.key}`)) | (1L << (hash(`{self.key}`) >> 6))")
+        words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        narrowed = self.ordinary.join(F.broadcast(words), may_match, "left_semi")
+        return replace(self, ordinary=narrowed)
+
     def join(self, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> Self:
         """Join a table that holds no more than a few rows per key; ``how`` is inner or left-sided.
 
@@ -77,7 +95,7 @@ class KeyedRows:
         joined = replace(self, ordinary=self.ordinary.join(whole, on, how))
         if self.hot is None:
             return joined
-        hot_lookup = F.broadcast(lookup.where(_is_among(self.key, self.hot_values)))
+        hot_lookup = F.broadcast(lookup.where(self.is_hot))
         return replace(joined, hot=self.hot.join(hot_lookup, on, how))
 
     @contextmanager
@@ -121,7 +139,12 @@ class KeyedRows:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many rows per key to few rows per key, without sending a hot key to one task."""
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", selective: bool = False
+) -> DataFrame:
+    """Join many rows per key to few rows per key, without sending a hot key to one task.
+
+    Call the join ``selective`` if it drops rows without a match, and those are most of them.
+    """
     keyed = KeyedRows(key, rows) if is_small(lookup) else KeyedRows.split(rows, key)
-    return keyed.join(lookup, how).rows()
+    return (keyed.narrow(lookup) if selective else keyed).join(lookup, how).rows()

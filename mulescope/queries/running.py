@@ -1,5 +1,6 @@
 """What queries that run a job or fit a model have in common."""
 
+import logging
 from collections.abc import Callable
 from functools import wraps
 
@@ -11,13 +12,18 @@ from mulescope.plans.literals import small_table
 from mulescope.plans.scratch import scratch_path
 from mulescope.sources.store import Store
 
+_log = logging.getLogger(__name__)
+
 Query = Callable[[SparkSession, str], DataFrame]
 Job = Callable[[SparkSession, str, str], Outcome]
 
 
 def rows_of(job: Job, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a job into a new scratch folder, and return its main table."""
-    return job(spark, data_dir, scratch_path(spark, "job")).rows
+    """Run a job into a new scratch folder, log its report, and return its main table."""
+    output_dir = scratch_path(spark, "job")
+    rows, report = job(spark, data_dir, output_dir)
+    _log.info("wrote %s: %s", output_dir, report)
+    return rows
 
 
 def new_store(spark: SparkSession) -> Store:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from mulescope.functions.fields import parse_decimal, parse_integer, split_record, unquote
 from mulescope.functions.numbers import named
-from mulescope.plans.ordering import row_numbers
-from mulescope.plans.scratch import materialize
+from mulescope.plans.scratch import materialize, materialize_unless_small
 from mulescope.plans.sizes import use_all_cores
-from mulescope.plans.skew import KeyedRows, lookup_join
+from mulescope.plans.skew import lookup_join
 from mulescope.schemas import LEDGER
 
 ACCEPTED = "accepted"
@@ -19,16 +18,22 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as rows of ``file_name``, ``line_no`` (from 1) and ``line_text``."""
+    """The files of a folder as rows of ``file_name``, ``line_no`` (from 1) and ``line_text``.
+
+    A large file is read in blocks by several tasks. A first scan counts each block's lines, so that
+    the second can number them where they are.
+    """
     lines = spark.read.text(folder).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
+        F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line_text"),
     )
-    placed = materialize(row_numbers(lines, ["file_name", "block", "line"], "place"))
-    by_file = KeyedRows.split(placed, "file_name").with_totals({"start": F.min("place")})
-    return by_file.selectExpr("file_name", "place - start + 1 AS line_no", "line_text")
+    blocks = lines.groupBy("file_name", "block").agg(*named({"n": "count(*)", "last": "max(id)"}))
+    shift = "sum(n) OVER (PARTITION BY file_name ORDER BY block) - last AS shift"
+    shifts = materialize(blocks.selectExpr("file_name", "block", shift))
+    numbered = lines.join(shifts, ["file_name", "block"])
+    return numbered.selectExpr("file_name", "id + shift AS line_no", "line_text")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -39,7 +44,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     of fields than the header has) or 'day' (neither empty nor a 32-bit integer). Only rejected
     lines keep their text.
     """
-    placed = lookup_join(use_all_cores(lines), _layouts(lines), "file_name")
+    layouts = materialize_unless_small(_layouts(lines))
+    placed = lookup_join(use_all_cores(lines), layouts, "file_name")
     records = placed.withColumn("fields", split_record(F.col("line_text")))
     text = {name: unquote(F.get("fields", F.col("places")[i])) for i, name in enumerate(LEDGER)}
     day = parse_integer(F.col("txn_date"))

@@ -5,6 +5,7 @@ run that stops half-way therefore leaves the last commit as it was, and nothing
 or deleted. A store has one writer at a time, and any number of readers.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from mulescope import files
 
+_log = logging.getLogger(__name__)
+
 # A table whose segments must be merged on every read is rewritten once it has this many.
 MAX_SEGMENTS = 16
 
@@ -62,6 +65,7 @@ class Store:
         yield Transaction(self, commit)
         files.publish_json(self.spark, f"{self.root}/commits/{commit['version']:010d}.json", commit)
         self._commit = commit
+        _log.info("committed version %d of %s", self.version, self.root)
 
 
 class Transaction:

@@ -107,7 +107,8 @@ def watch_reported_accounts(
     cutoffs = materialize(cohorts.account_cutoffs(alerts))
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        hits = lookup_join(to_legs(batch), cutoffs, "account").where("txn_date >= cutoff")
+        reported = lookup_join(to_legs(batch), cutoffs, "account", selective=True)
+        hits = reported.where("txn_date >= cutoff")
         copied = ["side", "counterparty", "txn_date", "txn_time", "txn_amt"]
         legs = hits.selectExpr("account AS acct", *copied, "txn_date - cutoff AS days_after")
         transaction.append(POST_ALERT_LEGS, legs)

@@ -46,6 +46,16 @@ def test_a_hot_key_stays_spread_through_a_join(spark, as_if_large, uncoalesced,
     assert largest_partition(skew.lookup_join(skewed, lookup, "key")) < 400
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(2**22, 300), (64, 700), (1, 9000)])
+def test_narrowing_keeps_every_match_however_full_the_filter(
+    spark, as_if_large, monkeypatch, words, most_kept
+):
+    monkeypatch.setattr(skew, "_FILTER_WORDS", words)
+    narrowed = skew.KeyedRows("id", spark.range(9000)).narrow(spark.range(0, 9000, 30))
+    kept = {row.id for row in narrowed.rows().collect()}
+    assert kept >= set(range(0, 9000, 30)) and len(kept) <= most_kept
+
+
 def test_a_hot_key_stays_spread_when_rows_get_its_totals(as_if_large, uncoalesced, skewed):
     rows = skew.KeyedRows.split(skewed, "key").with_totals({"count": F.count("*")})
     assert_same_rows(rows, skewed.join(skewed.groupBy("key").count(), "key"))

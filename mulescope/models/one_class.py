@@ -85,7 +85,7 @@ def backtest(ledger: DataFrame, alerts: DataFrame, levels: Sequence[int] = LEVEL
     Each level has one row for flagging the outliers and one for flagging the inliers.
     """
     reported = alert_profiles(ledger, alerts).withColumn("label", F.lit(1))
-    split = materialize(stratified_split(reported, key="acct"))
+    split = stratified_split(reported, key="acct")
     is_train = F.col("split") == TRAIN
     detector = Detector.fit(split.where(is_train), levels)
     unreported = unreported_profiles(ledger, alerts).withColumn("label", F.lit(0))

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from mulescope.functions.numbers import double_literal, named, zero_filled
 from mulescope.operators.feature_tables import feature_values
@@ -29,14 +28,14 @@ class Scaling:
     @classmethod
     def fit(cls, table: DataFrame, features: Sequence[str]) -> Self:
         """Learn from a table, gaps as 0. An empty one gives a scaling that changes nothing."""
-        moments = feature_values(table, features).groupBy("feature")
-        found = moments.agg(F.count("*"), F.avg("value"), F.stddev_pop("value")).collect()
-        rows, means, deviations = 0, dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0)
-        for feature, rows, mean, deviation in found:
+        moments = {"rows": "count(*)", "mean": "avg(value)", "deviation": "stddev_pop(value)"}
+        found = feature_values(table, features).groupBy("feature").agg(*named(moments)).collect()
+        means, deviations = dict.fromkeys(features, 0.0), dict.fromkeys(features, 1.0)
+        for feature, _, mean, deviation in found:
             means[feature] = mean
             if deviation > _NOISE * max(1.0, abs(mean)):
                 deviations[feature] = deviation
-        return cls(rows, means, deviations)
+        return cls(found[0].rows if found else 0, means, deviations)
 
     @property
     def features(self) -> list[str]:

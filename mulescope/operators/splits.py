@@ -6,13 +6,13 @@ are ordered or partitioned.
 
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.functions.numbers import named
 from mulescope.operators.metrics import CLASS_COUNTS
 from mulescope.plans.literals import small_table
-from mulescope.plans.ordering import shuffled_places
+from mulescope.plans.ordering import random_draw, shuffled_places
 
 TRAIN = "train"
 VALIDATION = "validation"
@@ -51,17 +51,27 @@ class ClassCounts(NamedTuple):
 def stratified_split(
     labelled: DataFrame, key: str = "account", percent: int = VALIDATION_PERCENT, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split``: 'validation' for an exact share of each class, and 'train' for the rest."""
-    held = ClassCounts.of(labelled).held_out(percent)
-    quota = f"if(label = 1, {held.positives}, {held.negatives})"
-    return _deal(labelled, key, seed, f"if(before < {quota}, '{VALIDATION}', '{TRAIN}') AS split")
+    """Add ``split``: 'validation' for an exact share of each class, and 'train' for the rest.
+
+    Only the keys are ranked, to find the last account of each class that is held out. The table
+    itself is not shuffled: every row compares its own draw with that account's.
+    """
+    held, draw = ClassCounts.of(labelled).held_out(percent), random_draw(key, seed)
+    places = _class_places(labelled.select(key, "label"), key, seed)
+    last_held = places.where(f"before + 1 = if(_positive, {held.positives}, {held.negatives})")
+    is_held = F.lit(False)
+    for positive, last_draw, last_key in last_held.select("_positive", draw, key).collect():
+        not_later = (draw < last_draw) | ((draw == last_draw) & (F.col(key) <= last_key))
+        is_held |= (_is_positive() == positive) & not_later
+    return labelled.withColumn("split", F.when(is_held, VALIDATION).otherwise(TRAIN))
 
 
 def stratified_folds(
     labelled: DataFrame, key: str = "account", folds: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Add ``fold``, from 1; within each class the folds' sizes differ by at most one."""
-    return _deal(labelled, key, seed, f"int(before % {folds}) + 1 AS fold")
+    fold = f"int(before % {folds}) + 1 AS fold"
+    return _class_places(labelled, key, seed).selectExpr(*labelled.columns, fold)
 
 
 def class_balance(labelled: DataFrame, percent: int = VALIDATION_PERCENT) -> DataFrame:
@@ -89,6 +99,10 @@ def class_balance(labelled: DataFrame, percent: int = VALIDATION_PERCENT) -> Dat
     )
 
 
-def _deal(labelled: DataFrame, key: str, seed: int, part: str) -> DataFrame:
-    classes = labelled.withColumn("_positive", F.col("label").eqNullSafe(1))
-    return shuffled_places(classes, ["_positive"], key, seed).selectExpr(*labelled.columns, part)
+def _is_positive() -> Column:
+    return F.expr("label <=> 1")
+
+
+def _class_places(labelled: DataFrame, key: str, seed: int) -> DataFrame:
+    classes = labelled.withColumn("_positive", _is_positive())
+    return shuffled_places(classes, ["_positive"], key, seed)

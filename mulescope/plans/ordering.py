@@ -42,9 +42,17 @@ def row_numbers(
     return counted.withColumn(name, F.col("before") + 1).drop("before", "total")
 
 
+def random_draw(key: str, seed: int) -> Column:
+    """A uniform 64-bit number that depends on the key and the seed alone."""
+    return F.xxhash64(F.lit(seed), key)
+
+
 def shuffled_places(rows: DataFrame, groups: Sequence[str], key: str, seed: int) -> DataFrame:
-    """Add ``before`` and ``total`` for a random order of each group that depends on keys alone."""
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
+    """Add ``before`` and ``total`` for each group in the order of ``random_draw``, then key.
+
+    The draws are uniform, so their leading bits make even slices without a look at the data.
+    """
+    drawn = rows.withColumn("_draw", random_draw(key, seed))
     sliced = drawn.withColumn(_SLICE, F.shiftright("_draw", 64 - _HASH_SLICE_BITS))
     return _accumulate(sliced, groups, ["_draw", key], F.lit(1)).drop("_draw")
 

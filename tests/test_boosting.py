@@ -11,6 +11,7 @@ from mulescope.models import boosting, experiments
 from mulescope.models.boosted_trees import BoostingSettings, SplitSearch
 from mulescope.models.boosting import PRESETS, Booster, Fit, fit_boosters
 from mulescope.operators.metrics import roc_auc
+from mulescope.operators.splits import stratified_split
 from mulescope.queries import boosting as queries
 from mulescope.schemas import DIRECTIONAL_FEATURES, LABELLED
 from mulescope.sources.inputs import Inputs
@@ -141,7 +142,7 @@ def test_two_rows_and_extreme_values_still_give_probabilities(spark):
 
 
 def test_importance_finds_the_telling_feature_and_ignores_the_constant_one(spark):
-    split = experiments.split_table(frame(spark, LABELLED, labelled_rows(800, 80)))
+    split = stratified_split(frame(spark, LABELLED, labelled_rows(800, 80)))
     importance = experiments.feature_importance(split).toPandas()
     assert len(importance) == 62
     for _, ranking in importance.sort_values("rank").groupby("model"):
@@ -165,7 +166,7 @@ def test_accounts_that_a_model_has_not_seen_are_ranked_well(spark, samples, quer
 
 
 def test_held_out_accuracy_is_that_of_spark_ml_or_better(spark, samples):
-    split = experiments.split_table(Inputs(spark, str(samples / "sf0.1")).labelled)
+    split = stratified_split(Inputs(spark, str(samples / "sf0.1")).labelled)
     rankings = {"depthwise": DIRECTIONAL_FEATURES[24:27]}
     settings = BoostingSettings(trees=10, learning_rate=0.3, max_depth=3, max_leaves=8)
     classifier = GBTClassifier(maxIter=10, stepSize=0.3, maxDepth=3, weightCol="weight")

@@ -12,6 +12,7 @@ from tests.tables import frame, transfer, write_csv_file
 def test_ids_and_numbers_come_back_exactly(spark, tmp_path):
     columns = {"account": "string", "amount": "double"}
     ids = ["007", " a ", "", None, '"', '""', "a,b", "\\", '\\"', "#x", "a\nb", "a\r\nb", "\t", "帳"]
+    ids += [" ", "a\rb", "a\r", "\x00", "\ufeffa", "account", "null", '"a', ' "a" ', "\u2028"]
     numbers = [0.1 + 0.2, 1e-300, 1.7976931348623157e308, 123456789.12345679, None]
     rows = [(account, amount) for account in ids for amount in numbers]
     path = str(tmp_path / "table.csv")

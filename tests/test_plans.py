@@ -62,6 +62,14 @@ def test_a_hot_key_stays_spread_when_rows_get_its_totals(as_if_large, uncoalesce
     assert largest_partition(rows.where("count > 0")) < 400
 
 
+def test_rows_kept_by_key_are_not_shuffled_again_by_a_join(spark, as_if_large, skewed, plan_of):
+    with skew.KeyedRows.split(skewed, "key").kept_by_key() as kept:
+        # Spark knows how a cache is partitioned only once it is filled.
+        kept.ordinary.count()
+        plan = plan_of(kept.join(spark.range(900).toDF("key")).rows())
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_ranks_are_exact_across_slices(spark, uncoalesced):
     draw = random.Random(0)
     rows = [(float(draw.choice([0, 0, draw.random()])), str(i)) for i in range(2000)]

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and its parents, unless it is there."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
     file_system, location = locate(spark, pattern)
@@ -72,14 +78,11 @@ def swap_in(spark: SparkSession, draft: str, folder: str, name: str) -> None:
 
     Whatever had the name before is kept, below ``_replaced`` in the same folder.
     """
-    path, kept = f"{folder}/{name}", f"{folder}/_replaced/{uuid4().hex}/{name}"
-    for source, target in ((path, kept), (draft, path)):
-        file_system, location = locate(spark, source)
-        _, destination = locate(spark, target)
-        if file_system.exists(location):
-            file_system.mkdirs(destination.getParent())
-            if not file_system.rename(location, destination):
-                raise OSError(f"could not move {source} to {target}")
+    path = f"{folder}/{name}"
+    if exists(spark, path):
+        _move(spark, path, f"{folder}/_replaced/{uuid4().hex}/{name}")
+    if exists(spark, draft):
+        _move(spark, draft, path)
 
 
 @contextmanager
@@ -89,3 +92,10 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     draft = draft_path(folder)
     yield draft
     swap_in(spark, draft, folder, name)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    make_folder(spark, split(target)[0])
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")

@@ -144,6 +144,7 @@ class Profile:
         }
         numbers = ", ".join(str(FACETS.index(facet)) for facet in self.facets)
         values = {facet: f"if({_is(facet)}, {facet}, NULL)" for facet in self.facets}
+        # Facets that are left out become nulls of the right type, so their columns are not read.
         values |= {facet: f"if(false, {facet}, NULL)" for facet in FACETS if facet not in values}
         return (
             legs.withColumn("txn_hour", hour_of_day("txn_time"))

@@ -16,7 +16,7 @@ from mulescope.queries import boosting as queries
 from mulescope.schemas import DIRECTIONAL_FEATURES, LABELLED
 from mulescope.sources.inputs import Inputs
 from mulescope.sources.store import Store
-from tests.tables import TELLING_FEATURE, frame, labelled_rows
+from tests.tables import TELLING_FEATURE, frame, labelled_rows, transfer, write_tables
 
 POINTS = {"account": "string", "label": "int", "x": "double", "y": "double"}
 
@@ -174,3 +174,37 @@ def test_held_out_accuracy_is_that_of_spark_ml_or_better(spark, samples):
     spark_ml = experiments.sweep_classifiers(split, rankings, {"depthwise": classifier})
     for ours, theirs in zip(sorted(own.collect()), sorted(spark_ml.collect()), strict=True):
         assert ours.features == theirs.features and ours.auc > theirs.auc - 0.01
+
+
+def test_the_comparison_reports_what_a_single_fit_achieves(spark, odd_dir):
+    results = {row[:2]: row for row in queries.compare_models(spark, odd_dir).collect()}
+    noise, informed = results["depthwise", 1], results["depthwise", 2]
+    assert len(results) == 5 and informed.features == ["last_date", TELLING_FEATURE]
+    assert noise.auc < 0.8 and informed.auc > 0.9
+
+    split = stratified_split(Inputs(spark, odd_dir).labelled)
+    scored = experiments.holdout_scores(split, PRESETS["depthwise"], informed.features).toPandas()
+    negatives, positives = (
+        rows.score.to_numpy() for _, rows in scored[scored.split == "validation"].groupby("label")
+    )
+    assert informed.auc == pytest.approx((np.sign(positives[:, None] - negatives).mean() + 1) / 2)
+    grid = np.arange(10, 100, 5)[:, None] / 100
+    tp, fp = (positives >= grid).sum(axis=1), (negatives >= grid).sum(axis=1)
+    f1 = 2 * tp / (tp + fp + len(positives))
+    assert (informed.best_threshold, informed.f1) == (grid.item(f1.argmax()), f1.max())
+
+
+def test_the_workflow_finds_unreported_accounts_that_behave_like_the_reported(spark, tmp_path):
+    mules, shops = [f"mule{i}" for i in range(30)], [f"shop{i}" for i in range(120)]
+    ledger = [transfer(mule, None, time="23:30:00") for mule in mules]
+    ledger += [transfer(shop, None, time="11:30:00") for shop in shops]
+    data_dir = write_tables(
+        tmp_path,
+        acct_transaction=ledger,
+        acct_alert=[(i, mule, None) for i, mule in enumerate(mules[5:])],
+        acct_predict=[(account,) for account in [*mules[:5], *shops[:5], "ghost", None]],
+    )
+    labels = queries.ledger_to_submission(spark, data_dir).collect()
+    assert {row.acct for row in labels if row.label == 1} == set(mules[:5])
+    assert {row.acct for row in labels if row.label == 0} == set(shops[:5])
+    assert {(row.model, *row.features) for row in labels} == {("leaf_capped", "night_txn_ratio")}

@@ -8,27 +8,29 @@ from mulescope.plans.sizes import is_small
 from mulescope.plans.skew import lookup_join
 from mulescope.schemas import LEDGER
 from mulescope.sources import deliveries
-from mulescope.sources.store import Store, Transaction
+from mulescope.sources.store import MAX_SEGMENTS, Store, Transaction
 
 TRANSFERS = "ledger"
 REJECTED_LINES = "rejected_lines"
 REJECTED_TRANSFERS = "rejected_transfers"
 LOADED_FILES = "loaded_files"
 
+_SETTLED_SEGMENTS = "settled_ledger_segments"
+
 
 def append_transfers(transaction: Transaction, transfers: DataFrame) -> None:
-    """Add transfers under their own days. Late ones add files to old days and rewrite nothing.
+    """Add transfers under their own days, with their ``file_name`` if they have one.
 
-    ``file_name`` is kept if they have one. Rebalancing gives a day few files, yet splits a huge day
-    among tasks; it would leave a small batch to a single task, so that is spread over the cores.
+    Late transfers add small files to old days. So the segments of recent loads are merged once
+    enough have piled up; that rewrites each row once, and never touches the first load.
     """
+    store = transaction.store
+    settled = store.note(_SETTLED_SEGMENTS, 1)
+    if len(store.segments(TRANSFERS)) >= settled + MAX_SEGMENTS:
+        _write_by_day(transaction, transaction.take_back(TRANSFERS, settled))
+        transaction.set_note(_SETTLED_SEGMENTS, settled + 1)
     source = "file_name" if "file_name" in transfers.columns else "string(NULL) AS file_name"
-    rows = transfers.selectExpr(*LEDGER, source)
-    if is_small(rows):
-        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "txn_date")
-    else:
-        rows = rows.hint("rebalance", "txn_date")
-    transaction.append(TRANSFERS, rows, ["txn_date"])
+    _write_by_day(transaction, transfers.selectExpr(*LEDGER, source))
 
 
 def unloaded_lines(store: Store, lines: DataFrame) -> DataFrame | None:
@@ -57,3 +59,15 @@ def daily_totals(store: Store) -> DataFrame:
         "total_amt": f"sum({zero_filled('txn_amt')})",
     }
     return store.read(TRANSFERS).groupBy("txn_date").agg(*named(totals))
+
+
+def _write_by_day(transaction: Transaction, rows: DataFrame) -> None:
+    """Rebalancing gives a day few files, yet splits a huge day among tasks.
+
+    It would leave all the days of a small batch to one task, so those are spread over the cores.
+    """
+    if is_small(rows):
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "txn_date")
+    else:
+        rows = rows.hint("rebalance", "txn_date")
+    transaction.append(TRANSFERS, rows, ["txn_date"])

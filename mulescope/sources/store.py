@@ -20,7 +20,7 @@ from mulescope import files
 
 _log = logging.getLogger(__name__)
 
-# A table whose segments must be merged on every read is rewritten once it has this many.
+# Once this many segments of a table have piled up, they are rewritten as one.
 MAX_SEGMENTS = 16
 
 
@@ -107,6 +107,12 @@ class Transaction:
         self.append(table, rows)
         self._commit["tables"][table]["keys"] = list(keys)
 
+    def take_back(self, table: str, keep: int) -> DataFrame:
+        """Unlist all but a table's first segments, and return their rows to be written anew."""
+        entry = self._commit["tables"][table]
+        entry["segments"], later = entry["segments"][:keep], entry["segments"][keep:]
+        return _read(self.store, table, entry | {"segments": later})
+
     def last_written(self, table: str) -> DataFrame:
         """The rows of the latest write to a table, from their files."""
         entry = self._commit["tables"][table]

@@ -3,10 +3,11 @@ import pytest
 from mulescope.operators import directional, incremental
 from mulescope.operators.legs import legs_by_account
 from mulescope.schemas import LEDGER, LEDGER_TABLE
+from mulescope.sources import ledger_store
 from mulescope.sources import store as store_module
 from mulescope.sources.store import Store
 from tests.compare import assert_same_rows
-from tests.tables import frame, odd_tables
+from tests.tables import frame, odd_tables, transfer
 
 COLUMNS = {"key": "string", "value": "int"}
 
@@ -58,6 +59,20 @@ def test_a_partitioned_table_takes_null_keys_and_empty_appends(spark, store):
     assert sorted(store.read("table").collect()) == [row for rows in batches for row in rows]
 
 
+def test_recent_ledger_segments_are_merged_once_and_no_row_is_lost(spark, store, monkeypatch):
+    monkeypatch.setattr(ledger_store, "MAX_SEGMENTS", 2)
+    batches = [[transfer("a", "b", day=day) for day in (1, 1, number, None)] for number in range(5)]
+    history = []
+    for rows in batches:
+        with store.transaction() as transaction:
+            ledger_store.append_transfers(transaction, frame(spark, LEDGER, rows))
+        history.append(store.segments(ledger_store.TRANSFERS))
+    assert [len(segments) for segments in history] == [1, 2, 3, 3, 4]
+    assert history[-1][:3] == history[-2] and history[-1][:1] == history[0]
+    stored = store.read(ledger_store.TRANSFERS).drop("file_name")
+    assert_same_rows(stored, [row for rows in batches for row in rows])
+
+
 def test_profiles_stay_exact_when_the_tallies_are_compacted(spark, store, monkeypatch):
     monkeypatch.setattr(incremental, "MAX_SEGMENTS", 2)
     transfers = odd_tables()[LEDGER_TABLE]

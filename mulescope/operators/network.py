@@ -11,12 +11,8 @@ from mulescope.functions.numbers import named
 from mulescope.operators.cohorts import account_cutoffs
 from mulescope.operators.counterparties import between_accounts, mark_alerts
 from mulescope.operators.legs import ledger_accounts
-from mulescope.plans.scratch import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    materialize_unless_small,
-)
+from mulescope.plans.components import both_ways, component_roots, distinct_links
+from mulescope.plans.scratch import materialize, materialize_measured
 from mulescope.plans.skew import KeyedRows, lookup_join
 
 
@@ -29,7 +25,8 @@ def hop_distances(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     sources = accounts.where("is_alert = 1").selectExpr(
         "account", "struct(0 AS hops, account AS nearest_alert) AS best"
     )
-    links = _both_ways(materialize(_distinct_pairs(ledger, "from_acct", "to_acct")))
+    pairs = materialize(distinct_links(ledger, "from_acct", "to_acct"))
+    links = both_ways(pairs).withColumnRenamed("node", "account")
     reached = _spread_minimum(links, sources, "struct(best.hops + 1 AS hops, best.nearest_alert)")
     return accounts.join(reached, "account", "left").select("account", "best.*")
 
@@ -91,7 +88,8 @@ def propagate_risk(
 def components(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each account's connected network, named by its smallest id, with its size and its alerts."""
     accounts = mark_alerts(ledger_accounts(ledger), alerts)
-    roots = _component_roots(_distinct_pairs(ledger, "from_acct", "to_acct"))
+    links = distinct_links(ledger, "from_acct", "to_acct")
+    roots = component_roots(links).withColumnRenamed("node", "account")
     members = materialize(
         accounts.join(roots, "account", "left").withColumn("root", F.coalesce("root", "account"))
     )
@@ -103,16 +101,6 @@ def components(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     return KeyedRows.split(members, "root").with_totals(totals).select("account", *totals)
 
 
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    """One link for each two different accounts that occur together."""
-    ends = [f"least({one}, {other}) AS account", f"greatest({one}, {other}) AS neighbour"]
-    return rows.where(f"{one} != {other}").selectExpr(*ends).distinct()
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, account, neighbour, neighbour, account)").toDF(*links.columns)
-
-
 def _payment_shares(ledger: DataFrame) -> DataFrame:
     """Links from senders to receivers, with the receiver's ``share`` of the sender's transfers."""
     links = between_accounts(ledger).selectExpr("from_acct AS account", "to_acct AS neighbour")
@@ -145,40 +133,3 @@ def _spread_minimum(links: DataFrame, start: DataFrame, offer: str) -> DataFrame
                 candidates.groupBy("account").agg(*named(outcome)), F.count_if("improved")
             )
     return state.drop("improved")
-
-
-def _component_roots(links: DataFrame) -> DataFrame:
-    """Give all linked accounts of a component the same ``root``, by randomised contraction.
-
-    In each step every account merges into the neighbour, or itself, with the least random number.
-    The links shrink geometrically, so even a long chain takes a logarithmic number of steps
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
-    """
-    merges, links, remaining = [], materialize(links), True
-    while remaining:
-        merge = materialize(_choose_roots(links, seed=len(merges)))
-        merges.append(merge)
-        links, remaining = materialize_counted(_between_roots(links, merge))
-    roots = merges.pop()
-    for merge in reversed(merges):
-        later = roots.selectExpr("account AS root", "root AS last_root")
-        roots = lookup_join(merge, later, "root", "left").selectExpr(
-            "account", "coalesce(last_root, root) AS root"
-        )
-        roots = materialize_unless_small(roots)
-    return roots
-
-
-def _choose_roots(links: DataFrame, seed: int) -> DataFrame:
-    def draw(account: str) -> str:
-        return f"xxhash64({seed}, {account})"
-
-    lower = f"if({draw('account')} < {draw('neighbour')}, account, neighbour)"
-    root = F.expr(f"min_by({lower}, {draw(lower)}) AS root")
-    return _both_ways(links).groupBy("account").agg(root)
-
-
-def _between_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
-    one_end = lookup_join(links, roots, "account")
-    turned = one_end.selectExpr("neighbour AS account", "root AS other_root")
-    return _distinct_pairs(lookup_join(turned, roots, "account"), "root", "other_root")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.plans.scratch import materialize, materialize_counted, materialize_unless_small
+from mulescope.plans.sizes import sized_for
 from mulescope.plans.skew import lookup_join
 
 
@@ -14,11 +15,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     The links shrink geometrically, so even a long chain takes a logarithmic number of steps
     (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    merges, links, remaining = [], materialize(links), True
-    while remaining:
-        merge = materialize(_choose_roots(links, seed=len(merges)))
+    links, remaining = materialize_counted(links)
+    merges = []
+    while remaining or not merges:
+        merge = materialize(sized_for(_choose_roots(links, seed=len(merges)), 2 * remaining))
         merges.append(merge)
-        links, remaining = materialize_counted(_between_roots(links, merge))
+        links, remaining = materialize_counted(sized_for(_between_roots(links, merge), remaining))
     roots = merges.pop()
     for merge in reversed(merges):
         later = roots.selectExpr("node AS root", "root AS last_root")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+_NARROW_ROWS_PER_TASK = 250_000
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables that the rows are computed from; huge if one of them is unknown."""
@@ -15,6 +17,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def sized_for(rows: DataFrame, known_rows: int) -> DataFrame:
+    """Use no more tasks, and so files, than a known bound on so many narrow rows calls for."""
+    return rows.coalesce(known_rows // _NARROW_ROWS_PER_TASK + 2)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process, if their files are too small to be split."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

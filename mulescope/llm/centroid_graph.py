@@ -46,33 +46,40 @@ def nearest_centroids(
 
 @dataclass(frozen=True, eq=False)
 class CentroidGraph:
-    """Centroids, each linked to its nearest and, so that all can be reached, to some far ones."""
+    """Centroids with their numbers of members, each linked to its nearest and to some far ones."""
 
     centroids: np.ndarray
+    members: np.ndarray
     neighbours: np.ndarray
     beam: int
 
     @classmethod
-    def build(cls, centroids: np.ndarray, degree: int = 24, beam: int = 16) -> Self:
+    def build(
+        cls, centroids: np.ndarray, members: np.ndarray, degree: int = 24, beam: int = 16
+    ) -> Self:
         """The far links skip ahead by powers of two in the order of the clustering's leaves."""
         count = len(centroids)
         skips = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
         nearest, _ = nearest_centroids(centroids, centroids, degree + 1)
-        return cls(centroids, np.hstack([nearest, skips]), beam)
+        return cls(centroids, members, np.hstack([nearest, skips]), beam)
 
-    def within_ratio(self, points: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    def within_ratio(
+        self, points: np.ndarray, ratio: float, least_members: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point and a centroid at most ``ratio`` times as far as its nearest one found.
 
-        The walk expands every centroid that is within the ratio, or among the ``beam`` nearest.
+        That radius is widened until its clusters have ``least_members`` between them. The walk
+        expands every centroid that is within the radius, or among the ``beam`` nearest.
         """
         step = max(_MATRIX_CELLS // self.neighbours.size, 1)
         pairs = [np.zeros((2, 0), np.int64)]
         for first in range(0, len(points), step):
-            rows, centroids = np.nonzero(self._walk(points[first : first + step], ratio))
+            chosen = self._walk(points[first : first + step], ratio, least_members)
+            rows, centroids = np.nonzero(chosen)
             pairs.append(np.stack([first + rows, centroids]))
         return tuple(np.hstack(pairs))
 
-    def _walk(self, points: np.ndarray, ratio: float) -> np.ndarray:
+    def _walk(self, points: np.ndarray, ratio: float, least_members: int) -> np.ndarray:
         shape, beam = (len(points), len(self.centroids)), min(self.beam, len(self.centroids))
         distances, expanded, reached = np.full(shape, np.inf), *np.zeros((2, *shape), bool)
         reached[:, :: shape[1] // beam] = True
@@ -81,8 +88,12 @@ class CentroidGraph:
             for rows, nodes in (p.T for p in np.array_split(new, len(new) // _PAIRS_AT_ONCE + 1)):
                 gaps = points[rows] - self.centroids[nodes]
                 distances[rows, nodes] = np.linalg.norm(gaps, axis=1)
-            radius = ratio * np.maximum(distances.min(axis=1, keepdims=True), 1e-6)
-            horizon = np.maximum(radius, np.partition(distances, beam - 1)[:, [beam - 1]])
+            order = np.argsort(distances)
+            ascending, members = np.take_along_axis(distances, order, 1), self.members[order]
+            is_needed = members.cumsum(axis=1) - members < least_members
+            radius = np.where(is_needed, ascending, 0).max(axis=1, keepdims=True)
+            radius = np.maximum(radius, ratio * np.maximum(ascending[:, :1], 1e-6))
+            horizon = np.maximum(radius, ascending[:, [beam - 1]])
             rows, nodes = np.nonzero(reached & ~expanded & (distances <= horizon))
             if not len(rows):
                 return distances <= radius

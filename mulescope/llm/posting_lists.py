@@ -104,7 +104,10 @@ class PostingIndex:
             is_posted = squares <= settings.boundary_ratio**2 * np.maximum(squares[:, :1], 0)
             return Ragged.of_lengths(nearest[is_posted], is_posted.sum(axis=1))
 
-        return cls(CentroidGraph.build(centroids), _with_lists(vectors, nearby_lists))
+        postings = _with_lists(vectors, nearby_lists)
+        sizes = dict(postings.groupBy(F.col("lists")[0]).count().collect())
+        members = np.array([sizes.get(number, 0) for number in range(len(centroids))])
+        return cls(CentroidGraph.build(centroids, members), postings)
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.95, sample_rows: int = 256
@@ -124,7 +127,7 @@ class PostingIndex:
 
         def measured(exponent: float) -> Calibration:
             is_read = np.zeros((len(points), len(self.graph.centroids)), bool)
-            is_read[self.graph.within_ratio(points, 1 + 10**exponent)] = True
+            is_read[self.graph.within_ratio(points, 1 + 10**exponent, k + 1)] = True
             found = len(np.unique(neighbours[is_read[askers, homes]]))
             return Calibration(1 + 10**exponent, found / len(truth) if len(truth) else 1.0)
 
@@ -150,7 +153,7 @@ class PostingIndex:
         graph = self.graph
 
         def lists_to_read(rows: pa.RecordBatch) -> Ragged:
-            askers, lists = graph.within_ratio(_query_points(rows, graph), ratio)
+            askers, lists = graph.within_ratio(_query_points(rows, graph), ratio, k + 1)
             return Ragged.of_lengths(lists, np.bincount(askers, minlength=len(rows)))
 
         probes = _with_lists(_directed(queries), lists_to_read)

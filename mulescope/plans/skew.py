@@ -77,11 +77,7 @@ class KeyedRows:
         """
         if is_small(lookup):
             return self
-        word = F.expr(f"pmod(xxhash64(`{self.key}`), {_FILTER_WORDS})")
-        bits = F.expr(f"(1L << hash(`{self.key}`)) | (1L << (hash(`{self.key}`) >> 6))")
-        words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        narrowed = self.ordinary.join(F.broadcast(words), may_match, "left_semi")
+        narrowed = self.ordinary.join(*_bloom_filter(lookup, self.key), "left_semi")
         return replace(self, ordinary=narrowed)
 
     def join(self, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> Self:
@@ -148,3 +144,23 @@ def lookup_join(
     """
     keyed = KeyedRows(key, rows) if is_small(lookup) else KeyedRows.split(rows, key)
     return (keyed.narrow(lookup) if selective else keyed).join(lookup, how).rows()
+
+
+def exceptions_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """A left or left anti join of wide rows, most of which have no match and are never shuffled.
+
+    Unless the lookup is small the rows are scanned twice, for the two sides of its Bloom filter.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    may_match = _bloom_filter(lookup, key)
+    joined = rows.join(*may_match, "left_semi").join(lookup, key, how)
+    return joined.unionByName(rows.join(*may_match, "left_anti"), allowMissingColumns=True)
+
+
+def _bloom_filter(lookup: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """The filter's non-zero words, ready to be broadcast, and the condition to join them on."""
+    word = F.expr(f"pmod(xxhash64(`{key}`), {_FILTER_WORDS})")
+    bits = F.expr(f"(1L << hash(`{key}`)) | (1L << (hash(`{key}`) >> 6))")
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

@@ -56,6 +56,18 @@ def test_narrowing_keeps_every_match_however_full_the_filter(
     assert kept >= set(range(0, 9000, 30)) and len(kept) <= most_kept
 
 
+@pytest.mark.parametrize("words", [2**22, 1])
+def test_rows_that_bypass_the_shuffle_are_still_joined_right(
+    spark, as_if_large, monkeypatch, skewed, words
+):
+    monkeypatch.setattr(skew, "_FILTER_WORDS", words)
+    rows = skewed.selectExpr("nullif(key, 7) AS key", "id")
+    lookup = spark.range(0, 900, 7).selectExpr("id AS key", "id * 2 AS twice")
+    for how in ("left", "left_anti"):
+        plain = rows.join(lookup, "key", how)
+        assert_same_rows(skew.exceptions_join(rows, lookup, "key", how), plain)
+
+
 def test_a_hot_key_stays_spread_when_rows_get_its_totals(as_if_large, uncoalesced, skewed):
     rows = skew.KeyedRows.split(skewed, "key").with_totals({"count": F.count("*")})
     assert_same_rows(rows, skewed.join(skewed.groupBy("key").count(), "key"))

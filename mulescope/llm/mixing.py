@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from mulescope.llm.sampling import sample_per_label
 from mulescope.plans.scratch import materialize
 from mulescope.plans.sizes import use_all_cores
+from mulescope.plans.skew import exceptions_join
 
 _log = logging.getLogger(__name__)
 
@@ -127,10 +128,11 @@ def mixing_rates(
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Every row of ``docs``, with all its columns, as often as its id's ``copies`` says."""
-    changed = rates.where("copies != 1").select(F.col("doc_id").alias("id"), "copies")
+    # In a struct, a null id matches a null id.
+    key = F.struct("doc_id").alias("key")
+    changed = materialize(rates.where("copies != 1").select(key, "copies"))
     return (
-        docs.select(F.struct("*").alias("row"))
-        .join(changed, F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+        exceptions_join(docs.select(key, F.struct("*").alias("row")), changed, "key", "left")
         .select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))))
         .select("row.*")
     )

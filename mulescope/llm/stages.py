@@ -3,6 +3,7 @@
 A stage takes the session, the documents, and the folder whose labelled tables train its model. All
 but ``pack`` return the columns that they were given, whatever those are called. A row's verdict is
 looked up by its id, text and source together, so rows with null or repeated ids get their own.
+Only the texts that a stage drops or changes are shuffled to meet their verdicts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from mulescope.llm.language_id import LanguageModel, identify_languages
 from mulescope.llm.mixing import DomainClassifier, mixing_rates, resample
 from mulescope.llm.quality import score_quality
 from mulescope.plans.scratch import materialize, materialize_counted
+from mulescope.plans.skew import exceptions_join
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     changes = verdicts.where("NOT accepted OR lang IS DISTINCT FROM old_lang")
     changes = materialize(changes.select("key", "lang", "accepted").dropDuplicates(["key"]))
     return (
-        rows.join(changes, "key", "left")
+        exceptions_join(rows, changes, "key", "left")
         .where("accepted IS NOT FALSE")
         .select(F.col("row").withField("lang", F.coalesce("lang", "row.lang")).alias("row"))
         .select("row.*")
@@ -37,14 +39,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     rows, model = _keyed(docs), queries.quality_model(spark, data_dir)
     verdicts = score_quality(rows.select("key", "row.text", "row.source"), model, ["key"], "source")
     rejected = materialize(verdicts.where("NOT accepted").select("key"))
-    return rows.join(rejected, "key", "left_anti").select("row.*")
+    return exceptions_join(rows, rejected, "key", "left_anti").select("row.*")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each class of near duplicates keep the least id, once. Rows without an id all stay."""
     surplus = similarity_classes(docs).where("doc_id != class_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(materialize(surplus), "doc_id", "left_anti")
+    kept = exceptions_join(rows, materialize(surplus), "doc_id", "left_anti")
     repeated, any_repeated = materialize_counted(
         rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
     )

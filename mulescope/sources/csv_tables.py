@@ -1,12 +1,13 @@
 """CSV tables with a header, bound by column name, that keep ids and numbers unchanged."""
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulescope import files
-from mulescope.functions.fields import parse_decimal, parse_integer
+from mulescope.functions.fields import parse_decimal, parse_integer, split_record, unquote
 from mulescope.plans.ordering import row_numbers
 
 _DIALECT = {
@@ -18,6 +19,8 @@ _DIALECT = {
 
 # Spark reads both an empty field and "" as null unless it is given some other text for null.
 _NULL_TEXT = "\x00null\x00"
+# A Unicode noncharacter: with this as the separator, a whole line is one field.
+_NO_SEPARATOR = chr(0xFDD0)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -33,24 +36,40 @@ def read_written_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     return reader.schema(schema).csv(path).select(*columns)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(
+    spark: SparkSession, path: str, numbered: bool = False, empty_text: bool = False
+) -> DataFrame:
     """Every column of a CSV file, or of a folder of files with one layout, as text.
 
-    A record is one line, which lets Spark split a large file among tasks.
+    A record is one line, which lets Spark split a large file among tasks. A line with broken
+    quoting or another number of fields than the header fails the job, whichever columns are used.
+    Blank lines are passed over. An empty field is null, and so is ``""`` without ``empty_text``.
+    With ``numbered``, a file without a column ``row_no`` gets one: by file name, then by line.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
-    return _reader(spark).csv(path)
-
-
-def with_row_order(file_rows: DataFrame) -> DataFrame:
-    """Add ``row_no`` to rows that come straight from text files: by file name, then by line."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_line": F.monotonically_increasing_id(),
-    }
-    return row_numbers(file_rows.withColumns(place), list(place), "row_no").drop(*place)
+    # Spark's parser would repair broken lines, so it only checks and skips each file's header.
+    lines = _reader(spark).options(sep=_NO_SEPARATOR, quote="").csv(path)
+    header = "".join(lines.columns)
+    names = next(csv.reader([header]))
+    lines = lines.withColumnRenamed(header, "line")
+    if not names:
+        return lines
+    if numbered and "row_no" not in names:
+        lines = _with_row_order(lines)
+
+    problem = F.lit(f"a line of {path} has broken quoting or not {len(names)} fields: ")
+    failure = F.raise_error(F.concat(problem, F.left("line", F.lit(200))))
+    # As a generator's output the fields are split once, and as a filter the check is never pruned.
+    records = lines.select("*", F.explode(F.array(split_record(F.col("line")))).alias("fields"))
+    sound = records.where(F.when(F.array_size("fields") == len(names), True).otherwise(failure))
+
+    def text(position: int) -> Column:
+        field = F.get("fields", position)
+        return F.when(field == '""', "").otherwise(unquote(field)) if empty_text else unquote(field)
+
+    columns = [text(position).alias(name) for position, name in enumerate(names)]
+    return sound.select(*columns, *lines.columns[1:])
 
 
 def bind(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -68,6 +87,15 @@ def bind(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.select(*[_typed(name, found[name], kind) for name, kind in columns.items()])
 
 
+def _with_row_order(file_rows: DataFrame) -> DataFrame:
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_line": F.monotonically_increasing_id(),
+    }
+    return row_numbers(file_rows.withColumns(place), list(place), "row_no").drop(*place)
+
+
 def _reader(spark: SparkSession):
     return spark.read.options(enforceSchema=False, nullValue=_NULL_TEXT, **_DIALECT)
 

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulescope import files, schemas
-from mulescope.sources.csv_tables import bind, read_csv_text, with_row_order
+from mulescope.plans.scratch import materialize_unless_small
+from mulescope.sources.csv_tables import bind, read_csv_text
 from mulescope.sources.deliveries import read_lines
 
+# In these, "" is a value: the library's own labelled table, and lines that may be empty.
+_TABLES_WITH_EMPTY_TEXT = (schemas.LABELLED_TABLE, schemas.DELIVERY_TABLE)
+
 
 def ranking_path(folder: str, model: str) -> str:
     """Where a folder holds one model's ranking as CSV."""
@@ -63,17 +67,17 @@ class Inputs:
         return self._table(schemas.DELIVERY_TABLE, schemas.DELIVERED_LINES)
 
     def _table(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        """A large CSV table is parsed once, into a scratch table, however often a job reads it."""
         parquet = f"{self.folder}/{name}.parquet"
         if files.exists(self.spark, parquet):
             return bind(self.spark.read.parquet(parquet), columns)
-        text = read_csv_text(self.spark, f"{self.folder}/{name}.csv")
-        if "row_no" in columns and "row_no" not in text.columns:
-            text = with_row_order(text)
-        return bind(text, columns)
+        numbered, empty_text = "row_no" in columns, name in _TABLES_WITH_EMPTY_TEXT
+        text = read_csv_text(self.spark, f"{self.folder}/{name}.csv", numbered, empty_text)
+        return materialize_unless_small(bind(text, columns))
 
     def _ranking_file(self, model: str) -> DataFrame:
         """Tools tend to name the column after themselves, so any ``importance*`` will do."""
-        text = with_row_order(read_csv_text(self.spark, ranking_path(self.folder, model)))
+        text = read_csv_text(self.spark, ranking_path(self.folder, model), numbered=True)
         names = {name: "importance" for name in text.columns if name.startswith("importance")}
         ranking = text.withColumnsRenamed(names).withColumn("model", F.lit(model))
         return bind(ranking, schemas.RANKING)

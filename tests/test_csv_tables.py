@@ -70,3 +70,27 @@ def test_ranking_files_keep_their_row_order(spark, tmp_path):
         "depthwise": ["net_flow", "last_date"],
         "leaf_capped": ["last_date", "net_flow"],
     }
+
+
+def test_a_broken_line_fails_even_a_count(spark, tmp_path):
+    (tmp_path / "acct_predict.csv").write_text("acct\na\nb,c\n")
+    with pytest.raises(PySparkException, match="not 1 fields: b,c"):
+        Inputs(spark, str(tmp_path)).predict.count()
+
+
+def test_each_file_of_a_folder_has_the_header_and_a_value_may_equal_it(spark, tmp_path):
+    folder = tmp_path / "acct_predict.csv"
+    folder.mkdir()
+    (folder / "1.csv").write_text('"acct",a.b\r\n"acct",a.b\r\n\r\n')
+    (folder / "2.csv").write_text('"acct",a.b\n#x,\n')
+    assert sorted(Inputs(spark, str(tmp_path)).predict.collect()) == [("#x",), ("acct",)]
+    (folder / "3.csv").write_text("a.b,acct\n1,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        Inputs(spark, str(tmp_path)).predict.collect()
+
+
+def test_a_large_ledger_is_parsed_only_once(spark, tmp_path, as_if_large):
+    write_csv_file(tmp_path / "acct_transaction.csv", LEDGER, [transfer("a", "b")])
+    ledger = Inputs(spark, str(tmp_path)).ledger
+    assert ledger.collect() == [transfer("a", "b")]
+    assert all(path.endswith(".parquet") for path in ledger.inputFiles())

@@ -4,6 +4,8 @@ A table of *links* has an ``account`` and a ``neighbour``. Every step of an iter
 the shared scratch folder, so a lost executor costs at most that step.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,14 @@ from mulescope.operators.cohorts import account_cutoffs
 from mulescope.operators.counterparties import between_accounts, mark_alerts
 from mulescope.operators.legs import ledger_accounts
 from mulescope.plans.components import both_ways, component_roots, distinct_links
-from mulescope.plans.scratch import materialize, materialize_measured
+from mulescope.plans.scratch import materialize, materialize_counted, materialize_measured
 from mulescope.plans.skew import KeyedRows, lookup_join
 
+# Links are pruned after at least this many steps, and once rereading the frontiers has cost as much
+# as that will. Opening a frontier's files is reckoned to cost as much as reading so many rows.
+_STEPS_PER_PRUNING = 8
+_ROWS_PER_FILE_READ = 10_000
+
 
 def hop_distances(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each account's number of ``hops`` to its ``nearest_alert``, ignoring direction.
@@ -27,7 +34,8 @@ def hop_distances(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     )
     pairs = materialize(distinct_links(ledger, "from_acct", "to_acct"))
     links = both_ways(pairs).withColumnRenamed("node", "account")
-    reached = _spread_minimum(links, sources, "struct(best.hops + 1 AS hops, best.nearest_alert)")
+    one_more_hop = "struct(best.hops + 1 AS hops, best.nearest_alert)"
+    reached = _spread_minimum(links, sources, one_more_hop, is_spent="true")
     return accounts.join(reached, "account", "left").select("account", "best.*")
 
 
@@ -49,7 +57,8 @@ def onward_reach(ledger: DataFrame, alerts: DataFrame, days_before: int = 7) ->
         .groupBy(F.col("neighbour").alias("account"))
         .agg(F.min("txn_date").alias("best"))
     )
-    reached = _spread_minimum(transfers, direct, "if(txn_date >= best, txn_date, NULL)")
+    arrival = "if(txn_date >= best, txn_date, NULL)"
+    reached = _spread_minimum(transfers, direct, arrival, is_spent="best <= txn_date")
     marked = reached.join(direct.selectExpr("account", "true AS paid"), "account", "left")
     return marked.selectExpr("account", "best AS reached_date", "paid IS TRUE AS is_direct")
 
@@ -109,27 +118,48 @@ def _payment_shares(ledger: DataFrame) -> DataFrame:
     return materialize(shares.selectExpr("account", "neighbour", "count / sent AS share"))
 
 
-def _spread_minimum(links: DataFrame, start: DataFrame, offer: str) -> DataFrame:
+def _spread_minimum(links: DataFrame, start: DataFrame, offer: str, is_spent: str) -> DataFrame:
     """Lower each account's ``best`` to the least that its links offer, until nothing changes.
 
-    ``offer`` is a formula over a link and its account's ``best``, null for no offer. Only accounts
-    that improved in the last step make offers.
+    ``offer`` is a formula over a link and its account's ``best``, null for no offer. ``is_spent``
+    is one over a link and its neighbour's ``best``: true if the link can never improve on that,
+    while any offer of another link would. Each step writes only its frontier, the accounts that
+    improved. Now and then the spent links are dropped, and earlier frontiers are read no more.
     """
-    state, improved = start.withColumn("improved", F.lit(True)), True
-    outcome = {
-        "best": "least(min(best), min(offered))",
-        "improved": "coalesce(min(offered) < min(best), min(best) IS NULL)",
-    }
-    with KeyedRows.split(links, "account").kept_by_key() as keyed_links:
-        while improved:
-            offers = (
-                keyed_links.join(state.where("improved"))
-                .rows()
-                .selectExpr("neighbour AS account", f"{offer} AS offered")
-                .where("offered IS NOT NULL")
-            )
-            candidates = state.unionByName(offers, allowMissingColumns=True)
-            state, improved = materialize_measured(
-                candidates.groupBy("account").agg(*named(outcome)), F.count_if("improved")
-            )
-    return state.drop("improved")
+    frontier, size = materialize_counted(start)
+    frontiers, link_count = [frontier], links.count()
+    while size:
+        recent, recent_rows, rows_reread = [frontier], size, 0
+        with KeyedRows.split(links, "account").kept_by_key() as keyed_links:
+            while size and (len(recent) <= _STEPS_PER_PRUNING or rows_reread < link_count):
+                offers = keyed_links.join(frontier).rows()
+                frontier, size = materialize_counted(_improvements(offers, offer, _stacked(recent)))
+                rows_reread += recent_rows
+                recent_rows += size + _ROWS_PER_FILE_READ
+                recent.append(frontier)
+        frontiers += recent[1:]
+        if size:
+            links, link_count = materialize_counted(_unspent(links, _least(recent), is_spent))
+    return _least(frontiers)
+
+
+def _improvements(offering_links: DataFrame, offer: str, known: DataFrame) -> DataFrame:
+    """The least offer to each neighbour, unless a ``best`` as low is known for it."""
+    offers = offering_links.groupBy("neighbour").agg(F.expr(f"min({offer}) AS offered"))
+    is_no_better = F.expr("account = neighbour AND best <= offered")
+    better = offers.where("offered IS NOT NULL").join(known, is_no_better, "left_anti")
+    return better.selectExpr("neighbour AS account", "offered AS best")
+
+
+def _unspent(links: DataFrame, known: DataFrame, is_spent: str) -> DataFrame:
+    targets = known.withColumnRenamed("account", "neighbour")
+    marked = lookup_join(links, targets, "neighbour", "left")
+    return marked.where(f"best IS NULL OR NOT ({is_spent})").select(*links.columns)
+
+
+def _stacked(frontiers: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, frontiers)
+
+
+def _least(frontiers: list[DataFrame]) -> DataFrame:
+    return _stacked(frontiers).groupBy("account").agg(F.min("best").alias("best"))

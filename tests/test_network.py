@@ -5,14 +5,15 @@ from itertools import pairwise
 import pytest
 
 from mulescope.operators import network
+from mulescope.plans import components
 from mulescope.schemas import ALERTS, LEDGER
 from tests.tables import frame, transfer
 
 
 def test_a_long_chain_is_one_component_after_few_steps(spark, monkeypatch):
     steps = []
-    write = network.materialize_counted
-    monkeypatch.setattr(network, "materialize_counted", lambda rows: steps.append(1) or write(rows))
+    write = components.materialize_counted
+    monkeypatch.setattr(components, "materialize_counted", lambda r: steps.append(1) or write(r))
     chain = [f"c{number:04d}" for number in range(1000)]
     transfers = [transfer(b, a) for a, b in pairwise(chain)] + [transfer("alone", None)]
     alerts = frame(spark, ALERTS, [(1, chain[500], None), (2, chain[500], 3), (3, "ghost", 3)])
@@ -37,6 +38,35 @@ def test_the_nearest_alert_is_the_smallest_id_at_the_least_distance(spark):
     }
 
 
+@pytest.mark.parametrize("spread", [network.hop_distances, network.onward_reach])
+def test_the_rows_written_per_hop_follow_the_frontier(spark, monkeypatch, spread):
+    written, write = [], network.materialize_counted
+
+    def noted_write(rows):
+        table, count = write(rows)
+        written.append(count)
+        return table, count
+
+    monkeypatch.setattr(network, "materialize_counted", noted_write)
+    tail = ["crowd0", *[f"tail{number}" for number in range(12)]]
+    transfers = [transfer("mule", f"crowd{number}") for number in range(2000)]
+    transfers += [transfer(a, b, day=5) for a, b in pairwise(tail)]
+    found = spread(frame(spark, LEDGER, transfers), frame(spark, ALERTS, [(1, "mule", 2)]))
+    [last] = found.where("account = 'tail11'").collect()
+    assert last[1] == (13 if spread is network.hop_distances else 5)
+    along_the_tail = written[written.index(2000) + 1 :]
+    assert along_the_tail.count(1) == 12 and sum(along_the_tail) < 25
+
+
+def test_a_long_detour_that_arrives_earlier_still_counts(spark):
+    detour = ["mule", *[f"step{number}" for number in range(11)], "target"]
+    transfers = [transfer(a, b, day=3) for a, b in pairwise(detour)]
+    transfers += [transfer("mule", "target", day=9), transfer("target", "beyond", day=4)]
+    alerts = frame(spark, ALERTS, [(1, "mule", 10)])
+    found = network.onward_reach(frame(spark, LEDGER, transfers), alerts)
+    assert {("target", 3, True), ("beyond", 4, False)} < set(found.collect())
+
+
 def test_money_moves_only_forward_in_time(spark):
     payments = [
         ("mule", "too early", 2),

@@ -68,21 +68,20 @@ def _refresh(
     if not store.has(PROFILES):
         with store.transaction() as transaction:
             first = add_legs(transaction, profile, legs_of(inputs.ledger))
-            _upsert(transaction, first.withColumn("change", F.lit("kept")), keys)
+            _upsert(transaction, first, keys, "'kept'")
 
     lines = ledger_store.unloaded_lines(store, inputs.delivered_lines)
     if lines is not None:
-        known = store.read(PROFILES).selectExpr(*keys, "'updated' AS change")
         with store.transaction() as transaction:
             transfers = ledger_store.take_delivery(transaction, lines)
             touched = add_legs(transaction, profile, legs_of(transfers))
-            changed = touched.join(known, keys, "left").fillna("inserted", ["change"])
-            _upsert(transaction, changed, keys)
+            _upsert(transaction, touched, keys, "if(is_new, 'inserted', 'updated')")
 
     change = f"if(version = {store.version}, change, 'kept') AS change"
     table = store.read(PROFILES).selectExpr(*keys, change, *profile.features)
     return Outcome(table, {"version": store.version, "changed": lines is not None})
 
 
-def _upsert(transaction: Transaction, profiles: DataFrame, keys: list[str]) -> None:
-    transaction.upsert(PROFILES, profiles.withColumn("version", F.lit(transaction.version)), keys)
+def _upsert(transaction: Transaction, profiles: DataFrame, keys: list[str], change: str) -> None:
+    marked = profiles.selectExpr("*", f"{change} AS change", f"{transaction.version} AS version")
+    transaction.upsert(PROFILES, marked.drop("is_new"), keys)

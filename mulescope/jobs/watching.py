@@ -58,14 +58,20 @@ MONITORS = {
 
 
 def watch(
-    spark: SparkSession, input_dir: str, output_dir: str, table: str, every: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    table: str,
+    every: str | None = None,
+    keep_versions: int | None = None,
 ) -> Outcome:
     """Keep one table current from arriving files, going on from where the last run stopped.
 
     It ends when it has caught up, unless an interval is given. For scores, the input folder must
-    also hold the detector that the one-class job saves.
+    also hold the detector that the one-class job saves. With ``keep_versions``, the run removes
+    those of its own files that none of so many last versions needs.
     """
-    store = Store(spark, f"{output_dir}/{table}")
+    store = Store(spark, f"{output_dir}/{table}", keep_versions)
     writer = MONITORS[table](Inputs(spark, input_dir), store)
     if every is None:
         catch_up(writer)

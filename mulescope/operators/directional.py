@@ -119,7 +119,7 @@ def _statistics(rules: LedgerRules) -> dict[str, str]:
             f"{side}_first": tallies.first_day(legs),
             f"{side}_last": tallies.last_day(legs),
             f"{side}_entropy": tallies.hour_entropy(legs),
-            f"{side}_partners": tallies.distinct(COUNTERPARTY, legs),
+            f"{side}_partners": f"sum({side}_partner)",
         }
     return statistics
 

@@ -1,33 +1,62 @@
-"""Profiles that are kept up to date from stored tallies, without the old transfers."""
+"""Profiles that are kept up to date from stored state, without the old transfers.
+
+The state is two keyed tables. ``tallies`` has one row per profile, with its tallies by day, hour
+and channel, and its numbers of counterparties. ``partners`` has a row per profile and counterparty,
+and serves only to tell whether one is new. A batch looks up the rows that it touches in both, and
+writes only those: a transfer to a hub costs one of the hub's partners, not all of them.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from mulescope.operators.tallies import Profile
-from mulescope.plans.scratch import materialize_unless_small
+from mulescope.operators.tallies import COUNTERPARTY, PARTNER_COUNTS, Profile
+from mulescope.plans.scratch import materialize
 from mulescope.plans.skew import KeyedRows
-from mulescope.sources.store import MAX_SEGMENTS, Transaction
+from mulescope.sources.store import Transaction
 
 TALLIES = "tallies"
+PARTNERS = "partners"
 
 
 def add_legs(transaction: Transaction, profile: Profile, legs: KeyedRows) -> DataFrame:
-    """Store the tallies of new legs, and return the whole new profile of each row that they touch.
+    """Add legs to the state, and return the whole new profile of each row that they touch.
 
-    Only the new tallies are written. The old ones are scanned, and those of touched rows shuffled.
+    ``is_new`` follows the keys, and tells that the row had no legs before.
     """
-    store = transaction.store
-    old = store.read(TALLIES) if store.has(TALLIES) else None
-    if len(store.segments(TALLIES)) >= MAX_SEGMENTS:
-        transaction.replace(TALLIES, profile.merge(old))
-        old = transaction.last_written(TALLIES)
-
-    transaction.append(TALLIES, legs.aggregate(profile.tally))
-    new = transaction.last_written(TALLIES)
-    if old is None:
-        return KeyedRows.split(new, "account").aggregate(profile.describe)
-
-    touched = materialize_unless_small(new.select(*profile.keys).distinct())
-    other_keys = [key for key in profile.keys if key != "account"]
-    both = KeyedRows.split(old.unionByName(new), "account")
-    needed = both.narrow(touched).join(touched, "left_semi", other_keys)
-    return needed.aggregate(lambda part: profile.describe(profile.merge(part)))
+    store, keys = transaction.store, list(profile.keys)
+    fresh = materialize(legs.aggregate(profile.tally))
+    is_partner = F.col(COUNTERPARTY).isNotNull()
+    partners = _count_new_partners(transaction, fresh.where(is_partner), [*keys, COUNTERPARTY])
+    anonymous = partners.withColumn(COUNTERPARTY, F.lit(None).cast("string"))
+    tallies = fresh.where(~is_partner).unionByName(anonymous).withColumn("stored", F.lit(0))
+    if store.has(TALLIES):
+        old = store.lookup(TALLIES, fresh).selectExpr(*keys, "inline(tallies)", "1 AS stored")
+        tallies = tallies.unionByName(old)
+
+    # With the counterparties folded into one, even a hub has one tally per day, hour and channel.
+    tally = F.struct(*[name for name in fresh.columns if name not in keys])
+    state = (
+        profile.merge(tallies)
+        .groupBy(*keys)
+        .agg(F.expr("sum(stored) = 0 AS is_new"), F.collect_list(tally).alias("tallies"))
+    )
+    transaction.upsert(TALLIES, state, keys)
+    touched = transaction.last_written(TALLIES).selectExpr(*keys, "is_new", "inline(tallies)")
+    return replace(profile, keys=[*keys, "is_new"]).describe(touched)
+
+
+def _count_new_partners(transaction: Transaction, tallies: DataFrame, keys: list[str]) -> DataFrame:
+    """Store the counterparties, and make each tally count its own only where that is news."""
+    if not transaction.store.has(PARTNERS):
+        transaction.upsert(PARTNERS, tallies.select(*keys, *PARTNER_COUNTS), keys)
+        return tallies
+    known = transaction.store.lookup(PARTNERS, tallies)
+    counted = known.select(*keys, F.struct(*PARTNER_COUNTS).alias("counted"))
+    news = {name: F.expr(f"if(counted.{name} = 1, 0L, {name})") for name in PARTNER_COUNTS}
+    compared = materialize(tallies.join(counted, keys, "left").withColumns(news))
+    now_counted = [f"greatest({name}, counted.{name}) AS {name}" for name in PARTNER_COUNTS]
+    changed = compared.where(F.greatest(*PARTNER_COUNTS) > 0).selectExpr(*keys, *now_counted)
+    transaction.upsert(PARTNERS, changed, keys)
+    return compared.drop("counted")

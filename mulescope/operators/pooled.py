@@ -114,7 +114,7 @@ def _statistics(rules: LedgerRules) -> dict[str, str]:
         "late": tallies.late_legs(BOTH_SIDES, rules.late_days),
         "spread_days": f"count({day_std})",
         "daily_spread": f"avg({day_std})",
-        "partners": "count_if(counterparty != account)",
+        "partners": "sum(other_partner)",
         "other_bank": "sum(out_other_bank + in_other_bank)",
         "night": f"sum(if({rules.at_night}, {BOTH_SIDES}, 0))",
         "hours": "count(txn_hour)",

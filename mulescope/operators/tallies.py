@@ -23,6 +23,13 @@ DAY, HOUR, COUNTERPARTY, CHANNEL = FACETS = ("txn_date", "txn_hour", "counterpar
 SIDES = ("out", "in")
 BOTH_SIDES = "(out_legs + in_legs)"
 
+# Whether a tally's counterparty was paid, has paid, and is another account: 1 or 0.
+PARTNER_COUNTS = {
+    "out_partner": "if(counterparty IS NOT NULL AND out_legs > 0, 1L, 0L)",
+    "in_partner": "if(counterparty IS NOT NULL AND in_legs > 0, 1L, 0L)",
+    "other_partner": "if(counterparty != account, 1L, 0L)",
+}
+
 AMOUNT_MEAN = "try_divide(sum(amount_sum), sum(amounts))"
 
 
@@ -151,10 +158,11 @@ class Profile:
             .selectExpr("*", f"explode(array({numbers})) AS facet")
             .groupBy(*self.keys, "facet", *named(values))
             .agg(*named(measures))
+            .select("*", *named(PARTNER_COUNTS))
         )
 
     def merge(self, tallies: DataFrame) -> DataFrame:
-        """Add up tallies of different legs, into what ``tally`` gives for all of these legs."""
+        """Add up tallies of different legs, among which no counterparty is counted twice."""
         groups = [*self.keys, "facet", *FACETS]
         measures = {name: f"sum({name})" for name in tallies.columns if name not in groups}
         measures |= {

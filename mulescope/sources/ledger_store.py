@@ -8,13 +8,16 @@ from mulescope.plans.sizes import is_small
 from mulescope.plans.skew import lookup_join
 from mulescope.schemas import LEDGER
 from mulescope.sources import deliveries
-from mulescope.sources.store import MAX_SEGMENTS, Store, Transaction
+from mulescope.sources.store import Store, Transaction
 
 TRANSFERS = "ledger"
 REJECTED_LINES = "rejected_lines"
 REJECTED_TRANSFERS = "rejected_transfers"
 LOADED_FILES = "loaded_files"
 
+# Once this many recent segments have piled up, they are rewritten as one.
+MAX_SEGMENTS = 16
+
 _SETTLED_SEGMENTS = "settled_ledger_segments"
 
 

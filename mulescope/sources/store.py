@@ -1,8 +1,11 @@
 """Parquet tables in one folder that change together or not at all.
 
 Every write goes to a new *segment* folder, and counts only once a numbered commit file lists it. A
-run that stops half-way therefore leaves the last commit as it was, and nothing is ever overwritten
-or deleted. A store has one writer at a time, and any number of readers.
+run that stops half-way therefore leaves the last commit as it was, and nothing is ever overwritten.
+A store has one writer at a time, and any number of readers.
+
+The segments of a keyed table are clustered by a hash of the key, so Parquet's statistics let a
+lookup skip the files and pages of other keys.
 """
 
 import logging
@@ -17,19 +20,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mulescope import files
+from mulescope.plans.scratch import materialize_unless_small
+from mulescope.plans.sizes import is_small
+from mulescope.plans.skew import KeyedRows
 
 _log = logging.getLogger(__name__)
 
-# Once this many segments of a table have piled up, they are rewritten as one.
-MAX_SEGMENTS = 16
+# Once this many segments of a keyed table are of like size, they are rewritten as one.
+SEGMENTS_PER_MERGE = 4
+
+_KEY_HASH = "key_hash"
+_PAGE_ROWS = 4096
+# A smaller segment costs as much to open, and so counts as this large.
+_LEAST_BYTES = 2**15
+_MAX_PUSHED_KEYS = 512
 
 
 class Store:
-    """The tables and notes of a folder, as of the last commit when it was opened or made since."""
+    """The tables and notes of a folder, as of the last commit when it was opened or made since.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    With ``keep_versions``, every commit is followed by ``expire`` with that number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None) -> None:
         self.spark = spark
         self.root = root
+        self._keep_versions = keep_versions
+        # The segments that this very object wrote, each with the last version that listed it.
+        self._own_segments: dict[str, int] = {}
         last = files.last_match(spark, f"{root}/commits/[0-9]*.json")
         empty = {"version": 0, "tables": {}, "notes": {}}
         self._commit = files.read_json(spark, last) if last else empty
@@ -45,34 +63,75 @@ class Store:
 
     def segments(self, table: str) -> list[str]:
         """The folders that hold a table now. Any other folder of the table may be cleared away."""
-        names = self._commit["tables"][table]["segments"] if self.has(table) else []
+        names = self._entry(table)["segments"] if self.has(table) else []
         return [f"{self.root}/{table}/{name}" for name in names]
 
+    def folder(self, name: str) -> str:
+        """The folder that ``Transaction.new_folder`` last committed under that name."""
+        return f"{self.root}/{name}/{self._entry(name)['segments'][-1]}"
+
     def note(self, name: str, default: Any = None) -> Any:
         """A small JSON value that was committed together with the tables."""
         return self._commit["notes"].get(name, default)
 
     def read(self, table: str) -> DataFrame:
         """The table's committed rows. Later commits do not change the returned DataFrame."""
-        if not self.has(table):
-            raise FileNotFoundError(f"no table {table} has been committed in {self.root}")
-        return _read(self, table, self._commit["tables"][table])
+        return _read(self, table, self._entry(table))
+
+    def lookup(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table whose keys occur in ``wanted``, which is read more than once.
+
+        A few keys are pushed down to the files. Many are a filter on the scan. Either way, the rows
+        of other keys are neither shuffled nor sorted.
+        """
+        entry = self._entry(table)
+        rows, keys = _scan(self, table, entry), entry["keys"]
+        hashed = materialize_unless_small(_with_key_hash(wanted.select(*keys), keys).distinct())
+        few = [row[_KEY_HASH] for row in hashed.take(_MAX_PUSHED_KEYS + 1)]
+        if len(few) <= _MAX_PUSHED_KEYS:
+            rows = rows.where(_is_any_hash(few))
+        found = KeyedRows(_KEY_HASH, rows).narrow(hashed).join(hashed, "left_semi", keys).rows()
+        return _newest(found, entry).select(*_columns(entry))
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect writes, and commit them together if the block ends without an error."""
         commit = deepcopy(self._commit) | {"version": self.version + 1}
-        yield Transaction(self, commit)
+        transaction = Transaction(self, commit)
+        yield transaction
         files.publish_json(self.spark, f"{self.root}/commits/{commit['version']:010d}.json", commit)
         self._commit = commit
         _log.info("committed version %d of %s", self.version, self.root)
 
+        listed = {path for table in commit["tables"] for path in self.segments(table)}
+        current = [*transaction.written, *listed.intersection(self._own_segments)]
+        self._own_segments |= dict.fromkeys(current, self.version)
+        if self._keep_versions is not None:
+            self.expire(self._keep_versions)
+
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove the segments that this object wrote and that none of the last versions lists.
+
+        Readers of earlier versions must have finished. What other runs wrote is never removed.
+        """
+        for path, last_listed in list(self._own_segments.items()):
+            if last_listed <= self.version - max(keep_versions, 1):
+                file_system, location = files.locate(self.spark, path)
+                file_system.delete(location, True)
+                del self._own_segments[path]
+
+    def _entry(self, table: str) -> dict:
+        if not self.has(table):
+            raise FileNotFoundError(f"no table {table} has been committed in {self.root}")
+        return self._commit["tables"][table]
+
 
 class Transaction:
     """The writes of one commit."""
 
     def __init__(self, store: Store, commit: dict) -> None:
         self.store = store
+        self.written: list[str] = []
         self._commit = commit
 
     @property
@@ -84,6 +143,11 @@ class Transaction:
         """Keep a small JSON value with the tables."""
         self._commit["notes"][name] = value
 
+    def new_folder(self, name: str) -> str:
+        """An unused path for files of any format, which take the place of those of that name."""
+        self._commit["tables"][name] = {"segments": []}
+        return self._new_segment(name)
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the rows all that the table holds."""
         self._commit["tables"].pop(table, None)
@@ -91,41 +155,95 @@ class Transaction:
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, creating it if need be."""
-        created = {"schema": rows.schema.jsonValue(), "keys": [], "segments": []}
-        entry = self._commit["tables"].setdefault(table, created)
-        segment = f"segment={self.version:010d}-{len(entry['segments']):06d}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.store.root}/{table}/{segment}")
-        entry["segments"].append(segment)
+        self._declare(table, rows, [])
+        rows.write.partitionBy(*partition_by).parquet(self._new_segment(table))
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows with distinct keys, which take the place of stored rows with the same keys.
+        """Add rows with distinct non-null keys, which replace the stored rows with those keys.
 
-        Only these rows are written; readers take each key from the last segment that has it.
+        Readers take each key from the last segment that has it. Recent segments are merged among
+        themselves, and a large one is rewritten only once half its size has piled up after it.
         """
-        if len(self.store.segments(table)) >= MAX_SEGMENTS:
-            self.replace(table, _read(self.store, table, self._commit["tables"][table]))
-        self.append(table, rows)
-        self._commit["tables"][table]["keys"] = list(keys)
+        sizes = self._declare(table, rows, keys)["bytes"]
+        keep = len(sizes) - 1
+        while keep > 0 and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
+            keep -= 1
+        if len(sizes) - keep >= SEGMENTS_PER_MERGE:
+            self._write_clustered(table, self.take_back(table, keep), keys)
+        self._write_clustered(table, rows, keys)
 
     def take_back(self, table: str, keep: int) -> DataFrame:
         """Unlist all but a table's first segments, and return their rows to be written anew."""
         entry = self._commit["tables"][table]
-        entry["segments"], later = entry["segments"][:keep], entry["segments"][keep:]
-        return _read(self.store, table, entry | {"segments": later})
+        later = _read(self.store, table, _part(entry, slice(keep, None)))
+        del entry["segments"][keep:], entry["bytes"][keep:]
+        return later
 
     def last_written(self, table: str) -> DataFrame:
         """The rows of the latest write to a table, from their files."""
-        entry = self._commit["tables"][table]
-        return _read(self.store, table, entry | {"segments": entry["segments"][-1:]})
+        return _read(self.store, table, _part(self._commit["tables"][table], slice(-1, None)))
+
+    def _declare(self, table: str, rows: DataFrame, keys: Sequence[str]) -> dict:
+        entry = {"schema": rows.schema.jsonValue(), "keys": list(keys), "segments": [], "bytes": []}
+        return self._commit["tables"].setdefault(table, entry)
+
+    def _new_segment(self, table: str) -> str:
+        segments = self._commit["tables"][table]["segments"]
+        segments.append(f"segment={self.version:010d}-{len(self.written):06d}-{uuid4().hex}")
+        self.written.append(f"{self.store.root}/{table}/{segments[-1]}")
+        return self.written[-1]
+
+    def _write_clustered(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Hashes are uniform, so equal ranges of them make even files without any sampling."""
+        spark, hashed, path = self.store.spark, _with_key_hash(rows, keys), self._new_segment(table)
+        if not is_small(rows):
+            count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            file_number = F.expr(f"int((({_KEY_HASH} >> 32) + {2**31}) * {count} >> 32)")
+            hashed = hashed.repartitionById(count, file_number)
+        writer = hashed.sortWithinPartitions(_KEY_HASH).write
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+        self._commit["tables"][table]["bytes"].append(max(files.size(spark, path), _LEAST_BYTES))
 
 
 def _read(store: Store, table: str, entry: dict) -> DataFrame:
-    schema = StructType.fromJson(entry["schema"])
-    columns = list(schema.names)
-    folder = f"{store.root}/{table}"
+    """The oldest segment, which is mostly the largest by far, is filtered rather than sorted."""
+    if not entry["keys"] or len(entry["segments"]) == 1:
+        return _scan(store, table, entry).select(*_columns(entry))
+    oldest, later = _part(entry, slice(1)), _part(entry, slice(1, None))
+    updates = _scan(store, table, later)
+    kept = _scan(store, table, oldest).join(updates, entry["keys"], "left_anti")
+    return kept.unionByName(_newest(updates, later)).select(*_columns(entry))
+
+
+def _scan(store: Store, table: str, entry: dict) -> DataFrame:
+    schema, folder = StructType.fromJson(entry["schema"]), f"{store.root}/{table}"
+    if entry["keys"]:
+        schema.add(_KEY_HASH, "long")
     reader = store.spark.read.schema(schema.add("segment", "string")).option("basePath", folder)
-    rows = reader.parquet(*[f"{folder}/{segment}" for segment in entry["segments"]])
-    if entry["keys"] and len(entry["segments"]) > 1:
-        newest_first = Window.partitionBy(*entry["keys"]).orderBy(F.desc("segment"))
-        rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-    return rows.selectExpr(*[f"`{name}`" for name in columns])
+    return reader.parquet(*[f"{folder}/{segment}" for segment in entry["segments"]])
+
+
+def _newest(rows: DataFrame, entry: dict) -> DataFrame:
+    if len(entry["segments"]) == 1:
+        return rows
+    newest_first = Window.partitionBy(*entry["keys"]).orderBy(F.desc("segment"))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _part(entry: dict, segments: slice) -> dict:
+    return entry | {"segments": entry["segments"][segments]}
+
+
+def _columns(entry: dict) -> list[str]:
+    return StructType.fromJson(entry["schema"]).names
+
+
+def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
+
+
+def _is_any_hash(hashes: list[int]) -> str:
+    """A balanced tree of equalities: Parquet would check a long IN list only by its extremes."""
+    if len(hashes) <= 1:
+        return f"{_KEY_HASH} = {hashes[0]}L" if hashes else "false"
+    return f"({_is_any_hash(hashes[::2])} OR {_is_any_hash(hashes[1::2])})"

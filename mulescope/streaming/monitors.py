@@ -4,7 +4,7 @@ Each function returns a writer into a store. None sets a watermark: transfers co
 and still count, so the tables always equal the batch results over all that has arrived.
 
 Running totals live in Spark's state store. The profiles need exact sets of counterparties, which
-for a hub would not fit in one state value, so their state is the table of tallies in the store.
+for a hub would not fit in one state value, so their state is kept as tables in the store.
 """
 
 from pyspark.sql import DataFrame
@@ -64,7 +64,7 @@ def track_directional_profiles(transfers: DataFrame, store: Store) -> DataStream
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         changed = add_legs(transaction, profile, legs_by_account(batch))
-        transaction.upsert(DIRECTIONAL_PROFILES, changed, ["account"])
+        transaction.upsert(DIRECTIONAL_PROFILES, changed.drop("is_new"), ["account"])
 
     return into_store(transfers, store, write)
 
@@ -126,4 +126,4 @@ def _upsert(updates: DataFrame, store: Store, table: str, keys: list[str]) -> Da
 def _changed_pooled(transaction: Transaction, batch: DataFrame, members: DataFrame) -> DataFrame:
     profile = pooled.definition(["cohort", "account"])
     changed = add_legs(transaction, profile, cohorts.member_legs(batch, members))
-    return changed.withColumnRenamed("account", "acct")
+    return changed.drop("is_new").withColumnRenamed("account", "acct")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from mulescope.plans.scratch import temporary_scratch
 from mulescope.sources.store import Store, Transaction
 
 _LAST_BATCH = "last_batch"
@@ -26,7 +27,7 @@ def into_store(
             return
         if number != store.note(_LAST_BATCH, -1) + 1:
             raise RuntimeError(f"the checkpoint in {store.root} does not belong to its commits")
-        with store.transaction() as transaction:
+        with temporary_scratch(store.spark), store.transaction() as transaction:
             write(transaction, batch)
             transaction.set_note(_LAST_BATCH, number)
 

@@ -1,3 +1,6 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from mulescope.operators import directional, incremental
@@ -40,7 +43,7 @@ def test_of_two_writers_only_the_first_commits(spark, store):
 
 
 def test_upserts_keep_each_keys_last_row_and_few_segments(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_SEGMENTS", 3)
+    monkeypatch.setattr(store_module, "SEGMENTS_PER_MERGE", 3)
     expected = {}
     for value, keys in enumerate(["abc", "b", "", "cd", "a"]):
         rows = dict.fromkeys(keys, value)
@@ -74,13 +77,68 @@ def test_recent_ledger_segments_are_merged_once_and_no_row_is_lost(spark, store,
 
 
 def test_profiles_stay_exact_when_the_tallies_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(incremental, "MAX_SEGMENTS", 2)
+    monkeypatch.setattr(store_module, "SEGMENTS_PER_MERGE", 2)
     transfers = odd_tables()[LEDGER_TABLE]
     for part in range(3):
         legs = legs_by_account(frame(spark, LEDGER, transfers[part::3]))
         with store.transaction() as transaction:
             changed = incremental.add_legs(transaction, directional.definition(), legs)
-            transaction.upsert("profiles", changed, ["account"])
+            transaction.upsert("profiles", changed.drop("is_new"), ["account"])
     assert len(store.segments(incremental.TALLIES)) == 2
     whole = directional.directional_profile(frame(spark, LEDGER, transfers))
     assert_same_rows(store.read("profiles"), whole)
+
+
+def test_small_upserts_are_merged_without_rewriting_a_large_segment(spark, store):
+    def upsert(count: int, value: int) -> list[str]:
+        with store.transaction() as transaction:
+            transaction.upsert("table", spark.range(count).selectExpr("id", f"{value} v"), ["id"])
+        return store.segments("table")
+
+    [base] = upsert(50_000, 0)
+    history = [upsert(10 - value, value) for value in range(1, 7)]
+    assert {segments[0] for segments in history} == {base} and len(history[-1]) < len(history[3])
+    for wanted in (spark.range(3, 12), spark.range(3, 2000)):
+        found = store.lookup("table", wanted.union(spark.range(-5, 0))).orderBy("id").collect()
+        assert [row.v for row in found] == [6, 5, 4, 3, 2, 1] + [0] * (wanted.count() - 6)
+
+
+def test_a_small_batch_neither_reads_nor_writes_untouched_state(spark, store, as_if_large):
+    def add(transfers: list):
+        legs = legs_by_account(frame(spark, LEDGER, transfers))
+        with store.transaction() as transaction:
+            return incremental.add_legs(transaction, directional.definition(), legs)
+
+    history = [transfer(f"a{number}", "hub", day=number % 9) for number in range(300)]
+    batch = [transfer("hub", "a7")]
+    add(history)
+    wrecked = 0
+    for file in Path(store.root).rglob("*.parquet"):
+        rows = pq.read_table(file).to_pylist()
+        if not any({r["account"], r.get("counterparty")} <= {"hub", "a7", None} for r in rows):
+            # The file's rows are overwritten on purpose; only its footer stays readable.
+            content = file.read_bytes()
+            footer = pq.read_metadata(file).serialized_size + 8
+            file.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
+            file.with_name(f".{file.name}.crc").unlink()
+            wrecked += 1
+    assert wrecked >= 12
+
+    whole = directional.directional_profile(frame(spark, LEDGER, history + batch))
+    assert_same_rows(add(batch).drop("is_new"), whole.where("account IN ('hub', 'a7')"))
+    for table in (incremental.TALLIES, incremental.PARTNERS):
+        assert spark.read.parquet(store.segments(table)[-1]).count() == 2
+
+
+def test_only_own_superseded_segments_expire(spark, store):
+    def replace(writer: Store) -> Path:
+        with writer.transaction() as transaction:
+            transaction.replace("table", spark.range(3))
+        return Path(*writer.segments("table"))
+
+    of_another_run = replace(store)
+    writer = Store(spark, store.root, keep_versions=2)
+    own = [replace(writer) for _ in range(3)]
+    assert [path.exists() for path in [of_another_run, *own]] == [True, False, True, True]
+    writer.expire()
+    assert [path.exists() for path in [of_another_run, *own]] == [True, False, False, True]

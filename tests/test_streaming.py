@@ -7,14 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mulescope import files, schemas
+from mulescope.jobs import one_class
 from mulescope.jobs.watching import watch
+from mulescope.plans.scratch import shared_folder
 from mulescope.queries import streams_sql
 from mulescope.sources.inputs import Inputs
 from mulescope.sources.store import Store
 from mulescope.streaming import monitors
 from mulescope.streaming.arrivals import replay
 from mulescope.streaming.sink import catch_up
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import COLUMNS, arrow_table, odd_tables
 
 STORED_TRANSFERS = f"""
@@ -26,6 +28,8 @@ CASES = {
     "ledger": (schemas.LEDGER_TABLE, STORED_TRANSFERS),
     "flows": (schemas.LEDGER_TABLE, streams_sql.STREAM_ACCOUNT_FLOWS),
     "same_day_matches": (schemas.LEDGER_TABLE, streams_sql.STREAM_SAME_DAY_PASS_THROUGH),
+    "directional_profiles": (schemas.LEDGER_TABLE, streams_sql.STREAM_DIRECTIONAL_PROFILE),
+    "scores": (schemas.LEDGER_TABLE, None),
     "pooled_profiles": (schemas.LEDGER_TABLE, streams_sql.STREAM_POOLED_PROFILE),
     "post_alert_legs": (schemas.LEDGER_TABLE, streams_sql.STREAM_POST_ALERT_LEGS),
     "cutoffs": (schemas.ALERT_TABLE, streams_sql.STREAM_ALERT_CUTOFFS),
@@ -45,6 +49,8 @@ def test_no_batch_is_lost_or_doubled(
     folder, out = tmp_path / "in", tmp_path / "out"
     for fixed in {schemas.ALERT_TABLE, schemas.PREDICT_TABLE} - {streamed}:
         deliver(folder, fixed, tables[fixed])
+    if table == "scores":
+        labels = one_class.run(spark, odd_dir, str(folder)).rows
     publish = files.publish_json
 
     def commit_and_stop(*arguments):
@@ -64,7 +70,23 @@ def test_no_batch_is_lost_or_doubled(
 
     rows, report = watch(spark, str(folder), str(out), table)
     assert report == {"batches": 3}
-    assert_matches_sql(rows, sql, odd_dir)
+    if table == "scores":
+        columns = rows.drop("total_transactions").columns
+        expected = labels.where("cohort = 'predict' AND level = '25'")
+        assert_same_rows(rows.select(columns), expected.select(columns))
+    else:
+        assert_matches_sql(rows, sql, odd_dir)
+
+
+def test_neither_scratch_nor_superseded_files_pile_up(spark, odd_dir, tmp_path, as_if_large):
+    store = Store(spark, str(tmp_path), keep_versions=1)
+    transfers = replay(Inputs(spark, odd_dir).ledger.where("from_acct = 'a1'"), batches=6)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.rglob("*"))
+    catch_up(monitors.track_directional_profiles(transfers, store))
+    assert store.version >= 5 and set(scratch.rglob("*")) == before
+    on_disk = set(map(str, (tmp_path / "tallies").iterdir()))
+    assert on_disk == set(store.segments("tallies")) and len(on_disk) < store.version
 
 
 def test_a_replay_comes_in_several_batches(spark, odd_dir, tmp_path):

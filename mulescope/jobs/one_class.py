@@ -1,13 +1,15 @@
 """Label the accounts to score by how unlike the reported accounts they are."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulescope.jobs.outcome import Outcome
-from mulescope.models.isolation_forest import IsolationForest
+from mulescope.models.isolation_forest import DEFAULT_FOREST, ForestSettings, IsolationForest
 from mulescope.models.one_class import Detector
 from mulescope.operators.cohorts import ALERT, PREDICT, both_cohorts, predict_members
-from mulescope.operators.contamination import flag_at_levels, flag_summary, score_thresholds
+from mulescope.operators.contamination import LEVELS, flag_at_levels, flag_summary, score_thresholds
 from mulescope.operators.pooled import pooled_profile
 from mulescope.plans.scratch import materialize
 from mulescope.schemas import POOLED_FEATURES
@@ -28,6 +30,9 @@ def run(
     flag_inliers: bool = False,
     keep_missing: bool = False,
     day_range: tuple[int, int] | None = None,
+    levels: Sequence[int] = LEVELS,
+    trees: int = DEFAULT_FOREST.trees,
+    seed: int = DEFAULT_FOREST.seed,
 ) -> Outcome:
     """Learn an isolation forest from the reported accounts, and write a submission per level.
 
@@ -39,10 +44,11 @@ def run(
     profiles = materialize(pooled_profile(inputs.ledger, members, day_range=day_range))
     is_alert = F.col("cohort") == ALERT
 
-    forest = IsolationForest.fit(profiles.where(is_alert), POOLED_FEATURES)
+    settings = ForestSettings(trees=trees, seed=seed)
+    forest = IsolationForest.fit(profiles.where(is_alert), POOLED_FEATURES, settings=settings)
     scores = forest.score(profiles).select("cohort", "acct", "score")
     scores = materialize(_with_unprofiled(scores, inputs.predict) if keep_missing else scores)
-    detector = Detector(forest, score_thresholds(scores.where(is_alert)))
+    detector = Detector(forest, score_thresholds(scores.where(is_alert), levels))
     labels = flag_at_levels(scores, detector.thresholds, flag_inliers).fillna(0, ["label"])
     submitted = labels.where(F.col("cohort") == PREDICT)
 

@@ -1,18 +1,19 @@
 """An isolation forest: what few random splits set apart is unlike the accounts it learnt from."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mulescope.errors import NotEnoughData
-from mulescope.functions.numbers import double_literal
+from mulescope.functions.numbers import named, zero_filled
 from mulescope.models import isolation_trees
 from mulescope.models.scaling import Scaling
 from mulescope.sources.store import Store, Transaction
@@ -31,6 +32,10 @@ class ForestSettings:
     sample_size: int = 256
     seed: int = 100
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.sample_size < 2 or self.seed < 0:
+            raise ValueError("a forest needs a tree, two accounts per tree and a seed of 0 or more")
+
 
 DEFAULT_FOREST = ForestSettings()
 
@@ -55,17 +60,19 @@ class IsolationForest:
         if scaling.rows < 2:
             raise NotEnoughData("an isolation forest needs at least two accounts")
         names, seed = scaling.features, settings.seed
+        means, deviations = list(scaling.means.values()), list(scaling.deviations.values())
 
         def grow_tree(tree: tuple, sample: pd.DataFrame) -> pd.DataFrame:
-            random = np.random.default_rng([seed, *tree])
+            random, unscaled = np.random.default_rng([seed, *tree]), sample[names].to_numpy()
+            nodes = isolation_trees.grow((unscaled - means) / deviations, unscaled, random)
             return pd.DataFrame(
                 (*tree, *node, None if feature is None else names[feature], split)
-                for *node, feature, split in isolation_trees.grow(sample[names].to_numpy(), random)
+                for *node, feature, split in nodes
             )
 
-        samples = _draw_samples(table.select(key, *names), key, scaling.rows, settings)
-        nodes = scaling.apply(samples).groupBy("tree_id").applyInPandas(grow_tree, NODE_SCHEMA)
-        return cls(scaling, _fetch(nodes))
+        filled = table.select(key, *named({name: zero_filled(name) for name in names}))
+        samples = _draw_samples(filled, key, scaling.rows, settings).groupBy("tree_id")
+        return cls(scaling, _fetch(samples.applyInPandas(grow_tree, NODE_SCHEMA)))
 
     @classmethod
     def load(cls, store: Store) -> Self:
@@ -81,8 +88,24 @@ class IsolationForest:
         """One row per node. Scaled values of at most ``split_value`` go to node 2 * ``node_id``."""
         return spark.createDataFrame(self.nodes, NODE_SCHEMA).coalesce(1)
 
+    def first_trees(self, count: int) -> Self:
+        """The forest that fewer trees with the same seed would have given."""
+        return replace(self, nodes=self.nodes.filter(pc.field("tree_id") < count))
+
     def score(self, table: DataFrame) -> DataFrame:
         """Add the mean ``path_length`` and the ``score``, in (0, 1]; higher is more unusual."""
+        paths = table.withColumn("path_length", self._path_length())
+        return paths.withColumn("score", self._score_of(F.col("path_length")))
+
+    def score_column(self) -> Column:
+        """The score alone, from a row's unscaled features."""
+        return self._score_of(self._path_length())
+
+    def _score_of(self, path_length: Column) -> Column:
+        usual_path = float(isolation_trees.unbuilt_path(pc.max(self.nodes["n_rows"]).as_py()))
+        return F.pow(2.0, -path_length / usual_path)
+
+    def _path_length(self) -> Column:
         names = self.scaling.features
         nodes = self.nodes.to_pandas()
         sample_size = int(nodes.n_rows.max())
@@ -99,9 +122,7 @@ class IsolationForest:
             values = rows.to_numpy()
             return pd.Series(isolation_trees.mean_path(values, features, splits, leaf_paths))
 
-        usual_path = double_literal(isolation_trees.unbuilt_path(sample_size))
-        paths = table.withColumn("path_length", path_length(F.struct(*self.scaling.columns())))
-        return paths.selectExpr("*", f"pow(2, -path_length / {usual_path}) AS score")
+        return path_length(F.struct(*self.scaling.columns()))
 
 
 def _draw_samples(table: DataFrame, key: str, rows: int, settings: ForestSettings) -> DataFrame:

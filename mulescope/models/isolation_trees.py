@@ -8,8 +8,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# Standard scores closer than this are equal: the order of a sum must not decide a split.
-_RESOLUTION = 1e-9
+# Unscaled values are equal if they differ by no more than this share of their size, or than this
+# much near zero: the order of a sum must not decide a split.
+_RELATIVE_NOISE, _ABSOLUTE_NOISE = 1e-12, 1e-9
 
 
 def depth_limit(sample_size: int) -> int:
@@ -24,19 +25,21 @@ def unbuilt_path(rows: np.ndarray | int) -> np.ndarray:
     return np.where(rows > 2, estimate, rows - 1)
 
 
-def grow(sample: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
+def grow(sample: np.ndarray, unscaled: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
     """Yield each node's id, depth, rows, feature index and split value; a leaf has neither.
 
+    Splits are made on the scaled sample, and whether a feature varies is judged on its own scale.
     Each node has its own draws, so a change in one branch leaves the others as they are.
     """
     limit = depth_limit(len(sample))
     priorities = random.random((2**limit, sample.shape[1]))
     fractions = random.random(2**limit)
-    pending = [(1, 0, sample)]
+    pending = [(1, 0, np.arange(len(sample)))]
     while pending:
         node, depth, rows = pending.pop()
-        low, high = rows.min(axis=0), rows.max(axis=0)
-        varying = np.flatnonzero(high - low > _RESOLUTION)
+        low, high = sample[rows].min(axis=0), sample[rows].max(axis=0)
+        noise = _RELATIVE_NOISE * np.abs(unscaled[rows]).max(axis=0) + _ABSOLUTE_NOISE
+        varying = np.flatnonzero((high > low) & (np.ptp(unscaled[rows], axis=0) > noise))
         if depth == limit or not len(varying):
             yield node, depth, len(rows), None, None
             continue
@@ -44,7 +47,7 @@ def grow(sample: np.ndarray, random: np.random.Generator) -> Iterator[tuple]:
         split = low[feature] + fractions[node] * (high[feature] - low[feature])
         split = min(split, np.nextafter(high[feature], -np.inf))
         yield node, depth, len(rows), feature, split
-        above = rows[:, feature] > split
+        above = sample[rows, feature] > split
         pending += [(2 * node, depth + 1, rows[~above]), (2 * node + 1, depth + 1, rows[above])]
 
 

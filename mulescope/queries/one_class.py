@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mulescope.jobs import one_class as job
+from mulescope.jobs import sensitivity
 from mulescope.models import one_class
 from mulescope.models.isolation_forest import NODE_SCHEMA, IsolationForest
 from mulescope.models.scaling import Scaling
@@ -80,3 +81,12 @@ def one_class_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which level, and whether outliers or inliers, would have found held-out alerts."""
     inputs = Inputs(spark, data_dir)
     return one_class.backtest(inputs.ledger, inputs.alerts)
+
+
+@empty_without_model(
+    "n_trees int, seed int, level string, contamination double, threshold double, scored bigint, "
+    "flagged bigint, gained bigint, lost bigint, correlation double"
+)
+def one_class_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labels change with the number of trees and the seed, at seven levels."""
+    return rows_of(sensitivity.run, spark, data_dir)

@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from mulescope.errors import NotEnoughData
+from mulescope.jobs import one_class as job
+from mulescope.jobs import sensitivity
 from mulescope.models import one_class
 from mulescope.models.isolation_forest import ForestSettings, IsolationForest
 from mulescope.models.scaling import Scaling
@@ -16,7 +18,7 @@ from mulescope.queries.pooled_sql import POOLED_PROFILE_ALL_ACCOUNTS
 from mulescope.sources.inputs import Inputs
 from mulescope.sources.store import Store
 from tests.compare import assert_same_rows, sql_result
-from tests.tables import frame, transfer, write_tables
+from tests.tables import frame, read_csv_folder, transfer, write_tables
 
 POINTS = {"acct": "string", "x": "double", "y": "double"}
 
@@ -185,3 +187,42 @@ def test_equal_accounts_give_bare_roots_and_a_single_one_gives_no_forest(spark):
     assert {row.score for row in forest.score(twins).collect()} == {0.5}
     with pytest.raises(NotEnoughData):
         IsolationForest.fit(twins.where("acct = 'a'"), ["x", "y"])
+
+
+def test_one_extreme_account_hides_no_difference_between_the_others(spark):
+    rows = [(f"a{number}", x, 0.0) for number, x in enumerate([*range(100, 800, 100), 1e13])]
+    table = frame(spark, POINTS, rows)
+    nodes = IsolationForest.fit(table, ["x", "y"]).nodes.to_pandas()
+    leaves = nodes[nodes.feature.isna()]
+    assert ((leaves.n_rows == 1) | (leaves.depth == 3)).all()
+    shuffled = IsolationForest.fit(frame(spark, POINTS, rows[::-1]).repartition(3), ["x", "y"])
+    pd.testing.assert_frame_equal(shuffled.nodes.to_pandas(), nodes)
+
+
+def test_unusual_reported_accounts_score_high(spark, samples):
+    inputs = Inputs(spark, str(samples / "sf0.1"))
+    profiles = one_class.alert_profiles(inputs.ledger, inputs.alerts)
+    forest = one_class.Detector.fit(profiles).forest
+    scored = forest.scaling.apply(forest.score(profiles)).toPandas()
+    remoteness = scored[forest.scaling.features].abs().mean(axis=1)
+    assert len(scored) >= 256 and scored.score.rank().corr(remoteness.rank()) > 0.5
+
+
+def test_sensitivity_compares_what_the_job_gives_with_each_forest(spark, odd_dir, tmp_path):
+    levels = (10, 40)
+
+    def labels_of(trees: int, seed: int) -> pd.DataFrame:
+        rows = job.run(spark, odd_dir, str(tmp_path), levels=levels, trees=trees, seed=seed).rows
+        return rows.where("cohort = 'predict'").toPandas().set_index(["level", "acct"]).sort_index()
+
+    found = sensitivity.run(spark, odd_dir, str(tmp_path), levels, (42, 3), (100, 7)).rows.collect()
+    assert len(found) == 8
+    baseline, other = labels_of(42, 100), labels_of(3, 7)
+    for forest, labels in {(42, 100): baseline, (3, 7): other}.items():
+        for row in (row for row in found if row[:2] == forest):
+            own, base = labels.loc[row.level], baseline.loc[row.level]
+            changes = (own.label > base.label).sum(), (own.label < base.label).sum()
+            counts = own.threshold.iloc[0], len(own), own.label.sum(), *changes
+            assert row[4:] == pytest.approx((*counts, own.score.corr(base.score)))
+    written = read_csv_folder(tmp_path / sensitivity.SUBMISSIONS / "n_trees=3/seed=7/level=40")
+    assert {row["acct"]: int(row["label"]) for row in written} == other.loc["40"].label.to_dict()

@@ -3,13 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mulescope.functions.numbers import named
-from mulescope.operators.feature_tables import feature_values
-from mulescope.plans.ordering import running_totals
-from mulescope.plans.scratch import materialize
-from mulescope.plans.skew import KeyedRows
+from mulescope.operators.feature_tables import feature_standings
 
 
 def percentile_scores(labelled: DataFrame, feature_sets: Sequence[Sequence[str]]) -> DataFrame:
@@ -19,16 +15,8 @@ def percentile_scores(labelled: DataFrame, feature_sets: Sequence[Sequence[str]]
     summed as integers, so equal sums give exactly equal scores.
     """
     features = sorted({name for names in feature_sets for name in names})
-    cells = feature_values(labelled, features, ["account", "label"])
-    values = cells.groupBy("feature", "value").count()
-    standings = materialize(running_totals(values, ["feature"], ["value"], F.col("count")))
-
-    # A common value, such as 0, is a hot key of this join.
-    value_key = F.xxhash64("feature", F.col("value") + 0.0)
-    placed = KeyedRows.split(cells.withColumn("value_key", value_key), "value_key").join(
-        standings.withColumn("value_key", value_key), also_on=["feature", "value"]
-    )
+    placed = feature_standings(labelled, features, ["account", "label"])
     columns = {name: f"max(if(feature = '{name}', before, NULL))" for name in features}
-    accounts = placed.rows().groupBy("account", "label", "total").agg(*named(columns))
+    accounts = placed.groupBy("account", "label", "total").agg(*named(columns))
     scores = [f"({' + '.join(names)}) / ({len(names)} * total)" for names in feature_sets]
     return accounts.selectExpr("label", f"posexplode(array({', '.join(scores)})) AS (fit, score)")

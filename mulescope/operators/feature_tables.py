@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.functions.numbers import missing_as_zero, named
-from mulescope.plans.ordering import exact_percentiles
+from mulescope.plans.ordering import exact_percentiles, running_totals
+from mulescope.plans.scratch import materialize
+from mulescope.plans.skew import KeyedRows
 
 
 def feature_values(
@@ -18,6 +20,20 @@ def feature_values(
     return stacked.withColumn("value", missing_as_zero("value"))
 
 
+def feature_standings(table: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``feature_values``, with the counts of rows ``before`` each, of ``ties`` and in ``total``."""
+    cells = feature_values(table, features, keep)
+    values = cells.groupBy("feature", "value").agg(F.count("*").alias("ties"))
+    standings = materialize(running_totals(values, ["feature"], ["value"], F.col("ties")))
+
+    # A common value, such as 0, is a hot key of this join.
+    value_key = F.xxhash64("feature", F.col("value") + 0.0)
+    placed = KeyedRows.split(cells.withColumn("value_key", value_key), "value_key").join(
+        standings.withColumn("value_key", value_key), also_on=["feature", "value"]
+    )
+    return placed.rows()
+
+
 def with_every_feature(cells: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add one otherwise null row per feature, so that even an empty table has a group for each."""
     names = ", ".join(f"('{name}')" for name in features)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mulescope.jobs import selection as jobs
 from mulescope.models import experiments
-from mulescope.operators import contamination, metrics, selection, splits
+from mulescope.operators import contamination, correlations, metrics, selection, splits
 from mulescope.operators.feature_tables import feature_matrix, features_as_scores
 from mulescope.queries.running import rows_of
 from mulescope.schemas import DIRECTIONAL_FEATURES, SHARE_FEATURES
@@ -39,6 +39,11 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(scores, ["feature"])
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear and the rank correlation of every pair of features, to find redundant ones."""
+    return correlations.feature_correlations(Inputs(spark, data_dir).labelled, DIRECTIONAL_FEATURES)
+
+
 def threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of a rule on each share feature, at 18 thresholds."""
     scores = features_as_scores(Inputs(spark, data_dir).labelled, SHARE_FEATURES)

@@ -174,3 +174,16 @@ FROM (
     FROM ({BASELINE_PREFIX_SWEEP}) WHERE is_best
 )
 """
+
+FEATURE_CORRELATIONS = f"""
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY feature ORDER BY value)
+        + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS mid_rank
+    FROM ({LABELLED_CELLS})
+)
+SELECT a.feature AS feature_a, b.feature AS feature_b,
+    nullif(corr(a.value, b.value), 'NaN'::DOUBLE) AS pearson,
+    nullif(corr(a.mid_rank, b.mid_rank), 'NaN'::DOUBLE) AS spearman
+FROM ranked a JOIN ranked b ON a.account = b.account AND a.feature < b.feature
+GROUP BY ALL
+"""

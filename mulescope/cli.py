@@ -7,11 +7,13 @@ from collections.abc import Callable, Sequence
 
 from mulescope.errors import NotEnoughData
 from mulescope.jobs import (
+    backtest,
     loading,
     one_class,
     prediction,
     profiles,
     selection,
+    sensitivity,
     submission,
     training_set,
     watching,
@@ -45,6 +47,14 @@ def build_parser() -> argparse.ArgumentParser:
     option("--flag-inliers", action="store_true", help="label 1 means like the reported accounts")
     option("--keep-missing", action="store_true", help="give label 0 to accounts without history")
     option("--day-range", type=int, nargs=2, metavar=("FIRST", "LAST"), help="use only these days")
+    option("--levels", type=int, nargs="+", metavar="PERCENT", help="the contamination levels")
+    option("--trees", type=int, help="the number of trees")
+    option("--seed", type=int, help="the seed of all random draws")
+
+    option = add("one-class-sensitivity", sensitivity.run)
+    option("--levels", type=int, nargs="+", metavar="PERCENT", help="the contamination levels")
+    option("--trees", type=int, nargs="+", help="the numbers of trees, the baseline's first")
+    option("--seeds", type=int, nargs="+", help="the seeds, the baseline's first")
 
     add("rank-features", selection.rank_features)
     add("sweep-baseline", selection.sweep_baseline)
@@ -54,8 +64,13 @@ def build_parser() -> argparse.ArgumentParser:
     option = add("retrain-and-predict", prediction.retrain_and_predict)
     option("--model", choices=MODELS, help="the model to fit")
     add("predict", prediction.predict)
+    add("explain", prediction.explain)
     add("ledger-to-submission", submission.run)
 
+    option = add("walk-forward", backtest.walk_forward)
+    option("--cutoff-dates", type=int, nargs="+", metavar="DAY", help="the days of the snapshots")
+    option("--horizon-days", type=int, help="how far ahead reports are predicted")
+
     add("read-files", loading.read_files)
     add("append-files", loading.append_files)
     add("refresh-directional", profiles.refresh_directional)
@@ -67,6 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = add("watch", watching.watch)
     option("--table", choices=watching.MONITORS, required=True, help="the table to keep current")
     option("--every", metavar="INTERVAL", help="keep running, with a batch per e.g. '5 minutes'")
+    option("--keep-versions", type=int, metavar="N", help="remove this run's superseded files")
     return parser
 
 

@@ -1,297 +1,173 @@
-"""Class-weighted gradient-boosted trees, many fits at a time, in few passes over the data.
+"""Class-weighted gradient-boosted trees, fitted by Spark ML on all the training rows.
 
-Spark deals the accounts into shards of bounded size. Trees are added in blocks, one pass each:
-
-* one shard, a different one each turn, searches its rows for the splits of the next block, which
-  makes this stochastic gradient boosting (Friedman, 2002) with the shard as the subsample;
-* every shard sums its gradients in the leaves of the block found before, and Spark adds these up,
-  so every leaf's value and every split's gain come from all rows.
-
-Positives are rare, so each is dealt to several shards with a matching part of its weight. Totals
-stay as they are, and no search is short of examples.
-
-A fit of 200 trees takes nine passes, and all the fits of a sweep share them. Spark ML's booster
-takes one pass per level of each tree, or 1,200 for each such fit.
+Spark ML takes one short job per level of each tree. So the rows are laid out and cached once for
+all the fits that learn from them, and several fits run side by side to keep the executors busy.
 """
 
 import logging
 import math
-import pickle
 import time
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from contextvars import copy_context
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.errors import NotEnoughData
-from mulescope.functions.numbers import named, zero_filled
-from mulescope.models import boosted_trees
-from mulescope.models.boosted_trees import BoostingSettings, Progress, Shard, Trees
-from mulescope.operators.metrics import CLASS_COUNTS
+from mulescope.functions.numbers import double_literal, zero_filled
 from mulescope.operators.splits import SEED, ClassCounts
-from mulescope.plans.literals import arrow_schema
-from mulescope.plans.scratch import checkpoint
-from mulescope.plans.sizes import use_all_cores
+from mulescope.plans.scratch import allow_checkpoints
 from mulescope.schemas import DEPTHWISE, LEAF_CAPPED
 from mulescope.sources.store import Store, Transaction
 
 _log = logging.getLogger(__name__)
 
-# Tasks get this code with their closure, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(boosted_trees)
-
-# The two models that are compared. With 30 leaves, a depth of 29 is no limit.
-PRESETS = {
-    DEPTHWISE: BoostingSettings(trees=200, learning_rate=0.1, max_depth=6, max_leaves=2**6),
-    LEAF_CAPPED: BoostingSettings(trees=300, learning_rate=0.05, max_depth=29, max_leaves=30),
-}
+CONCURRENT_FITS_SETTING = "spark.mulescope.concurrentFits"
+ROWS_PER_TASK_SETTING = "spark.mulescope.trainingRowsPerTask"
 
-SHARD_ROWS = 250_000
+_DEFAULT_CONCURRENT_FITS = 8
+_DEFAULT_ROWS_PER_TASK = 50_000
+_LARGEST_FLOAT = double_literal(np.finfo(np.float32).max)
 
-_MIN_SHARDS = 3
 
-_SHARD_SCHEMA = "shard int, features binary, labels binary, folds binary"
-_LEAF_SCHEMA = (
-    "fit int, seconds double, tree int, leaf int, gradient double, hessian double, "
-    "parent int, feature int, threshold double"
-)
-
-# Sums over shards are taken in whole units of 2^-20, so that their order cannot change the model.
-_LEAF_TOTALS = {
-    "seconds": "sum(seconds)",
-    "gradient": f"sum(bigint(gradient * {2**20})) / {2**20}",
-    "hessian": f"sum(bigint(hessian * {2**20})) / {2**20}",
-    "parent": "max(parent)",
-    "feature": "max(feature)",
-    "threshold": "max(threshold)",
+@dataclass(frozen=True)
+class BoostingSettings:
+    """The size of a model. ``bins`` is the number of intervals that a feature is cut into."""
+
+    trees: int
+    learning_rate: float
+    max_depth: int
+    min_leaf_rows: int = 1
+    bins: int = 32
+    seed: int = SEED
+
+    def classifier(self) -> GBTClassifier:
+        """An estimator with logistic loss, which sees every row and feature for every split."""
+        return GBTClassifier(
+            maxIter=self.trees,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.bins,
+            seed=self.seed,
+            featuresCol="_vector",
+            weightCol="_weight",
+        )
+
+
+# The two models that are compared. Spark ML limits a tree's leaves through its depth.
+PRESETS = {
+    DEPTHWISE: BoostingSettings(trees=200, learning_rate=0.1, max_depth=6),
+    LEAF_CAPPED: BoostingSettings(trees=300, learning_rate=0.05, max_depth=5),
 }
 
 
 @dataclass(frozen=True)
 class Fit:
-    """A model to be fitted: on these features, and on all rows or all but one ``fold``."""
+    """A model to be fitted: on these features, and on the rows that meet an SQL condition."""
 
     settings: BoostingSettings
     features: Sequence[str]
-    held_out: int | None = None
+    rows: str = "true"
 
 
 @dataclass(frozen=True)
 class Booster:
-    """A fitted model, with each feature's total gain and the task time that the fit took."""
+    """A fitted model, with its features in order and the time that the fit took."""
 
     features: list[str]
-    trees: Trees
-    gains: list[float]
+    model: GBTClassificationModel
     seconds: float
 
     @classmethod
     def load(cls, store: Store) -> Self:
         """The model that was last saved in a store."""
-        table, about = store.read("booster"), store.note("booster")
-        leaves = table.toArrow().sort_by([("tree", "ascending"), ("leaf", "ascending")])
-        trees = Trees(*[leaves[name].to_numpy().reshape(about["shape"]) for name in Trees._fields])
-        return cls(about["features"], trees, about["gains"], about["seconds"])
+        model = GBTClassificationModel.load(store.folder("trees"))
+        return cls(model=model, **store.note("booster"))
 
     def save(self, transaction: Transaction) -> None:
-        """Write the trees as a table of leaves, together with the feature list."""
-        shape = self.trees.value.shape
-        arrays = dict(zip(("tree", "leaf"), np.indices(shape), strict=True)) | self.trees._asdict()
-        leaves = pa.table({name: array.ravel() for name, array in arrays.items()})
-        transaction.replace("booster", transaction.store.spark.createDataFrame(leaves).coalesce(1))
-        about = {"features": self.features, "gains": self.gains, "seconds": self.seconds}
-        transaction.set_note("booster", about | {"shape": shape})
-
-    def probability(self) -> Column:
-        """The probability of label 1, from a row's feature columns with gaps as 0."""
-        return probabilities([self])[0]
-
-
-def probabilities(boosters: Sequence[Booster]) -> Column:
-    """An array of each model's probability of label 1, from one transfer of the row to Python."""
-    features = _all_features(boosters)
-    models = [(list(map(features.index, booster.features)), booster.trees) for booster in boosters]
-
-    @F.pandas_udf("array<double>")
-    def predict(rows: pd.DataFrame) -> pd.Series:
-        values = np.ascontiguousarray(rows.to_numpy(np.float32).T)
-        margins = np.stack([trees.margins(values[columns]) for columns, trees in models], axis=1)
-        return pd.Series(list(boosted_trees.probability(margins)))
-
-    return predict(F.expr(f"struct({', '.join(_model_inputs(features))})"))
-
-
-def score_with_each(labelled: DataFrame, boosters: Sequence[Booster]) -> DataFrame:
-    """For every row and model, the ``label``, the model's position as ``fit`` and the ``score``."""
-    scores = F.posexplode(probabilities(boosters)).alias("fit", "score")
-    return use_all_cores(labelled).select("label", scores)
-
+        """Write the trees in Spark ML's format, together with the feature list."""
+        self.model.save(transaction.new_folder("trees"))
+        transaction.set_note("booster", {"features": self.features, "seconds": self.seconds})
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the gain from all splits; all are 0 if there is no split."""
+        shares = self.model.featureImportances.toArray().tolist()
+        return dict(zip(self.features, shares, strict=True))
+
+    def score(self, table: DataFrame, name: str = "score") -> DataFrame:
+        """Add the probability of label 1, from the feature columns with gaps as 0."""
+        predicted = self.model.transform(table.withColumn("_vector", _vector(self.features)))
+        return predicted.select(*table.columns, vector_to_array("probability")[1].alias(name))
+
+
+def fit_boosters[Result](
+    labelled: DataFrame,
+    fits: Sequence[Fit],
+    then: Callable[[int, Booster], Result] = lambda position, booster: booster,
+) -> list[Result]:
+    """Fit models on a table of ``account``, ``label`` and features.
+
+    In each fit the positives together weigh as much as the negatives. A model depends neither on
+    the order or partitioning of the rows, nor on the other fits. As soon as one is finished it goes
+    to ``then`` with its position, possibly on several threads at once.
+    """
+    spark = labelled.sparkSession
+    allow_checkpoints(spark)
+    threads = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(_DEFAULT_CONCURRENT_FITS)))
+    if not all(fit.features for fit in fits):
+        raise NotEnoughData("a model needs at least one feature")
+    features = list(dict.fromkeys(name for fit in fits for name in fit.features))
+
+    def run(position: int, fit: Fit, training: DataFrame) -> Result:
+        started = time.perf_counter()
+        rows = training.select("label", "_weight", _vector(fit.features).alias("_vector"))
+        model = fit.settings.classifier().fit(rows)
+        seconds = time.perf_counter() - started
+        _log.info("fitted model %d of %d in %.0f s", position + 1, len(fits), seconds)
+        return then(position, Booster(list(fit.features), model, seconds))
+
+    with ExitStack() as cleanup:
+        training = {}
+        for condition in dict.fromkeys(fit.rows for fit in fits):
+            training[condition] = _training_rows(labelled.where(condition), features).persist()
+            cleanup.callback(training[condition].unpersist)
+            training[condition].count()
+        pool = ThreadPoolExecutor(threads)
+        cleanup.callback(pool.shutdown, cancel_futures=True)
+        running = [
+            pool.submit(copy_context().run, run, position, fit, training[fit.rows])
+            for position, fit in enumerate(fits)
+        ]
+        return [fit.result() for fit in running]
+
+
+def _training_rows(labelled: DataFrame, features: list[str]) -> DataFrame:
+    """Weighted rows in a layout that their accounts alone decide, since the bins depend on it."""
+    rows = labelled.selectExpr("account", "int(label <=> 1) AS label", *features)
+    classes = ClassCounts.of(rows)
+    if not all(classes):
+        raise NotEnoughData("a model needs accounts of both classes")
+    per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
+    weight = F.when(F.col("label") == 1, classes.positive_weight).otherwise(1.0)
+    return (
+        rows.repartition(math.ceil(sum(classes) / per_task), "account")
+        .sortWithinPartitions("account")
+        .select("label", weight.alias("_weight"), *features)
+    )
 
-def fit_boosters(
-    labelled: DataFrame, fits: Sequence[Fit], seed: int = SEED, shard_rows: int = SHARD_ROWS
-) -> list[Booster]:
-    """Fit models on a table of ``account``, ``label``, features and, if one is held out, ``fold``.
 
-    In each fit the positives together weigh as much as the negatives. A model does not depend on
-    the order or partitioning of the rows, nor on the other fits.
-    """
-    if not fits:
-        return []
-    if all(fit.held_out is None for fit in fits):
-        labelled = labelled.withColumn("fold", F.lit(0))
-    folds = labelled.groupBy("fold").agg(*named(CLASS_COUNTS)).collect()
-    weights = [_positive_weight(fit, folds) for fit in fits]
-
-    classes = _class_counts(folds)
-    shard_count = max(_MIN_SHARDS, math.ceil(sum(classes) / shard_rows))
-    # The copies of positives make a shard at most a quarter larger.
-    copies = min(shard_count, 1 + shard_count * shard_rows // (4 * classes.positives))
-    features = _all_features(fits)
-    shards = _pack_shards(labelled, features, shard_count, copies, seed)
-
-    runs = [
-        _Run(fit, features, weight / copies, shard_count)
-        for fit, weight in zip(fits, weights, strict=True)
+def _vector(features: Sequence[str]) -> Column:
+    """Finite values in single precision, which hides the rounding noise of sums from the splits."""
+    values = [
+        f"double(float(greatest(least({zero_filled(name)}, {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})))"
+        for name in features
     ]
-    active, turn = runs, 0
-    while active:
-        _log.info("pass %d for %d fits over %d shards", turn + 1, len(active), shard_count)
-        totals = _take_turn(shards, shard_count, [run.progress for run in active], turn)
-        for position, leaves in totals.groupby("fit"):
-            active[position].record(leaves.to_records())
-        active = [run for run in active if run.progress.settings.block(turn)]
-        turn += 1
-    return [run.booster() for run in runs]
-
-
-class _Run:
-    """One fit between the turns: it makes leaf values and gains of the totals over all shards."""
-
-    def __init__(self, fit: Fit, all_features: list[str], weight: float, shards: int) -> None:
-        shape = (fit.settings.trees, fit.settings.max_leaves)
-        parent, feature = np.full(shape, -1, np.int16), np.zeros(shape, np.int16)
-        self._fit = fit
-        self._trees = Trees(parent, feature, np.zeros(shape, np.float32), np.zeros(shape))
-        self._sums = np.zeros((2, *shape))
-        self._seconds = 0.0
-        columns = list(map(all_features.index, fit.features))
-        # Fits start at different shards, so that their searches fall to different tasks.
-        first = zlib.crc32(f"{fit.settings} {list(fit.features)} {fit.held_out}".encode()) % shards
-        self.progress = Progress(fit.settings, columns, fit.held_out, weight, first, self._trees)
-
-    def record(self, leaves: np.recarray) -> None:
-        """Take in the splits that a turn found and the sums that it measured."""
-        found, measured = leaves[~np.isnan(leaves.parent)], leaves[~np.isnan(leaves.hessian)]
-        self._trees.parent[found.tree, found.leaf] = found.parent
-        self._trees.feature[found.tree, found.leaf] = found.feature
-        self._trees.threshold[found.tree, found.leaf] = found.threshold
-        self._sums[:, measured.tree, measured.leaf] = measured.gradient, measured.hessian
-        (gradient, hessian), settings = self._sums, self._fit.settings
-        self._trees.value[:] = -settings.learning_rate * gradient / (hessian + settings.l2)
-        self._seconds += float(leaves.seconds.sum())
-
-    def booster(self) -> Booster:
-        """The finished model."""
-        return Booster(list(self._fit.features), self._trees, self._gains(), self._seconds)
-
-    def _gains(self) -> list[float]:
-        """Undo the splits from the last to the first; a split's gain is what undoing it loses."""
-
-        def quality(part: np.ndarray) -> np.ndarray:
-            return part[0] ** 2 / (part[1] + self._fit.settings.l2)
-
-        gains, sums = np.zeros(len(self._fit.features)), self._sums.copy()
-        for leaf in reversed(range(self._fit.settings.max_leaves)):
-            trees = np.flatnonzero(self._trees.parent[:, leaf] >= 0)
-            parents = self._trees.parent[trees, leaf]
-            stayed, moved = sums[:, trees, parents], sums[:, trees, leaf]
-            gain = quality(stayed) + quality(moved) - quality(stayed + moved)
-            np.add.at(gains, self._trees.feature[trees, leaf], np.maximum(gain, 0))
-            sums[:, trees, parents] = stayed + moved
-        return gains.tolist()
-
-
-def _class_counts(folds: Sequence[Row]) -> ClassCounts:
-    return ClassCounts(*[sum(fold[name] for fold in folds) for name in ClassCounts._fields])
-
-
-def _positive_weight(fit: Fit, folds: Sequence[Row]) -> float:
-    classes = _class_counts([fold for fold in folds if fold.fold != fit.held_out])
-    if not (fit.features and classes.positives and classes.negatives):
-        raise NotEnoughData("a model needs at least one feature and accounts of both classes")
-    return classes.positive_weight
-
-
-def _all_features(models: Sequence[Fit | Booster]) -> list[str]:
-    return list(dict.fromkeys(name for model in models for name in model.features))
-
-
-def _model_inputs(features: Sequence[str]) -> list[str]:
-    """Single precision halves the data, and hides the rounding noise of sums from the splits."""
-    return [f"float({zero_filled(name)}) AS `{name}`" for name in features]
-
-
-def _pack_shards(
-    labelled: DataFrame, features: list[str], shard_count: int, copies: int, seed: int
-) -> DataFrame:
-    """One partition per shard, holding one row with the shard's arrays, in shared storage."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            rows = pa.Table.from_batches(batches)
-            arrays = {
-                "features": np.stack([rows[name].to_numpy() for name in features]),
-                "labels": rows["label"].to_numpy(),
-                "folds": rows["fold"].to_numpy(),
-            }
-            packed = {name: [array.tobytes()] for name, array in arrays.items()}
-            yield pa.record_batch({"shard": batches[0]["shard"][:1], **packed})
-
-    copied = labelled.selectExpr("*", f"explode(sequence(1, if(label = 1, {copies}, 1))) AS _copy")
-    first_shard = f"pmod(xxhash64('shard', {seed}, account), {shard_count})"
-    dealt = copied.selectExpr(
-        f"int(({first_shard} + _copy) % {shard_count}) AS shard",
-        "account",
-        "label <=> 1 AS label",
-        "int(fold) AS fold",
-        *_model_inputs(features),
-    )
-    placed = dealt.repartitionById(shard_count, "shard").sortWithinPartitions("account")
-    return checkpoint(placed.drop("account").mapInArrow(pack, _SHARD_SCHEMA))
-
-
-def _take_turn(
-    shards: DataFrame, shard_count: int, fits: list[Progress], turn: int
-) -> pd.DataFrame:
-    """One pass over all shards. The result has a row per fit and leaf of two blocks of trees."""
-    context, schema = shards.sparkSession.sparkContext, arrow_schema(_LEAF_SCHEMA)
-    # With fewer shards than cores, a shard is read by several tasks, each for a group of the fits.
-    groups = max(1, min(len(fits), 2 * context.defaultParallelism // shard_count))
-    dealt = sorted(enumerate(fits), key=lambda fit: fit[1].first_shard)
-    models = context.broadcast(cloudpickle.dumps(dealt))
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packed in (row for batch in batches for row in batch.to_pylist()):
-            labels = np.frombuffer(packed["labels"], bool)
-            values = np.frombuffer(packed["features"], np.float32).reshape(-1, len(labels))
-            folds = np.frombuffer(packed["folds"], np.int32)
-            shard = Shard(packed["shard"], shard_count, values, labels, folds)
-            for position, progress in pickle.loads(models.value)[packed["fit_group"] :: groups]:
-                started = time.perf_counter()
-                rows = [(position, 0.0, *leaf) for leaf in progress.take_turn(shard, turn)]
-                rows.append((position, time.perf_counter() - started, 0, 0, *[None] * 5))
-                yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
-
-    tasks = [shards.selectExpr("*", f"{group} AS fit_group") for group in range(groups)]
-    leaves = reduce(DataFrame.union, tasks).mapInArrow(work, _LEAF_SCHEMA)
-    totals = leaves.groupBy("fit", "tree", "leaf").agg(*named(_LEAF_TOTALS)).toArrow()
-    models.unpersist()
-    return totals.to_pandas()
+    return array_to_vector(F.expr(f"array({', '.join(values)})"))

@@ -54,13 +54,11 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, keeping their partitions as they are."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML cut its lineage in the shared folder; it removes those files by itself."""
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

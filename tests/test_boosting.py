@@ -1,65 +1,82 @@
-"""Boosted trees: against a brute-force booster, against Spark ML, and on held-out rows."""
+"""Boosted trees: against a brute-force booster, and at their full sizes on held-out rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
 
 from mulescope.errors import NotEnoughData
-from mulescope.models import boosting, experiments
-from mulescope.models.boosted_trees import BoostingSettings, SplitSearch
-from mulescope.models.boosting import PRESETS, Booster, Fit, fit_boosters
+from mulescope.jobs import submission
+from mulescope.models import experiments
+from mulescope.models.boosting import (
+    PRESETS,
+    ROWS_PER_TASK_SETTING,
+    Booster,
+    BoostingSettings,
+    Fit,
+    fit_boosters,
+)
+from mulescope.models.explanations import feature_effects
 from mulescope.operators.metrics import roc_auc
+from mulescope.operators.selection import fetch_rankings
 from mulescope.operators.splits import stratified_split
+from mulescope.plans.scratch import shared_folder
 from mulescope.queries import boosting as queries
-from mulescope.schemas import DIRECTIONAL_FEATURES, LABELLED
+from mulescope.queries.evaluation import feature_auc
+from mulescope.schemas import LABELLED
 from mulescope.sources.inputs import Inputs
 from mulescope.sources.store import Store
 from tests.tables import TELLING_FEATURE, frame, labelled_rows, transfer, write_tables
 
 POINTS = {"account": "string", "label": "int", "x": "double", "y": "double"}
 
-# Three blocks of trees, so that every shard has its turn.
-QUICK = BoostingSettings(trees=12, learning_rate=0.5, max_depth=2, max_leaves=4)
+# Enough trees for Spark ML to cut its lineage once.
+QUICK = BoostingSettings(trees=12, learning_rate=0.3, max_depth=2)
+QUICK_MODELS = dict.fromkeys(PRESETS, QUICK)
 
 
 def brute_force_scores(values: np.ndarray, labels: np.ndarray, settings: BoostingSettings):
-    """Newton boosting that tries every value of every feature; returns scores and gains."""
+    """Gradient boosting that tries every value of every feature; returns scores and gains."""
     weights = np.where(labels, (labels == 0).sum() / labels.sum(), 1.0)
-    margins, gains = np.zeros(len(labels)), np.zeros(len(values))
+    signs, margins, gains = 2 * labels - 1, np.zeros(len(labels)), np.zeros(len(values))
 
-    def grow(rows: np.ndarray, depth: int, gradient: np.ndarray, hessian: np.ndarray) -> None:
+    def grow(rows: np.ndarray, depth: int, targets: np.ndarray, rate: float) -> None:
         def quality(part: np.ndarray) -> float:
-            return gradient[part].sum() ** 2 / (hessian[part].sum() + settings.l2)
+            return (weights * targets)[part].sum() ** 2 / weights[part].sum()
 
         halves = [
             (feature, rows & (column <= value), rows & (column > value))
             for feature, column in enumerate(values)
-            for value in np.unique(column)
+            for value in np.unique(column[rows])[:-1]
         ]
         options = [
             (quality(low) + quality(high) - quality(rows), feature, low, high)
             for feature, low, high in halves
-            if min(hessian[low].sum(), hessian[high].sum()) >= settings.min_leaf_hessian
         ]
         gain, feature, *parts = max(options, key=lambda option: option[0], default=(0, 0))
-        if depth == settings.max_depth or gain <= 1e-6:
-            step = gradient[rows].sum() / (hessian[rows].sum() + settings.l2)
-            margins[rows] -= settings.learning_rate * step
+        if depth == settings.max_depth or gain <= 1e-9:
+            margins[rows] += rate * np.average(targets[rows], weights=weights[rows])
             return
         gains[feature] += gain
         for part in parts:
-            grow(part, depth + 1, gradient, hessian)
+            grow(part, depth + 1, targets, rate)
 
-    for _ in range(settings.trees):
-        scores = 1 / (1 + np.exp(-margins))
-        grow(labels >= 0, 0, weights * (scores - labels), weights * scores * (1 - scores))
-    return 1 / (1 + np.exp(-margins)), gains
+    grow(labels >= 0, 0, signs, 1.0)
+    for _ in range(settings.trees - 1):
+        grow(labels >= 0, 0, 4 * signs / (1 + np.exp(2 * signs * margins)), settings.learning_rate)
+    return 1 / (1 + np.exp(-2 * margins)), gains
 
 
 def same_trees(one: Booster, other: Booster) -> bool:
-    return all(np.array_equal(a, b) for a, b in zip(one.trees, other.trees, strict=True))
+    return one.model.toDebugString.splitlines()[1:] == other.model.toDebugString.splitlines()[1:]
+
+
+def auc_among_listed(scores, inputs: Inputs) -> float:
+    reported = inputs.alerts.select("acct").distinct().selectExpr("acct", "1 AS label")
+    scored = scores.where("score IS NOT NULL").select("acct", "score")
+    return roc_auc(scored.join(reported, "acct", "left").fillna(0), []).first().auc
 
 
 @pytest.fixture(scope="module")
@@ -76,42 +93,28 @@ def points(spark, grid):
     return frame(spark, POINTS, zip(accounts, labels.tolist(), *values.tolist(), strict=True))
 
 
-def test_a_single_shard_gives_exact_newton_boosting(points, grid, monkeypatch):
-    monkeypatch.setattr(boosting, "_MIN_SHARDS", 1)
+def test_a_fit_over_several_tasks_is_exact_boosting_on_all_rows(points, grid, configure):
+    configure(ROWS_PER_TASK_SETTING, "100")
     [booster] = fit_boosters(points, [Fit(QUICK, ["x", "y"])])
-    scored = sorted(points.select("account", booster.probability()).collect())
+    scored = sorted(booster.score(points).select("account", "score").collect())
     scores, gains = brute_force_scores(*grid, QUICK)
-    np.testing.assert_allclose([score for _, score in scored], scores, atol=1e-5)
-    np.testing.assert_allclose(booster.gains, gains, rtol=1e-4)
+    np.testing.assert_allclose([score for _, score in scored], scores, atol=1e-9)
+    np.testing.assert_allclose(list(booster.importances().values()), gains / gains.sum())
 
 
-def test_leaf_values_come_from_the_rows_of_all_shards(points, grid):
-    [booster] = fit_boosters(points, [Fit(replace(QUICK, trees=1), ["x", "y"])], shard_rows=100)
-    values, labels = grid
-    [(_, leaves)] = booster.trees.route(range(1), values)
-    weights = np.where(labels, (labels == 0).sum() / labels.sum(), 1.0)
-    steps = np.bincount(leaves, weights * (labels - 0.5)) / (np.bincount(leaves, weights / 4) + 1)
-    assert len(steps) > 1
-    np.testing.assert_allclose(booster.trees.value[0, : len(steps)], 0.5 * steps, atol=1e-5)
+def test_a_fit_leaves_neither_files_nor_cached_rows(spark, points):
+    def leftovers() -> tuple:
+        folder = Path(shared_folder(spark).removeprefix("file:"))
+        return set(folder.rglob("part-*")), len(spark.sparkContext._jsc.getPersistentRDDs())
 
-
-@pytest.mark.parametrize(
-    ("model", "leaves", "depths"), [("depthwise", 64, {6}), ("leaf_capped", 30, range(6, 30))]
-)
-def test_trees_keep_to_their_limits(model, leaves, depths):
-    draw = np.random.default_rng(0)
-    search = SplitSearch(draw.random((5, 5000), np.float32), PRESETS[model], shards=1)
-    splits, _ = search.grow(np.stack([draw.normal(size=5000), np.ones(5000)]))
-    depth = [0]
-    for parent, _, _ in splits:
-        depth[parent] += 1
-        depth.append(depth[parent])
-    assert leaves / 2 < len(depth) <= leaves and max(depth) in depths
+    before = leftovers()
+    fit_boosters(points, [Fit(QUICK, ["x"])])
+    assert leftovers() == before
 
 
 def test_a_model_depends_neither_on_row_order_nor_on_other_fits_nor_on_its_held_out_fold(points):
     folded = points.selectExpr("*", "int(account) % 4 AS fold")
-    fit = Fit(QUICK, ["x", "y"], held_out=3)
+    fit = Fit(QUICK, ["x", "y"], rows="fold != 3")
     [alone] = fit_boosters(folded, [fit])
     flipped = folded.where("fold = 3").selectExpr("account", "1 - label", "-x", "y", "fold")
     altered = folded.where("fold != 3").union(flipped)
@@ -138,12 +141,12 @@ def test_a_model_needs_a_feature_and_both_classes(points, rows, features):
 def test_two_rows_and_extreme_values_still_give_probabilities(spark):
     table = frame(spark, POINTS, [("a", 1, float("inf"), 1e300), ("b", 0, None, -1e300)])
     [booster] = fit_boosters(table, [Fit(QUICK, ["x", "y"])])
-    assert all(0 < score < 1 for (score,) in table.select(booster.probability()).collect())
+    assert all(0 < score < 1 for (score,) in booster.score(table).select("score").collect())
 
 
 def test_importance_finds_the_telling_feature_and_ignores_the_constant_one(spark):
     split = stratified_split(frame(spark, LABELLED, labelled_rows(800, 80)))
-    importance = experiments.feature_importance(split).toPandas()
+    importance = experiments.feature_importance(split, presets=QUICK_MODELS).toPandas()
     assert len(importance) == 62
     for _, ranking in importance.sort_values("rank").groupby("model"):
         assert ranking.importance.sum() == pytest.approx(1)
@@ -152,38 +155,89 @@ def test_importance_finds_the_telling_feature_and_ignores_the_constant_one(spark
         assert ranking.set_index("feature").importance["first_date"] == 0
 
 
+def test_an_effect_is_the_fall_in_score_when_one_feature_is_typical(spark, points, grid):
+    [booster] = fit_boosters(points, [Fit(QUICK, ["y", "x"])])
+    values, labels = grid
+    x, y = np.median(values[:, labels == 0], axis=1).tolist()
+    rows = [("own", 0, 7, 6), ("x", 0, x, 6), ("y", 0, 7, y), ("xy", 0, x, y)]
+    variants = frame(spark, POINTS, rows)
+    score = dict(booster.score(variants).select("account", "score").collect())
+    found = feature_effects(booster, variants, points).orderBy("rank").collect()
+    effects = [(name, score["own"] - score[name]) for name in "xy"]
+    own = [(row.feature, row.effect) for row in found if row.account == "own"]
+    assert own == sorted(effects, key=lambda effect: -effect[1]) and own[0][1] > 0.1
+    assert [row[1:] for row in found if row.account == "xy"] == [
+        ("x", x, x, score["xy"], 0, 1),
+        ("y", y, y, score["xy"], 0, 2),
+    ]
+
+
+@pytest.fixture(scope="module")
+def full_size(spark, samples, odd_dir):
+    """Runs with the models at their full sizes, side by side: each mostly waits for short jobs."""
+    folder = str(samples / "sf0.1")
+    inputs, odd_split = Inputs(spark, folder), stratified_split(Inputs(spark, odd_dir).labelled)
+    rankings = fetch_rankings(inputs.rankings)
+    whole_rankings = [Fit(PRESETS[model], features) for model, features in rankings.items()]
+    runs = {
+        "depthwise": (queries.boost_depthwise_scores, spark, folder),
+        "leaf_capped": (queries.boost_leaf_capped_scores, spark, folder),
+        "folds": (queries.cross_validate_booster, spark, folder),
+        "importance": (queries.feature_importance, spark, folder),
+        "predictions": (queries.retrain_and_predict, spark, folder),
+        "whole_rankings": (experiments.validate, stratified_split(inputs.labelled), whole_rankings),
+        "comparison": (queries.compare_models, spark, odd_dir),
+        "single": (
+            experiments.holdout_scores,
+            odd_split,
+            PRESETS["depthwise"],
+            ["last_date", TELLING_FEATURE],
+        ),
+    }
+    with ThreadPoolExecutor(len(runs)) as pool:
+        return {name: pool.submit(*run) for name, run in runs.items()}
+
+
 @pytest.mark.parametrize(
-    ("query", "unseen"),
+    ("run", "unseen"),
     [
-        (queries.boost_depthwise_scores, "split = 'validation'"),
-        (queries.boost_leaf_capped_scores, "split = 'validation'"),
-        (queries.cross_validate_booster, "fold BETWEEN 1 AND 5"),
+        ("depthwise", "split = 'validation'"),
+        ("leaf_capped", "split = 'validation'"),
+        ("folds", "fold BETWEEN 1 AND 5"),
     ],
 )
-def test_accounts_that_a_model_has_not_seen_are_ranked_well(spark, samples, query, unseen):
-    scores = query(spark, str(samples / "sf0.1"))
-    assert 0.9 < roc_auc(scores.where(unseen), []).first().auc < 0.99
+def test_accounts_that_a_model_has_not_seen_are_ranked_well(full_size, run, unseen):
+    assert 0.9 < roc_auc(full_size[run].result().where(unseen), []).first().auc < 0.99
+
+
+def test_the_longest_prefixes_separate_the_classes(full_size):
+    assert min(result.auc for result in full_size["whole_rankings"].result()) > 0.85
+
+
+def test_each_ranking_starts_with_a_feature_that_is_telling_on_its_own(spark, samples, full_size):
+    leading = full_size["importance"].result().where("rank <= 3")
+    telling = leading.join(feature_auc(spark, str(samples / "sf0.1")).where("auc > 0.8"), "feature")
+    assert {row.model for row in telling.collect()} == set(PRESETS)
+
+
+def test_predictions_single_out_the_listed_accounts_that_were_reported(spark, samples, full_size):
+    inputs = Inputs(spark, str(samples / "sf0.1"))
+    assert auc_among_listed(full_size["predictions"].result(), inputs) > 0.7
 
 
-def test_held_out_accuracy_is_that_of_spark_ml_or_better(spark, samples):
-    split = stratified_split(Inputs(spark, str(samples / "sf0.1")).labelled)
-    rankings = {"depthwise": DIRECTIONAL_FEATURES[24:27]}
-    settings = BoostingSettings(trees=10, learning_rate=0.3, max_depth=3, max_leaves=8)
-    classifier = GBTClassifier(maxIter=10, stepSize=0.3, maxDepth=3, weightCol="weight")
-    own = experiments.sweep_prefixes(split, rankings, {"depthwise": settings})
-    spark_ml = experiments.sweep_classifiers(split, rankings, {"depthwise": classifier})
-    for ours, theirs in zip(sorted(own.collect()), sorted(spark_ml.collect()), strict=True):
-        assert ours.features == theirs.features and ours.auc > theirs.auc - 0.01
+def test_the_workflow_does_so_too_even_with_small_models(spark, samples, tmp_path):
+    inputs = Inputs(spark, str(samples / "sf0.1"))
+    labels = submission.run(spark, inputs.folder, str(tmp_path), {"depthwise": QUICK}).rows
+    assert auc_among_listed(labels, inputs) > 0.7
 
 
-def test_the_comparison_reports_what_a_single_fit_achieves(spark, odd_dir):
-    results = {row[:2]: row for row in queries.compare_models(spark, odd_dir).collect()}
+def test_the_comparison_reports_what_a_single_fit_achieves(full_size):
+    results = {row[:2]: row for row in full_size["comparison"].result().collect()}
     noise, informed = results["depthwise", 1], results["depthwise", 2]
     assert len(results) == 5 and informed.features == ["last_date", TELLING_FEATURE]
     assert noise.auc < 0.8 and informed.auc > 0.9
 
-    split = stratified_split(Inputs(spark, odd_dir).labelled)
-    scored = experiments.holdout_scores(split, PRESETS["depthwise"], informed.features).toPandas()
+    scored = full_size["single"].result().toPandas()
     negatives, positives = (
         rows.score.to_numpy() for _, rows in scored[scored.split == "validation"].groupby("label")
     )

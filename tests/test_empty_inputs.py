@@ -24,14 +24,19 @@ ROWS_FROM_EMPTY_TABLES = {
     pooled.pooled_profile_snapshots: 0,
     pooled.refresh_pooled_profile: 0,
     one_class.detect_one_class: 0,
+    one_class.one_class_sensitivity: 0,
     one_class.standardize_profiles: 0,
     evaluation.baseline_prefix_sweep: 0,
     evaluation.class_balance: 3,
     evaluation.feature_auc: 31,
+    evaluation.feature_correlations: 465,
     evaluation.threshold_metrics: 90,
     boosting.compare_models: 0,
     boosting.ledger_to_submission: 0,
+    boosting.explain_predictions: 0,
+    boosting.walk_forward_backtest: 0,
     streams.stream_account_flows: 0,
+    network.alert_hop_distance: 0,
     network.transfer_components: 0,
     estimates.approx_hub_accounts: 0,
 }

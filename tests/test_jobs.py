@@ -4,18 +4,28 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.ml.classification import GBTClassifier
 
 from mulescope import cli, schemas
-from mulescope.jobs import loading, one_class, prediction, profiles, selection, submission
-from mulescope.models import experiments
-from mulescope.models.boosted_trees import BoostingSettings
-from mulescope.models.boosting import Booster
+from mulescope.jobs import (
+    backtest,
+    loading,
+    one_class,
+    prediction,
+    profiles,
+    selection,
+    submission,
+    training_set,
+)
+from mulescope.models.boosting import CONCURRENT_FITS_SETTING, Booster, BoostingSettings
 from mulescope.queries import directional_sql, ledger_sql, pooled_sql
 from mulescope.sources import ledger_store
 from mulescope.sources.store import Store
 from tests.compare import assert_matches_sql, assert_same_rows, sql_result
 from tests.tables import (
     COLUMNS,
+    HEADER,
     TELLING_FEATURE,
     odd_tables,
     read_csv_folder,
@@ -26,8 +36,8 @@ from tests.tables import (
 
 # The jobs' own sizes of model are tested with the models; small ones do for the plumbing.
 SMALL_MODELS = {
-    "depthwise": BoostingSettings(trees=3, learning_rate=0.5, max_depth=2, max_leaves=4),
-    "leaf_capped": BoostingSettings(trees=2, learning_rate=0.5, max_depth=2, max_leaves=3),
+    "depthwise": BoostingSettings(trees=3, learning_rate=0.5, max_depth=2),
+    "leaf_capped": BoostingSettings(trees=2, learning_rate=0.5, max_depth=2),
 }
 
 
@@ -52,7 +62,13 @@ def assert_submitted(rows: list, folder: Path) -> None:
     assert rows and sorted(written) == sorted((row.acct, str(row.label)) for row in rows)
 
 
-def test_the_training_set_from_csv_files_on_the_command_line(spark, csv_dir, odd_dir, out, capsys):
+def test_the_training_set_from_csv_files_on_the_command_line(spark, csv_dir, tmp_path, out, capsys):
+    # In CSV input an empty text is null, whether or not it is quoted.
+    tables = {
+        name: [[None if cell == "" else cell for cell in row] for row in rows]
+        for name, rows in odd_tables().items()
+    }
+    odd_dir = write_tables(tmp_path / "expected", **tables)
     for options in (["--corrected"], []):
         cli.main(["build-training-set", str(csv_dir), str(out), *options])
         report = json.loads(capsys.readouterr().out)
@@ -68,6 +84,36 @@ def test_the_training_set_from_csv_files_on_the_command_line(spark, csv_dir, odd
     assert list(report.values()) == [summary[0], *summary[3:8]]
 
 
+# These lines are damaged on purpose.
+@pytest.mark.parametrize(
+    "line", ["a,01,b,01,1,200,5,10:00:00,UNK", '"a,01,c,01,7,5,10:00:00,UNK', "a,01,b"]
+)
+@pytest.mark.parametrize("job", [training_set.run, one_class.run])
+def test_a_broken_ledger_line_fails_the_job(spark, csv_dir, out, job, line):
+    with (csv_dir / "acct_transaction.csv").open("a") as ledger:
+        print(line, file=ledger)
+    with pytest.raises(PySparkException, match=f"broken quoting or not 8 fields: {line}"):
+        job(spark, str(csv_dir), str(out))
+
+
+def test_quoted_empty_fields_are_neither_accounts_nor_channels(spark, csv_dir, out):
+    lines = [f'"","01","{account}","01","7","5","10:00:00",""' for account in ("a7", "a8")]
+    (csv_dir / "acct_transaction.csv").write_text("\n".join([HEADER, *lines]))
+    train = training_set.run(spark, str(csv_dir), str(out)).rows
+    assert sorted(train.select("account", "unique_senders").collect()) == [("a7", 0), ("a8", 0)]
+    one_class.run(spark, str(csv_dir), str(out))
+    written = read_csv_folder(out / one_class.PROFILES / "cohort=alert")
+    counts = [(row["unique_counterparty_count"], row["channel_diversity"]) for row in written]
+    assert counts == [("0", "0")] * 2
+
+
+def test_the_forest_is_set_up_on_the_command_line(spark, odd_dir, out, capsys):
+    options = ["--levels", "5", "50", "--trees", "3", "--seed", "7"]
+    cli.main(["detect-one-class", odd_dir, str(out), *options])
+    assert [row["level"] for row in json.loads(capsys.readouterr().out)["levels"]] == ["05", "50"]
+    assert Store(spark, str(out / one_class.MODEL)).read("forest").where("node_id = 1").count() == 3
+
+
 def test_the_command_line_names_a_missing_file(spark, tmp_path, out):
     with pytest.raises(SystemExit, match="not found: .*acct_transaction.csv"):
         cli.main(["build-training-set", str(tmp_path), str(out)])
@@ -120,7 +166,7 @@ def test_tuning_saves_the_best_trial(spark, odd_dir, out):
     saved = Store(spark, str(out / prediction.MODEL))
     booster = Booster.load(saved)
     assert (booster.features, saved.note("threshold")) == (best.features, best.best_threshold)
-    assert booster.trees.value.shape == (best.trees, best.max_leaves)
+    assert (booster.model.getNumTrees, booster.model.getMaxDepth()) == (best.trees, best.max_depth)
 
 
 def test_every_listed_account_gets_a_prediction(spark, tmp_path, out):
@@ -133,27 +179,40 @@ def test_every_listed_account_gets_a_prediction(spark, tmp_path, out):
     assert labels == [("ghost", False, False, 0), ("lark", True, True, 0), ("owl", True, True, 1)]
     assert_submitted(rows, out / prediction.SUBMISSION)
 
+    reasons = prediction.explain(spark, data_dir, str(out)).rows.collect()
+    assert {(row.acct, row.score) for row in reasons} == {(row.acct, row.score) for row in rows[1:]}
+    [main] = [row for row in reasons if (row.acct, row.rank) == ("owl", 1)]
+    assert len(reasons) == 6 and main.feature == TELLING_FEATURE and main.effect > 0.5
+
 
 def test_a_workflow_stopped_three_times_ends_like_an_unbroken_one(
-    spark, samples, tmp_path, out, stop_before_commit, monkeypatch
+    spark, samples, tmp_path, out, stop_before_commit, monkeypatch, configure
 ):
     def run(folder: Path) -> list:
         outcome = submission.run(spark, str(samples / "sf0.01"), str(folder), SMALL_MODELS)
         return sorted(outcome.rows.collect())
 
-    unbroken = run(tmp_path / "unbroken")
-    swept, sweep = [], experiments.sweep_prefixes
+    fitted, stop_after, fit = [], [], GBTClassifier.fit
 
-    def noted_sweep(split, rankings, presets):
-        swept.extend(rankings)
-        return sweep(split, rankings, presets)
+    def counted_fit(classifier, rows):
+        if len(fitted) in stop_after:
+            raise InterruptedError("stopped between two fits")
+        fitted.append(classifier)
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", counted_fit)
+    unbroken = run(tmp_path / "unbroken")
+    all_fits, last_version = len(fitted), Store(spark, f"{tmp_path}/unbroken/stages").version
 
-    monkeypatch.setattr(experiments, "sweep_prefixes", noted_sweep)
-    for version in (2, 4, 6):
-        with stop_before_commit(out / submission.STAGES, version):
+    configure(CONCURRENT_FITS_SETTING, "1")
+    for finished_fits in (1, 5):
+        stop_after[:] = [all_fits + finished_fits]
+        with pytest.raises(InterruptedError):
             run(out)
-    assert run(out) == unbroken
-    assert swept == ["depthwise", "leaf_capped", "leaf_capped"]
+    stop_after.clear()
+    with stop_before_commit(out / submission.STAGES, last_version):
+        run(out)
+    assert run(out) == unbroken and len(fitted) == 2 * all_fits
 
     assert all(row.label == (row.score >= row.threshold) for row in unbroken)
     assert_submitted(unbroken, out / prediction.SUBMISSION)
@@ -161,6 +220,50 @@ def test_a_workflow_stopped_three_times_ends_like_an_unbroken_one(
         submission.run(spark, str(samples / "sf0.001"), str(out), SMALL_MODELS)
 
 
+@pytest.mark.parametrize(
+    ("depths", "swept"),
+    [
+        ((1, 0), {"depthwise": '["night_txn_ratio"]'}),
+        ((0, 0), dict.fromkeys(schemas.MODELS, '["avg_daily_inflow"]')),
+    ],
+)
+def test_a_model_without_a_split_drops_out_unless_both_would(spark, tmp_path, out, depths, swept):
+    ledger = [transfer(f"a{n}", None, time="23:0:0" if n < 5 else "9:0:0") for n in range(20)]
+    alerts = [(n, f"a{n}", 9) for n in range(5)]
+    data_dir = write_tables(tmp_path / "in", acct_transaction=ledger, acct_alert=alerts)
+    presets = {model: BoostingSettings(1, 0.1, d) for model, d in zip(schemas.MODELS, depths)}
+    submission.run(spark, data_dir, str(out), presets)
+    assert swept == {
+        model: row["features"]
+        for model in schemas.MODELS
+        for row in read_csv_folder(out / selection.RESULTS / f"model={model}")
+    }
+
+
+def test_the_backtest_knows_nothing_from_a_cutoff_on(spark, tmp_path, out):
+    def run(name: str, more_transfers: list, more_alerts: list):
+        mules = {f"mule{n}": 10 + 30 * (n % 3) for n in range(9)}
+        ledger = [transfer(mule, None, day=day, time="23:0:0") for mule, day in mules.items()]
+        ledger += [transfer(f"shop{n}", None, day=5) for n in range(10)] + more_transfers
+        alerts = [(mule, day + 30) for mule, day in mules.items()] + [("mule0", 99), *more_alerts]
+        numbered = [(row_no, *alert) for row_no, alert in enumerate(alerts)]
+        folder = write_tables(tmp_path / name, acct_transaction=ledger, acct_alert=numbered)
+        settings = SMALL_MODELS["depthwise"]
+        rows, report = backtest.walk_forward(spark, folder, str(out), settings=settings)
+        return {row[:2]: row for row in rows.collect()}, report["cutoffs"]
+
+    rows, report = run("plain", [], [])
+    sizes = {(row.cutoff_date, row.train_rows, row.train_positives) for row in rows.values()}
+    assert sizes == {(61, 13, 3), (91, 26, 6), (121, 39, 9)} and len(rows) == 13 + 13 + 10
+    assert all((row.score > 0.5) == row.label == ("mule" in row.account) for row in rows.values())
+    assert [(c["auc"], len(c["sweep"])) for c in report] == [(1, 18), (1, 18), (None, 18)]
+    assert len(read_csv_folder(out / backtest.METRICS)) == 3 * 18
+
+    later, _ = run("later", [transfer("shop1", "shop2", day=61)], [("shop3", 61)])
+    assert later[61, "shop3"].label == 1 and (91, "shop3") not in later
+    assert all(later[key].score == row.score for key, row in rows.items() if key[0] == 61)
+
+
 def test_files_are_loaded_once_whatever_their_grouping_and_despite_a_stop(
     spark, odd_dir, tmp_path, out, stop_before_commit
 ):
@@ -182,17 +285,29 @@ def test_files_are_loaded_once_whatever_their_grouping_and_despite_a_stop(
     assert_same_rows(store.read(ledger_store.REJECTED_LINES), quarantine)
 
 
+@pytest.mark.parametrize(
+    ("refresh", "before", "after"),
+    [
+        (profiles.refresh_pooled, pooled_sql.POOLED_PROFILE, pooled_sql.REFRESH_POOLED_PROFILE),
+        (
+            profiles.refresh_directional,
+            directional_sql.DIRECTIONAL_PROFILE,
+            directional_sql.REFRESH_DIRECTIONAL_PROFILE,
+        ),
+    ],
+    ids=["pooled", "directional"],
+)
 def test_a_stopped_refresh_leaves_the_old_table_and_a_repeated_one_changes_nothing(
-    spark, odd_dir, out, stop_before_commit
+    spark, odd_dir, out, stop_before_commit, refresh, before, after
 ):
     with stop_before_commit(out, 2):
-        profiles.refresh_pooled(spark, odd_dir, str(out))
-    stored = Store(spark, str(out)).read(profiles.PROFILES).withColumnRenamed("account", "acct")
-    assert_matches_sql(stored.drop("change", "version"), pooled_sql.POOLED_PROFILE, odd_dir)
+        refresh(spark, odd_dir, str(out))
+    stored = Store(spark, str(out)).read(profiles.PROFILES)
+    assert_same_rows(stored.drop("change", "version"), sql_result(before, odd_dir)[1])
     for changed in (True, False):
-        table, report = profiles.refresh_pooled(spark, odd_dir, str(out))
+        table, report = refresh(spark, odd_dir, str(out))
         assert report == {"version": 2, "changed": changed}
-        assert_matches_sql(table, pooled_sql.REFRESH_POOLED_PROFILE, odd_dir)
+        assert_matches_sql(table, after, odd_dir)
 
 
 def test_redoing_snapshots_replaces_only_their_rows(spark, tmp_path, out):

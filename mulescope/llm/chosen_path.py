@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 
 from mulescope.llm.text_arrays import Ragged, mix
 from mulescope.plans.scratch import materialize_measured
+from mulescope.plans.sizes import sized_for
 
 EMBEDDING_SIZE = 128
+# Two different tokens agree in 16 bits too rarely to add candidates.
+TOKEN_TYPE = np.dtype("<u2")
 
 _MAX_RUNS = 1000
 _SETS_AT_ONCE = 1024
+# Splitting a row costs a task about as much as passing on this many.
+_COST_OF_SPLITTING = 4
 
 
 @dataclass(frozen=True)
@@ -93,13 +98,13 @@ def leaf_buckets(sets: DataFrame, settings: PathSettings) -> DataFrame:
         leaves.append(members.where("is_final").select("set_id", "bucket", "least_id"))
         if not unfinished:
             break
-        frontier = (
+        still_open = (
             members.where("NOT is_final")
             .groupBy("set_id")
             .agg(F.collect_list(F.struct("bucket", "size")).alias("open"))
             .selectExpr("set_id", "open.bucket AS buckets", "open.size AS sizes")
-            .join(sets, "set_id")
         )
+        frontier = sized_for(still_open.join(sets, "set_id"), unfinished * _COST_OF_SPLITTING)
     return reduce(DataFrame.unionByName, leaves)
 
 
@@ -124,10 +129,10 @@ def _split(frontier: DataFrame, settings: PathSettings) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _SETS_AT_ONCE):
                 sets = batch.slice(start, _SETS_AT_ONCE)
-                tokens = Ragged.of_binary(sets["embedding"], "<u4").values.reshape(len(sets), -1)
+                tokens = Ragged.of_binary(sets["embedding"], TOKEN_TYPE).values
                 rows = pc.list_parent_indices(sets["buckets"]).to_numpy()
                 parents = sets["buckets"].flatten().to_numpy().view(np.uint64)
-                origins, buckets = descend(tokens, rows, parents, settings)
+                origins, buckets = descend(tokens.reshape(len(sets), -1), rows, parents, settings)
                 yield pa.record_batch(
                     {
                         "set_id": sets["set_id"].take(rows[origins]),

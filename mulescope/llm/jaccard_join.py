@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mulescope.llm.chosen_path import EMBEDDING_SIZE, PathSettings, leaf_buckets
+from mulescope.llm.chosen_path import EMBEDDING_SIZE, TOKEN_TYPE, PathSettings, leaf_buckets
 from mulescope.llm.tasks import map_texts, run_bounds, text_portions, whole_groups
 from mulescope.llm.text_arrays import (
     Ragged,
@@ -28,8 +28,9 @@ from mulescope.llm.text_arrays import (
     shingles,
 )
 from mulescope.plans.components import component_roots
-from mulescope.plans.scratch import materialize
-from mulescope.plans.skew import lookup_join
+from mulescope.plans.scratch import materialize, materialize_counted
+from mulescope.plans.sizes import sized_for
+from mulescope.plans.skew import KeyedRows, lookup_join
 
 SHINGLE_WORDS = 5
 TILE_SETS = 512
@@ -60,7 +61,7 @@ def similarity_classes(
         "bigint(doc_id) AS doc_id", "xxhash64(string(text)) AS text_hash", "string(text) AS text"
     )
     sketches = materialize(_sketch(texts, shingle_words, settings.seed))
-    sets = materialize(
+    sets, set_count = materialize_counted(
         sketches.where("size > 0")
         .groupBy("fingerprint")
         .agg(
@@ -70,13 +71,15 @@ def similarity_classes(
         .select("fingerprint", "copies", "first.*")
     )
     meetings = _meetings(leaf_buckets(sets, settings), sets, tile_sets)
-    compared = materialize(_compare(meetings, texts, shingle_words, settings.threshold))
+    compared, edges = materialize_counted(
+        _compare(meetings, texts, shingle_words, settings.threshold)
+    )
 
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
     described = (
         sets.join(links, "set_id", "left")
         .where("copies > 1 OR links > 0")
-        .join(_least_connected(compared), "set_id", "left")
+        .join(_least_connected(compared, edges), "set_id", "left")
         .selectExpr(
             "fingerprint",
             "coalesce(class_id, set_id) AS class_id",
@@ -84,7 +87,8 @@ def similarity_classes(
         )
     )
     fingerprints = sketches.select("doc_id", "fingerprint")
-    return lookup_join(fingerprints, materialize(described), "fingerprint", "left").selectExpr(
+    linked_sets = materialize(sized_for(described, set_count))
+    return lookup_join(fingerprints, linked_sets, "fingerprint", "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links"
     )
 
@@ -95,7 +99,8 @@ def _sketch(texts: DataFrame, shingle_words: int, seed: int) -> DataFrame:
     def measure(batch: pa.Array) -> list:
         sets = shingles(blank_separated_words(batch), shingle_words)
         sums = [sets.sums(values, np.uint64) for values in (sets.values, mix(sets.values))]
-        matrices = np.column_stack(sums), min_hashes(sets, EMBEDDING_SIZE, seed)
+        tokens = mix(min_hashes(sets, EMBEDDING_SIZE, seed).astype(np.uint64))
+        matrices = np.column_stack(sums), tokens.astype(TOKEN_TYPE)
         return [sets.lengths, *[matrix_rows(matrix).to_binary() for matrix in matrices]]
 
     sketch = "min(struct(text_hash, size, hex(sums) AS fingerprint, embedding)) AS sketch"
@@ -111,24 +116,22 @@ def _meetings(leaves: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
     """
     nearest = leaves.groupBy("set_id").agg(F.min("least_id").alias("neighbour"))
     onward = nearest.selectExpr("set_id AS neighbour", "neighbour AS home")
-    homed = materialize(
-        nearest.join(sets.select("set_id", "text_hash", "size", "copies"), "set_id").join(
-            onward, "neighbour"
-        )
-    )
+    described = nearest.join(sets.select("set_id", "text_hash", "size", "copies"), "set_id")
+    memberships = leaves.count()
+    homed = materialize(sized_for(described.join(onward, "neighbour"), memberships))
     load = F.sum(F.greatest("size", F.lit(_USUAL_SHINGLES))) / (tile_sets * _USUAL_SHINGLES)
     salts = homed.groupBy("home").agg(F.ceil(load).alias("salts"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("salts")))
-    tiled = materialize(
-        homed.join(salts, "home").select("set_id", "text_hash", "copies", tile.alias("tile"))
-    )
+    salted = homed.join(salts, "home").select("set_id", "text_hash", "copies", tile.alias("tile"))
+    tiled = materialize(sized_for(salted, memberships))
     tiles_by_bucket = (
         leaves.join(tiled, "set_id")
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
     )
     met = F.array_distinct(F.flatten(F.collect_set("tiles"))).alias("met")
-    return leaves.join(tiles_by_bucket, "bucket").groupBy("set_id").agg(met).join(tiled, "set_id")
+    by_set = leaves.join(tiles_by_bucket, "bucket").groupBy("set_id").agg(met)
+    return materialize(sized_for(by_set.join(tiled, "set_id"), memberships))
 
 
 def _compare(
@@ -160,8 +163,10 @@ def _compare(
             yield pa.record_batch({"set_id": ids, "links": links, "root": roots}).filter(links > 0)
 
     one_text_each = (
-        texts.withColumnRenamed("doc_id", "set_id")
-        .join(materialize(meetings), ["set_id", "text_hash"])
+        KeyedRows("set_id", texts.withColumnRenamed("doc_id", "set_id"))
+        .narrow(meetings)
+        .join(meetings, also_on=["text_hash"])
+        .rows()
         .dropDuplicates(["set_id", "text_hash"])
     )
     return (
@@ -210,9 +215,9 @@ def _roots(linked: np.ndarray) -> np.ndarray:
         roots = lowest[lowest]
 
 
-def _least_connected(forests: DataFrame) -> DataFrame:
+def _least_connected(forests: DataFrame, size: int) -> DataFrame:
     """Each linked ``set_id`` with the least id of its component as ``class_id``."""
     edges = forests.where("set_id != root").selectExpr("set_id AS node", "root AS neighbour")
-    members = materialize(component_roots(edges.distinct()))
+    members = materialize(component_roots(sized_for(edges.distinct(), size)))
     least = members.groupBy("root").agg(F.min("node").alias("class_id"))
     return lookup_join(members, least, "root").selectExpr("node AS set_id", "class_id")

@@ -68,7 +68,7 @@ class PathSettings:
         raise ValueError(f"a recall of {self.recall} needs over {_MAX_RUNS} runs")
 
 
-def leaf_buckets(sets: DataFrame, settings: PathSettings) -> DataFrame:
+def leaf_buckets(sets: DataFrame, set_count: int, settings: PathSettings) -> DataFrame:
     """Each ``set_id`` with each final ``bucket`` that it shares, and that bucket's ``least_id``.
 
     The input has ``set_id`` and ``embedding``. All runs advance together, several splits a pass.
@@ -104,7 +104,8 @@ def leaf_buckets(sets: DataFrame, settings: PathSettings) -> DataFrame:
             .agg(F.collect_list(F.struct("bucket", "size")).alias("open"))
             .selectExpr("set_id", "open.bucket AS buckets", "open.size AS sizes")
         )
-        frontier = sized_for(still_open.join(sets, "set_id"), unfinished * _COST_OF_SPLITTING)
+        work = set_count + unfinished * _COST_OF_SPLITTING
+        frontier = sized_for(still_open.join(sets, "set_id"), work)
     return reduce(DataFrame.unionByName, leaves)
 
 

@@ -70,7 +70,7 @@ def similarity_classes(
         )
         .select("fingerprint", "copies", "first.*")
     )
-    meetings = _meetings(leaf_buckets(sets, settings), sets, tile_sets)
+    meetings = _meetings(leaf_buckets(sets, set_count, settings), sets, set_count, tile_sets)
     compared, edges = materialize_counted(
         _compare(meetings, texts, shingle_words, settings.threshold)
     )
@@ -108,7 +108,7 @@ def _sketch(texts: DataFrame, shingle_words: int, seed: int) -> DataFrame:
     return measured.groupBy("doc_id").agg(F.expr(sketch)).select("doc_id", "sketch.*")
 
 
-def _meetings(leaves: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
+def _meetings(leaves: DataFrame, sets: DataFrame, set_count: int, tile_sets: int) -> DataFrame:
     """Per set in a shared bucket: its ``tile``, and the tiles that it has ``met`` in its buckets.
 
     A set's home is the least id among its neighbours' neighbours, which most of a group agree on.
@@ -118,7 +118,7 @@ def _meetings(leaves: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
     onward = nearest.selectExpr("set_id AS neighbour", "neighbour AS home")
     described = nearest.join(sets.select("set_id", "text_hash", "size", "copies"), "set_id")
     memberships = leaves.count()
-    homed = materialize(sized_for(described.join(onward, "neighbour"), memberships))
+    homed = materialize(sized_for(described.join(onward, "neighbour"), set_count + memberships))
     load = F.sum(F.greatest("size", F.lit(_USUAL_SHINGLES))) / (tile_sets * _USUAL_SHINGLES)
     salts = homed.groupBy("home").agg(F.ceil(load).alias("salts"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("salts")))

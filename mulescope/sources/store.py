@@ -227,7 +227,8 @@ def _newest(rows: DataFrame, entry: dict) -> DataFrame:
     if len(entry["segments"]) == 1:
         return rows
     newest_first = Window.partitionBy(*entry["keys"]).orderBy(F.desc("segment"))
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    aged = rows.withColumn("_age", F.row_number().over(newest_first))
+    return aged.where("_age = 1").drop("_age")
 
 
 def _part(entry: dict, segments: slice) -> dict:

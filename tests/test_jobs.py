@@ -210,6 +210,7 @@ def test_a_workflow_stopped_three_times_ends_like_an_unbroken_one(
         with pytest.raises(InterruptedError):
             run(out)
     stop_after.clear()
+    configure(CONCURRENT_FITS_SETTING, "8")
     with stop_before_commit(out / submission.STAGES, last_version):
         run(out)
     assert run(out) == unbroken and len(fitted) == 2 * all_fits

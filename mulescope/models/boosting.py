@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from mulescope.errors import NotEnoughData
 from mulescope.functions.numbers import double_literal, zero_filled
 from mulescope.operators.splits import SEED, ClassCounts
-from mulescope.plans.scratch import allow_checkpoints
+from mulescope.plans.scratch import allow_checkpoints, checkpointed
 from mulescope.schemas import DEPTHWISE, LEAF_CAPPED
 from mulescope.sources.store import Store, Transaction
 
@@ -129,7 +129,9 @@ def fit_boosters[Result](
     def run(position: int, fit: Fit, training: DataFrame) -> Result:
         started = time.perf_counter()
         rows = training.select("label", "_weight", _vector(fit.features).alias("_vector"))
-        model = fit.settings.classifier().fit(rows)
+        # Without a checkpoint, the rows' whole plan would be shipped with each of the fit's jobs.
+        with checkpointed(rows) as stored:
+            model = fit.settings.classifier().fit(stored)
         seconds = time.perf_counter() - started
         _log.info("fitted model %d of %d in %.0f s", position + 1, len(fits), seconds)
         return then(position, Booster(list(fit.features), model, seconds))

@@ -54,8 +54,23 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once into the shared folder with their partitions as they are.
+
+    The files are removed on leaving the block. Call ``allow_checkpoints`` first.
+    """
+    stored = rows.checkpoint()
+    path = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        file_system, location = files.locate(rows.sparkSession, path)
+        file_system.delete(location, True)
+
+
 def allow_checkpoints(spark: SparkSession) -> None:
-    """Let Spark ML cut its lineage in the shared folder; it removes those files by itself."""
+    """Have Spark write its checkpoints to the shared folder."""
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)

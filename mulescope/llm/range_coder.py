@@ -6,8 +6,8 @@ After the ids ``a b``, the id ``x`` gets the probability
 
 ``P0`` is the share of ``x`` among all ids so far, and ``d`` is one more than the number of ids seen
 just once after ``b``. The weight ``w`` depends on how often in a row the guess for "a b" has been
-right, and is learnt by online expectation maximisation. The model starts empty in every block and
-uses whole numbers only, so the decoder rebuilds it exactly.
+right, and is learnt by online expectation maximisation. The model starts empty in every block, and
+no rounding in it depends on the machine, so the decoder rebuilds it exactly.
 
 A block is cut into *lanes* of consecutive ids. Each lane has a range coder of its own, and all
 advance together under the one model, so that each step is a handful of array operations.
@@ -32,7 +32,9 @@ _LANE_IDS = 1024
 _RECOUNT_STEPS = (0, 2, 8, 32, 128, 384)
 _WEIGHT_BITS = 12
 _MAX_WEIGHT = 2**_WEIGHT_BITS - 2**6
-_STREAKS = 8
+_STREAK_BITS = 3
+_STREAKS = 2**_STREAK_BITS
+_STEPS_PER_LESSON = 16
 _WORD_BITS = 32
 _WORD_MASK = 2**_WORD_BITS - 1
 _FULL_RANGE = 2**63 - 1
@@ -52,11 +54,12 @@ def encode_block(ids: np.ndarray) -> bytes:
     model, coder = _Model(grid, bound), _Encoder(lanes)
     for step in range(steps):
         model.predict(step, coder.range)
-        pairs = model.pairs_ending_in(grid[step])
-        coder.narrow(*model.observe(pairs))
-        if len(new := np.flatnonzero(model.second_ids.take(pairs) == bound)):
-            coder.narrow(*model.order0_share(coder.range[new], grid[step, new]), new)
-    body = struct.pack(_HEADER, len(ids), bound, zlib.crc32(ids.astype("<u4"))) + coder.finish()
+        pairs, new = model.pairs_ending_in(grid[step])
+        coder.narrow(*model.observe(pairs, new))
+        if len(new):
+            coder.narrow(*model.order0_share(coder.range[new], grid[step][new]), new)
+    checksum = zlib.crc32(np.ascontiguousarray(ids, "<u4"))
+    body = struct.pack(_HEADER, len(ids), bound, checksum) + coder.finish()
     return struct.pack(_SEAL, _TAG, zlib.crc32(body)) + body
 
 
@@ -72,11 +75,12 @@ def decode_block(block: bytes) -> np.ndarray:
     for step in range(steps):
         model.predict(step, coder.range)
         pairs = model.pairs_at(coder.code)
-        coder.narrow(*model.observe(pairs))
         grid[step] = model.second_ids.take(pairs)
-        if len(new := np.flatnonzero(grid[step] == bound)):
-            grid[step, new] = model.order0_ids_at(coder.range[new], coder.code[new])
-            coder.narrow(*model.order0_share(coder.range[new], grid[step, new]), new)
+        new = (grid[step] == bound).nonzero()[0]
+        coder.narrow(*model.observe(pairs, new))
+        if len(new):
+            grid[step][new] = found = model.order0_ids_at(coder.range[new], coder.code[new])
+            coder.narrow(*model.order0_share(coder.range[new], found), new)
     ids = grid.T.ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the checksum of a block's ids does not match")
@@ -101,65 +105,71 @@ class _Model:
         self._key_type = np.uint32 if bound < 2**16 else np.uint64
         self._trials = np.full(_STREAKS, 8)
         self._credit = np.arange(_STREAKS) << _WEIGHT_BITS
+        self._weights = self._credit // self._trials
 
     def predict(self, step: int, ranges: np.ndarray) -> None:
         """Mix the three orders for this step, from the earlier rows of the grid alone."""
         if step in _RECOUNT_STEPS:
             self._recount(self._grid[:step])
+        self._learns = step < _STEPS_PER_LESSON or step % _STEPS_PER_LESSON == 1
         self._context = self._grid[step - 1] if step else np.zeros_like(self._grid[0])
-        self._base = self._first_slots.take(self._context)
-        memory = self._order2.take(self._last_pairs)
-        self._guess, self._streak = memory // _STREAKS, memory & (_STREAKS - 1)
-        weights = np.minimum(self._credit // self._trials + 1, _MAX_WEIGHT)
-        self._bonus = (ranges >> _WEIGHT_BITS) * weights.take(self._streak)
-        self._unit = (ranges - self._bonus) // self._slot_totals.take(self._context)
-
-    def pairs_ending_in(self, ids: np.ndarray) -> np.ndarray:
-        """For the encoder: the pair that codes each lane's next id."""
+        memory = self._order2.take(self._last_pairs).astype(np.int64)
+        self._guess, self._streak = memory >> _STREAK_BITS, memory & (_STREAKS - 1)
+        self._bonus = (ranges >> _WEIGHT_BITS) * self._weights.take(self._streak)
+        shared = (ranges - self._bonus).astype(np.float64)
+        self._unit = (shared * self._slot_shares.take(self._context)).astype(np.int64)
+
+    def pairs_ending_in(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the encoder: the pair that codes each lane's next id, and the lanes that escape."""
         if self._by_hash is None:
             self._by_hash = np.zeros(1 << (4 * len(self._keys)).bit_length(), np.int32)
-            for chosen in (self._widths > 0, self._widths > 8):
-                self._by_hash[self._hash(self._keys[chosen])] = np.flatnonzero(chosen)
+            for least_width in (1, 4, 32):
+                chosen = np.flatnonzero((self._widths >= least_width) & self._is_seen)
+                self._by_hash[self._hash(self._keys[chosen])] = chosen
         keys = self._key(self._context, ids)
         pairs = self._by_hash.take(self._hash(keys)).astype(np.int64)
-        missed = np.flatnonzero(self._keys.take(pairs) != keys)
-        found = np.searchsorted(self._keys, keys[missed])
-        escapes = self._escapes[self._context[missed]]
-        pairs[missed] = np.where(self._keys[found] == keys[missed], found, escapes)
-        return pairs
+        missed = (self._keys.take(pairs) != keys).nonzero()[0]
+        found = self._keys.searchsorted(keys[missed])
+        pairs[missed] = found
+        new = missed[self._keys[found] != keys[missed]]
+        pairs[new] = self._escapes.take(self._context[new])
+        return pairs, new
 
     def pairs_at(self, codes: np.ndarray) -> np.ndarray:
         """For the decoder: the pair in whose share each lane's code lies."""
         if self._by_slot is None:
             self._by_slot = np.repeat(np.arange(len(self._keys), dtype=np.int32), self._widths)
-        slots_before_guess = self._starts.take(self._guess) - self._base
-        np.clip(slots_before_guess, 0, self._slot_totals.take(self._context), slots_before_guess)
-        without_bonus = np.clip(slots_before_guess * self._unit, codes - self._bonus, codes)
-        return self._by_slot.take(self._base + without_bonus // self._unit).astype(np.int64)
+        before_guess = (self._spans.take(self._guess) >> _WORD_BITS) * self._unit
+        without_bonus = np.minimum(np.maximum(before_guess, codes - self._bonus), codes)
+        slots = without_bonus.view(np.uint64) // self._unit.view(np.uint64)
+        places = self._first_slots.take(self._context) + slots.view(np.int64)
+        return self._by_slot.take(places).astype(np.int64)
 
-    def observe(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def observe(self, pairs: np.ndarray, escaping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the pairs that came, and return the start and width of their shares."""
-        right = self._guess == pairs
-        starts = (self._starts.take(pairs) - self._base) * self._unit
-        starts += self._bonus * (self._guess < pairs)
-        widths = self._widths.take(pairs) * self._unit
-        hits = np.flatnonzero(right)
+        spans = self._spans.take(pairs)
+        starts = (spans >> _WORD_BITS) * self._unit + self._bonus * (self._guess < pairs)
+        widths = (spans & _WORD_MASK) * self._unit
+        hits = (self._guess == pairs).nonzero()[0]
         bonus, streaks = self._bonus[hits], self._streak[hits]
         widths[hits] += bonus
 
-        owed_to_guess = bonus // ((widths[hits] >> _WEIGHT_BITS) + 1)
-        np.add.at(self._credit, streaks, owed_to_guess)
-        self._trials += np.bincount(self._streak, minlength=_STREAKS)
-        memory = pairs * _STREAKS + 1
+        if self._learns:
+            np.add.at(self._credit, streaks, bonus // ((widths[hits] >> _WEIGHT_BITS) + 1))
+            self._trials += np.bincount(self._streak, minlength=_STREAKS)
+            self._weights = np.minimum(self._credit // self._trials + 1, _MAX_WEIGHT)
+        memory = pairs.astype(np.int32) * _STREAKS + 1
         memory[hits] += np.minimum(streaks, _STREAKS - 2)
         self._order2[self._last_pairs] = memory
+        # After an escape there is no pair to look back to: pair 0 stands in, and never guesses.
         self._last_pairs = pairs
+        self._last_pairs[escaping] = self._order2[0] = 0
         return starts, widths
 
     def order0_share(self, ranges: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of these ids' shares after an escape."""
         unit = ranges // self._below[-1]
-        return self._below[ids] * unit, (self._below[ids + 1] - self._below[ids]) * unit
+        return self._below.take(ids) * unit, self._order0.take(ids) * unit
 
     def order0_ids_at(self, ranges: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The ids in whose shares these codes lie after an escape."""
@@ -170,20 +180,24 @@ class _Model:
         keys = np.concatenate([self._key(seen[:-1], seen[1:]).ravel(), escapes])
         self._keys, widths = np.unique(keys, return_counts=True)
         self.second_ids = self._keys - self._keys // (self._bound + 1) * (self._bound + 1)
-        self._escapes = np.flatnonzero(self.second_ids == self._bound)
+        self._is_seen = self.second_ids < self._bound
+        self._escapes = np.flatnonzero(~self._is_seen)
         firsts = np.concatenate([[0], self._escapes[:-1] + 1])
+        sizes = self._escapes + 1 - firsts
 
-        order0 = np.append(np.add.reduceat(widths, firsts), 0)
+        self._order0 = order0 = np.append(np.add.reduceat(widths, firsts), 0)
         self._below = np.cumsum(order0) - order0
         novelty = np.add.reduceat(widths == 1, firsts, dtype=np.int64)
-        blended = np.repeat(novelty, self._escapes - firsts + 1) * order0[self.second_ids]
+        blended = np.repeat(novelty, sizes) * order0.take(self.second_ids)
         blended //= self._below[-1]
         widths += blended
         widths[self._escapes] = np.maximum(novelty - np.add.reduceat(blended, firsts), 1)
 
         starts = np.cumsum(widths) - widths
-        self._starts, self._widths = starts.astype(np.int32), widths.astype(np.int32)
-        self._first_slots, self._slot_totals = starts[firsts], np.add.reduceat(widths, firsts)
+        self._widths, self._first_slots = widths, starts[firsts]
+        self._spans = (starts - np.repeat(self._first_slots, sizes)) << _WORD_BITS | widths
+        # A shade below the true share, so that rounding never hands out more than the range.
+        self._slot_shares = (1 - 2**-48) / np.add.reduceat(widths, firsts)
         # Per pair: the pair that followed it last, and how often in a row it has done so.
         self._order2 = np.zeros(len(widths), np.int32)
         self._last_pairs = np.zeros(seen.shape[1], np.int64)
@@ -211,7 +225,7 @@ class _Encoder:
         """Keep only these shares of the ranges, and widen by one word those that get too small."""
         self._low[lanes] += starts
         self.range[lanes] = widths
-        tight = np.flatnonzero(self.range < _LEAST_RANGE)
+        tight = (self.range < _LEAST_RANGE).nonzero()[0]
         self._terms.append((tight, self._place[tight], self._low[tight]))
         self._low[tight] = 0
         self._place[tight] += 1
@@ -248,7 +262,7 @@ class _Decoder:
         """Keep only these shares of the ranges, and read a word for those that get too small."""
         self.code[lanes] -= starts
         self.range[lanes] = widths
-        tight = np.flatnonzero(self.range < _LEAST_RANGE)
+        tight = (self.range < _LEAST_RANGE).nonzero()[0]
         places = self._next[tight]
         self.code[tight] = self.code[tight] << _WORD_BITS | self._words[places]
         self._next[tight] = places + 1

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mulescope.llm.tasks import long_task_count, shuffle_partitions
 from mulescope.llm.text_arrays import Ragged
-from mulescope.llm.tokenizing import Vocabulary
+from mulescope.llm.tokenizing import Vocabulary, portion_sized_batches
 from mulescope.plans.literals import small_table
 from mulescope.plans.scratch import materialize
 from mulescope.plans.sizes import use_all_cores
@@ -75,7 +75,8 @@ def pack_pieces(
     equal length take their slots in an order fixed by their ids and the session's number of
     shuffle partitions. Repeated pieces each get a slot, and no pieces give no rows.
     """
-    stored = materialize(pieces.select(*_PIECE_COLUMNS, *carry))
+    with portion_sized_batches(pieces.sparkSession):
+        stored = materialize(pieces.select(*_PIECE_COLUMNS, *carry))
     histogram = dict(stored.groupBy("length").count().take(capacity + 1))
     if not all(length and 0 < length <= capacity for length in histogram):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")

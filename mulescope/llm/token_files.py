@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mulescope.llm.range_coder import CorruptBlock, decode_block, encode_block
 from mulescope.llm.tasks import long_task_count
 from mulescope.llm.text_arrays import Ragged
-from mulescope.llm.tokenizing import Vocabulary
+from mulescope.llm.tokenizing import Vocabulary, portion_sized_batches
 from mulescope.plans.literals import arrow_schema
 
 BLOCK_IDS = 2**22
@@ -73,7 +73,9 @@ def write_token_files(
         .repartitionByRange(long_task_count(texts), *order)
         .sortWithinPartitions(*order)
     )
-    shards.mapInArrow(write_shard, SEGMENT_SCHEMA).write.options(**_PARQUET_OPTIONS).parquet(path)
+    segments = shards.mapInArrow(write_shard, SEGMENT_SCHEMA)
+    with portion_sized_batches(docs.sparkSession):
+        segments.write.options(**_PARQUET_OPTIONS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -1,25 +1,29 @@
 """Token ids of whole texts by the ``tokenizers`` library, which sees each word only once a task."""
 
 import os
-import string
+from array import array
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from mulescope.llm.tasks import text_portions
-from mulescope.llm.text_arrays import Ragged, byte_table
+from mulescope.llm.text_arrays import Ragged
 
 # Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 2**24
-_REMEMBERED_WORDS = 1_500_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PORTION_BYTES = 2**23
+_REMEMBERED_WORDS = 850_000
 _WORDS_PER_CALL = 64
 
 # A Unicode noncharacter, which keeps the words of one call apart.
@@ -32,6 +36,20 @@ _PROBE = (
 )
 
 
+@contextmanager
+def portion_sized_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark sends Python no more at once than a tokenizer takes in one portion.
+
+    A larger batch would only wait in buffers on both sides, next to the word cache.
+    """
+    usual = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, str(_PORTION_BYTES * 15 // 16))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, usual)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON definition, and the id that is put after every document."""
@@ -50,9 +68,14 @@ class Vocabulary:
         encoder = None
         for portion in text_portions(batches, _PORTION_BYTES):
             encoder = encoder or WordCache(self.definition)
-            ids = encoder.encode(portion["text"])
-            ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
-            yield portion, Ragged.of_lengths(ended, ids.lengths + 1)
+            yield portion, self._ended(encoder.encode(portion["text"]))
+        # The worker lives on for other tasks, and should not sit on the cache's memory.
+        del encoder
+        pa.default_memory_pool().release_unused()
+
+    def _ended(self, ids: Ragged) -> Ragged:
+        end = np.array(self.end_id, ID_TYPE).tobytes()
+        return Ragged.of_binary(pc.binary_join_element_wise(ids.to_binary(), end, b""), ID_TYPE)
 
 
 class WordCache:
@@ -66,39 +89,43 @@ class WordCache:
         self._definition = definition
         self._tokenizer = _unlimited(definition)
         self._tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
-        self._forget()
+        self._words = self._ids = pa.array([], pa.binary())
         expected = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._cuts_words = True
         self._cuts_words = self.encode(pa.array([_PROBE])).values.tolist() == expected
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without special tokens added; a null is the empty text."""
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 2 * _PORTION_BYTES:
-            self._forget()
-        characters = Ragged.of_binary(texts)
-        cuts = _word_cuts(characters) if self._cuts_words else characters.offsets
-        words = Ragged(characters.values, cuts).to_binary()
-
+        # The words that came first are mostly the frequent ones, so the latest are forgotten.
+        while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 2 * _PORTION_BYTES:
+            kept = len(self._words) * 7 // 8
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
         known = len(self._words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
+        numbered, first_words = self._number_words(texts)
         self._words = numbered.dictionary
         self._ids = pa.concat_arrays([self._ids, self._tokenize(self._words[known:]).to_binary()])
         ids = Ragged.of_binary(self._ids.take(numbered.indices[known:]), ID_TYPE)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, characters.offsets)])
+        return Ragged(ids.values, ids.offsets[first_words])
 
-    def _forget(self) -> None:
-        self._words = self._ids = pa.array([], pa.binary())
+    def _number_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The known words followed by the texts' words, and where each text starts among these."""
+        characters = Ragged.of_binary(texts)
+        cuts = _word_cuts(characters) if self._cuts_words else characters.offsets
+        words = pa.concat_arrays([self._words, Ragged(characters.values, cuts).to_binary()])
+        return words.dictionary_encode(), np.searchsorted(cuts, characters.offsets)
 
     def _tokenize(self, words: pa.Array) -> Ragged:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        words = words.cast(pa.string())
         if pc.any(pc.match_substring(words, _DIVIDER)).as_py():
+            texts = words.to_pylist()
             encodings = _unlimited(self._definition).encode_batch(texts, add_special_tokens=False)
             ids = np.array([token for encoding in encodings for token in encoding.ids], ID_TYPE)
             return Ragged.of_lengths(ids, np.array(list(map(len, encodings))))
-        joined = []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            line = _DIVIDER.join(texts[start : start + _WORDS_PER_CALL]) + _DIVIDER
-            joined += self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids
+        bounds = [*range(0, len(words), _WORDS_PER_CALL), len(words)]
+        calls = pa.ListArray.from_arrays(bounds, words)
+        joined, encode = array("I"), self._tokenizer.encode_batch_fast
+        for line in pc.binary_join(calls, _DIVIDER).to_pylist():
+            joined.fromlist(encode([line + _DIVIDER], add_special_tokens=False)[0].ids)
         ids = np.array(joined, ID_TYPE)
         divides = ids == self._tokenizer.token_to_id(_DIVIDER)
         return Ragged.of_lengths(ids[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1)
@@ -112,22 +139,23 @@ def _unlimited(definition: str) -> Tokenizer:
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
-    """Cut before white space that touches visible ASCII, and between a letter and a stop.
+    """Cut before white space that follows visible ASCII or precedes a letter, and before a stop.
 
-    A line break before visible ASCII also stands alone. Bytes beyond ASCII decide nothing, as they
-    may be white space or combine with their neighbours.
+    A line break before a letter also stands alone. Bytes beyond ASCII decide nothing, as they may
+    be white space or combine with their neighbours, and neither does a sign after white space, as
+    it may start a special token.
     """
     data = texts.values
-    visible = (data > ord(" ")) & (data <= ord("~"))
+    is_visible = data - ord("!") <= ord("~") - ord("!")
+    is_letter = (data | ord(" ")) - ord("a") <= ord("z") - ord("a")
     is_break = data == ord("\n")
     is_space = is_break | (data == ord(" "))
-    is_stop = np.logical_or.reduce([data == stop for stop in b".,;:!?"])
+    is_stop = reduce(np.logical_or, (data == stop for stop in b".,;:!?"))
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (visible[:-1] & is_space[1:]) | (is_break[:-1] & visible[1:])
-    stops = np.flatnonzero(is_stop[1:])
-    cut[stops[byte_table(string.ascii_letters)[data[stops]]] + 1] = True
+    cut[1:-1] = (is_visible[:-1] & is_space[1:]) | (is_letter[:-1] & is_stop[1:])
     # What follows the last byte of a text belongs to another text.
-    visible[texts.offsets[texts.offsets < len(data)]] = False
-    cut[:-2] |= is_space[:-1] & visible[1:]
+    is_letter[texts.offsets[texts.offsets < len(data)]] = False
+    cut[:-2] |= is_space[:-1] & is_letter[1:]
+    cut[1:-1] |= is_break[:-1] & is_letter[1:]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)

@@ -12,7 +12,7 @@ learnt from the corpus itself, by summing the languages that its texts alone poi
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -123,12 +123,12 @@ def identify_languages(
         F.array_position(F.lit(names), _lower_or_empty(declared)).alias("declared"),
         F.col("text").cast("string").alias("text"),
     )
-    no_vote = F.array_repeat(F.lit(0.0), len(names))
+    vote, no_vote = _softmax(F.col("scores")), F.array_repeat(F.lit(0.0), len(names))
     measure = partial(_likelihoods, model.log_ratios)
     evidence = materialize(
         map_texts(described, measure, "has_letters boolean, scores array<double>").withColumns(
             {
-                "votes": F.when(F.col("has_letters"), _softmax("scores")).otherwise(no_vote),
+                "votes": F.when(F.col("has_letters"), vote).otherwise(no_vote),
                 "domain": F.regexp_extract("host", _DOMAIN, 1),
                 "suffix": F.regexp_extract("host", r"\.([a-z][^.]*)$", 1),
             }
@@ -141,21 +141,24 @@ def identify_languages(
     surroundings = F.zip_with(
         _site_prior(names, corpus_shares, smoothing_rows), "markup", lambda a, b: F.log(a * b)
     )
-    fused = placed.join(F.broadcast(markup), "declared").withColumn(
-        "fused", F.zip_with("scores", surroundings, lambda a, b: a + b)
-    )
+    posteriors = _softmax(F.zip_with("scores", surroundings, lambda a, b: a + b))
 
-    def best(scores: str) -> Column:
+    def best(scores: Column) -> Column:
         position = F.array_position(scores, F.array_max(scores)).cast("int")
         return F.when(F.col("has_letters"), F.get(F.lit(names), position - 1)).otherwise(names[-1])
 
-    confidence = F.when(F.col("has_letters"), F.array_max(_softmax("fused"))).otherwise(0.0)
+    # As a generator's output the posteriors are computed once, however often a filter names them.
+    fused = placed.join(F.broadcast(markup), "declared").select(
+        "key", "has_letters", "scores", F.explode(F.array(posteriors)).alias("posteriors")
+    )
+    lang = best(F.col("posteriors"))
+    confidence = F.when(F.col("has_letters"), F.array_max("posteriors")).otherwise(0.0)
     return fused.select(
         "key.*",
-        best("fused").alias("lang"),
+        lang.alias("lang"),
         confidence.alias("confidence"),
-        best("scores").alias("text_lang"),
-        ((best("fused") != UNDETERMINED) & (confidence >= min_confidence)).alias("accepted"),
+        best(F.col("scores")).alias("text_lang"),
+        ((lang != UNDETERMINED) & (confidence >= min_confidence)).alias("accepted"),
     )
 
 
@@ -185,18 +188,24 @@ def _lower_or_empty(column: str | None) -> Column:
     return F.lit("") if column is None else F.coalesce(F.lower(F.trim(column)), F.lit(""))
 
 
-def _softmax(scores: str) -> Column:
-    odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
-    return _normalised(odds)
+def _softmax(scores: Column) -> Column:
+    def odds(known: Column) -> Column:
+        return _once(F.array_max(known), lambda top: F.transform(known, lambda x: F.exp(x - top)))
+
+    return _normalised(_once(scores, odds))
 
 
 def _normalised(masses: Column) -> Column:
-    return F.aggregate(
-        masses,
-        F.lit(0.0),
-        lambda total, mass: total + mass,
-        lambda total: F.transform(masses, lambda mass: mass / total),
-    )
+    def shares(known: Column) -> Column:
+        total = F.aggregate(known, F.lit(0.0), lambda so_far, mass: so_far + mass)
+        return _once(total, lambda whole: F.transform(known, lambda mass: mass / whole))
+
+    return _once(masses, shares)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once; inside lambdas Spark would repeat the work."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _learn_markup(evidence: DataFrame, width: int) -> tuple[np.ndarray, DataFrame]:

@@ -39,12 +39,16 @@ _LARGEST_FLOAT = double_literal(np.finfo(np.float32).max)
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size of a model. ``bins`` is the number of intervals that a feature is cut into."""
+    """The size of a model.
+
+    A leaf must hold ``min_leaf_share`` of all training weight, which keeps trees from fitting
+    single accounts. ``bins`` is the number of intervals that a feature is cut into.
+    """
 
     trees: int
     learning_rate: float
     max_depth: int
-    min_leaf_rows: int = 1
+    min_leaf_share: float = 0.0
     bins: int = 32
     seed: int = SEED
 
@@ -54,7 +58,7 @@ class BoostingSettings:
             maxIter=self.trees,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=self.min_leaf_share,
             maxBins=self.bins,
             seed=self.seed,
             featuresCol="_vector",
@@ -64,8 +68,8 @@ class BoostingSettings:
 
 # The two models that are compared. Spark ML limits a tree's leaves through its depth.
 PRESETS = {
-    DEPTHWISE: BoostingSettings(trees=200, learning_rate=0.1, max_depth=6),
-    LEAF_CAPPED: BoostingSettings(trees=300, learning_rate=0.05, max_depth=5),
+    DEPTHWISE: BoostingSettings(trees=200, learning_rate=0.1, max_depth=6, min_leaf_share=0.01),
+    LEAF_CAPPED: BoostingSettings(trees=300, learning_rate=0.05, max_depth=5, min_leaf_share=0.01),
 }
 
 

@@ -36,6 +36,8 @@ POINTS = {"account": "string", "label": "int", "x": "double", "y": "double"}
 QUICK = BoostingSettings(trees=12, learning_rate=0.3, max_depth=2)
 QUICK_MODELS = dict.fromkeys(PRESETS, QUICK)
 
+MULES, SHOPS = [f"mule{i}" for i in range(30)], [f"shop{i}" for i in range(120)]
+
 
 def brute_force_scores(values: np.ndarray, labels: np.ndarray, settings: BoostingSettings):
     """Gradient boosting that tries every value of every feature; returns scores and gains."""
@@ -173,7 +175,19 @@ def test_an_effect_is_the_fall_in_score_when_one_feature_is_typical(spark, point
 
 
 @pytest.fixture(scope="module")
-def full_size(spark, samples, odd_dir):
+def night_owls_dir(tmp_path_factory) -> str:
+    ledger = [transfer(mule, None, time="23:30:00") for mule in MULES]
+    ledger += [transfer(shop, None, time="11:30:00") for shop in SHOPS]
+    return write_tables(
+        tmp_path_factory.mktemp("owls"),
+        acct_transaction=ledger,
+        acct_alert=[(i, mule, None) for i, mule in enumerate(MULES[5:])],
+        acct_predict=[(account,) for account in [*MULES[:5], *SHOPS[:5], "ghost", None]],
+    )
+
+
+@pytest.fixture(scope="module")
+def full_size(spark, samples, odd_dir, night_owls_dir):
     """Runs with the models at their full sizes, side by side: each mostly waits for short jobs."""
     folder = str(samples / "sf0.1")
     inputs, odd_split = Inputs(spark, folder), stratified_split(Inputs(spark, odd_dir).labelled)
@@ -187,6 +201,7 @@ def full_size(spark, samples, odd_dir):
         "predictions": (queries.retrain_and_predict, spark, folder),
         "whole_rankings": (experiments.validate, stratified_split(inputs.labelled), whole_rankings),
         "comparison": (queries.compare_models, spark, odd_dir),
+        "workflow": (queries.ledger_to_submission, spark, night_owls_dir),
         "single": (
             experiments.holdout_scores,
             odd_split,
@@ -248,17 +263,8 @@ def test_the_comparison_reports_what_a_single_fit_achieves(full_size):
     assert (informed.best_threshold, informed.f1) == (grid.item(f1.argmax()), f1.max())
 
 
-def test_the_workflow_finds_unreported_accounts_that_behave_like_the_reported(spark, tmp_path):
-    mules, shops = [f"mule{i}" for i in range(30)], [f"shop{i}" for i in range(120)]
-    ledger = [transfer(mule, None, time="23:30:00") for mule in mules]
-    ledger += [transfer(shop, None, time="11:30:00") for shop in shops]
-    data_dir = write_tables(
-        tmp_path,
-        acct_transaction=ledger,
-        acct_alert=[(i, mule, None) for i, mule in enumerate(mules[5:])],
-        acct_predict=[(account,) for account in [*mules[:5], *shops[:5], "ghost", None]],
-    )
-    labels = queries.ledger_to_submission(spark, data_dir).collect()
-    assert {row.acct for row in labels if row.label == 1} == set(mules[:5])
-    assert {row.acct for row in labels if row.label == 0} == set(shops[:5])
+def test_the_workflow_finds_unreported_accounts_that_behave_like_the_reported(full_size):
+    labels = full_size["workflow"].result().collect()
+    assert {row.acct for row in labels if row.label == 1} == set(MULES[:5])
+    assert {row.acct for row in labels if row.label == 0} == set(SHOPS[:5])
     assert {(row.model, *row.features) for row in labels} == {("leaf_capped", "night_txn_ratio")}

@@ -3,7 +3,8 @@
 The state is two keyed tables. ``tallies`` has one row per profile, with its tallies by day, hour
 and channel, and its numbers of counterparties. ``partners`` has a row per profile and counterparty,
 and serves only to tell whether one is new. A batch looks up the rows that it touches in both, and
-writes only those: a transfer to a hub costs one of the hub's partners, not all of them.
+writes only those: a transfer to a hub costs one of the hub's partners, not all of them. New tallies
+are added to the stored ones within their row.
 """
 
 from dataclasses import replace
@@ -11,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mulescope.operators.tallies import COUNTERPARTY, PARTNER_COUNTS, Profile
+from mulescope.operators.tallies import COUNTERPARTY, PARTNER_COUNTS, Profile, is_facet, merged
 from mulescope.plans.scratch import materialize
 from mulescope.plans.skew import KeyedRows
 from mulescope.sources.store import Transaction
@@ -27,26 +28,35 @@ def add_legs(transaction: Transaction, profile: Profile, legs: KeyedRows) -> Dat
     """
     store, keys = transaction.store, list(profile.keys)
     fresh = materialize(legs.aggregate(profile.tally))
-    is_partner = F.col(COUNTERPARTY).isNotNull()
-    partners = _count_new_partners(transaction, fresh.where(is_partner), [*keys, COUNTERPARTY])
-    anonymous = partners.withColumn(COUNTERPARTY, F.lit(None).cast("string"))
-    tallies = fresh.where(~is_partner).unionByName(anonymous).withColumn("stored", F.lit(0))
-    if store.has(TALLIES):
-        old = store.lookup(TALLIES, fresh).selectExpr(*keys, "inline(tallies)", "1 AS stored")
-        tallies = tallies.unionByName(old)
-
+    fields = [name for name in fresh.columns if name not in keys]
     # With the counterparties folded into one, even a hub has one tally per day, hour and channel.
-    tally = F.struct(*[name for name in fresh.columns if name not in keys])
     state = (
-        profile.merge(tallies)
+        _fold_partners(transaction, fresh, keys)
         .groupBy(*keys)
-        .agg(F.expr("sum(stored) = 0 AS is_new"), F.collect_list(tally).alias("tallies"))
+        .agg(F.lit(True).alias("is_new"), F.collect_list(F.struct(*fields)).alias("tallies"))
     )
+    if store.has(TALLIES):
+        stored = store.lookup(TALLIES, fresh).selectExpr(*keys, "tallies AS stored")
+        state = state.join(stored, keys, "left").selectExpr(
+            *keys,
+            "stored IS NULL AS is_new",
+            f"if(stored IS NULL, tallies, {merged('stored', 'tallies', fields)}) AS tallies",
+        )
     transaction.upsert(TALLIES, state, keys)
     touched = transaction.last_written(TALLIES).selectExpr(*keys, "is_new", "inline(tallies)")
     return replace(profile, keys=[*keys, "is_new"]).describe(touched)
 
 
+def _fold_partners(transaction: Transaction, tallies: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace a profile's tallies by counterparty with one, which counts only the new ones."""
+    is_named, by_partner = F.col(COUNTERPARTY).isNotNull(), F.expr(is_facet(COUNTERPARTY))
+    partners = _count_new_partners(transaction, tallies.where(is_named), [*keys, COUNTERPARTY])
+    counts = [F.sum(name).alias(name) for name in ("out_legs", "in_legs", *PARTNER_COUNTS)]
+    unnamed = tallies.where(by_partner & ~is_named)
+    folded = partners.unionByName(unnamed).groupBy(*keys, "facet").agg(*counts)
+    return tallies.where(~by_partner).unionByName(folded, allowMissingColumns=True)
+
+
 def _count_new_partners(transaction: Transaction, tallies: DataFrame, keys: list[str]) -> DataFrame:
     """Store the counterparties, and make each tally count its own only where that is news."""
     if not transaction.store.has(PARTNERS):

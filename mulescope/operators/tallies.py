@@ -33,6 +33,11 @@ PARTNER_COUNTS = {
 AMOUNT_MEAN = "try_divide(sum(amount_sum), sum(amounts))"
 
 
+def is_facet(facet: str) -> str:
+    """Whether a tally is one of those by this facet."""
+    return f"facet = {FACETS.index(facet)}"
+
+
 def only(aggregate: str, condition: str) -> str:
     """The aggregate over just the rows that meet the condition."""
     return f"{aggregate} FILTER (WHERE {condition})"
@@ -40,7 +45,7 @@ def only(aggregate: str, condition: str) -> str:
 
 def total(legs: str, facet: str = DAY) -> str:
     """The number of the given legs; any one facet holds each leg exactly once."""
-    return only(f"sum({legs})", _is(facet))
+    return only(f"sum({legs})", is_facet(facet))
 
 
 def distinct(facet: str, legs: str) -> str:
@@ -85,6 +90,31 @@ def amount_std() -> str:
     return f"if(sum(amounts) > 1, sqrt({_squared_deviations()} / (sum(amounts) - 1)), NULL)"
 
 
+def merged(first: str, second: str, fields: Sequence[str]) -> str:
+    """Add up two arrays of one account's tallies, in which no leg or counterparty counts twice."""
+    labels = ("facet", *FACETS)
+    values = {name: f"a.{name}" if name in labels else _added(name) for name in fields}
+    both = ", ".join(f"'{name}', {value}" for name, value in values.items())
+    tally = f"if(a IS NULL OR b IS NULL, coalesce(a, b), named_struct({both}))"
+    slot = f"concat_ws(':', {', '.join(f'string(t.{name})' for name in labels)})"
+    maps = (f"map_from_arrays(transform({side}, t -> {slot}), {side})" for side in (first, second))
+    return f"map_values(map_zip_with({', '.join(maps)}, (slot, a, b) -> {tally}))"
+
+
+def _added(measure: str) -> str:
+    """A measure of the tallies ``a`` and ``b`` together."""
+    plain = f"coalesce(a.{measure} + b.{measure}, a.{measure}, b.{measure})"
+    smallest, largest = "least(a.amount_min, b.amount_min)", "greatest(a.amount_max, b.amount_max)"
+    gap = "try_divide(a.amount_sum, a.amounts) - try_divide(b.amount_sum, b.amounts)"
+    between = f"try_divide(pow({gap}, 2) * a.amounts * b.amounts, a.amounts + b.amounts)"
+    special = {
+        "amount_squares": f"if({smallest} = {largest}, 0D, {plain} + coalesce({between}, 0D))",
+        "amount_min": smallest,
+        "amount_max": largest,
+    }
+    return special.get(measure, plain)
+
+
 def _squared_deviations() -> str:
     """Pool the tallies' sums of squared deviations.
 
@@ -104,10 +134,6 @@ def _squared_deviations() -> str:
     return f"if(min(amount_min) = max(amount_max), 0D, sum(amount_squares) + {between})"
 
 
-def _is(facet: str) -> str:
-    return f"facet = {FACETS.index(facet)}"
-
-
 @dataclass(frozen=True)
 class Profile:
     """The definition of a table of features per account.
@@ -131,7 +157,7 @@ class Profile:
         """Count legs by key and by each value of each facet."""
         measures = {}
         for side, on_side in zip(SIDES, ("is_out", "NOT is_out"), strict=True):
-            daily = f"{_is(DAY)} AND {on_side}"
+            daily = f"{is_facet(DAY)} AND {on_side}"
             measures |= {
                 f"{side}_legs": only("count(*)", on_side),
                 f"{side}_amount": f"coalesce({only('sum(txn_amt)', daily)}, 0D)",
@@ -139,7 +165,7 @@ class Profile:
                 f"{side}_unknown": only("count(*)", f"{daily} AND is_unk = 1"),
             }
         count, amount, variance, smallest, largest = (
-            only(f"{function}({self.measured_amount})", _is(DAY))
+            only(f"{function}({self.measured_amount})", is_facet(DAY))
             for function in ("count", "sum", "var_pop", "min", "max")
         )
         measures |= {
@@ -150,7 +176,7 @@ class Profile:
             "amount_max": largest,
         }
         numbers = ", ".join(str(FACETS.index(facet)) for facet in self.facets)
-        values = {facet: f"if({_is(facet)}, {facet}, NULL)" for facet in self.facets}
+        values = {facet: f"if({is_facet(facet)}, {facet}, NULL)" for facet in self.facets}
         # Facets that are left out become nulls of the right type, so their columns are not read.
         values |= {facet: f"if(false, {facet}, NULL)" for facet in FACETS if facet not in values}
         return (
@@ -161,17 +187,6 @@ class Profile:
             .select("*", *named(PARTNER_COUNTS))
         )
 
-    def merge(self, tallies: DataFrame) -> DataFrame:
-        """Add up tallies of different legs, among which no counterparty is counted twice."""
-        groups = [*self.keys, "facet", *FACETS]
-        measures = {name: f"sum({name})" for name in tallies.columns if name not in groups}
-        measures |= {
-            "amount_squares": _squared_deviations(),
-            "amount_min": "min(amount_min)",
-            "amount_max": "max(amount_max)",
-        }
-        return tallies.groupBy(*groups).agg(*named(measures))
-
     def describe(self, tallies: DataFrame) -> DataFrame:
         """The features, from tallies that hold each key and facet value once."""
         statistics = tallies.groupBy(*self.keys).agg(*named(self.statistics))

@@ -3,7 +3,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from mulescope.operators import directional, incremental
+from mulescope.operators import directional, incremental, pooled
 from mulescope.operators.legs import legs_by_account
 from mulescope.schemas import LEDGER, LEDGER_TABLE
 from mulescope.sources import ledger_store
@@ -89,6 +89,26 @@ def test_profiles_stay_exact_when_the_tallies_are_compacted(spark, store, monkey
     assert_same_rows(store.read("profiles"), whole)
 
 
+@pytest.mark.parametrize(
+    "profile", [directional.definition(), pooled.definition(["account"])], ids=["sides", "pooled"]
+)
+def test_one_days_tallies_add_up_over_batches(spark, store, profile):
+    def payment(sender: str, amount: float | None, channel: str | None, day: int | None = 1):
+        return (*transfer(sender, None if channel is None else "shop", amount, day)[:-1], channel)
+
+    batches = [
+        [payment("near", 1e9 + 1, None), payment("same", 0.1, ""), payment("gaps", None, ":")],
+        [payment("near", 1e9 + 2, ""), payment("same", 0.1, ""), payment("gaps", 5.0, None, None)],
+        [payment("near", 1e9 + 6, ":"), payment("same", 0.1, None), payment("gaps", 7.0, ":")] * 2,
+    ]
+    for batch in batches:
+        legs = legs_by_account(frame(spark, LEDGER, batch))
+        with store.transaction() as transaction:
+            changed = incremental.add_legs(transaction, profile, legs)
+    ledger = frame(spark, LEDGER, [row for batch in batches for row in batch])
+    assert_same_rows(changed.drop("is_new"), profile.of(legs_by_account(ledger)))
+
+
 def test_small_upserts_are_merged_without_rewriting_a_large_segment(spark, store):
     def upsert(count: int, value: int) -> list[str]:
         with store.transaction() as transaction:

@@ -29,6 +29,7 @@ _SEAL, _SEAL_BYTES = "<4sI", 8
 _HEADER, _HEADER_BYTES = "<III", 12
 
 _LANE_IDS = 1024
+_STRIP_ROWS = 32
 _RECOUNT_STEPS = (0, 2, 8, 32, 128, 384)
 _WEIGHT_BITS = 12
 _MAX_WEIGHT = 2**_WEIGHT_BITS - 2**6
@@ -50,7 +51,7 @@ def encode_block(ids: np.ndarray) -> bytes:
     if not 0 < len(ids) <= MAX_BLOCK_IDS or (bound := int(ids.max()) + 1) > MAX_BLOCK_IDS:
         raise ValueError(f"a block holds from 1 to {MAX_BLOCK_IDS} ids below that number")
     steps, lanes = _shape(len(ids))
-    grid = np.ascontiguousarray(np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps).T)
+    grid = _transposed(np.pad(ids, (0, steps * lanes - len(ids))).reshape(lanes, steps))
     model, coder = _Model(grid, bound), _Encoder(lanes)
     for step in range(steps):
         model.predict(step, coder.range)
@@ -81,7 +82,7 @@ def decode_block(block: bytes) -> np.ndarray:
         if len(new):
             grid[step][new] = found = model.order0_ids_at(coder.range[new], coder.code[new])
             coder.narrow(*model.order0_share(coder.range[new], found), new)
-    ids = grid.T.ravel()[:count]
+    ids = _transposed(grid).ravel()[:count]
     if zlib.crc32(ids) != checksum:
         raise CorruptBlock("the checksum of a block's ids does not match")
     return ids
@@ -92,6 +93,14 @@ def _shape(count: int) -> tuple[int, int]:
     return -(-count // lanes), lanes
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """Copied in strips: the cells of a whole column would evict one another from the cache."""
+    turned = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), _STRIP_ROWS):
+        turned[:, start : start + _STRIP_ROWS] = matrix[start : start + _STRIP_ROWS].T
+    return turned
+
+
 class _Model:
     """Shares out each lane's range among the ids that may come next.
 
@@ -173,7 +182,9 @@ class _Model:
 
     def order0_ids_at(self, ranges: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The ids in whose shares these codes lie after an escape."""
-        return np.searchsorted(self._below, codes // (ranges // self._below[-1]), "right") - 1
+        if self._by_mass is None:
+            self._by_mass = np.repeat(np.arange(self._bound + 1, dtype=np.uint32), self._order0)
+        return self._by_mass.take(codes // (ranges // self._below[-1]))
 
     def _recount(self, seen: np.ndarray) -> None:
         escapes = self._key(np.arange(self._bound), self._bound)
@@ -201,7 +212,7 @@ class _Model:
         # Per pair: the pair that followed it last, and how often in a row it has done so.
         self._order2 = np.zeros(len(widths), np.int32)
         self._last_pairs = np.zeros(seen.shape[1], np.int64)
-        self._by_hash = self._by_slot = None
+        self._by_hash = self._by_slot = self._by_mass = None
 
     def _key(self, firsts: np.ndarray, seconds: np.ndarray | int) -> np.ndarray:
         return firsts.astype(self._key_type, copy=False) * (self._bound + 1) + seconds
@@ -240,9 +251,12 @@ class _Encoder:
         words = np.zeros(sizes.sum(), np.int64)
         words[places] = terms >> _WORD_BITS
         words[places + 1] += terms & _WORD_MASK
-        while (carries := words >> _WORD_BITS).any():
-            words &= _WORD_MASK
-            words[:-1] += carries[1:]
+        full = np.flatnonzero(words > _WORD_MASK)
+        while len(full):
+            carries = words[full] >> _WORD_BITS
+            words[full] &= _WORD_MASK
+            words[full - 1] += carries
+            full = full[words[full - 1] > _WORD_MASK] - 1
         return sizes.astype("<u2").tobytes() + words.astype("<u4").tobytes()
 
 

@@ -199,6 +199,8 @@ def full_size(spark, samples, odd_dir, night_owls_dir):
         "folds": (queries.cross_validate_booster, spark, folder),
         "importance": (queries.feature_importance, spark, folder),
         "predictions": (queries.retrain_and_predict, spark, folder),
+        "explanations": (queries.explain_predictions, spark, folder),
+        "backtest": (queries.walk_forward_backtest, spark, folder),
         "whole_rankings": (experiments.validate, stratified_split(inputs.labelled), whole_rankings),
         "comparison": (queries.compare_models, spark, odd_dir),
         "workflow": (queries.ledger_to_submission, spark, night_owls_dir),
@@ -240,6 +242,17 @@ def test_predictions_single_out_the_listed_accounts_that_were_reported(spark, sa
     assert auc_among_listed(full_size["predictions"].result(), inputs) > 0.7
 
 
+def test_a_high_score_has_a_leading_reason_that_matters(full_size):
+    reasons = full_size["explanations"].result().where("rank = 1 AND score >= 0.5")
+    assert reasons.selectExpr("avg(effect) AS effect").first().effect > 0.2
+
+
+def test_the_last_cutoff_of_the_backtest_foresees_the_next_reports(full_size):
+    last = full_size["backtest"].result().where("cutoff_date = 121")
+    assert last.where("label = 1").count() >= 25
+    assert roc_auc(last, []).first().auc > 0.7
+
+
 def test_the_workflow_does_so_too_even_with_small_models(spark, samples, tmp_path):
     inputs = Inputs(spark, str(samples / "sf0.1"))
     labels = submission.run(spark, inputs.folder, str(tmp_path), {"depthwise": QUICK}).rows

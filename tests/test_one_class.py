@@ -226,3 +226,10 @@ def test_sensitivity_compares_what_the_job_gives_with_each_forest(spark, odd_dir
             assert row[4:] == pytest.approx((*counts, own.score.corr(base.score)))
     written = read_csv_folder(tmp_path / sensitivity.SUBMISSIONS / "n_trees=3/seed=7/level=40")
     assert {row["acct"]: int(row["label"]) for row in written} == other.loc["40"].label.to_dict()
+
+
+def test_other_forests_score_much_like_the_baseline_but_not_the_same(spark, samples):
+    found = queries.one_class_sensitivity(spark, str(samples / "sf0.1")).collect()
+    correlations = {(row.n_trees, row.seed): row.correlation for row in found}
+    assert len(found) == 9 * 7 and correlations.pop((42, 100)) == pytest.approx(1)
+    assert all(0.7 < correlation < 1 for correlation in correlations.values())

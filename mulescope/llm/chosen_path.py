@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.llm.text_arrays import Ragged, mix
-from mulescope.plans.scratch import materialize_measured
+from mulescope.plans.scratch import materialize, materialize_measured
 from mulescope.plans.sizes import sized_for
 
 EMBEDDING_SIZE = 128
@@ -84,12 +84,12 @@ def leaf_buckets(sets: DataFrame, set_count: int, settings: PathSettings) -> Dat
     leaves = []
     for passes_left in reversed(range(settings.passes)):
         members = _split(frontier.select("set_id", "embedding", "buckets", "sizes"), settings)
-        shared = (
+        shared = materialize(
             members.groupBy("bucket")
             .agg(F.count("*").cast("double").alias("size"), F.min("set_id").alias("least_id"))
             .where("size > 1")
         )
-        # Nothing after this join needs a bucket in one piece, so Spark splits the hot ones.
+        # Spark splits hot buckets in a join with a stored table, but not in one with an aggregate.
         sized = members.join(shared, "bucket")
         members, unfinished = materialize_measured(
             sized.withColumn("is_final", is_final | F.lit(not passes_left)),

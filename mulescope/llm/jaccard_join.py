@@ -114,23 +114,25 @@ def _meetings(leaves: DataFrame, sets: DataFrame, set_count: int, tile_sets: int
     A set's home is the least id among its neighbours' neighbours, which most of a group agree on.
     The choice of tiles changes how often a text is shuffled, and never loses a meeting.
     """
+    memberships = leaves.count()
     nearest = leaves.groupBy("set_id").agg(F.min("least_id").alias("neighbour"))
-    onward = nearest.selectExpr("set_id AS neighbour", "neighbour AS home")
     described = nearest.join(sets.select("set_id", "text_hash", "size", "copies"), "set_id")
-    memberships = leaves.count()
-    homed = materialize(sized_for(described.join(onward, "neighbour"), set_count + memberships))
+    described = materialize(sized_for(described, set_count + memberships))
+    onward = described.selectExpr("set_id AS neighbour", "neighbour AS home")
+    homed = materialize(sized_for(lookup_join(described, onward, "neighbour"), memberships))
     load = F.sum(F.greatest("size", F.lit(_USUAL_SHINGLES))) / (tile_sets * _USUAL_SHINGLES)
     salts = homed.groupBy("home").agg(F.ceil(load).alias("salts"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("salts")))
-    salted = homed.join(salts, "home").select("set_id", "text_hash", "copies", tile.alias("tile"))
-    tiled = materialize(sized_for(salted, memberships))
-    tiles_by_bucket = (
+    salted = lookup_join(homed, salts, "home").withColumn("tile", tile)
+    tiled = salted.select("set_id", "text_hash", "copies", "tile")
+    tiled = materialize(sized_for(tiled, memberships))
+    tiles_by_bucket = materialize(
         leaves.join(tiled, "set_id")
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
     )
     met = F.array_distinct(F.flatten(F.collect_set("tiles"))).alias("met")
-    by_set = leaves.join(tiles_by_bucket, "bucket").groupBy("set_id").agg(met)
+    by_set = lookup_join(leaves, tiles_by_bucket, "bucket").groupBy("set_id").agg(met)
     return materialize(sized_for(by_set.join(tiled, "set_id"), memberships))
 
 

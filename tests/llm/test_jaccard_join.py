@@ -50,6 +50,13 @@ def test_groups_chains_and_odd_rows_in_small_tiles(spark):
     assert sorted(found.collect()) == brute_force(docs)
 
 
+def test_a_hot_group_of_near_copies_loses_no_link(spark, as_if_large):
+    near_copies = [edited(prose(200, 0), 1, seed) for seed in range(80)]
+    docs = dict(enumerate([*near_copies, *[prose(30, 1 + seed // 2) for seed in range(40)]]))
+    found = similarity_classes(texts(spark, list(docs.items())), tile_sets=16)
+    assert sorted(found.collect()) == brute_force(docs)
+
+
 def test_the_query_finds_every_link(spark, samples):
     docs = pq.read_table(samples / "sf0.01" / "documents.parquet").to_pydict()
     found = queries.near_duplicate_classes(spark, str(samples / "sf0.01")).collect()

@@ -53,7 +53,8 @@ def format_conversations(
     )
     is_tool_row = F.col("role").isin(CALL, RESULT)
     exchanges = materialize(_with_call_ids(rows.where(is_tool_row)))
-    links = _link(exchanges)
+    # Spark splits a hot call id in a join with a stored table, but not in one with an aggregate.
+    links = materialize(_link(exchanges))
     linked = exchanges.join(links.hint("shuffle_hash"), _CALL_KEY, "left")
     messages = _plain_messages(rows.where(~is_tool_row)).unionByName(_tool_messages(linked, tools))
 

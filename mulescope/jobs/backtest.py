@@ -11,7 +11,8 @@ from mulescope.errors import NotEnoughData
 from mulescope.functions.numbers import named
 from mulescope.jobs.outcome import Outcome
 from mulescope.jobs.profiles import SNAPSHOT_CUTOFFS
-from mulescope.models.boosting import PRESETS, BoostingSettings, Fit, fit_boosters
+from mulescope.models.boosted_trees import BoostingSettings
+from mulescope.models.boosting import PRESETS, Fit, fit_boosters
 from mulescope.operators import directional
 from mulescope.operators.legs import legs_by_account
 from mulescope.operators.metrics import CLASS_COUNTS, THRESHOLDS, roc_auc
@@ -51,7 +52,6 @@ def walk_forward(
     if not days:
         raise NotEnoughData("no cutoff day has earlier accounts of both classes")
     fits = [Fit(settings, DIRECTIONAL_FEATURES, f"cutoff_date <= {d - horizon_days}") for d in days]
-    examples = snapshots.withColumn("account", F.concat_ws(" ", "cutoff_date", "account"))
     scored = [
         booster.score(snapshots.where(F.col("cutoff_date") == day)).selectExpr(
             "cutoff_date",
@@ -62,7 +62,7 @@ def walk_forward(
             f"{sum(known_by(day))}L AS train_rows",
             f"{known_by(day).positives}L AS train_positives",
         )
-        for day, booster in zip(days, fit_boosters(examples, fits), strict=True)
+        for day, booster in zip(days, fit_boosters(snapshots, fits), strict=True)
     ]
     write_parquet(reduce(DataFrame.union, scored), f"{output_dir}/{SCORES}")
     scores = spark.read.parquet(f"{output_dir}/{SCORES}")

@@ -1,77 +1,48 @@
-"""Class-weighted gradient-boosted trees, fitted by Spark ML on all the training rows.
+"""Class-weighted gradient-boosted trees with logistic loss, fitted on all the training rows.
 
-Spark ML takes one short job per level of each tree. So the rows are laid out and cached once for
-all the fits that learn from them, and several fits run side by side to keep the executors busy.
+However many models are asked for, the table is binned once and they share every pass over it.
 """
 
 import logging
-import math
 import time
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
-from contextvars import copy_context
+from collections.abc import Sequence
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.errors import NotEnoughData
-from mulescope.functions.numbers import double_literal, zero_filled
-from mulescope.operators.splits import SEED, ClassCounts
-from mulescope.plans.scratch import allow_checkpoints, checkpointed
+from mulescope.models import binning
+from mulescope.models.boosted_trees import (
+    NO_CUT,
+    BoostingSettings,
+    add_trees,
+    empty_trees,
+    probability,
+)
+from mulescope.models.shared_passes import Growth, grow_together, row_parts
+from mulescope.plans.literals import small_table
 from mulescope.schemas import DEPTHWISE, LEAF_CAPPED
 from mulescope.sources.store import Store, Transaction
 
 _log = logging.getLogger(__name__)
 
-CONCURRENT_FITS_SETTING = "spark.mulescope.concurrentFits"
-ROWS_PER_TASK_SETTING = "spark.mulescope.trainingRowsPerTask"
+SAVE_INTERVAL_SETTING = "spark.mulescope.secondsBetweenSaves"
 
-_DEFAULT_CONCURRENT_FITS = 8
-_DEFAULT_ROWS_PER_TASK = 50_000
-_LARGEST_FLOAT = double_literal(np.finfo(np.float32).max)
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """The size of a model.
-
-    A leaf must hold ``min_leaf_share`` of all training weight, which keeps trees from fitting
-    single accounts. ``bins`` is the number of intervals that a feature is cut into.
-    """
-
-    trees: int
-    learning_rate: float
-    max_depth: int
-    min_leaf_share: float = 0.0
-    bins: int = 32
-    seed: int = SEED
-
-    def classifier(self) -> GBTClassifier:
-        """An estimator with logistic loss, which sees every row and feature for every split."""
-        return GBTClassifier(
-            maxIter=self.trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minWeightFractionPerNode=self.min_leaf_share,
-            maxBins=self.bins,
-            seed=self.seed,
-            featuresCol="_vector",
-            weightCol="_weight",
-        )
-
-
-# The two models that are compared. Spark ML limits a tree's leaves through its depth.
+# The two models that are compared.
 PRESETS = {
-    DEPTHWISE: BoostingSettings(trees=200, learning_rate=0.1, max_depth=6, min_leaf_share=0.01),
-    LEAF_CAPPED: BoostingSettings(trees=300, learning_rate=0.05, max_depth=5, min_leaf_share=0.01),
+    DEPTHWISE: BoostingSettings(trees=200, learning_rate=0.1, max_depth=6),
+    LEAF_CAPPED: BoostingSettings(trees=300, learning_rate=0.05, max_depth=5, max_leaves=30),
 }
 
+_DEFAULT_SAVE_INTERVAL = 120
+_TREE_SCHEMA = "tree int, feature array<int>, cut array<float>, value array<double>"
+_GROWTH_SCHEMA = "fit int, trees binary, gains array<double>, seconds double"
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -81,99 +52,135 @@ class Fit:
     features: Sequence[str]
     rows: str = "true"
 
+    @property
+    def row_set(self) -> binning.RowSet:
+        """Fits that agree in this learn from the same binned rows."""
+        return binning.RowSet(self.rows, self.settings.bins)
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, eq=False)
 class Booster:
-    """A fitted model, with its features in order and the time that the fit took."""
+    """A fitted model: its features in order, their gains, and its share of the time to fit it.
+
+    In the ``trees``, a row goes right if its value of a node's ``feature`` is above the ``cut``.
+    """
 
     features: list[str]
-    model: GBTClassificationModel
+    trees: np.ndarray
+    gains: list[float]
     seconds: float
 
     @classmethod
     def load(cls, store: Store) -> Self:
         """The model that was last saved in a store."""
-        model = GBTClassificationModel.load(store.folder("trees"))
-        return cls(model=model, **store.note("booster"))
+        saved = sorted(store.read("trees").collect())
+        trees = empty_trees(len(saved), len(saved[0].cut).bit_length(), "<f4")
+        for field in trees.dtype.names:
+            trees[field] = [tree[field] for tree in saved]
+        return cls(trees=trees, **store.note("booster"))
 
     def save(self, transaction: Transaction) -> None:
-        """Write the trees in Spark ML's format, together with the feature list."""
-        self.model.save(transaction.new_folder("trees"))
-        transaction.set_note("booster", {"features": self.features, "seconds": self.seconds})
+        """Write a table with one row per tree, together with the feature list."""
+        rows = [(number, *tree) for number, tree in enumerate(self.trees)]
+        transaction.replace("trees", small_table(transaction.store.spark, rows, _TREE_SCHEMA))
+        described = {"features": self.features, "gains": self.gains, "seconds": self.seconds}
+        transaction.set_note("booster", described)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain from all splits; all are 0 if there is no split."""
-        shares = self.model.featureImportances.toArray().tolist()
-        return dict(zip(self.features, shares, strict=True))
+        total = sum(self.gains) or 1.0
+        return {name: gain / total for name, gain in zip(self.features, self.gains, strict=True)}
 
     def score(self, table: DataFrame, name: str = "score") -> DataFrame:
         """Add the probability of label 1, from the feature columns with gaps as 0."""
-        predicted = self.model.transform(table.withColumn("_vector", _vector(self.features)))
-        return predicted.select(*table.columns, vector_to_array("probability")[1].alias(name))
+        return table.withColumn(name, probabilities([self])[0])
+
+
+def probabilities(boosters: Sequence[Booster]) -> Column:
+    """An array of each model's probability of label 1. The features go to Python only once."""
+    features = _all_features(boosters)
+    models = [([*map(features.index, model.features)], model.trees) for model in boosters]
 
+    @F.arrow_udf("array<double>")
+    def predict(rows: pa.Array) -> pa.Array:
+        values, zeros = rows.flatten().to_numpy().reshape(-1, len(features)).T, np.zeros(len(rows))
+        margins = [add_trees(zeros, trees, values[columns].copy()) for columns, trees in models]
+        offsets = np.arange(len(rows) + 1, dtype=np.int32) * len(models)
+        return pa.ListArray.from_arrays(offsets, probability(np.stack(margins, axis=1)).ravel())
 
-def fit_boosters[Result](
-    labelled: DataFrame,
-    fits: Sequence[Fit],
-    then: Callable[[int, Booster], Result] = lambda position, booster: booster,
-) -> list[Result]:
-    """Fit models on a table of ``account``, ``label`` and features.
+    return predict(binning.feature_array(features))
+
+
+def fit_boosters(
+    labelled: DataFrame, fits: Sequence[Fit], progress: Store | None = None
+) -> list[Booster]:
+    """Fit models on a table of ``label`` and features, in as many jobs as the longest fit takes.
 
     In each fit the positives together weigh as much as the negatives. A model depends neither on
-    the order or partitioning of the rows, nor on the other fits. As soon as one is finished it goes
-    to ``then`` with its position, possibly on several threads at once.
+    the order or partitioning of the rows, nor on the other fits.
+
+    With a ``progress`` store, the trees are saved there at intervals and whenever a fit ends. A
+    later call with the same rows and fits goes on from there, and gives the same models.
     """
-    spark = labelled.sparkSession
-    allow_checkpoints(spark)
-    threads = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(_DEFAULT_CONCURRENT_FITS)))
+    if not fits:
+        return []
     if not all(fit.features for fit in fits):
         raise NotEnoughData("a model needs at least one feature")
-    features = list(dict.fromkeys(name for fit in fits for name in fit.features))
-
-    def run(position: int, fit: Fit, training: DataFrame) -> Result:
-        started = time.perf_counter()
-        rows = training.select("label", "_weight", _vector(fit.features).alias("_vector"))
-        # Without a checkpoint, the rows' whole plan would be shipped with each of the fit's jobs.
-        with checkpointed(rows) as stored:
-            model = fit.settings.classifier().fit(stored)
-        seconds = time.perf_counter() - started
-        _log.info("fitted model %d of %d in %.0f s", position + 1, len(fits), seconds)
-        return then(position, Booster(list(fit.features), model, seconds))
-
+    features, sets = _all_features(fits), list(dict.fromkeys(fit.row_set for fit in fits))
     with ExitStack() as cleanup:
-        training = {}
-        for condition in dict.fromkeys(fit.rows for fit in fits):
-            training[condition] = _training_rows(labelled.where(condition), features).persist()
-            cleanup.callback(training[condition].unpersist)
-            training[condition].count()
-        pool = ThreadPoolExecutor(threads)
-        cleanup.callback(pool.shutdown, cancel_futures=True)
-        running = [
-            pool.submit(copy_context().run, run, position, fit, training[fit.rows])
-            for position, fit in enumerate(fits)
-        ]
-        return [fit.result() for fit in running]
-
-
-def _training_rows(labelled: DataFrame, features: list[str]) -> DataFrame:
-    """Weighted rows in a layout that their accounts alone decide, since the bins depend on it."""
-    rows = labelled.selectExpr("account", "int(label <=> 1) AS label", *features)
-    classes = ClassCounts.of(rows)
-    if not all(classes):
-        raise NotEnoughData("a model needs accounts of both classes")
-    per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(_DEFAULT_ROWS_PER_TASK)))
-    weight = F.when(F.col("label") == 1, classes.positive_weight).otherwise(1.0)
-    return (
-        rows.repartition(math.ceil(sum(classes) / per_task), "account")
-        .sortWithinPartitions("account")
-        .select("label", weight.alias("_weight"), *features)
-    )
-
-
-def _vector(features: Sequence[str]) -> Column:
-    """Finite values in single precision, which hides the rounding noise of sums from the splits."""
-    values = [
-        f"double(float(greatest(least({zero_filled(name)}, {_LARGEST_FLOAT}), -{_LARGEST_FLOAT})))"
-        for name in features
-    ]
-    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+        rows = binning.training_rows(labelled, features, sets).persist()
+        cleanup.callback(rows.unpersist)
+        classes = binning.class_counts(rows, sets)
+        if not all(map(all, classes)):
+            raise NotEnoughData("a model needs rows of both classes")
+        cuts = binning.find_cuts(rows, sets, len(features))
+        parts = row_parts(labelled.sparkSession, max(map(sum, classes)))
+        binned = binning.binned_blocks(rows.repartition(parts), cuts).persist()
+        cleanup.callback(binned.unpersist)
+
+        models = []
+        for fit in fits:
+            number, columns = sets.index(fit.row_set), [*map(features.index, fit.features)]
+            start = empty_trees(fit.settings.trees, fit.settings.max_depth), np.zeros(len(columns))
+            models.append(Growth(fit.settings, number, columns, classes[number], *start))
+        _grow(binned, models, progress, purpose=repr([fits, classes]))
+    return [_finished(model, features, cuts[model.row_set]) for model in models]
+
+
+def _all_features(models: Sequence[Fit | Booster]) -> list[str]:
+    return list(dict.fromkeys(name for model in models for name in model.features))
+
+
+def _grow(binned: DataFrame, models: list[Growth], progress: Store | None, purpose: str) -> None:
+    """Run the passes that ``progress`` does not hold yet for this purpose."""
+    spark, ends, passes = binned.sparkSession, {model.settings.passes for model in models}, 0
+    interval = float(spark.conf.get(SAVE_INTERVAL_SETTING, str(_DEFAULT_SAVE_INTERVAL)))
+    if progress and progress.note("purpose") == purpose:
+        passes = progress.note("passes")
+        for model, saved in zip(models, sorted(progress.read("models").collect()), strict=True):
+            model.trees[:] = np.frombuffer(saved.trees, model.trees.dtype)
+            model.gains[:], model.seconds = saved.gains, saved.seconds
+
+    saved_at = time.monotonic()
+    with closing(grow_together(binned, models, passes)) as growing:
+        for passes in growing:
+            _log.debug("pass %d of %d", passes, max(ends))
+            if progress and (passes in ends or time.monotonic() - saved_at >= interval):
+                rows = [(n, m.trees.tobytes(), m.gains, m.seconds) for n, m in enumerate(models)]
+                with progress.transaction() as transaction:
+                    transaction.replace("models", small_table(spark, rows, _GROWTH_SCHEMA))
+                    transaction.set_note("purpose", purpose)
+                    transaction.set_note("passes", passes)
+                saved_at = time.monotonic()
+
+
+def _finished(model: Growth, features: list[str], cuts: list[np.ndarray]) -> Booster:
+    """Turn the trees' bin numbers back into feature values."""
+    values = np.full((len(model.columns), NO_CUT + 1), np.inf, np.float32)
+    for line, column in zip(values, model.columns, strict=True):
+        line[: len(cuts[column])] = cuts[column]
+    trees = empty_trees(len(model.trees), model.settings.max_depth, "<f4")
+    trees["feature"], trees["value"] = model.trees["feature"], model.trees["value"]
+    trees["cut"] = values[model.trees["feature"], model.trees["cut"]]
+    names = [features[column] for column in model.columns]
+    return Booster(names, trees, model.gains.tolist(), model.seconds)

@@ -2,10 +2,11 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,26 +55,35 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-@contextmanager
-def checkpointed(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, computed once into the shared folder with their partitions as they are.
+class RollingCheckpoint(AbstractContextManager):
+    """The changing state of an iteration, cached and checkpointed in the shared folder.
 
-    The files are removed on leaving the block. Call ``allow_checkpoints`` first.
+    Spark writes a state with the first job that uses it, so its predecessor is kept until the next
+    one comes. On leaving the block, all that was written and cached is removed.
     """
-    stored = rows.checkpoint()
-    path = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
-    try:
-        yield stored
-    finally:
-        file_system, location = files.locate(rows.sparkSession, path)
-        file_system.delete(location, True)
-
 
-def allow_checkpoints(spark: SparkSession) -> None:
-    """Have Spark write its checkpoints to the shared folder."""
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._states: list[RDD] = []
+        folder = shared_folder(spark)
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(folder)
+
+    def advance(self, state: RDD) -> RDD:
+        """Make this the current state. A job must have used the one before."""
+        self._release(keep=1)
+        state.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self._states.append(state)
+        return state
+
+    def __exit__(self, *error: object) -> None:
+        self._release(keep=0)
+
+    def _release(self, keep: int) -> None:
+        while len(self._states) > keep:
+            if path := self._states.pop(0).unpersist().getCheckpointFile():
+                file_system, location = files.locate(self._spark, path)
+                file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,24 +3,19 @@
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pytest
 
 from mulescope.errors import NotEnoughData
 from mulescope.jobs import submission
-from mulescope.models import experiments
-from mulescope.models.boosting import (
-    PRESETS,
-    ROWS_PER_TASK_SETTING,
-    Booster,
-    BoostingSettings,
-    Fit,
-    fit_boosters,
-)
+from mulescope.models import binning, experiments, shared_passes
+from mulescope.models.boosted_trees import BoostingSettings
+from mulescope.models.boosting import PRESETS, SAVE_INTERVAL_SETTING, Booster, Fit, fit_boosters
 from mulescope.models.explanations import feature_effects
+from mulescope.models.shared_passes import ROWS_PER_TASK_SETTING
 from mulescope.operators.metrics import roc_auc
-from mulescope.operators.selection import fetch_rankings
 from mulescope.operators.splits import stratified_split
 from mulescope.plans.scratch import shared_folder
 from mulescope.queries import boosting as queries
@@ -32,8 +27,8 @@ from tests.tables import TELLING_FEATURE, frame, labelled_rows, transfer, write_
 
 POINTS = {"account": "string", "label": "int", "x": "double", "y": "double"}
 
-# Enough trees for Spark ML to cut its lineage once.
-QUICK = BoostingSettings(trees=12, learning_rate=0.3, max_depth=2)
+# Enough trees for the margins to be checkpointed a second time.
+QUICK = BoostingSettings(trees=18, learning_rate=0.3, max_depth=2)
 QUICK_MODELS = dict.fromkeys(PRESETS, QUICK)
 
 MULES, SHOPS = [f"mule{i}" for i in range(30)], [f"shop{i}" for i in range(120)]
@@ -42,12 +37,12 @@ MULES, SHOPS = [f"mule{i}" for i in range(30)], [f"shop{i}" for i in range(120)]
 def brute_force_scores(values: np.ndarray, labels: np.ndarray, settings: BoostingSettings):
     """Gradient boosting that tries every value of every feature; returns scores and gains."""
     weights = np.where(labels, (labels == 0).sum() / labels.sum(), 1.0)
-    signs, margins, gains = 2 * labels - 1, np.zeros(len(labels)), np.zeros(len(values))
+    margins, gains = np.zeros(len(labels)), np.zeros(len(values))
 
-    def grow(rows: np.ndarray, depth: int, targets: np.ndarray, rate: float) -> None:
-        def quality(part: np.ndarray) -> float:
-            return (weights * targets)[part].sum() ** 2 / weights[part].sum()
+    def quality(rows: np.ndarray) -> float:
+        return slopes[rows].sum() ** 2 / (curvatures[rows].sum() + settings.l2)
 
+    def best_split(rows: np.ndarray) -> tuple:
         halves = [
             (feature, rows & (column <= value), rows & (column > value))
             for feature, column in enumerate(values)
@@ -56,23 +51,45 @@ def brute_force_scores(values: np.ndarray, labels: np.ndarray, settings: Boostin
         options = [
             (quality(low) + quality(high) - quality(rows), feature, low, high)
             for feature, low, high in halves
+            if min(curvatures[low].sum(), curvatures[high].sum()) >= settings.min_child_weight
         ]
-        gain, feature, *parts = max(options, key=lambda option: option[0], default=(0, 0))
-        if depth == settings.max_depth or gain <= 1e-9:
-            margins[rows] += rate * np.average(targets[rows], weights=weights[rows])
-            return
-        gains[feature] += gain
-        for part in parts:
-            grow(part, depth + 1, targets, rate)
-
-    grow(labels >= 0, 0, signs, 1.0)
-    for _ in range(settings.trees - 1):
-        grow(labels >= 0, 0, 4 * signs / (1 + np.exp(2 * signs * margins)), settings.learning_rate)
-    return 1 / (1 + np.exp(-2 * margins)), gains
+        return max(options, key=lambda option: option[0], default=(0, 0, rows, rows))
+
+    def deepen(leaves: list[np.ndarray]) -> list[np.ndarray]:
+        deeper, room = [], (settings.max_leaves or np.inf) - len(leaves)
+        splits = sorted(map(best_split, leaves), key=lambda split: -split[0])
+        for place, (gain, feature, low, high) in enumerate(splits):
+            is_taken = gain > 1e-6 and place < room
+            gains[feature] += gain * is_taken
+            deeper += [low, high] if is_taken else [low | high]
+        return deeper
+
+    unstarted, growing = settings.trees, []
+    while unstarted or growing:
+        if unstarted and (settings.overlap or not growing):
+            unstarted, growing = unstarted - 1, [*growing, (0, [labels >= 0])]
+        chances = 1 / (1 + np.exp(-margins))
+        slopes, curvatures = weights * (chances - labels), weights * chances * (1 - chances)
+        growing = [(depth + 1, deepen(leaves)) for depth, leaves in growing]
+        if growing[0][0] == settings.max_depth:
+            for rows in growing.pop(0)[1]:
+                newton_step = slopes[rows].sum() / (curvatures[rows].sum() + settings.l2)
+                margins[rows] -= settings.learning_rate * newton_step
+    return 1 / (1 + np.exp(-margins)), gains
 
 
 def same_trees(one: Booster, other: Booster) -> bool:
-    return one.model.toDebugString.splitlines()[1:] == other.model.toDebugString.splitlines()[1:]
+    return (one.trees.tobytes(), one.gains) == (other.trees.tobytes(), other.gains)
+
+
+def jobs_of(spark, action) -> int:
+    group = uuid4().hex
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
 def auc_among_listed(scores, inputs: Inputs) -> float:
@@ -97,11 +114,76 @@ def points(spark, grid):
 
 def test_a_fit_over_several_tasks_is_exact_boosting_on_all_rows(points, grid, configure):
     configure(ROWS_PER_TASK_SETTING, "100")
-    [booster] = fit_boosters(points, [Fit(QUICK, ["x", "y"])])
-    scored = sorted(booster.score(points).select("account", "score").collect())
-    scores, gains = brute_force_scores(*grid, QUICK)
-    np.testing.assert_allclose([score for _, score in scored], scores, atol=1e-9)
-    np.testing.assert_allclose(list(booster.importances().values()), gains / gains.sum())
+    variants = [
+        QUICK,
+        replace(QUICK, trees=6, max_depth=3, overlap=False),
+        replace(QUICK, trees=16, max_depth=4, max_leaves=7, min_child_weight=6.0, l2=3.0),
+    ]
+    boosters = fit_boosters(points, [Fit(settings, ["x", "y"]) for settings in variants])
+    for settings, booster in zip(variants, boosters, strict=True):
+        scored = sorted(booster.score(points).select("account", "score").collect())
+        scores, gains = brute_force_scores(*grid, settings)
+        np.testing.assert_allclose([score for _, score in scored], scores, atol=1e-9)
+        np.testing.assert_allclose(list(booster.importances().values()), gains / gains.sum())
+    assert np.isfinite(boosters[-1].trees["cut"]).sum(axis=1).max() == 6
+
+
+def test_a_model_is_the_same_to_the_bit_on_one_task_and_on_many(spark, configure, monkeypatch):
+    noise = "hash(id) / 1e9 AS x", "hash(-id) / 7e8 AS y"
+    rows = spark.range(900).selectExpr("int(hash(id) + 2e9 * sin(id) > 1e9) AS label", *noise)
+    fit = Fit(replace(QUICK, trees=4, max_depth=4), ["x", "y"])
+    [on_one] = fit_boosters(rows, [fit])
+    configure(ROWS_PER_TASK_SETTING, "130")
+    monkeypatch.setattr(shared_passes, "_PARTS_PER_SUM", 3)
+    [on_seven] = fit_boosters(rows.orderBy("y"), [fit])
+    assert same_trees(on_one, on_seven)
+
+
+def test_more_fits_take_no_more_jobs_and_each_equals_its_separate_fit(spark):
+    split = stratified_split(frame(spark, LABELLED, labelled_rows(300, 60)))
+    ranking = [TELLING_FEATURE, *list(LABELLED)[2:21]]
+    fits = [Fit(QUICK, ranking[: length + 1]) for length in range(len(ranking))]
+    alone, together = [], []
+    for_one = jobs_of(spark, lambda: alone.extend(experiments.validate(split, fits[4:5])))
+    for_all = jobs_of(spark, lambda: together.extend(experiments.validate(split, fits)))
+    assert QUICK.passes < for_all == for_one
+    assert alone[0][:-1] == together[4][:-1]
+    assert same_trees(fit_boosters(split, fits[4:5])[0], fit_boosters(split, fits)[4])
+
+
+def test_a_fit_outlives_the_loss_of_its_cache_and_goes_on_after_a_stop(
+    spark, points, tmp_path, configure, monkeypatch
+):
+    fits, passes, one_pass = [Fit(QUICK, ["x", "y"])], [], shared_passes._one_pass
+    [unbroken] = fit_boosters(points, fits)
+
+    def unreliable_pass(blocks, *arguments):
+        passes.append(blocks.unpersist(blocking=True))
+        if len(passes) == 6:
+            raise InterruptedError
+        return one_pass(blocks, *arguments)
+
+    monkeypatch.setattr(shared_passes, "_one_pass", unreliable_pass)
+    configure(SAVE_INTERVAL_SETTING, "0")
+    with pytest.raises(InterruptedError):
+        fit_boosters(points, fits, Store(spark, str(tmp_path)))
+    configure(SAVE_INTERVAL_SETTING, "1000")
+    for _ in range(2):
+        [resumed] = fit_boosters(points, fits, Store(spark, str(tmp_path)))
+        assert same_trees(resumed, unbroken) and len(passes) == QUICK.passes + 1
+    another_fit = Fit(replace(QUICK, trees=1), ["y"])
+    [other] = fit_boosters(points, [another_fit], Store(spark, str(tmp_path)))
+    assert len(other.trees) == 1 and other.gains[0] > 0
+
+
+def test_cuts_follow_the_values_however_many_rows_are_zero(spark, uncoalesced):
+    just_above_one = float(np.nextafter(np.float32(1), np.float32(2)))
+    columns = ["if(id < 9900, 0, id) AS x", f"if(id % 2 = 0, 1, {just_above_one}) AS y", "7 AS z"]
+    sets = [binning.RowSet("true", 10), binning.RowSet("x > 9996", 10)]
+    table = spark.range(10_000).selectExpr("1 AS label", *columns)
+    whole, few = binning.find_cuts(binning.training_rows(table, ["x", "y", "z"], sets), sets, 3)
+    assert [cuts.tolist() for cuts in whole] == [[4950, 9919.5, 9939.5, 9959.5, 9979.5], [1], []]
+    assert few[0].tolist() == [9997.5, 9998.5]
 
 
 def test_a_fit_leaves_neither_files_nor_cached_rows(spark, points):
@@ -189,11 +271,10 @@ def night_owls_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def full_size(spark, samples, odd_dir, night_owls_dir):
     """Runs with the models at their full sizes, side by side: each mostly waits for short jobs."""
-    folder = str(samples / "sf0.1")
-    inputs, odd_split = Inputs(spark, folder), stratified_split(Inputs(spark, odd_dir).labelled)
-    rankings = fetch_rankings(inputs.rankings)
-    whole_rankings = [Fit(PRESETS[model], features) for model, features in rankings.items()]
+    folder, odd_split = str(samples / "sf0.1"), stratified_split(Inputs(spark, odd_dir).labelled)
     runs = {
+        "submission": (queries.ledger_to_submission, spark, str(samples / "sf0.01")),
+        "tuning": (queries.tune_booster, spark, str(samples / "sf0.01")),
         "depthwise": (queries.boost_depthwise_scores, spark, folder),
         "leaf_capped": (queries.boost_leaf_capped_scores, spark, folder),
         "folds": (queries.cross_validate_booster, spark, folder),
@@ -201,7 +282,7 @@ def full_size(spark, samples, odd_dir, night_owls_dir):
         "predictions": (queries.retrain_and_predict, spark, folder),
         "explanations": (queries.explain_predictions, spark, folder),
         "backtest": (queries.walk_forward_backtest, spark, folder),
-        "whole_rankings": (experiments.validate, stratified_split(inputs.labelled), whole_rankings),
+        "sweep": (queries.compare_models, spark, folder),
         "comparison": (queries.compare_models, spark, odd_dir),
         "workflow": (queries.ledger_to_submission, spark, night_owls_dir),
         "single": (
@@ -228,7 +309,18 @@ def test_accounts_that_a_model_has_not_seen_are_ranked_well(full_size, run, unse
 
 
 def test_the_longest_prefixes_separate_the_classes(full_size):
-    assert min(result.auc for result in full_size["whole_rankings"].result()) > 0.85
+    results = sorted(full_size["sweep"].result().collect())
+    longest = {row.model: row for row in results}
+    assert set(longest) == set(PRESETS) and min(row.auc for row in longest.values()) > 0.85
+    assert len(results) == sum(row.n_features for row in longest.values())
+
+
+def test_the_search_and_the_workflow_finish_on_the_sample_tables(full_size):
+    trials = full_size["tuning"].result().collect()
+    [best] = [trial for trial in trials if trial.is_best]
+    assert {trial.trees for trial in trials} == {200, 300} and best.auc > 0.7
+    labels = full_size["submission"].result().collect()
+    assert labels and all(row.label == (row.score >= row.threshold) for row in labels)
 
 
 def test_each_ranking_starts_with_a_feature_that_is_telling_on_its_own(spark, samples, full_size):

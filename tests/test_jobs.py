@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.ml.classification import GBTClassifier
 
 from mulescope import cli, schemas
 from mulescope.jobs import (
@@ -18,7 +17,9 @@ from mulescope.jobs import (
     submission,
     training_set,
 )
-from mulescope.models.boosting import CONCURRENT_FITS_SETTING, Booster, BoostingSettings
+from mulescope.models import shared_passes
+from mulescope.models.boosted_trees import BoostingSettings
+from mulescope.models.boosting import Booster
 from mulescope.queries import directional_sql, ledger_sql, pooled_sql
 from mulescope.sources import ledger_store
 from mulescope.sources.store import Store
@@ -166,7 +167,7 @@ def test_tuning_saves_the_best_trial(spark, odd_dir, out):
     saved = Store(spark, str(out / prediction.MODEL))
     booster = Booster.load(saved)
     assert (booster.features, saved.note("threshold")) == (best.features, best.best_threshold)
-    assert (booster.model.getNumTrees, booster.model.getMaxDepth()) == (best.trees, best.max_depth)
+    assert booster.trees["value"].shape == (best.trees, 2**best.max_depth)
 
 
 def test_every_listed_account_gets_a_prediction(spark, tmp_path, out):
@@ -186,34 +187,33 @@ def test_every_listed_account_gets_a_prediction(spark, tmp_path, out):
 
 
 def test_a_workflow_stopped_three_times_ends_like_an_unbroken_one(
-    spark, samples, tmp_path, out, stop_before_commit, monkeypatch, configure
+    spark, samples, tmp_path, out, stop_before_commit, monkeypatch
 ):
     def run(folder: Path) -> list:
         outcome = submission.run(spark, str(samples / "sf0.01"), str(folder), SMALL_MODELS)
         return sorted(outcome.rows.collect())
 
-    fitted, stop_after, fit = [], [], GBTClassifier.fit
+    passes, stop_after, one_pass = [], [], shared_passes._one_pass
 
-    def counted_fit(classifier, rows):
-        if len(fitted) in stop_after:
-            raise InterruptedError("stopped between two fits")
-        fitted.append(classifier)
-        return fit(classifier, rows)
+    def counted_pass(*arguments):
+        if len(passes) in stop_after:
+            raise InterruptedError("stopped when the shorter fits had ended")
+        passes.append(arguments)
+        return one_pass(*arguments)
 
-    monkeypatch.setattr(GBTClassifier, "fit", counted_fit)
+    monkeypatch.setattr(shared_passes, "_one_pass", counted_pass)
     unbroken = run(tmp_path / "unbroken")
-    all_fits, last_version = len(fitted), Store(spark, f"{tmp_path}/unbroken/stages").version
+    all_passes, last_version = len(passes), Store(spark, f"{tmp_path}/unbroken/stages").version
 
-    configure(CONCURRENT_FITS_SETTING, "1")
-    for finished_fits in (1, 5):
-        stop_after[:] = [all_fits + finished_fits]
+    shorter, longer = sorted(settings.passes for settings in SMALL_MODELS.values())
+    for finished in (shorter, longer + shorter):
+        stop_after[:] = [all_passes + finished]
         with pytest.raises(InterruptedError):
             run(out)
     stop_after.clear()
-    configure(CONCURRENT_FITS_SETTING, "8")
     with stop_before_commit(out / submission.STAGES, last_version):
         run(out)
-    assert run(out) == unbroken and len(fitted) == 2 * all_fits
+    assert run(out) == unbroken and len(passes) == 2 * all_passes
 
     assert all(row.label == (row.score >= row.threshold) for row in unbroken)
     assert_submitted(unbroken, out / prediction.SUBMISSION)

@@ -14,7 +14,7 @@ from mulescope.jobs.profiles import SNAPSHOT_CUTOFFS
 from mulescope.models.boosted_trees import BoostingSettings
 from mulescope.models.boosting import PRESETS, Fit, fit_boosters
 from mulescope.operators import directional
-from mulescope.operators.legs import legs_by_account
+from mulescope.operators.legs import salted_legs
 from mulescope.operators.metrics import CLASS_COUNTS, THRESHOLDS, roc_auc
 from mulescope.operators.splits import ClassCounts
 from mulescope.plans.scratch import materialize
@@ -80,14 +80,10 @@ def _snapshots(
 ) -> DataFrame:
     """Per cutoff day, the profiles of the accounts not yet reported, labelled by what came next."""
     profile = replace(directional.definition(), keys=["cutoff_date", "account"])
-
-    def profile_at_each_cutoff(legs: DataFrame) -> DataFrame:
-        """A leg has been shuffled once by now, and is only here repeated for the later cutoffs."""
-        repeated = legs.withColumn("cutoff_date", F.explode(F.lit(sorted(set(cutoff_dates)))))
-        return profile.describe(profile.tally(repeated.where("txn_date < cutoff_date")))
-
-    legs = legs_by_account(ledger.where(F.col("txn_date") < max(cutoff_dates)))
-    profiles = legs.aggregate(profile_at_each_cutoff)
+    legs = salted_legs(ledger.where(F.col("txn_date") < max(cutoff_dates))).shuffled()
+    # A leg is shuffled once, and only then repeated for the later cutoffs.
+    repeated = legs.withColumn("cutoff_date", F.explode(F.lit(sorted(set(cutoff_dates)))))
+    profiles = profile.describe(profile.totals(repeated.where("txn_date < cutoff_date")))
     reports = alerts.groupBy(F.col("acct").alias("account")).agg(F.min("event_date").alias("day"))
     return (
         profiles.join(reports, "account", "left")

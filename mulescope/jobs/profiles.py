@@ -9,9 +9,9 @@ from mulescope.jobs.outcome import Outcome
 from mulescope.operators import directional, pooled
 from mulescope.operators.cohorts import both_cohorts, member_legs, snapshot_members
 from mulescope.operators.incremental import add_legs
-from mulescope.operators.legs import legs_by_account
+from mulescope.operators.legs import salted_legs
 from mulescope.operators.tallies import Profile
-from mulescope.plans.skew import KeyedRows
+from mulescope.plans.skew import SaltedRows
 from mulescope.sources import ledger_store
 from mulescope.sources.inputs import Inputs
 from mulescope.sources.outputs import replace_partitions
@@ -24,7 +24,7 @@ SNAPSHOT_CUTOFFS = (31, 61, 91, 121)
 
 def refresh_directional(spark: SparkSession, input_dir: str, output_dir: str) -> Outcome:
     """Merge delivered files into the directional profiles stored in the output folder."""
-    return _refresh(Inputs(spark, input_dir), output_dir, directional.definition(), legs_by_account)
+    return _refresh(Inputs(spark, input_dir), output_dir, directional.definition(), salted_legs)
 
 
 def refresh_pooled(spark: SparkSession, input_dir: str, output_dir: str) -> Outcome:
@@ -58,7 +58,7 @@ def backfill_snapshots(
 
 
 def _refresh(
-    inputs: Inputs, output_dir: str, profile: Profile, legs_of: Callable[[DataFrame], KeyedRows]
+    inputs: Inputs, output_dir: str, profile: Profile, legs_of: Callable[[DataFrame], SaltedRows]
 ) -> Outcome:
     """Start the store from the ledger if it is new, then upsert what unloaded files touch.
 

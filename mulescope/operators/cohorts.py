@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from mulescope.functions.clock import is_valid_time
 from mulescope.functions.numbers import named
-from mulescope.operators.legs import is_usable, legs_by_account, to_legs
-from mulescope.plans.skew import KeyedRows, lookup_join
+from mulescope.operators.legs import is_usable, salted_legs, to_legs
+from mulescope.plans.skew import SaltedRows, lookup_join
 from mulescope.rules import DEFAULT_RULES, LedgerRules
 
 ALERT = "alert"
@@ -81,10 +81,10 @@ def snapshot_members(account_list: DataFrame, cutoff_dates: Sequence[int]) -> Da
 
 def member_legs(
     ledger: DataFrame, members: DataFrame, rules: LedgerRules = DEFAULT_RULES
-) -> KeyedRows:
+) -> SaltedRows:
     """Per membership, the account's legs with a day before the horizon and a valid time."""
-    legs = legs_by_account(ledger, rules).narrow(members).join(members)
-    return legs.transform(lambda part: part.where(_is_visible()).drop("horizon"))
+    legs = salted_legs(ledger, rules, among=members).join(members)
+    return legs.transform(lambda rows: rows.where(_is_visible()).drop("horizon"))
 
 
 def list_coverage(ledger: DataFrame, alerts: DataFrame, predict: DataFrame) -> DataFrame:

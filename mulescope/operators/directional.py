@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from mulescope.functions.numbers import named, records
 from mulescope.operators import tallies
-from mulescope.operators.legs import legs_by_account, to_legs
+from mulescope.operators.legs import salted_legs, to_legs
 from mulescope.operators.tallies import BOTH_SIDES, COUNTERPARTY, DAY, HOUR, SIDES, Profile
+from mulescope.operators.totals import AMOUNT_STD, Total
 from mulescope.rules import DEFAULT_RULES, LedgerRules
 from mulescope.schemas import DIRECTIONAL_FEATURES
 
@@ -96,31 +97,32 @@ def _features(corrected: bool) -> dict[str, str]:
     return {name: formulas[name] for name in DIRECTIONAL_FEATURES}
 
 
-def _statistics(rules: LedgerRules) -> dict[str, str]:
-    statistics = {
-        "legs": tallies.total(BOTH_SIDES),
+def _terms(rules: LedgerRules) -> dict[str, Total]:
+    terms = {
         "partner_legs": tallies.total(BOTH_SIDES, COUNTERPARTY),
-        "sent_std": tallies.amount_std(),
-        "sent_min": "min(amount_min)",
-        "sent_max": "max(amount_max)",
         "out_days": tallies.distinct(DAY, "out_legs"),
         "all_days": tallies.distinct(DAY, BOTH_SIDES),
-        "matched": "sum(if(txn_date IS NULL, 0, least(out_legs, in_legs)))",
+        "matched": tallies.summed("least(out_legs, in_legs)", "txn_date IS NOT NULL"),
     }
     for side in SIDES:
         legs = f"{side}_legs"
-        statistics |= {
-            f"{side}_count": tallies.total(legs),
-            f"{side}_sum": f"sum({side}_amount)",
-            f"{side}_night_count": f"sum(if({rules.at_night}, {legs}, 0))",
-            f"{side}_other_bank_count": f"sum({side}_other_bank)",
-            f"{side}_unknown_count": f"sum({side}_unknown)",
-            f"{side}_late_count": tallies.late_legs(legs, rules.late_days),
-            f"{side}_first": tallies.first_day(legs),
-            f"{side}_last": tallies.last_day(legs),
-            f"{side}_entropy": tallies.hour_entropy(legs),
-            f"{side}_partners": f"sum({side}_partner)",
-        }
+        terms[f"{side}_count"] = tallies.total(legs)
+        terms[f"{side}_partners"] = tallies.distinct(COUNTERPARTY, legs)
+        terms |= tallies.day_terms(side, legs, rules.late_days)
+        terms |= tallies.hour_terms(side, legs, rules.at_night)
+    return terms
+
+
+def _statistics(rules: LedgerRules) -> dict[str, str]:
+    statistics = {
+        "legs": "out_count + in_count",
+        "sent_std": AMOUNT_STD,
+        "sent_min": "amount_min",
+        "sent_max": "amount_max",
+    }
+    for side in SIDES:
+        statistics[f"{side}_late_count"] = tallies.late_legs(side, rules.late_days)
+        statistics[f"{side}_entropy"] = tallies.hour_entropy(side)
     return statistics
 
 
@@ -131,14 +133,15 @@ def definition(corrected: bool = False, rules: LedgerRules = DEFAULT_RULES) -> P
     and only days with a payment are active. Models trained on such tables need exactly that.
     ``corrected`` takes the true first and last day, and counts active days on both sides.
     """
-    return Profile(["account"], _FACETS, _SENT_AMOUNT, _statistics(rules), _features(corrected))
+    formulas = _terms(rules), _statistics(rules), _features(corrected)
+    return Profile(["account"], _FACETS, _SENT_AMOUNT, *formulas)
 
 
 def directional_profile(
     ledger: DataFrame, corrected: bool = False, rules: LedgerRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every account of the ledger with its 31 directional features."""
-    return definition(corrected, rules).of(legs_by_account(ledger, rules))
+    return definition(corrected, rules).of(salted_legs(ledger, rules))
 
 
 def account_flows(ledger: DataFrame) -> DataFrame:
@@ -160,19 +163,19 @@ def account_flows(ledger: DataFrame) -> DataFrame:
 def account_activity(ledger: DataFrame, corrected: bool = False) -> DataFrame:
     """Each account's span of days, active days, frequency of transfers and daily flows."""
     profile = replace(definition(), features=_activity(corrected), facets=[DAY])
-    return profile.of(legs_by_account(ledger))
+    return profile.of(salted_legs(ledger))
 
 
 def account_counterparties(ledger: DataFrame) -> DataFrame:
     """Each account's exact numbers of recipients and senders, itself included."""
     profile = replace(definition(), features=_COUNTERPARTIES, facets=[COUNTERPARTY])
-    return profile.of(legs_by_account(ledger))
+    return profile.of(salted_legs(ledger))
 
 
 def quick_transfers(ledger: DataFrame) -> DataFrame:
     """How many of each account's receipts are matched by a payment on the same day."""
     profile = replace(definition(), features=_QUICK_TRANSFERS, facets=[DAY])
-    return profile.of(legs_by_account(ledger))
+    return profile.of(salted_legs(ledger))
 
 
 def side_behaviour(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
@@ -181,5 +184,5 @@ def side_behaviour(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> Dat
         {"side": f"'{side}'", "legs": f"{side}_count", **_behaviour(side)} for side in SIDES
     )
     profile = replace(definition(rules=rules), features={"sides": sides}, facets=[DAY, HOUR])
-    accounts = profile.of(legs_by_account(ledger, rules))
+    accounts = profile.of(salted_legs(ledger, rules))
     return accounts.select("account", F.inline("sides")).where("legs > 0")

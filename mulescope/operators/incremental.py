@@ -1,72 +1,83 @@
 """Profiles that are kept up to date from stored state, without the old transfers.
 
-The state is two keyed tables. ``tallies`` has one row per profile, with its tallies by day, hour
-and channel, and its numbers of counterparties. ``partners`` has a row per profile and counterparty,
-and serves only to tell whether one is new. A batch looks up the rows that it touches in both, and
-writes only those: a transfer to a hub costs one of the hub's partners, not all of them. New tallies
-are added to the stored ones within their row.
+The state is two keyed tables. ``totals`` has a row of running totals per profile, of fixed size.
+``tallies`` has a narrow row per profile and day, hour, counterparty or channel, and serves to tell
+by how much a batch changes each term. A batch looks up and writes only the rows that its own legs
+fall under: a transfer to a hub costs one of the hub's days and partners, not its history.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mulescope.operators.tallies import COUNTERPARTY, PARTNER_COUNTS, Profile, is_facet, merged
-from mulescope.plans.scratch import materialize
-from mulescope.plans.skew import KeyedRows
+from mulescope.functions.numbers import named, record
+from mulescope.operators.tallies import DAY, LABELS, Profile
+from mulescope.operators.totals import SUM, Total, added, formulas, pooled
+from mulescope.plans.scratch import materialize, materialize_measured
+from mulescope.plans.skew import SaltedRows
 from mulescope.sources.store import Transaction
 
+TOTALS = "totals"
 TALLIES = "tallies"
-PARTNERS = "partners"
+
+# A tally's labels as one text that is never null. A null value differs from an empty one.
+_LABEL = f"concat_ws(':', {', '.join(f'string({label})' for label in LABELS)}) AS label"
 
 
-def add_legs(transaction: Transaction, profile: Profile, legs: KeyedRows) -> DataFrame:
+def add_legs(transaction: Transaction, profile: Profile, legs: SaltedRows) -> DataFrame:
     """Add legs to the state, and return the whole new profile of each row that they touch.
 
     ``is_new`` follows the keys, and tells that the row had no legs before.
     """
-    store, keys = transaction.store, list(profile.keys)
-    fresh = materialize(legs.aggregate(profile.tally))
-    fields = [name for name in fresh.columns if name not in keys]
-    # With the counterparties folded into one, even a hub has one tally per day, hour and channel.
-    state = (
-        _fold_partners(transaction, fresh, keys)
-        .groupBy(*keys)
-        .agg(F.lit(True).alias("is_new"), F.collect_list(F.struct(*fields)).alias("tallies"))
-    )
-    if store.has(TALLIES):
-        stored = store.lookup(TALLIES, fresh).selectExpr(*keys, "tallies AS stored")
-        state = state.join(stored, keys, "left").selectExpr(
-            *keys,
-            "stored IS NULL AS is_new",
-            f"if(stored IS NULL, tallies, {merged('stored', 'tallies', fields)}) AS tallies",
-        )
-    transaction.upsert(TALLIES, state, keys)
-    touched = transaction.last_written(TALLIES).selectExpr(*keys, "is_new", "inline(tallies)")
-    return replace(profile, keys=[*keys, "is_new"]).describe(touched)
+    keys, fresh = list(profile.keys), profile.tally(legs.rows).selectExpr("*", _LABEL)
+    if transaction.store.has(TOTALS):
+        tallies, totals = _merged_with_stored(transaction, profile, fresh)
+    else:
+        tallies, totals = fresh, profile.totals(legs.shuffled()).withColumn("is_new", F.lit(True))
+    narrow = tallies.select(*keys, "label", DAY, *_remembered(profile))
+    transaction.upsert(TALLIES, narrow, [*keys, "label"], sorted_by=[DAY])
+    transaction.upsert(TOTALS, totals, keys)
+    return profile.describe(transaction.last_written(TOTALS), ["is_new"])
 
 
-def _fold_partners(transaction: Transaction, tallies: DataFrame, keys: list[str]) -> DataFrame:
-    """Replace a profile's tallies by counterparty with one, which counts only the new ones."""
-    is_named, by_partner = F.col(COUNTERPARTY).isNotNull(), F.expr(is_facet(COUNTERPARTY))
-    partners = _count_new_partners(transaction, tallies.where(is_named), [*keys, COUNTERPARTY])
-    counts = [F.sum(name).alias(name) for name in ("out_legs", "in_legs", *PARTNER_COUNTS)]
-    unnamed = tallies.where(by_partner & ~is_named)
-    folded = partners.unionByName(unnamed).groupBy(*keys, "facet").agg(*counts)
-    return tallies.where(~by_partner).unionByName(folded, allowMissingColumns=True)
+def _remembered(profile: Profile) -> dict[str, Total]:
+    """The measures that the terms depend on. The others live on in the totals alone."""
+    with_amounts = any("amount" in term.formula for term in profile.terms.values())
+    return {
+        name: measure
+        for name, measure in profile.measures.items()
+        if name.endswith("_legs") or (with_amounts and name.startswith("amount"))
+    }
 
 
-def _count_new_partners(transaction: Transaction, tallies: DataFrame, keys: list[str]) -> DataFrame:
-    """Store the counterparties, and make each tally count its own only where that is news."""
-    if not transaction.store.has(PARTNERS):
-        transaction.upsert(PARTNERS, tallies.select(*keys, *PARTNER_COUNTS), keys)
-        return tallies
-    known = transaction.store.lookup(PARTNERS, tallies)
-    counted = known.select(*keys, F.struct(*PARTNER_COUNTS).alias("counted"))
-    news = {name: F.expr(f"if(counted.{name} = 1, 0L, {name})") for name in PARTNER_COUNTS}
-    compared = materialize(tallies.join(counted, keys, "left").withColumns(news))
-    now_counted = [f"greatest({name}, counted.{name}) AS {name}" for name in PARTNER_COUNTS]
-    changed = compared.where(F.greatest(*PARTNER_COUNTS) > 0).selectExpr(*keys, *now_counted)
-    transaction.upsert(PARTNERS, changed, keys)
-    return compared.drop("counted")
+def _merged_with_stored(
+    transaction: Transaction, profile: Profile, fresh: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The tallies and the totals that a batch's tallies touch, as they stand after it."""
+    store, keys, remembered = transaction.store, list(profile.keys), _remembered(profile)
+    fresh, first_day = materialize_measured(fresh, F.min(DAY))
+    # Stored tallies lie in the order of their days, so those before the batch are not read.
+    stored = store.lookup(TALLIES, fresh, F.col(DAY).isNull() | (F.col(DAY) >= F.lit(first_day)))
+    before = stored.select(*keys, "label", F.struct(*remembered).alias("a"))
+    pairs = materialize(fresh.join(before, [*keys, "label"], "left"))
+    pairs = pairs.select(*keys, *LABELS, "label", "a", F.struct(*profile.measures).alias("b"))
+
+    # A sum moves by what its term gains. Any other term can only be outdone, so it is offered anew.
+    old_terms = record({name: t.formula for name, t in profile.terms.items() if t.merge == SUM})
+    changes = formulas(profile.terms) | {
+        name: f"{term.formula} - if(a IS NULL, 0, old.{name})"
+        for name, term in profile.terms.items()
+        if term.merge == SUM
+    }
+    as_stored = pairs.select("*", "a.*").selectExpr(*pairs.columns, f"{old_terms} AS old")
+    tallies = as_stored.select("*", *named(added(remembered)))
+
+    everything = profile.measures | profile.terms
+    gained = (
+        tallies.select(*keys, "b", *named(changes))
+        .select("*", "b.*")
+        .groupBy(*keys)
+        .agg(F.expr(record(pooled(everything))).alias("b"))
+    )
+    running = store.lookup(TOTALS, fresh).select(*keys, F.struct(*everything).alias("a"))
+    both = gained.join(running, keys, "left")
+    return tallies, both.select(*keys, *named(added(everything) | {"is_new": "a IS NULL"}))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mulescope.functions.clock import hour_of_day, is_valid_time
 from mulescope.functions.numbers import flag, nan_as_null
-from mulescope.plans.skew import KeyedRows
+from mulescope.plans.skew import KeyedRows, SaltedRows
 from mulescope.rules import DEFAULT_RULES, LedgerRules
 
 
@@ -15,12 +15,17 @@ def is_usable() -> Column:
 
 
 def to_legs(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Two legs per transfer from one scan, less those without an account.
+    """The legs that have an account."""
+    return both_legs(ledger, rules).where("account IS NOT NULL")
+
+
+def both_legs(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+    """Two legs per transfer from one scan, even where the account is null.
 
     A self-transfer gives its account both legs. A NaN amount becomes null.
     """
     counterparty_type = F.expr("if(is_out, to_acct_type, from_acct_type)")
-    legs = ledger.selectExpr("*", "explode(array(true, false)) AS is_out").select(
+    return ledger.selectExpr("*", "explode(array(true, false)) AS is_out").select(
         F.expr("if(is_out, from_acct, to_acct) AS account"),
         F.expr("if(is_out, 'out', 'in') AS side"),
         F.expr("if(is_out, to_acct, from_acct) AS counterparty"),
@@ -32,7 +37,13 @@ def to_legs(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
         flag(counterparty_type.isin(*rules.other_bank_types)).alias("is_other_bank"),
         flag(F.col("channel_type") == rules.unknown_channel).alias("is_unk"),
     )
-    return legs.where("account IS NOT NULL")
+
+
+def salted_legs(
+    ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES, among: DataFrame | None = None
+) -> SaltedRows:
+    """The ledger's legs with the hubs' cut into parts; ``among`` are the accounts that matter."""
+    return SaltedRows.of(to_legs(ledger, rules), "account", among)
 
 
 def legs_by_account(ledger: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> KeyedRows:

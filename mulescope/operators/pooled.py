@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from mulescope.operators import tallies
 from mulescope.operators.cohorts import member_legs
-from mulescope.operators.legs import is_usable, legs_by_account
+from mulescope.operators.legs import is_usable, salted_legs
 from mulescope.operators.tallies import BOTH_SIDES, CHANNEL, COUNTERPARTY, DAY, HOUR, Profile
+from mulescope.operators.totals import AMOUNT_MEAN, AMOUNT_STD, Total
 from mulescope.rules import DEFAULT_RULES, LedgerRules
 from mulescope.schemas import POOLED_FEATURES
 
@@ -31,10 +32,10 @@ AMOUNTS = FeatureGroup(
         "total_transactions": "legs",
         "total_inflow": "in_sum",
         "total_outflow": "out_sum",
-        "avg_transaction_amt": "mean",
-        "min_transaction_amt": "smallest",
-        "max_transaction_amt": "largest",
-        "std_transaction_amt": "if(legs = 1, 0D, spread)",
+        "avg_transaction_amt": AMOUNT_MEAN,
+        "min_transaction_amt": "amount_min",
+        "max_transaction_amt": "amount_max",
+        "std_transaction_amt": f"if(legs = 1, 0D, {AMOUNT_STD})",
         "net_flow": "in_sum - out_sum",
         "turnover_ratio": "try_divide(out_sum, in_sum + 1e-6)",
     },
@@ -44,8 +45,8 @@ ACTIVITY = FeatureGroup(
     [DAY],
     {
         "active_days": "days",
-        "first_txn_date": "first_day",
-        "last_txn_date": "last_day",
+        "first_txn_date": "all_first",
+        "last_txn_date": "all_last",
         "days_span": "span",
         "late_transaction_count": "late",
         "late_transaction_ratio": "late / legs",
@@ -70,8 +71,8 @@ COUNTERPARTIES = FeatureGroup(
 HOURS_AND_CHANNELS = FeatureGroup(
     [DAY, HOUR, CHANNEL],
     {
-        "night_transaction_count": "night",
-        "night_transaction_ratio": "night / legs",
+        "night_transaction_count": "all_night_count",
+        "night_transaction_ratio": "all_night_count / legs",
         # Taking log2(p + 1e-10) for log2(p) lowers the entropy by 1e-10 / ln(2) for each hour.
         "time_entropy": "entropy - hours * 1e-10 / ln(2)",
         "channel_diversity": "channels",
@@ -84,7 +85,7 @@ VOLATILITY = FeatureGroup(
     {
         "active_days": "days",
         "measured_days": "spread_days",
-        "txn_amt_std_by_day": "if(days = 1, 0D, daily_spread)",
+        "txn_amt_std_by_day": "if(days = 1, 0D, try_divide(day_spreads, spread_days))",
     },
 )
 
@@ -97,30 +98,27 @@ _FORMULAS = {
 ALL_FEATURES = FeatureGroup(tallies.FACETS, {name: _FORMULAS[name] for name in POOLED_FEATURES})
 
 
-def _statistics(rules: LedgerRules) -> dict[str, str]:
-    day_std = "if(amounts > 1, sqrt(amount_squares / (amounts - 1)), NULL)"
+def _terms(rules: LedgerRules) -> dict[str, Total]:
     return {
         "legs": tallies.total(BOTH_SIDES),
-        "in_sum": "sum(in_amount)",
-        "out_sum": "sum(out_amount)",
-        "mean": tallies.AMOUNT_MEAN,
-        "smallest": "min(amount_min)",
-        "largest": "max(amount_max)",
-        "spread": tallies.amount_std(),
-        "days": "count(txn_date)",
-        "first_day": "min(txn_date)",
-        "last_day": "max(txn_date)",
-        "span": "bigint(max(txn_date)) - min(txn_date) + 1",
-        "late": tallies.late_legs(BOTH_SIDES, rules.late_days),
-        "spread_days": f"count({day_std})",
-        "daily_spread": f"avg({day_std})",
-        "partners": "sum(other_partner)",
-        "other_bank": "sum(out_other_bank + in_other_bank)",
-        "night": f"sum(if({rules.at_night}, {BOTH_SIDES}, 0))",
-        "hours": "count(txn_hour)",
-        "entropy": tallies.hour_entropy(BOTH_SIDES),
-        "channels": "count(channel_type)",
-        "unknown_channel": "sum(out_unknown + in_unknown)",
+        "days": tallies.distinct(DAY, BOTH_SIDES),
+        "spread_days": tallies.summed("1L", "amounts > 1"),
+        "day_spreads": tallies.summed(AMOUNT_STD, "amounts > 1"),
+        "partners": tallies.summed("1L", "counterparty != account"),
+        "hours": tallies.distinct(HOUR, BOTH_SIDES),
+        "channels": tallies.distinct(CHANNEL, BOTH_SIDES),
+        **tallies.day_terms("all", BOTH_SIDES, rules.late_days),
+        **tallies.hour_terms("all", BOTH_SIDES, rules.at_night),
+    }
+
+
+def _statistics(rules: LedgerRules) -> dict[str, str]:
+    return {
+        "span": "bigint(all_last) - all_first + 1",
+        "late": tallies.late_legs("all", rules.late_days),
+        "other_bank": "out_other_bank_count + in_other_bank_count",
+        "entropy": tallies.hour_entropy("all"),
+        "unknown_channel": "out_unknown_count + in_unknown_count",
     }
 
 
@@ -128,7 +126,7 @@ def definition(
     keys: Sequence[str], group: FeatureGroup = ALL_FEATURES, rules: LedgerRules = DEFAULT_RULES
 ) -> Profile:
     """The 30 pooled features, or one group of them, per value of ``keys``."""
-    return Profile(keys, group.facets, "txn_amt", _statistics(rules), group.features)
+    return Profile(keys, group.facets, "txn_amt", _terms(rules), _statistics(rules), group.features)
 
 
 def pooled_profile(
@@ -147,7 +145,7 @@ def pooled_profile(
         ledger = ledger.where(F.col("txn_date").between(*day_range))
     if members is None:
         keys = ["account"]
-        legs = legs_by_account(ledger, rules).transform(lambda part: part.where(is_usable()))
+        legs = salted_legs(ledger.where(is_usable()), rules)
     else:
         keys = [name for name in members.columns if name != "horizon"]
         legs = member_legs(ledger, members, rules)

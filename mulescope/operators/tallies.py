@@ -1,12 +1,9 @@
 """Tallies: the mergeable counts that both account profiles are computed from.
 
 Each leg is counted once per *facet*: under its day, its hour, its counterparty and its channel.
-Every feature is then one aggregate over an account's tallies, so a whole profile needs no join,
-window or sort. Tallies of different transfers add up, which is what lets a stored profile be
-refreshed, or follow a stream, without the old transfers being read again.
-
-All tallies have ``out_legs`` and ``in_legs``. Amounts and flags are kept on those by day alone.
-The functions here return SQL text: they are the aggregates that profiles are defined with.
+A tally's *measures* are its ``out_legs`` and ``in_legs`` and, by day alone, its amounts and flags.
+*Terms* are functions of a whole tally, such as 1 for a day with a payment. An account's totals of
+measures and terms give every feature, so a whole profile needs no join, window or sort.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,122 +13,83 @@ from pyspark.sql import DataFrame
 
 from mulescope.functions.clock import hour_of_day
 from mulescope.functions.numbers import named
-from mulescope.plans.skew import KeyedRows
+from mulescope.operators.totals import (
+    GREATEST,
+    LATEST,
+    LEAST,
+    SQUARES,
+    SUM,
+    Total,
+    formulas,
+    only,
+    pooled,
+)
+from mulescope.plans.skew import SALT, SaltedRows
 
 DAY, HOUR, COUNTERPARTY, CHANNEL = FACETS = ("txn_date", "txn_hour", "counterparty", "channel_type")
+# The columns that tell an account's tallies apart. Those of the other facets are null.
+LABELS = ("facet", *FACETS)
 
 SIDES = ("out", "in")
 BOTH_SIDES = "(out_legs + in_legs)"
 
-# Whether a tally's counterparty was paid, has paid, and is another account: 1 or 0.
-PARTNER_COUNTS = {
-    "out_partner": "if(counterparty IS NOT NULL AND out_legs > 0, 1L, 0L)",
-    "in_partner": "if(counterparty IS NOT NULL AND in_legs > 0, 1L, 0L)",
-    "other_partner": "if(counterparty != account, 1L, 0L)",
-}
-
-AMOUNT_MEAN = "try_divide(sum(amount_sum), sum(amounts))"
-
 
 def is_facet(facet: str) -> str:
     """Whether a tally is one of those by this facet."""
     return f"facet = {FACETS.index(facet)}"
 
 
-def only(aggregate: str, condition: str) -> str:
-    """The aggregate over just the rows that meet the condition."""
-    return f"{aggregate} FILTER (WHERE {condition})"
+def summed(value: str, condition: str) -> Total:
+    """The sum of a value over the tallies that meet a condition."""
+    return Total(f"if({condition}, {value}, 0)", SUM)
 
 
-def total(legs: str, facet: str = DAY) -> str:
+def total(legs: str, facet: str = DAY) -> Total:
     """The number of the given legs; any one facet holds each leg exactly once."""
-    return only(f"sum({legs})", is_facet(facet))
+    return summed(legs, is_facet(facet))
 
 
-def distinct(facet: str, legs: str) -> str:
+def distinct(facet: str, legs: str) -> Total:
     """The number of distinct non-null values of a facet among the given legs."""
-    return only(f"count({facet})", f"{legs} > 0")
-
-
-def first_day(legs: str) -> str:
-    """The earliest day of the given legs; null if none is dated."""
-    return only("min(txn_date)", f"{legs} > 0")
-
-
-def last_day(legs: str) -> str:
-    """The latest day of the given legs; null if none is dated."""
-    return only("max(txn_date)", f"{legs} > 0")
+    return summed("1L", f"{facet} IS NOT NULL AND {legs} > 0")
 
 
-def late_legs(legs: str, days: int) -> str:
-    """How many of the given legs lie in the ``days`` days that end on the last of them.
+def day_terms(prefix: str, legs: str, late_days: int) -> dict[str, Total]:
+    """The ``first`` and ``last`` day of the given legs, and the slots that ``late_legs`` needs.
 
-    Those days all leave different remainders when divided by ``days``, and each is the latest with
-    its remainder. So one slot per remainder is enough, and the last day need not be known ahead.
+    The last few days all leave different remainders when divided by their number, and each is the
+    latest with its remainder. So one slot per remainder is enough, whichever day proves the last.
     """
-
-    def in_slot(remainder: int) -> str:
-        slot = f"pmod(txn_date, {days}) = {remainder} AND {legs} > 0"
-        day, count = only("max(txn_date)", slot), only(f"max_by({legs}, txn_date)", slot)
-        return f"if({day} > bigint({last_day(legs)}) - {days}, {count}, 0)"
-
-    return " + ".join(map(in_slot, range(days)))
-
-
-def hour_entropy(legs: str) -> str:
-    """The entropy, in bits, of the valid hours of the given legs; 0 if there are none."""
-    used = f"txn_hour IS NOT NULL AND {legs} > 0"
-    timed, weighted = only(f"sum({legs})", used), only(f"sum({legs} * log2({legs}))", used)
-    return f"coalesce(({timed} * log2({timed}) - {weighted}) / {timed}, 0D)"
-
-
-def amount_std() -> str:
-    """The sample standard deviation of the measured amounts; null with fewer than two."""
-    return f"if(sum(amounts) > 1, sqrt({_squared_deviations()} / (sum(amounts) - 1)), NULL)"
-
-
-def merged(first: str, second: str, fields: Sequence[str]) -> str:
-    """Add up two arrays of one account's tallies, in which no leg or counterparty counts twice."""
-    labels = ("facet", *FACETS)
-    values = {name: f"a.{name}" if name in labels else _added(name) for name in fields}
-    both = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    tally = f"if(a IS NULL OR b IS NULL, coalesce(a, b), named_struct({both}))"
-    slot = f"concat_ws(':', {', '.join(f'string(t.{name})' for name in labels)})"
-    maps = (f"map_from_arrays(transform({side}, t -> {slot}), {side})" for side in (first, second))
-    return f"map_values(map_zip_with({', '.join(maps)}, (slot, a, b) -> {tally}))"
-
-
-def _added(measure: str) -> str:
-    """A measure of the tallies ``a`` and ``b`` together."""
-    plain = f"coalesce(a.{measure} + b.{measure}, a.{measure}, b.{measure})"
-    smallest, largest = "least(a.amount_min, b.amount_min)", "greatest(a.amount_max, b.amount_max)"
-    gap = "try_divide(a.amount_sum, a.amounts) - try_divide(b.amount_sum, b.amounts)"
-    between = f"try_divide(pow({gap}, 2) * a.amounts * b.amounts, a.amounts + b.amounts)"
-    special = {
-        "amount_squares": f"if({smallest} = {largest}, 0D, {plain} + coalesce({between}, 0D))",
-        "amount_min": smallest,
-        "amount_max": largest,
+    day = f"if({legs} > 0, txn_date, NULL)"
+    terms = {f"{prefix}_first": Total(day, LEAST), f"{prefix}_last": Total(day, GREATEST)}
+    for slot in range(late_days):
+        in_slot = f"if(pmod(txn_date, {late_days}) = {slot}, {day}, NULL)"
+        terms[f"{prefix}_slot{slot}_day"] = Total(in_slot, GREATEST)
+        terms[f"{prefix}_slot{slot}"] = Total(legs, LATEST)
+    return terms
+
+
+def late_legs(prefix: str, late_days: int) -> str:
+    """From the totals of ``day_terms``, how many legs lie in the days that end on the last."""
+    slots = [f"{prefix}_slot{slot}" for slot in range(late_days)]
+    before = f"bigint({prefix}_last) - {late_days}"
+    return " + ".join(f"if({slot}_day > {before}, {slot}, 0)" for slot in slots)
+
+
+def hour_terms(prefix: str, legs: str, at_night: str) -> dict[str, Total]:
+    """The given legs' ``night_count``, and what ``hour_entropy`` needs."""
+    is_used = f"txn_hour IS NOT NULL AND {legs} > 0"
+    return {
+        f"{prefix}_night_count": summed(legs, at_night),
+        f"{prefix}_timed": summed(legs, is_used),
+        f"{prefix}_hour_logs": summed(f"{legs} * log2({legs})", is_used),
     }
-    return special.get(measure, plain)
 
 
-def _squared_deviations() -> str:
-    """Pool the tallies' sums of squared deviations.
-
-    The part between them, the sum of n * (m - M)^2, is written with two covariances. Spark updates
-    those around running means, whereas a difference of sums of squares loses all its digits for
-    large, nearly equal amounts.
-    """
-    tallies, with_sums, with_counts = (
-        only(aggregate, "amounts > 0")
-        for aggregate in (
-            "count(*)",
-            "covar_pop(amount_sum, try_divide(amount_sum, amounts))",
-            "covar_pop(amounts, try_divide(amount_sum, amounts))",
-        )
-    )
-    between = f"greatest({tallies} * ({with_sums} - {AMOUNT_MEAN} * {with_counts}), 0D)"
-    return f"if(min(amount_min) = max(amount_max), 0D, sum(amount_squares) + {between})"
+def hour_entropy(prefix: str) -> str:
+    """From the totals of ``hour_terms``, the valid hours' entropy in bits; 0 if there are none."""
+    timed = f"{prefix}_timed"
+    return f"greatest(({timed} * log2({timed}) - {prefix}_hour_logs) / greatest({timed}, 1), 0D)"
 
 
 @dataclass(frozen=True)
@@ -139,42 +97,48 @@ class Profile:
     """The definition of a table of features per account.
 
     ``keys`` identify a row and include ``account``. ``measured_amount`` is the amount of a leg
-    whose mean, extremes and spread are kept, or null. ``statistics`` are aggregates over tallies,
-    and ``features`` are formulas over the statistics. Spark drops whatever no feature needs.
+    whose mean, extremes and spread are kept, or null. ``statistics`` are formulas over the totals,
+    and ``features`` over both. Spark drops whatever no feature needs.
     """
 
     keys: Sequence[str]
     facets: Sequence[str]
     measured_amount: str
+    terms: Mapping[str, Total]
     statistics: Mapping[str, str]
     features: Mapping[str, str]
 
-    def of(self, legs: KeyedRows) -> DataFrame:
-        """The keys and features of every account among the legs."""
-        return legs.aggregate(lambda part: self.describe(self.tally(part)))
-
-    def tally(self, legs: DataFrame) -> DataFrame:
-        """Count legs by key and by each value of each facet."""
+    @property
+    def measures(self) -> dict[str, Total]:
+        """What a tally holds, as aggregates over its legs."""
         measures = {}
         for side, on_side in zip(SIDES, ("is_out", "NOT is_out"), strict=True):
             daily = f"{is_facet(DAY)} AND {on_side}"
-            measures |= {
+            sums = {
                 f"{side}_legs": only("count(*)", on_side),
-                f"{side}_amount": f"coalesce({only('sum(txn_amt)', daily)}, 0D)",
-                f"{side}_other_bank": only("count(*)", f"{daily} AND is_other_bank = 1"),
-                f"{side}_unknown": only("count(*)", f"{daily} AND is_unk = 1"),
+                f"{side}_sum": f"coalesce({only('sum(txn_amt)', daily)}, 0D)",
+                f"{side}_other_bank_count": only("count(*)", f"{daily} AND is_other_bank = 1"),
+                f"{side}_unknown_count": only("count(*)", f"{daily} AND is_unk = 1"),
             }
+            measures |= {name: Total(aggregate, SUM) for name, aggregate in sums.items()}
         count, amount, variance, smallest, largest = (
             only(f"{function}({self.measured_amount})", is_facet(DAY))
             for function in ("count", "sum", "var_pop", "min", "max")
         )
-        measures |= {
-            "amounts": count,
-            "amount_sum": amount,
-            "amount_squares": f"{variance} * {count}",
-            "amount_min": smallest,
-            "amount_max": largest,
+        return measures | {
+            "amounts": Total(count, SUM),
+            "amount_sum": Total(amount, SUM),
+            "amount_squares": Total(f"{variance} * {count}", SQUARES),
+            "amount_min": Total(smallest, LEAST),
+            "amount_max": Total(largest, GREATEST),
         }
+
+    def of(self, legs: SaltedRows) -> DataFrame:
+        """The keys and features of every account among the legs."""
+        return self.describe(self.totals(legs.shuffled()))
+
+    def tally(self, legs: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
+        """Count legs by key and by each value of each facet, and ``apart`` by further columns."""
         numbers = ", ".join(str(FACETS.index(facet)) for facet in self.facets)
         values = {facet: f"if({is_facet(facet)}, {facet}, NULL)" for facet in self.facets}
         # Facets that are left out become nulls of the right type, so their columns are not read.
@@ -182,12 +146,33 @@ class Profile:
         return (
             legs.withColumn("txn_hour", hour_of_day("txn_time"))
             .selectExpr("*", f"explode(array({numbers})) AS facet")
-            .groupBy(*self.keys, "facet", *named(values))
-            .agg(*named(measures))
-            .select("*", *named(PARTNER_COUNTS))
+            .groupBy(*self.keys, *apart, "facet", *named(values))
+            .agg(*named(formulas(self.measures)))
+        )
+
+    def totals(self, legs: DataFrame) -> DataFrame:
+        """Each key's totals. Legs that were shuffled by account and salt are not shuffled again.
+
+        The parts of a salted account give only partial tallies. Those keep their labels through a
+        first pooling, which makes them whole, and get their terms after it. Every other account
+        is a single row from then on.
+        """
+        terms, merged = formulas(self.terms), named(pooled(self.measures | self.terms))
+        if SALT not in legs.columns:
+            return self.tally(legs).select("*", *named(terms)).groupBy(*self.keys).agg(*merged)
+        if_partial = {label: f"if({SALT} > 0, {label}, NULL)" for label in LABELS}
+        of_whole = {name: f"if(facet IS NULL, {name}, {term})" for name, term in terms.items()}
+        return (
+            self.tally(legs, [SALT])
+            .select("*", *named(terms))
+            .groupBy(*self.keys, *named(if_partial))
+            .agg(*merged)
+            .select(*self.keys, *self.measures, *named(of_whole))
+            .groupBy(*self.keys)
+            .agg(*merged)
         )
 
-    def describe(self, tallies: DataFrame) -> DataFrame:
-        """The features, from tallies that hold each key and facet value once."""
-        statistics = tallies.groupBy(*self.keys).agg(*named(self.statistics))
-        return statistics.select(*self.keys, *named(self.features))
+    def describe(self, totals: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The keys, any columns to ``carry``, and the features."""
+        known = totals.select("*", *named(self.statistics))
+        return known.select(*self.keys, *carry, *named(self.features))

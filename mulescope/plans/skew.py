@@ -1,13 +1,18 @@
 """Joins and aggregates by a key of which one value may hold a third of all rows.
 
-The rows are split in two. Those of ordinary keys are shuffled once, by key, and everything after
-that runs in place. Those of the few hot keys stay spread over the tasks that read them: lookups
-are broadcast to them, and only their partial aggregates are shuffled. Both halves run the same
-steps, so which keys are called hot changes the speed and never the result.
+The few hot keys are found from a sample. Which keys are called hot changes the speed and never the
+result. There are two ways to keep them from overloading a task:
+
+* ``SaltedRows`` cut each hot key into parts that are shuffled like ordinary keys. The rows are read
+  once, but an aggregate has to be merged from its parts.
+* ``KeyedRows`` leave the hot keys' rows spread over the tasks that read them: lookups are broadcast
+  to them, and only their partial aggregates are shuffled. Any steps will do, and the hot rows never
+  move, but the table is read once for them and once for the others.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
@@ -20,29 +25,97 @@ from mulescope.plans.sizes import is_small
 _log = logging.getLogger(__name__)
 
 HOT_KEY_ROWS_SETTING = "spark.mulescope.hotKeyRows"
+FILTER_WORDS_SETTING = "spark.mulescope.maxFilterWords"
+
+SALT = "_salt"
 
 _DEFAULT_HOT_KEY_ROWS = 200_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 10_000
 
-# A Bloom filter has at most this many 64-bit words, which is of use for up to 100 million keys.
-_FILTER_WORDS = 2**22
+# A Bloom filter's size in 64-bit words. The largest makes a broadcast of about 50 MB.
+_LEAST_FILTER_WORDS, _DEFAULT_MOST_FILTER_WORDS = 2**12, 2**20
+# So many keys a word let through one other row in 200, and one in 7.
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 16
+_BITS_PER_KEY = 4
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` with too many rows for one task, estimated from a sample.
+def hot_keys(rows: DataFrame, key: str, among: DataFrame | None = None) -> dict:
+    """The values of ``key`` with too many rows for one task, and how many tasks each would fill.
 
-    At most the 10,000 largest are returned, so any other value holds under 0.01% of the rows.
+    They are estimated from a sample. At most the 10,000 largest are returned, largest first, so any
+    other value holds under 0.01% of the rows. With ``among``, only that table's values count.
     """
     if is_small(rows):
-        return []
+        return {}
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    largest = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in largest.take(_MAX_HOT_KEYS)]
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    hot = counts.where(F.col("count") >= hot_rows * fraction)
+    if among is not None:
+        hot = hot.join(among.select(key).distinct(), key)
+    largest = hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return {value: math.ceil(count / (hot_rows * fraction)) for value, count in largest}
+
+
+@dataclass(frozen=True, eq=False)
+class SaltedRows:
+    """Rows whose key column has some hot values, each with its number of ``parts``.
+
+    If there are any, the rows have a column ``SALT``: 0 for an ordinary value, else the part.
+    """
+
+    key: str
+    rows: DataFrame
+    parts: Mapping[object, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, among: DataFrame | None = None) -> Self:
+        """Salt the hot keys. With ``among``, other keys are not looked at, and mostly dropped.
+
+        The salt comes from the task that reads a row, so even exact copies of a row are spread.
+        """
+        salted = cls(key, rows, hot_keys(rows, key, among))
+        if among is not None:
+            rows = _narrowed(rows, among, key)
+        if salted.parts:
+            part = F.spark_partition_id() % salted._part_count() + 1
+            rows = rows.withColumn(SALT, F.coalesce(part, F.lit(0)))
+        return replace(salted, rows=rows)
+
+    def transform(self, step: Step) -> Self:
+        """Apply a row-by-row step that leaves the key and the salt as they are."""
+        return replace(self, rows=step(self.rows))
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> Self:
+        """Join a table that holds no more than a few rows per key; ``how`` is inner or left-sided.
+
+        Unless it is small and broadcast, a hot key's rows in it are repeated for each part.
+        """
+        on = [self.key]
+        if is_small(lookup):
+            lookup = F.broadcast(lookup)
+        elif self.parts:
+            salts = F.coalesce(F.sequence(F.lit(1), self._part_count()), F.lit([0]))
+            lookup, on = lookup.withColumn(SALT, F.explode(salts)), [self.key, SALT]
+        return replace(self, rows=self.rows.join(lookup, on, how))
+
+    def shuffled(self) -> DataFrame:
+        """The rows, with each ordinary key and each part of a hot one within one task."""
+        return self.rows.repartition(*[self.key, SALT] if self.parts else [self.key])
+
+    def divided(self) -> "KeyedRows":
+        """The rows without their salt, for steps whose results cannot be merged."""
+        return KeyedRows.by_values(self.rows.drop(SALT), self.key, self.parts)
+
+    def _part_count(self) -> Column:
+        """Null for an ordinary key. A map is searched from its start, so only hot keys get there."""
+        key, named = F.col(self.key), {v: count for v, count in self.parts.items() if v is not None}
+        counts = F.map_from_arrays(F.lit([*named]), F.lit([*named.values()]))
+        of_null = F.when(key.isNull(), F.lit(self.parts.get(None)).cast("int"))
+        return of_null.when(key.isin([*named]), counts[key]) if named else of_null
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,28 +130,21 @@ class KeyedRows:
     @classmethod
     def split(cls, rows: DataFrame, key: str) -> Self:
         """Find the hot values of ``key`` and divide the rows by them."""
-        values = hot_keys(rows, key)
+        return cls.by_values(rows, key, hot_keys(rows, key))
+
+    @classmethod
+    def by_values(cls, rows: DataFrame, key: str, hot_values: Iterable) -> Self:
+        """Divide the rows by given hot values, among which a null does not count."""
+        values = [value for value in hot_values if value is not None]
         if not values:
             return cls(key, rows)
         _log.info("%d hot values of %s", len(values), key)
         is_hot = F.col(key).isNotNull() & F.col(key).isin(values)
         return cls(key, rows.where(~is_hot), rows.where(is_hot), is_hot)
 
-    def transform(self, step: Step) -> Self:
-        """Apply a row-by-row step that leaves the key column as it is."""
-        hot = None if self.hot is None else step(self.hot)
-        return replace(self, ordinary=step(self.ordinary), hot=hot)
-
     def narrow(self, lookup: DataFrame) -> Self:
-        """Drop most rows whose key a lookup lacks, before a join with it would shuffle them.
-
-        A lookup too large to broadcast is stood in for by a Bloom filter of its keys. That lets
-        some other rows through, and leaves these to the join.
-        """
-        if is_small(lookup):
-            return self
-        narrowed = self.ordinary.join(*_bloom_filter(lookup, self.key), "left_semi")
-        return replace(self, ordinary=narrowed)
+        """Drop most rows whose key a lookup lacks, before a join with it would shuffle them."""
+        return replace(self, ordinary=_narrowed(self.ordinary, lookup, self.key))
 
     def join(self, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> Self:
         """Join a table that holds no more than a few rows per key; ``how`` is inner or left-sided.
@@ -153,14 +219,30 @@ def exceptions_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> D
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    may_match = _bloom_filter(lookup, key)
+    if not (may_match := _bloom_filter(lookup, key)):
+        return rows.join(lookup, key, how)
     joined = rows.join(*may_match, "left_semi").join(lookup, key, how)
     return joined.unionByName(rows.join(*may_match, "left_anti"), allowMissingColumns=True)
 
 
-def _bloom_filter(lookup: DataFrame, key: str) -> tuple[DataFrame, Column]:
-    """The filter's non-zero words, ready to be broadcast, and the condition to join them on."""
-    word = F.expr(f"pmod(xxhash64(`{key}`), {_FILTER_WORDS})")
-    bits = F.expr(f"(1L << hash(`{key}`)) | (1L << (hash(`{key}`) >> 6))")
+def _narrowed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A lookup too large to broadcast is stood in for by a Bloom filter, if there can be one."""
+    may_match = None if is_small(lookup) else _bloom_filter(lookup, key)
+    return rows.join(*may_match, "left_semi") if may_match else rows
+
+
+def _bloom_filter(lookup: DataFrame, key: str) -> tuple[DataFrame, Column] | None:
+    """The filter's non-zero words, ready to be broadcast, and the condition to join them on.
+
+    The filter is sized to the lookup. There is none if the largest allowed would be too full.
+    """
+    most = int(lookup.sparkSession.conf.get(FILTER_WORDS_SETTING, str(_DEFAULT_MOST_FILTER_WORDS)))
+    keys = lookup.count()
+    if keys > most * _MOST_KEYS_PER_WORD:
+        _log.info("%d keys are too many for a filter; raise %s", keys, FILTER_WORDS_SETTING)
+        return None
+    size = min(max(keys // _KEYS_PER_WORD, _LEAST_FILTER_WORDS), most)
+    word = F.expr(f"pmod(xxhash64(`{key}`), {size})")
+    bits = F.expr(" | ".join(f"(1L << (hash(`{key}`) >> {6 * n}))" for n in range(_BITS_PER_KEY)))
     words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     return F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

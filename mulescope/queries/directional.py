@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from mulescope.jobs import profiles, training_set
 from mulescope.operators import directional, feature_tables, labels, pass_through
-from mulescope.plans.scratch import materialize
 from mulescope.queries.running import rows_of
 from mulescope.schemas import DIRECTIONAL_FEATURES
 from mulescope.sources.inputs import Inputs
@@ -90,8 +89,8 @@ def rolling_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's mean and quartiles among reported and among other training accounts."""
-    accounts = training_set.labelled_profiles(Inputs(spark, data_dir))
-    train = materialize(accounts.where(F.col("split") == labels.TRAIN))
+    accounts = training_set.labelled_profiles(Inputs(spark, data_dir)).rows
+    train = accounts.where(F.col("split") == labels.TRAIN)
     return feature_tables.label_contrast(train, DIRECTIONAL_FEATURES)
 
 

@@ -78,5 +78,5 @@ def cohort_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged history of listed accounts, reported ones strictly before their cutoff."""
     inputs = Inputs(spark, data_dir)
     members = cohorts.both_cohorts(inputs.alerts, inputs.predict)
-    flagged = legs.flag_times(cohorts.member_legs(inputs.ledger, members), within="cohort")
+    flagged = legs.flag_times(cohorts.member_legs(inputs.ledger, members).divided(), "cohort")
     return flagged.selectExpr("cohort", "account AS acct", *_LEG_COLUMNS)

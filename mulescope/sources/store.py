@@ -15,7 +15,7 @@ from copy import deepcopy
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,14 +78,15 @@ class Store:
         """The table's committed rows. Later commits do not change the returned DataFrame."""
         return _read(self, table, self._entry(table))
 
-    def lookup(self, table: str, wanted: DataFrame) -> DataFrame:
+    def lookup(self, table: str, wanted: DataFrame, where: Column | str = "true") -> DataFrame:
         """The rows of a keyed table whose keys occur in ``wanted``, which is read more than once.
 
         A few keys are pushed down to the files. Many are a filter on the scan. Either way, the rows
-        of other keys are neither shuffled nor sorted.
+        of other keys are neither shuffled nor sorted. ``where`` is pushed down too, and must hold
+        for every version of a wanted row.
         """
         entry = self._entry(table)
-        rows, keys = _scan(self, table, entry), entry["keys"]
+        rows, keys = _scan(self, table, entry).where(where), entry["keys"]
         hashed = materialize_unless_small(_with_key_hash(wanted.select(*keys), keys).distinct())
         few = [row[_KEY_HASH] for row in hashed.take(_MAX_PUSHED_KEYS + 1)]
         if len(few) <= _MAX_PUSHED_KEYS:
@@ -158,19 +159,22 @@ class Transaction:
         self._declare(table, rows, [])
         rows.write.partitionBy(*partition_by).parquet(self._new_segment(table))
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], sorted_by: Sequence[str] = ()
+    ) -> None:
         """Add rows with distinct non-null keys, which replace the stored rows with those keys.
 
         Readers take each key from the last segment that has it. Recent segments are merged among
         themselves, and a large one is rewritten only once half its size has piled up after it.
+        Within a file, rows are ``sorted_by`` any columns that lookups will filter on.
         """
         sizes = self._declare(table, rows, keys)["bytes"]
         keep = len(sizes) - 1
         while keep > 0 and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
             keep -= 1
         if len(sizes) - keep >= SEGMENTS_PER_MERGE:
-            self._write_clustered(table, self.take_back(table, keep), keys)
-        self._write_clustered(table, rows, keys)
+            self._write_clustered(table, self.take_back(table, keep), keys, sorted_by)
+        self._write_clustered(table, rows, keys, sorted_by)
 
     def take_back(self, table: str, keep: int) -> DataFrame:
         """Unlist all but a table's first segments, and return their rows to be written anew."""
@@ -193,14 +197,16 @@ class Transaction:
         self.written.append(f"{self.store.root}/{table}/{segments[-1]}")
         return self.written[-1]
 
-    def _write_clustered(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def _write_clustered(
+        self, table: str, rows: DataFrame, keys: Sequence[str], sorted_by: Sequence[str]
+    ) -> None:
         """Hashes are uniform, so equal ranges of them make even files without any sampling."""
         spark, hashed, path = self.store.spark, _with_key_hash(rows, keys), self._new_segment(table)
         if not is_small(rows):
             count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             file_number = F.expr(f"int((({_KEY_HASH} >> 32) + {2**31}) * {count} >> 32)")
             hashed = hashed.repartitionById(count, file_number)
-        writer = hashed.sortWithinPartitions(_KEY_HASH).write
+        writer = hashed.sortWithinPartitions(*sorted_by, _KEY_HASH).write
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
         self._commit["tables"][table]["bytes"].append(max(files.size(spark, path), _LEAST_BYTES))
 

@@ -14,7 +14,7 @@ from mulescope.functions.numbers import nan_as_null
 from mulescope.models.one_class import DEFAULT_LEVEL, Detector
 from mulescope.operators import cohorts, directional, pass_through, pooled
 from mulescope.operators.incremental import add_legs
-from mulescope.operators.legs import is_usable, legs_by_account, to_legs
+from mulescope.operators.legs import is_usable, salted_legs, to_legs
 from mulescope.plans.scratch import materialize
 from mulescope.plans.skew import lookup_join
 from mulescope.sources import ledger_store
@@ -63,7 +63,7 @@ def track_directional_profiles(transfers: DataFrame, store: Store) -> DataStream
     profile = directional.definition()
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
-        changed = add_legs(transaction, profile, legs_by_account(batch))
+        changed = add_legs(transaction, profile, salted_legs(batch))
         transaction.upsert(DIRECTIONAL_PROFILES, changed.drop("is_new"), ["account"])
 
     return into_store(transfers, store, write)

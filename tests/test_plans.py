@@ -4,15 +4,18 @@ import random
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from mulescope import files
+from mulescope.jobs import training_set
 from mulescope.plans import ordering, skew
 from mulescope.plans.scratch import materialize, shared_folder, temporary_scratch
 from mulescope.queries import directional, pooled
+from mulescope.sources.inputs import Inputs
 from tests.compare import assert_same_rows
-from tests.tables import frame
+from tests.tables import frame, transfer, write_tables
 
 
 @pytest.fixture
@@ -38,7 +41,7 @@ def largest_partition(rows) -> int:
 
 def test_a_hot_key_stays_spread_through_a_join(spark, as_if_large, uncoalesced, skewed):
     lookup = spark.range(-1, 900).selectExpr("id AS key", "id * 2 AS twice")
-    assert skew.hot_keys(skewed, "key") == [-1]
+    assert skew.hot_keys(skewed, "key") == {-1: 40}
     for how in ("inner", "left", "left_semi", "left_anti"):
         plain = skewed.join(lookup, "key", how)
         assert_same_rows(skew.lookup_join(skewed, lookup, "key", how), plain)
@@ -48,9 +51,9 @@ def test_a_hot_key_stays_spread_through_a_join(spark, as_if_large, uncoalesced,
 
 @pytest.mark.parametrize(("words", "most_kept"), [(2**22, 300), (64, 700), (1, 9000)])
 def test_narrowing_keeps_every_match_however_full_the_filter(
-    spark, as_if_large, monkeypatch, words, most_kept
+    spark, as_if_large, configure, words, most_kept
 ):
-    monkeypatch.setattr(skew, "_FILTER_WORDS", words)
+    configure(skew.FILTER_WORDS_SETTING, str(words))
     narrowed = skew.KeyedRows("id", spark.range(9000)).narrow(spark.range(0, 9000, 30))
     kept = {row.id for row in narrowed.rows().collect()}
     assert kept >= set(range(0, 9000, 30)) and len(kept) <= most_kept
@@ -58,9 +61,9 @@ def test_narrowing_keeps_every_match_however_full_the_filter(
 
 @pytest.mark.parametrize("words", [2**22, 1])
 def test_rows_that_bypass_the_shuffle_are_still_joined_right(
-    spark, as_if_large, monkeypatch, skewed, words
+    spark, as_if_large, configure, skewed, words
 ):
-    monkeypatch.setattr(skew, "_FILTER_WORDS", words)
+    configure(skew.FILTER_WORDS_SETTING, str(words))
     rows = skewed.selectExpr("nullif(key, 7) AS key", "id")
     lookup = spark.range(0, 900, 7).selectExpr("id AS key", "id * 2 AS twice")
     for how in ("left", "left_anti"):
@@ -68,6 +71,27 @@ def test_rows_that_bypass_the_shuffle_are_still_joined_right(
         assert_same_rows(skew.exceptions_join(rows, lookup, "key", how), plain)
 
 
+def test_a_filter_is_sized_to_its_keys_and_never_exceeds_its_limit(spark, configure):
+    configure(skew.FILTER_WORDS_SETTING, "20000")
+    filters = [skew._bloom_filter(spark.range(keys), "id") for keys in (40_000, 300_000, 400_000)]
+    assert 9_000 < filters[0][0].count() <= 10_000 and filters[1][0].count() == 20_000
+    assert filters[2] is None
+
+
+def test_salt_spreads_a_hot_key_and_a_hot_null_through_one_join(
+    spark, as_if_large, uncoalesced, skewed, plan_of
+):
+    rows = skewed.selectExpr("if(id % 3 = 1, NULL, key) AS key", "id")
+    lookup = spark.range(-1, 900).selectExpr("id AS key", "id * 2 AS twice")
+    salted = skew.SaltedRows.of(rows, "key")
+    assert salted.parts == {-1: 40, None: 40}
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        joined = salted.join(lookup, how).rows.drop(skew.SALT)
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+    shuffled = salted.join(lookup, "left").shuffled()
+    assert largest_partition(shuffled) < 900 and plan_of(shuffled).count("Exchange") == 2
+
+
 def test_a_hot_key_stays_spread_when_rows_get_its_totals(as_if_large, uncoalesced, skewed):
     rows = skew.KeyedRows.split(skewed, "key").with_totals({"count": F.count("*")})
     assert_same_rows(rows, skewed.join(skewed.groupBy("key").count(), "key"))
@@ -118,10 +142,40 @@ def test_a_profile_is_one_scan_and_one_shuffle_of_hash_aggregates(spark, odd_dir
         assert operator not in plan
 
 
-def test_hubs_are_aggregated_before_they_are_shuffled(spark, as_if_large, odd_dir, plan_of):
+def test_hubs_are_aggregated_before_their_parts_meet(spark, as_if_large, odd_dir, plan_of):
     lines = plan_of(directional.directional_profile(spark, odd_dir)).splitlines()
-    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
-    assert ["HashAggregate" in line for line in shuffled] == [False, True, True]
+    shuffles = [(line, below) for line, below in zip(lines, lines[1:]) if "Exchange" in line]
+    kinds = [(skew.SALT in line, "HashAggregate" in below) for line, below in reversed(shuffles)]
+    assert kinds == [(True, False), (False, True), (False, True)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [directional.directional_profile, pooled.pooled_profile, directional.training_set_before_alert],
+)
+def test_hubs_cause_no_second_scan_of_the_ledger(spark, as_if_large, odd_dir, plan_of, query):
+    plan = plan_of(query(spark, odd_dir))
+    assert skew.SALT in plan and plan.count("FileScan parquet [from_acct") == 1
+
+
+def test_a_hub_that_is_not_listed_changes_no_plan(spark, as_if_large, tmp_path, plan_of):
+    ledger = [transfer(f"a{number}", "hub") for number in range(100)]
+    folder = write_tables(tmp_path, acct_transaction=ledger, acct_predict=[("a1",)])
+    assert skew.SALT not in plan_of(pooled.pooled_profile(spark, folder))
+
+
+def test_the_training_set_and_its_report_read_each_transfer_once(spark, as_if_large, odd_dir):
+    inputs, reads = Inputs(spark, odd_dir), spark.sparkContext.accumulator(0)
+    transfers = inputs.ledger.count()
+
+    # The sample for hubs reads only the accounts, and so never gets here.
+    @F.arrow_udf("double")
+    def counted(amounts: pa.Array) -> pa.Array:
+        reads.add(len(amounts))
+        return amounts
+
+    vars(inputs)["ledger"] = inputs.ledger.withColumn("txn_amt", counted("txn_amt"))
+    assert training_set.labelled_profiles(inputs).report["transfers"] == reads.value == transfers
 
 
 def test_scans_read_only_what_is_needed(spark, odd_dir, plan_of):

@@ -8,9 +8,9 @@ from mulescope.operators import cohorts
 from mulescope.operators.directional import directional_profile
 from mulescope.operators.pooled import pooled_profile
 from mulescope.rules import LedgerRules
-from mulescope.schemas import ALERTS, LEDGER, PREDICT
+from mulescope.schemas import ALERTS, LEDGER, LEDGER_TABLE, PREDICT
 from tests.compare import assert_same_rows
-from tests.tables import frame, transfer
+from tests.tables import frame, odd_tables, transfer
 
 # Both edges of the night, a leg exactly a week before the last, a transfer on the cutoff day, a
 # self-transfer, one-sided accounts, a missing amount and channel, a bad time and a day after 31.
@@ -131,6 +131,15 @@ def test_transfers_from_the_cutoff_on_do_not_change_an_alert_profile(spark, ledg
     assert_same_rows(pooled_profile(ledger.union(later), reported), before)
 
 
+@pytest.mark.parametrize("profile", [directional_profile, pooled_profile])
+def test_hubs_counted_in_parts_get_the_features_of_one_count(spark, request, profile):
+    copies = [transfer("hub", "other hub", cents / 100) for cents in (1, 1, 2, 7)] * 30
+    ledger = frame(spark, LEDGER, odd_tables()[LEDGER_TABLE] + copies).repartition(6)
+    in_one_count = profile(ledger).collect()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(profile(ledger), in_one_count)
+
+
 def test_rules_can_be_changed(ledger):
     rules = LedgerRules(21, 0, other_bank_types=("01",), unknown_channel="02", late_days=30)
     receiver = directional_profile(ledger, rules=rules).where("account = 'R'").collect()

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mulescope.operators import directional, incremental, pooled
-from mulescope.operators.legs import legs_by_account
+from mulescope.operators.legs import salted_legs
 from mulescope.schemas import LEDGER, LEDGER_TABLE
 from mulescope.sources import ledger_store
 from mulescope.sources import store as store_module
@@ -80,7 +80,7 @@ def test_profiles_stay_exact_when_the_tallies_are_compacted(spark, store, monkey
     monkeypatch.setattr(store_module, "SEGMENTS_PER_MERGE", 2)
     transfers = odd_tables()[LEDGER_TABLE]
     for part in range(3):
-        legs = legs_by_account(frame(spark, LEDGER, transfers[part::3]))
+        legs = salted_legs(frame(spark, LEDGER, transfers[part::3]))
         with store.transaction() as transaction:
             changed = incremental.add_legs(transaction, directional.definition(), legs)
             transaction.upsert("profiles", changed.drop("is_new"), ["account"])
@@ -102,11 +102,11 @@ def test_one_days_tallies_add_up_over_batches(spark, store, profile):
         [payment("near", 1e9 + 6, ":"), payment("same", 0.1, None), payment("gaps", 7.0, ":")] * 2,
     ]
     for batch in batches:
-        legs = legs_by_account(frame(spark, LEDGER, batch))
+        legs = salted_legs(frame(spark, LEDGER, batch))
         with store.transaction() as transaction:
             changed = incremental.add_legs(transaction, profile, legs)
     ledger = frame(spark, LEDGER, [row for batch in batches for row in batch])
-    assert_same_rows(changed.drop("is_new"), profile.of(legs_by_account(ledger)))
+    assert_same_rows(changed.drop("is_new"), profile.of(salted_legs(ledger)))
 
 
 def test_small_upserts_are_merged_without_rewriting_a_large_segment(spark, store):
@@ -123,31 +123,38 @@ def test_small_upserts_are_merged_without_rewriting_a_large_segment(spark, store
         assert [row.v for row in found] == [6, 5, 4, 3, 2, 1] + [0] * (wanted.count() - 6)
 
 
-def test_a_small_batch_neither_reads_nor_writes_untouched_state(spark, store, as_if_large):
+def test_a_small_batch_neither_reads_nor_writes_untouched_state(
+    spark, store, as_if_large, configure
+):
     def add(transfers: list):
-        legs = legs_by_account(frame(spark, LEDGER, transfers))
+        legs = salted_legs(frame(spark, LEDGER, transfers))
         with store.transaction() as transaction:
             return incremental.add_legs(transaction, directional.definition(), legs)
 
-    history = [transfer(f"a{number}", "hub", day=number % 9) for number in range(300)]
-    batch = [transfer("hub", "a7")]
+    def is_touched(row: dict) -> bool:
+        values = ("", "7", "12", "hub", "a7")
+        return row["account"] in values and row.get("label", "").split(":")[-1] in values
+
+    configure("spark.sql.shuffle.partitions", "12")
+    history = [transfer(f"a{n}", "hub", day=n % 9, time="12:00:00") for n in range(300)]
+    batch = [transfer("hub", "a7", day=7, time="12:00:00")]
     add(history)
     wrecked = 0
     for file in Path(store.root).rglob("*.parquet"):
-        rows = pq.read_table(file).to_pylist()
-        if not any({r["account"], r.get("counterparty")} <= {"hub", "a7", None} for r in rows):
+        if not any(map(is_touched, pq.read_table(file).to_pylist())):
             # The file's rows are overwritten on purpose; only its footer stays readable.
             content = file.read_bytes()
             footer = pq.read_metadata(file).serialized_size + 8
             file.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
             file.with_name(f".{file.name}.crc").unlink()
             wrecked += 1
-    assert wrecked >= 12
+    assert wrecked >= 16
 
     whole = directional.directional_profile(frame(spark, LEDGER, history + batch))
     assert_same_rows(add(batch).drop("is_new"), whole.where("account IN ('hub', 'a7')"))
-    for table in (incremental.TALLIES, incremental.PARTNERS):
-        assert spark.read.parquet(store.segments(table)[-1]).count() == 2
+    # Each of the two accounts has one day, one hour and one counterparty in the batch.
+    for table, rows in ((incremental.TOTALS, 2), (incremental.TALLIES, 6)):
+        assert spark.read.parquet(store.segments(table)[-1]).count() == rows
 
 
 def test_only_own_superseded_segments_expire(spark, store):

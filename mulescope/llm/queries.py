@@ -10,17 +10,22 @@ from mulescope.llm.language_id import LanguageModel, identify_languages
 from mulescope.llm.licenses import scan_licenses
 from mulescope.llm.mixing import DomainClassifier, mixing_rates
 from mulescope.llm.packing import cut_into_pieces, pack_pieces
+from mulescope.llm.pii import find_personal_data, fit_pii_model
+from mulescope.llm.pii_candidates import CARD, EMAIL, IP, PHONE
+from mulescope.llm.pii_examples import planted_examples
 from mulescope.llm.posting_lists import PostingIndex
 from mulescope.llm.quality import QualityModel, score_quality
 from mulescope.llm.token_files import read_token_files, write_token_files
 from mulescope.llm.tokenizing import Vocabulary
-from mulescope.plans.scratch import scratch_path
+from mulescope.llm.whitening import Whitening
+from mulescope.plans.scratch import materialize, scratch_path
 
 # The column of the labelled documents that names their domain, and each domain's share of the mix.
 MIX_DOMAIN = "lang"
 MIX_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
 
 NEIGHBOURS = 20
+WHITENED_COMPONENTS = 8
 
 _IS_QUERY = "vec_id % 20 = 0"
 _TEXT_KEYS = ("doc_id", "page_id")
@@ -103,6 +108,41 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's leading whitened components, with the figures by which to judge the fit.
+
+    A deviation beyond 64 bits is null here; ``Whitening.transform`` has it as a decimal.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = Whitening.fit(embeddings, WHITENED_COMPONENTS)
+    rows = materialize(model.transform(embeddings))
+    return rows.selectExpr("*", "posexplode(whitened) AS (place, value)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long"),
+        F.col("value").alias("whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(rows)).alias("identity_error"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the numbers and a digest of its base spans, and all its spans as text."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_pii_model(planted_examples(docs)))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    return found.selectExpr("*", "filter(spans, s -> s.is_base) AS base").selectExpr(
+        "doc_id",
+        *[
+            f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}"
+            for kind in (EMAIL, IP, CARD, PHONE)
+        ],
+        f"sha2({listed.format('base')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier that a folder's labelled documents give."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

@@ -9,8 +9,14 @@ MAX_LABELS = 256
 
 
 def lowest_draws(rows: DataFrame, key: str, count: int, seed: int = 0) -> DataFrame:
-    """A uniform sample of at most ``count`` rows: those whose key draws the lowest numbers."""
-    return rows.orderBy(F.xxhash64(F.lit(seed), key), key).limit(count)
+    """A uniform sample of at most ``count`` rows: those whose key draws the lowest numbers.
+
+    Only draws below a threshold are ranked, so however many partitions there are, little more than
+    the sample meets in one task. With distinct keys, too few lie below it once in a billion times.
+    """
+    share = (count + 7 * count**0.5 + 20) / max(rows.count(), 1)
+    draw = F.xxhash64(F.lit(seed), key)
+    return rows.where(draw < (share - 0.5) * 2.0**64).orderBy(draw, key).limit(count)
 
 
 def sample_per_label(texts: DataFrame, rows_per_label: int) -> tuple[DataFrame, dict[str, int]]:

@@ -8,8 +8,9 @@ text is a JSON object:
 * ``tool``: ``tool_call_id`` and ``content``.
 
 Logs of concurrent calls are often out of order. A call keeps its turn unless it depends on one that
-is not earlier; then it follows that one. A result follows its call at once. Nothing is dropped for
-being faulty: the message gets ``errors``. Everything here is built from Spark's own functions.
+is not earlier; then it follows that one. A result follows its call at once. Nothing is dropped: a
+faulty message gets ``errors``, a malformed one also keeps its whole text as its ``content``, and
+other fields of the object go to ``extra``. Everything here is built from Spark's own functions.
 """
 
 from collections.abc import Mapping
@@ -17,14 +18,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mulescope.llm.call_order import CALL_KEY, pushed_places
 from mulescope.llm.json_schema import violations
 from mulescope.plans.ordering import row_numbers
 from mulescope.plans.scratch import materialize, materialize_counted
 
 CALL, RESULT = "tool_call", "tool"
 
-# A struct of the id makes rows without one a conversation like any other, also in joins.
-_CALL_KEY = ["conversation", "call_id"]
+_CALL_FIELDS = ["id", "name", "arguments", "depends_on"]
+_RESULT_FIELDS = ["tool_call_id", "content"]
+_FIELDS_TYPE = "map<string, variant>"
+# The order within an exchange: the call, its result, and any duplicates of either.
+_ASKING, _ANSWER, _OTHER = range(3)
 _LAST_TURN = 2**63 - 1
 
 
@@ -35,16 +40,19 @@ def format_conversations(
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. ``json`` is
     ``{"messages":[...]}`` with sorted keys at every depth and no white space. A conversation of
-    more than ``messages_per_record`` messages goes on in further parts, numbered from 0.
+    more than ``messages_per_record`` messages goes on in further parts, numbered from 0. A part
+    takes one message more rather than separate a call from its result.
 
     Calls may get the errors ``malformed_call``, ``duplicate_id`` (the earliest call owns an id),
     ``unknown_tool``, ``no_result``, ``unknown_dependency``, ``dependency_cycle`` and one for each
     broken schema rule. Results may get ``malformed_result``, ``no_call`` and ``duplicate_result``.
+    Malformed is what has no id, a ``depends_on`` that is no list, or a result without ``content``.
 
     A repeated row counts once. A null text is empty, a null role is ``unknown``, a null turn comes
     last, and rows without ``conv_id`` form one conversation. Ties go by call id, then by JSON text.
     An empty table gives no rows, and other columns are ignored.
     """
+    # A struct of the id makes rows without one a conversation like any other, also in joins.
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
@@ -55,7 +63,7 @@ def format_conversations(
     exchanges = materialize(_with_call_ids(rows.where(is_tool_row)))
     # Spark splits a hot call id in a join with a stored table, but not in one with an aggregate.
     links = materialize(_link(exchanges))
-    linked = exchanges.join(links.hint("shuffle_hash"), _CALL_KEY, "left")
+    linked = exchanges.join(links.hint("shuffle_hash"), CALL_KEY, "left")
     messages = _plain_messages(rows.where(~is_tool_row)).unionByName(_tool_messages(linked, tools))
 
     too_long = rows.groupBy("conversation").count().where(F.col("count") > messages_per_record)
@@ -95,7 +103,7 @@ def _link(exchanges: DataFrame) -> DataFrame:
     is_call = F.col("role") == CALL
     calls = materialize(
         exchanges.where("call_id IS NOT NULL")
-        .groupBy(*_CALL_KEY)
+        .groupBy(*CALL_KEY)
         .agg(
             F.min(F.when(is_call, F.col("stamp"))).alias("first_call"),
             F.min(F.when(~is_call, F.col("stamp"))).alias("first_result"),
@@ -103,20 +111,19 @@ def _link(exchanges: DataFrame) -> DataFrame:
         )
         .where("first_call IS NOT NULL")
     )
-    needs = calls.select(*_CALL_KEY, F.explode("depends_on").alias("needed"))
-    start = "struct(first_call.turn, 0 AS depth, array(call_id) AS trail) AS place"
-    places = _topological_places(calls.selectExpr(*_CALL_KEY, start), needs)
+    needs = calls.select(*CALL_KEY, F.explode("depends_on").alias("needed"))
+    places = pushed_places(calls.select(*CALL_KEY, "first_call.turn"), needs)
     needed_places = places.withColumnsRenamed({"call_id": "needed", "place": "needed_place"})
     met = (
         needs.join(needed_places, ["conversation", "needed"], "left")
-        .groupBy(*_CALL_KEY)
+        .groupBy(*CALL_KEY)
         .agg(F.max("needed_place").alias("last_need"), F.expr("any(needed_place IS NULL) AS lacks"))
     )
     return (
-        calls.join(places, _CALL_KEY)
-        .join(met, _CALL_KEY, "left")
+        calls.join(places, CALL_KEY)
+        .join(met, CALL_KEY, "left")
         .selectExpr(
-            *_CALL_KEY,
+            *CALL_KEY,
             "first_call",
             "first_result",
             "place.turn AS placed_turn",
@@ -128,52 +135,18 @@ def _link(exchanges: DataFrame) -> DataFrame:
     )
 
 
-def _topological_places(places: DataFrame, needs: DataFrame) -> DataFrame:
-    """Move calls behind those that they need, until none is left to move.
-
-    A place is a turn and a depth below it. Its trail lists the calls that pushed one another there,
-    and a call is never pushed by a trail that it is on, so cycles end too. Only calls that just
-    moved push others, and a log that is in order takes a single step.
-    """
-    pushed = "struct(place.turn, place.depth + 1 AS depth, place.trail || array(call_id) AS trail)"
-    moved, all_places = places, places
-    while True:
-        offers = (
-            needs.join(moved.withColumnRenamed("call_id", "needed"), ["conversation", "needed"])
-            .where("NOT array_contains(place.trail, call_id)")
-            .groupBy(*_CALL_KEY)
-            .agg(F.expr(f"max({pushed}) AS offer"))
-        )
-        moved, count = materialize_counted(
-            offers.join(places, _CALL_KEY)
-            .where("(offer.turn, offer.depth) > (place.turn, place.depth)")
-            .selectExpr(*_CALL_KEY, "offer AS place")
-        )
-        if not count:
-            return places
-        all_places = all_places.unionByName(moved)
-        places = all_places.groupBy(*_CALL_KEY).agg(F.max("place").alias("place"))
-
-
-def _message(
-    content: Column,
-    turn: Column,
-    depth: Column,
-    call_id: Column,
-    is_call: Column,
-    is_faulty: Column,
-) -> Column:
-    """A message's JSON, after the fields that put it in order."""
+def _message(content: Column, **overrides: Column) -> Column:
+    """A message's JSON, after the fields that put it in order. By default it is a plain one."""
     fields = {
-        "turn": turn,
-        "depth": depth,
-        "call_id": call_id,
-        "follows_call": ~is_call,
+        "turn": F.col("turn"),
+        "depth": F.lit(0),
+        "call_id": F.lit(""),
+        "step": F.lit(_OTHER),
         "logged_turn": F.col("turn"),
         "json": content,
-        "is_call": is_call,
-        "is_faulty": is_faulty,
-    }
+        "is_call": F.lit(False),
+        "is_faulty": F.lit(False),
+    } | overrides
     return F.struct(*[value.alias(name) for name, value in fields.items()]).alias("message")
 
 
@@ -184,17 +157,25 @@ def _json_object(**fields: Column) -> Column:
 
 def _plain_messages(rows: DataFrame) -> DataFrame:
     content = F.to_json(_json_object(role=F.col("role"), content=F.col("text")))
-    message = _message(content, F.col("turn"), F.lit(0), F.lit(""), F.lit(False), F.lit(False))
-    return rows.select("conversation", message)
+    return rows.select("conversation", _message(content))
 
 
 def _tool_messages(linked: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    is_call, is_readable = F.col("role") == CALL, F.col("call_id").isNotNull()
-    is_first_call = F.col("stamp") == F.col("first_call")
-    given = F.try_variant_get("body", "$.arguments", "variant")
+    is_call, has_id = F.col("role") == CALL, F.col("call_id").isNotNull()
+    is_first_call = is_call & (F.col("stamp") == F.col("first_call"))
+    is_answer = ~is_call & (F.col("stamp") == F.col("first_result"))
+    fields = F.col("fields")
+    given = fields["arguments"]
     arguments = F.coalesce(F.try_parse_json(given.cast("string")), given, F.parse_json(F.lit("{}")))
-    parsed = linked.withColumn("body", F.try_parse_json("text")).withColumns(
-        {"name": F.try_variant_get("body", "$.name", "string"), "arguments": arguments}
+    known = F.when(is_call, F.lit(_CALL_FIELDS)).otherwise(F.lit(_RESULT_FIELDS))
+    unread_needs = (F.to_json(fields["depends_on"]) != "null") & F.col("depends_on").isNull()
+    is_malformed = F.when(is_call, unread_needs).otherwise(fields["content"].isNull())
+    parsed = linked.withColumn("fields", F.try_parse_json("text").try_cast(_FIELDS_TYPE)).select(
+        "*",
+        fields["name"].try_cast("string").alias("name"),
+        arguments.alias("arguments"),
+        F.map_filter(fields, lambda name, _: ~F.array_contains(known, name)).alias("extra"),
+        F.coalesce(~has_id | is_malformed, F.lit(False)).alias("is_malformed"),
     )
 
     broken_rules = F.array(F.lit("unknown_tool"))
@@ -211,12 +192,10 @@ def _tool_messages(linked: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
         no_call=F.col("first_call").isNull(),
         duplicate_result=F.col("stamp") != F.col("first_result"),
     )
-    checked = parsed.withColumn(
-        "errors",
-        F.when(~is_readable, _raised(malformed_call=is_call, malformed_result=~is_call))
-        .when(is_call, F.concat(call_errors, broken_rules))
-        .otherwise(result_errors),
-    )
+    malformed = F.col("is_malformed")
+    of_form = _raised(malformed_call=malformed & is_call, malformed_result=malformed & ~is_call)
+    of_links = F.when(is_call, F.concat(call_errors, broken_rules)).otherwise(result_errors)
+    errors = F.when(has_id, F.concat(of_form, of_links)).otherwise(of_form)
 
     is_faulty = F.size("errors") > 0
     call = _json_object(
@@ -225,21 +204,25 @@ def _tool_messages(linked: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame
         arguments=F.col("arguments"),
         depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
     )
-    result = F.when(~is_call, F.try_variant_get("body", "$.content", "variant"))
     content = _json_object(
         role=F.when(is_call, "assistant").otherwise(RESULT),
-        content=F.when(is_readable, result).otherwise(F.col("text").cast("variant")),
-        tool_call=F.when(is_readable & is_call, call),
+        content=F.when(malformed, F.col("text").cast("variant")).when(~is_call, fields.content),
+        tool_call=F.when(has_id & is_call, call),
         tool_call_id=F.when(~is_call, F.col("call_id")),
+        extra=F.when(~malformed & (F.size("extra") > 0), F.col("extra")),
         errors=F.when(is_faulty, F.col("errors")),
     )
     is_placed = F.col("first_call").isNotNull() & (is_first_call | ~is_call)
-    turn = F.when(is_placed, F.col("placed_turn")).otherwise(F.col("turn"))
-    depth = F.when(is_placed, F.col("depth")).otherwise(0)
-    call_id = F.coalesce("call_id", F.lit(""))
-    return checked.select(
-        "conversation", _message(F.to_json(content), turn, depth, call_id, is_call, is_faulty)
+    message = _message(
+        F.to_json(content),
+        turn=F.when(is_placed, F.col("placed_turn")).otherwise(F.col("turn")),
+        depth=F.when(is_placed, F.col("depth")).otherwise(0),
+        call_id=F.coalesce("call_id", F.lit("")),
+        step=F.when(is_first_call, _ASKING).when(is_answer, _ANSWER).otherwise(_OTHER),
+        is_call=is_call,
+        is_faulty=is_faulty,
     )
+    return parsed.withColumn("errors", errors).select("conversation", message)
 
 
 def _raised(**errors: Column) -> Column:
@@ -255,8 +238,7 @@ def _in_parts(messages: DataFrame, long_conversations: DataFrame, size: int) ->
     of_long = messages.join(long, "conversation", "left_semi").distinct()
     numbered = row_numbers(of_long, ["conversation", "message"], "number")
     firsts = numbered.groupBy("conversation").agg(F.min("number").alias("first"))
-    return short.unionByName(
-        numbered.join(firsts, "conversation").selectExpr(
-            "conversation", "message", f"int((number - first) div {size}) AS part"
-        )
-    )
+    # An answer comes right after its call, and counts under that one's number.
+    part = f"int((number - first - int(message.step = {_ANSWER})) div {size}) AS part"
+    in_parts = numbered.join(firsts, "conversation").selectExpr("conversation", "message", part)
+    return short.unionByName(in_parts)

@@ -2,10 +2,12 @@
 
 import json
 import random
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
 
+from mulescope.llm import call_order
 from mulescope.llm.json_schema import violations
 from mulescope.llm.tool_calls import format_conversations
 from tests.llm.corpus import table, with_clashing_columns
@@ -15,6 +17,10 @@ TOOLS = {
     "any": {},
 }
 
+ODD_NEEDS = '{"id": "b", "name": "any", "depends_on": "a"}'
+NO_CONTENT = '{"tool_call_id": "a", "output": "THE ANSWER", "is_error": true}'
+EXTRAS = '{"tool_call_id": "b", "seconds": 2, "content": null, "is_error": true}'
+
 
 def call(call_id, *depends_on, name="any", arguments=None) -> tuple[str, str]:
     body = {"name": name, "id": call_id, "depends_on": depends_on, "arguments": arguments or {}}
@@ -69,6 +75,7 @@ def records(spark) -> dict:
         *[(7, 1, "user", "b"), (7, 1, "user", "a"), (7, 1, "user", "a"), (7, None, "user", "last")],
         *[(7, 0, None, None), (7, 2, "user", "long " * 200_000)],
         *logged(None, result("a"), call("a")) * 2,
+        *logged(8, ("tool_call", ODD_NEEDS), call("a"), ("tool", NO_CONTENT), ("tool", EXTRAS)),
     ]
     return {row.conv_id: row for row in format_conversations(turns(spark, rows), TOOLS).collect()}
 
@@ -113,6 +120,68 @@ def test_faulty_messages_are_kept_and_marked(records):
     ]
 
 
+def test_no_field_of_a_message_is_lost(records):
+    odd_needs, extras, _, no_content = json.loads(records[8].json)["messages"]
+    assert (odd_needs["content"], odd_needs["errors"]) == (ODD_NEEDS, ["malformed_call"])
+    assert (no_content["content"], no_content["errors"]) == (NO_CONTENT, ["malformed_result"])
+    assert (extras["content"], extras["extra"]) == (None, {"is_error": True, "seconds": 2})
+    assert records[8].n_faulty == 2
+
+
+def random_log(seed: int, cycles: bool) -> tuple[list, list, list]:
+    """Calls with their turns and needs, results and remarks with their turns; many turns tie."""
+    draw, ids = random.Random(seed), [f"c{n}" for n in range(8)]
+    calls = [
+        (draw.randrange(6), name, [o for o in ids[: 8 if cycles else n] if draw.random() < 0.25])
+        for n, name in enumerate(ids)
+        if draw.random() < 0.9
+    ]
+    results = [(draw.randrange(6), name) for name in ids if draw.random() < 0.8]
+    return calls, results, [(draw.randrange(6), remark) for remark in ("x", "y", "z")]
+
+
+def plain_outline(calls: list, results: list, remarks: list) -> list[str]:
+    by_id = {name: (turn, needs) for turn, name, needs in calls}
+
+    @cache
+    def place(name: str) -> tuple[int, int]:
+        turn, needs = by_id[name]
+        return max([(turn, 0), *[(t, depth + 1) for t, depth in map(place, by_id.keys() & needs)]])
+
+    lines = [((turn, 0), "", remark) for turn, remark in remarks]
+    for _, name, needs in calls:
+        unanswered = " no_result" * all(name != answered for _, answered in results)
+        lacking = " unknown_dependency" * bool(set(needs) - by_id.keys())
+        lines.append((place(name), name, f"{name}({unanswered}{lacking}"))
+    for turn, name in results:
+        at, error = (place(name), "") if name in by_id else ((turn, 0), " no_call")
+        lines.append((at, name, f"{name}){error}"))
+    return [line for *_, line in sorted(lines)]
+
+
+def test_random_logs_get_the_plain_order_within_rows_and_by_joins(spark, monkeypatch):
+    logs, rows = [random_log(seed, cycles=seed >= 40) for seed in range(60)], []
+    for number, (calls, results, remarks) in enumerate(logs):
+        rows += [(number, turn, *call(name, *needs)) for turn, name, needs in calls]
+        rows += [(number, turn, *result(name)) for turn, name in results]
+        rows += [(number, turn, "user", remark) for turn, remark in remarks]
+    within_rows = sorted(format_conversations(turns(spark, rows), TOOLS).collect())
+    assert list(map(outline, within_rows[:40])) == [plain_outline(*log) for log in logs[:40]]
+    monkeypatch.setattr(call_order, "_NEEDS_PER_ROW", 0)
+    assert sorted(format_conversations(turns(spark, rows), TOOLS).collect()) == within_rows
+
+
+def test_a_long_reversed_chain_needs_no_joins_and_no_part_ends_on_a_call(spark, monkeypatch):
+    monkeypatch.delattr(call_order, "_push_by_joins")
+    chain = [call("0"), *[call(str(n), str(n - 1)) for n in range(1, 300)]]
+    rows = logged(1, *reversed(chain), *map(result, map(str, range(300))))
+    parts = sorted(format_conversations(turns(spark, rows), TOOLS, 75).collect())
+    assert [part.n_messages for part in parts] == [76, 74] * 4
+    assert [line for part in parts for line in outline(part)] == [
+        f"{n}{mark}" for n in range(300) for mark in "()"
+    ]
+
+
 def test_each_cycle_is_broken_at_a_marked_call(records):
     lines = outline(records[5])
     assert [line.split("(")[0] for line in lines if "dependency_cycle" in line] == ["b", "self"]

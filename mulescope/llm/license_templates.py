@@ -1,4 +1,11 @@
-"""The wording by which common licences are recognised, under their SPDX identifiers."""
+"""The wording by which common licences are recognised, under their SPDX identifiers.
+
+Licences of one family differ by a word or two. So every member has every form of its family, and a
+notice always matches its own licence better than a relative.
+"""
+
+from collections import defaultdict
+from itertools import product
 
 # Short notices, and the operative sentences of the public licence texts.
 _BSD_TERMS = (
@@ -9,16 +16,10 @@ _BSD_TERMS = (
     "conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
-_GPL_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the GNU General Public License as published by the Free Software Foundation, either version "
-    "{} of the License, or (at your option) any later version."
-)
-
-TEMPLATES = {
-    "AGPL-3.0": ("GNU Affero General Public License, version 3",),
+_SINGLE_LICENCES = {
     "Apache-2.0": (
         "Apache License, Version 2.0",
+        "Apache License 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
         "except in compliance with the License. You may obtain a copy of the License at",
     ),
@@ -29,19 +30,12 @@ TEMPLATES = {
         "may be used to endorse or promote products derived from this software without specific "
         "prior written permission.",
     ),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("GNU General Public License, version 2", _GPL_HEADER.format(2)),
-    "GPL-3.0": ("GNU General Public License, version 3", _GPL_HEADER.format(3)),
+    "CC0-1.0": ("CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies.",
     ),
-    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "LicenseRef-All-Rights-Reserved": ("All rights reserved",),
     "MIT": (
         "under the MIT License",
@@ -53,3 +47,44 @@ TEMPLATES = {
     "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
+
+# The GNU licences by short name, with their titles and versions, and the forms of their notices.
+_GNU_LICENCES = {
+    "AGPL": ("Affero General Public License", ["3"]),
+    "GPL": ("GNU General Public License", ["2", "3"]),
+    "LGPL": ("Lesser General Public License", ["2", "2.1", "3"]),
+}
+_GNU_FORMS = (
+    "{title}, version {version}",
+    "{title} v{version}",
+    "under the {short}v{version}",
+    "GNU {short} v{version}",
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {rest} "
+    "as published by the Free Software Foundation, either version {version} of the License, or "
+    "(at your option) any later version.",
+)
+
+# The Creative Commons conditions, the combinations of them that exist, and their versions.
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivs", "SA": "ShareAlike"}
+_CC_LICENCES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+def _all_templates() -> dict[str, tuple[str, ...]]:
+    wordings = defaultdict(tuple, _SINGLE_LICENCES)
+    for short, (title, versions) in _GNU_LICENCES.items():
+        names = {"short": short, "title": title, "rest": title.removeprefix("GNU ")}
+        for version, form in product(versions, _GNU_FORMS):
+            wordings[f"{short}-{float(version)}"] += (form.format(version=version, **names),)
+    for code, version in product(_CC_LICENCES, _CC_VERSIONS):
+        words = _CC_CONDITIONS | ({"ND": "NoDerivatives"} if version == "4.0" else {})
+        wordings[f"CC-{code}-{version}"] += (
+            f"CC {code} {version}",
+            f"Creative Commons {'-'.join(map(words.get, code.split('-')))} {version}",
+            f"creativecommons.org/licenses/{code}/{version}",
+        )
+    tagged = {name: (*own, f"SPDX-License-Identifier: {name}") for name, own in wordings.items()}
+    return dict(sorted(tagged.items()))
+
+
+TEMPLATES = _all_templates()

@@ -56,6 +56,64 @@ def test_every_template_is_told_from_its_relatives():
     assert [{match.license for match in matches} for matches in found] == [{n} for n in names]
 
 
+STANDARD_HEADER = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+    "{} Public License as published by the Free Software Foundation; either version {} of the "
+    "License, or (at your option) any later version."
+)
+AS_PEOPLE_WRITE_THEM = {
+    STANDARD_HEADER.format("program", "Affero General", 3): "AGPL-3.0",
+    STANDARD_HEADER.format("program", "General", 2): "GPL-2.0",
+    STANDARD_HEADER.format("program", "Lesser General", 3): "LGPL-3.0",
+    STANDARD_HEADER.format("library", "Lesser General", 2.1): "LGPL-2.1",
+    "Released under the GNU General Public License v3.0 or later": "GPL-3.0",
+    "GNU Lesser General Public License v2.1 only": "LGPL-2.1",
+    "available under the AGPLv3": "AGPL-3.0",
+    "Photo: CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+    "(CC BY-ND 4.0)": "CC-BY-ND-4.0",
+    "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License": "CC-BY-NC-ND-4.0",
+    "see https://creativecommons.org/licenses/by-sa/3.0/": "CC-BY-SA-3.0",
+    "// SPDX-License-Identifier: MIT": "MIT",
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+}
+
+
+def plain_matches(text: str) -> list[tuple]:
+    """Every template's best span, tried at every place; then the best of those that overlap."""
+    own, found, kept = shingles_of(text), [], []
+    for name, wanted in [(name, shingles_of(t)) for name in TEMPLATES for t in TEMPLATES[name]]:
+        hits, spans = [place for place, shingle in enumerate(own) if shingle in wanted], []
+        for last in hits:
+            held = {own[at]: at for at in hits if 0 <= last - at < math.ceil(1.25 * len(wanted))}
+            spans.append((name, len(held) / len(set(wanted)), min(held.values()), last + 3))
+        found.append(max(spans, key=lambda span: span[1], default=(name, 0, 0, 0)))
+    for match in sorted(found, key=lambda m: (-m[1], m[2] - m[3], m)):
+        words = set(range(*match[2:]))
+        if match[1] >= 0.8 and all(2 * len(words & {*range(*k[2:])}) <= len(words) for k in kept):
+            kept.append(match)
+    return sorted(kept)
+
+
+def test_usual_notices_get_their_own_licence():
+    found = TemplateIndex(TEMPLATES, 0.8, 0.999).scan(pa.array(list(AS_PEOPLE_WRITE_THEM)))
+    assert [[match.license for match in matches] for matches in found] == [
+        [name] for name in AS_PEOPLE_WRITE_THEM.values()
+    ]
+
+
+def test_all_templates_together_give_what_trying_each_at_every_place_gives():
+    draw, batch = random.Random(0), []
+    notices = [*AS_PEOPLE_WRITE_THEM] * 10 + [text for own in TEMPLATES.values() for text in own]
+    for number, notice in enumerate(notices):
+        # Two notices a text, damaged on purpose.
+        words = f"{notice} {prose(number % 4, number)} {draw.choice(notices)}".split()
+        for place in draw.sample(range(len(words)), number % 3):
+            words[place] = draw.choice(["other", "", f"extra {words[place]}"])
+        batch.append(" ".join([prose(number % 11, 0), *words]))
+    found = TemplateIndex(TEMPLATES, 0.8, 0.999).scan(pa.array(batch))
+    assert list(map(sorted, found)) == list(map(plain_matches, batch))
+
+
 def test_bands_narrow_as_far_as_the_guarantee_allows():
     assert [rows_per_band(size, 0.8, 0.999) for size in (1, 8)] == [1, 2]
     assert rows_per_band(8, 0.8, 0.99) == 3

@@ -4,13 +4,15 @@ After the ids ``a b``, the id ``x`` gets the probability
 
     w * [x followed "a b" last time] + (1 - w) * (count(b x) + d * P0(x)) / (count(b) + d)
 
-``P0`` is the share of ``x`` among all ids so far, and ``d`` is one more than the number of ids seen
-just once after ``b``. The weight ``w`` depends on how often in a row the guess for "a b" has been
-right, and is learnt by online expectation maximisation. The model starts empty in every block, and
-no rounding in it depends on the machine, so the decoder rebuilds it exactly.
+``P0`` is the share of ``x`` in all counts, and ``d`` is one more than the number of ids seen just
+once after ``b``. The weight ``w`` depends on how often in a row the guess for "a b" has been right,
+and is learnt by online expectation maximisation. The model starts empty in every block, and no
+rounding in it depends on the machine, so the decoder rebuilds it exactly.
 
 A block is cut into *lanes* of consecutive ids. Each lane has a range coder of its own, and all
-advance together under the one model, so that each step is a handful of array operations.
+advance together under the one model, so that each step is a handful of array operations. Guesses
+and weights learn at every step. The counts take in the new ids in batches: often at first, and then
+every 128 steps to the block's end, each time halving the older counts so as to follow a drift.
 
 A block's bytes are: the header, each lane's number of words as 16-bit integers, and the lanes'
 32-bit words. All numbers are little-endian and unsigned.
@@ -24,18 +26,17 @@ import numpy as np
 MAX_BLOCK_IDS = 2**24
 
 # A format tag, the CRC-32 of all later bytes, the number of ids, their bound, and their CRC-32.
-_TAG = b"CMR1"
+_TAG = b"CMR2"
 _SEAL, _SEAL_BYTES = "<4sI", 8
 _HEADER, _HEADER_BYTES = "<III", 12
 
 _LANE_IDS = 1024
 _STRIP_ROWS = 32
-_RECOUNT_STEPS = (0, 2, 8, 32, 128, 384)
+_EARLY_COUNTS, _STEPS_PER_COUNT = (2, 8, 32), 128
 _WEIGHT_BITS = 12
 _MAX_WEIGHT = 2**_WEIGHT_BITS - 2**6
 _STREAK_BITS = 3
 _STREAKS = 2**_STREAK_BITS
-_STEPS_PER_LESSON = 16
 _WORD_BITS = 32
 _WORD_MASK = 2**_WORD_BITS - 1
 _FULL_RANGE = 2**63 - 1
@@ -115,12 +116,17 @@ class _Model:
         self._trials = np.full(_STREAKS, 8)
         self._credit = np.arange(_STREAKS) << _WEIGHT_BITS
         self._weights = self._credit // self._trials
+        self._keys, self._counts = self._key(np.arange(bound), bound), np.ones(bound, np.int64)
+        self._uncounted = 0
+        # Per pair: the pair that followed it last, and how often in a row it has done so.
+        self._order2 = np.zeros(bound, np.int32)
+        self._last_pairs = np.zeros(grid.shape[1], np.int64)
 
     def predict(self, step: int, ranges: np.ndarray) -> None:
         """Mix the three orders for this step, from the earlier rows of the grid alone."""
-        if step in _RECOUNT_STEPS:
-            self._recount(self._grid[:step])
-        self._learns = step < _STEPS_PER_LESSON or step % _STEPS_PER_LESSON == 1
+        if step in _EARLY_COUNTS or step % _STEPS_PER_COUNT == 0:
+            self._count_up_to(step)
+            self._share_out()
         self._context = self._grid[step - 1] if step else np.zeros_like(self._grid[0])
         memory = self._order2.take(self._last_pairs).astype(np.int64)
         self._guess, self._streak = memory >> _STREAK_BITS, memory & (_STREAKS - 1)
@@ -163,10 +169,9 @@ class _Model:
         bonus, streaks = self._bonus[hits], self._streak[hits]
         widths[hits] += bonus
 
-        if self._learns:
-            np.add.at(self._credit, streaks, bonus // ((widths[hits] >> _WEIGHT_BITS) + 1))
-            self._trials += np.bincount(self._streak, minlength=_STREAKS)
-            self._weights = np.minimum(self._credit // self._trials + 1, _MAX_WEIGHT)
+        np.add.at(self._credit, streaks, bonus // ((widths[hits] >> _WEIGHT_BITS) + 1))
+        self._trials += np.bincount(self._streak, minlength=_STREAKS)
+        self._weights = np.minimum(self._credit // self._trials + 1, _MAX_WEIGHT)
         memory = pairs.astype(np.int32) * _STREAKS + 1
         memory[hits] += np.minimum(streaks, _STREAKS - 2)
         self._order2[self._last_pairs] = memory
@@ -182,14 +187,27 @@ class _Model:
 
     def order0_ids_at(self, ranges: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The ids in whose shares these codes lie after an escape."""
-        if self._by_mass is None:
-            self._by_mass = np.repeat(np.arange(self._bound + 1, dtype=np.uint32), self._order0)
-        return self._by_mass.take(codes // (ranges // self._below[-1]))
-
-    def _recount(self, seen: np.ndarray) -> None:
-        escapes = self._key(np.arange(self._bound), self._bound)
-        keys = np.concatenate([self._key(seen[:-1], seen[1:]).ravel(), escapes])
-        self._keys, widths = np.unique(keys, return_counts=True)
+        return self._below.searchsorted(codes // (ranges // self._below[-1]), "right") - 1
+
+    def _count_up_to(self, step: int) -> None:
+        """Merge the pairs since the last count into the table. Halving makes no pair a single."""
+        if step > _STEPS_PER_COUNT:
+            self._counts = np.maximum(self._counts >> 1, np.minimum(self._counts, 2))
+        seen, self._uncounted = self._grid[self._uncounted : step], max(step - 1, 0)
+        keys, counts = np.unique(self._key(seen[:-1], seen[1:]), return_counts=True)
+        places = self._keys.searchsorted(keys)
+        is_new = self._keys[places] != keys
+        gaps = places[is_new]
+        moved = np.cumsum(np.bincount(gaps, minlength=len(self._keys)) + 1, dtype=np.int32) - 1
+        self._counts[places[~is_new]] += counts[~is_new]
+        self._counts = np.insert(self._counts, gaps, counts[is_new])
+        self._keys = np.insert(self._keys, gaps, keys[is_new])
+        guesses, streaks = self._order2 >> _STREAK_BITS, self._order2 & (_STREAKS - 1)
+        self._order2 = np.insert(moved.take(guesses) << _STREAK_BITS | streaks, gaps, 0)
+        self._last_pairs = moved.take(self._last_pairs)
+
+    def _share_out(self) -> None:
+        widths = self._counts.copy()
         self.second_ids = self._keys - self._keys // (self._bound + 1) * (self._bound + 1)
         self._is_seen = self.second_ids < self._bound
         self._escapes = np.flatnonzero(~self._is_seen)
@@ -209,10 +227,7 @@ class _Model:
         self._spans = (starts - np.repeat(self._first_slots, sizes)) << _WORD_BITS | widths
         # A shade below the true share, so that rounding never hands out more than the range.
         self._slot_shares = (1 - 2**-48) / np.add.reduceat(widths, firsts)
-        # Per pair: the pair that followed it last, and how often in a row it has done so.
-        self._order2 = np.zeros(len(widths), np.int32)
-        self._last_pairs = np.zeros(seen.shape[1], np.int64)
-        self._by_hash = self._by_slot = self._by_mass = None
+        self._by_hash = self._by_slot = None
 
     def _key(self, firsts: np.ndarray, seconds: np.ndarray | int) -> np.ndarray:
         return firsts.astype(self._key_type, copy=False) * (self._bound + 1) + seconds

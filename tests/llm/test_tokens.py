@@ -155,6 +155,14 @@ def test_each_order_of_the_model_pays_off(order, most_bits):
     assert 8 * len(block) / len(ids) < most_bits and decode_block(block).tolist() == ids
 
 
+def test_the_model_follows_statistics_that_change_late_in_a_lane():
+    lanes = np.random.default_rng(0).integers(0, 4, (200, 1024), np.uint32)
+    lanes[:, 620:] += 40_000
+    block = encode_block(lanes.ravel())
+    # Each id has two bits of entropy. One that the model has never counted costs over thirty.
+    assert 8 * len(block) / lanes.size < 3 and (decode_block(block) == lanes.ravel()).all()
+
+
 def test_any_damage_to_a_block_is_noticed():
     block = encode_block(np.arange(40, dtype=np.uint32))
     for at in range(len(block)):

@@ -14,6 +14,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -50,7 +51,8 @@ class IndexSettings:
     """The shape of an index. Centroids are fitted on at most ``sample_rows`` vectors.
 
     A vector is posted to up to ``replicas`` lists, as far as their centroids are within
-    ``boundary_ratio`` of the distance to its nearest.
+    ``boundary_ratio`` of the distance to its nearest. A list is skipped if its centroid is closer
+    to that of a list already chosen than to the vector: a query would mostly read both.
     """
 
     vectors_per_list: int = 256
@@ -63,18 +65,23 @@ class IndexSettings:
 
 
 class Calibration(NamedTuple):
-    """A pruning ratio, and the recall that it reached on sampled queries."""
+    """A pruning ratio, with its recall and its cost on sampled queries.
+
+    ``scored_share`` is how many postings a query scores, as a share of the indexed vectors.
+    """
 
     ratio: float
     recall: float
+    scored_share: float
 
 
 @dataclass(frozen=True, eq=False)
 class PostingIndex:
-    """The centroids' graph, and every ``vec_id`` and ``embedding`` with its ``lists``."""
+    """The centroids' graph, each ``vec_id`` and ``embedding`` with its ``lists``, their sizes."""
 
     graph: CentroidGraph
     postings: DataFrame
+    sizes: np.ndarray
 
     @classmethod
     def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> Self:
@@ -102,12 +109,18 @@ class PostingIndex:
         def nearby_lists(rows: pa.RecordBatch) -> Ragged:
             nearest, squares = nearest_centroids(on_sphere(rows), centroids, settings.replicas)
             is_posted = squares <= settings.boundary_ratio**2 * np.maximum(squares[:, :1], 0)
+            for chosen, later in combinations(range(nearest.shape[1]), 2):
+                gaps = centroids[nearest[:, chosen]] - centroids[nearest[:, later]]
+                is_apart = (gaps**2).sum(axis=1) >= squares[:, later]
+                is_posted[:, later] &= is_apart | ~is_posted[:, chosen]
             return Ragged.of_lengths(nearest[is_posted], is_posted.sum(axis=1))
 
         postings = _with_lists(vectors, nearby_lists)
-        sizes = dict(postings.groupBy(F.col("lists")[0]).count().collect())
-        members = np.array([sizes.get(number, 0) for number in range(len(centroids))])
-        return cls(CentroidGraph.build(centroids, members), postings)
+        by_list = postings.selectExpr("posexplode(lists) AS (choice, list)").groupBy("list")
+        members, sizes = np.zeros((2, len(centroids)), np.int64)
+        for number, *counts in by_list.agg(F.expr("count_if(choice = 0)"), F.count("*")).collect():
+            members[number], sizes[number] = counts
+        return cls(CentroidGraph.build(centroids, members), postings, sizes)
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.95, sample_rows: int = 256
@@ -129,14 +142,15 @@ class PostingIndex:
             is_read = np.zeros((len(points), len(self.graph.centroids)), bool)
             is_read[self.graph.within_ratio(points, 1 + 10**exponent, k + 1)] = True
             found = len(np.unique(neighbours[is_read[askers, homes]]))
-            return Calibration(1 + 10**exponent, found / len(truth) if len(truth) else 1.0)
+            scored = (is_read @ self.sizes).sum() / max(len(points) * self.graph.members.sum(), 1)
+            return Calibration(1 + 10**exponent, found / len(truth) if len(truth) else 1.0, scored)
 
         low, high = _RATIO_EXPONENTS
         for _ in range(_BISECTIONS):
             middle = (low + high) / 2
             low, high = (low, middle) if measured(middle).recall >= recall else (middle, high)
         chosen = measured(high)
-        _log.info("pruning ratio %.4f, with recall %.3f on %d queries", *chosen, len(points))
+        _log.info("pruning ratio %.4f has recall %.3f and scores %.3f of the vectors", *chosen)
         return chosen
 
     def brute_force(self, usable_queries: DataFrame, k: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.llm.hierarchy import array_total, finest_sums, with_level_sums
-from mulescope.llm.sampling import sample_per_label
+from mulescope.llm.sampling import MAX_LABELS, sample_per_label
 from mulescope.llm.tasks import map_texts, text_portions
 from mulescope.llm.text_arrays import Ragged, byte_table, lowered, matrix_rows
 from mulescope.plans.literals import small_table
@@ -69,11 +69,16 @@ class LanguageModel:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, labelled: DataFrame, rows_per_language: int = 10_000) -> Self:
-        """Count the trigrams in a sample of about that many ``text`` rows of each ``lang``."""
+    def fit(
+        cls, labelled: DataFrame, rows_per_language: int = 10_000, max_labels: int = MAX_LABELS
+    ) -> Self:
+        """Count the trigrams in a sample of about that many ``text`` rows of each ``lang``.
+
+        The model takes half a megabyte per language in every task.
+        """
         texts = labelled.selectExpr("doc_id", "string(lang) AS label", "string(text) AS text")
         known = texts.where(texts.label != UNDETERMINED)
-        sample, sizes = sample_per_label(known, rows_per_language)
+        sample, sizes = sample_per_label(known, rows_per_language, max_labels)
         languages = tuple(sizes)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

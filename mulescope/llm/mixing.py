@@ -17,14 +17,17 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mulescope.llm.sampling import sample_per_label
+from mulescope.functions.numbers import double_literal
+from mulescope.llm.sampling import MAX_LABELS, sample_per_label
 from mulescope.plans.scratch import materialize
 from mulescope.plans.sizes import use_all_cores
-from mulescope.plans.skew import exceptions_join
+from mulescope.plans.skew import exceptions_join, lookup_join
 
 _log = logging.getLogger(__name__)
 
 _BUCKETS = 2**16
+# The weights of so many domains take 32 MB at most.
+_MOST_BROADCAST_DOMAINS = 64
 _SMOOTHING = 0.5
 _STEPS_PER_WRITE = 8
 # A step stands if the error is no higher than the highest of this many earlier ones.
@@ -41,10 +44,16 @@ class DomainClassifier:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, labelled: DataFrame, domain: str, rows_per_domain: int = 5_000) -> Self:
+    def fit(
+        cls,
+        labelled: DataFrame,
+        domain: str,
+        rows_per_domain: int = 5_000,
+        max_labels: int = MAX_LABELS,
+    ) -> Self:
         """Count the words in a sample of about that many ``text`` rows of each ``domain`` value."""
-        label = F.col(domain).cast("string").alias("label")
-        sample, sizes = sample_per_label(labelled.select("doc_id", "text", label), rows_per_domain)
+        texts = labelled.select("doc_id", "text", F.col(domain).cast("string").alias("label"))
+        sample, sizes = sample_per_label(texts, rows_per_domain, max_labels)
         seen = [F.count_if(F.col("label") == name) for name in sizes]
         counts = materialize(
             _words(use_all_cores(sample), "label")
@@ -62,20 +71,26 @@ class DomainClassifier:
         return cls(log_priors, counts.select("bucket", *_numbered(weights, "weight")))
 
     def memberships(self, docs: DataFrame) -> DataFrame:
-        """Per ``doc_id``, its ``tokens`` and its posterior ``share_<n>`` of each domain in turn."""
-        scores = [
-            F.coalesce(F.sum(f"weight_{position}"), F.lit(0.0)) + log_prior
+        """Per ``doc_id``, its ``tokens`` and its posterior ``shares`` of the domains in turn."""
+        words = _words(use_all_cores(docs.select("doc_id", "text")), "doc_id")
+        if len(self.log_priors) <= _MOST_BROADCAST_DOMAINS:
+            weighted = words.join(F.broadcast(self.weights), "bucket", "left")
+        else:
+            weighted = lookup_join(words, self.weights, "bucket", "left")
+        sums = [
+            f"coalesce(sum(weight_{position}), 0D) + {double_literal(log_prior)}"
             for position, log_prior in enumerate(self.log_priors.values())
         ]
-        scored = (
-            _words(use_all_cores(docs.select("doc_id", "text")), "doc_id")
-            .join(F.broadcast(self.weights), "bucket", "left")
-            .groupBy("doc_id")
-            .agg(F.count("bucket").alias("tokens"), F.array(*scores).alias("scores"))
+        scores = f"array({', '.join(sums)})::array<double>"
+        # As a generator's output a value is computed once, and not again for every domain.
+        return (
+            weighted.groupBy("doc_id")
+            .agg(F.count("bucket").alias("tokens"), F.expr(f"{scores} AS scores"))
+            .selectExpr("*", "explode(array(array_max(scores))) AS top")
+            .selectExpr("doc_id", "tokens", "transform(scores, score -> exp(score - top)) AS odds")
+            .selectExpr("*", "explode(array(aggregate(odds, 0D, (a, b) -> a + b))) AS total")
+            .selectExpr("doc_id", "tokens", "transform(odds, odd -> odd / total) AS shares")
         )
-        odds = [F.exp(F.col("scores")[at] - F.array_max("scores")) for at in range(len(scores))]
-        shares = [odd / sum(odds) for odd in odds]
-        return scored.select("doc_id", "tokens", *_numbered(shares, "share"))
 
 
 def mixing_rates(
@@ -94,7 +109,8 @@ def mixing_rates(
     corpus's own size, or less if a scarce domain would otherwise need more than ``max_rate``.
     A domain without a weight has the target 0, and a weighted one without a whole token in the
     corpus is left out. If the targets cannot be met within ``tolerance`` of the budget, the rates
-    are the closest found and a warning is logged. ``copies`` is the rate rounded at random, by id.
+    are the closest found. Every row has the ``largest_miss`` of any target, in tokens. ``copies``
+    is the rate rounded at random, by id.
 
     Equal texts get equal rates. A null or blank text has no tokens and the rate 0. Rows that share
     an id, or have none, are one document. An empty table gives no rows; other columns are ignored.
@@ -102,27 +118,27 @@ def mixing_rates(
     if max_rate <= 0 or any(weight < 0 for weight in weights.values()):
         raise ValueError("weights may not be negative, and max_rate must be positive")
     domains = list(classifier.log_priors)
-    shares = [f"share_{position}" for position in range(len(domains))]
     members = materialize(classifier.memberships(docs))
-    supplies = _measure(members.selectExpr("*", "1D AS rate", "1D AS last"), shares).totals
+    supplies = _measure(members.selectExpr("*", "1D AS rate", "1D AS last"), len(domains)).totals
 
     wanted = [weights.get(name, 0) * (supply >= 1) for name, supply in zip(domains, supplies)]
     wanted = [weight / (sum(wanted) or 1) for weight in wanted]
     if token_budget is None:
         limits = [max_rate * supply / part for supply, part in zip(supplies, wanted) if part]
         token_budget = min([sum(supplies), *[_HEADROOM * limit for limit in limits]])
-    problem = _LeastSquares(shares, supplies, [token_budget * part for part in wanted], max_rate)
-    fitted = problem.solve(members, tolerance * token_budget, max_steps)
+    problem = _LeastSquares(supplies, [token_budget * part for part in wanted], max_rate)
+    fitted, largest_miss = problem.solve(members, tolerance * token_budget, max_steps)
 
     rate = F.when(F.col("tokens") > 0, F.col("rate")).otherwise(0.0)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) / 2**52
-    posteriors = F.map_from_arrays(F.array(*map(F.lit, domains)), F.array(*shares))
+    posteriors = F.map_from_arrays(F.lit(domains), "shares")
     return fitted.select(
         "doc_id",
         "tokens",
         posteriors.cast("map<string, double>").alias("posteriors"),
         rate.alias("rate"),
         (F.floor(rate) + (draw < rate % 1).cast("int")).cast("int").alias("copies"),
+        F.lit(float(largest_miss)).alias("largest_miss"),
     )
 
 
@@ -153,13 +169,14 @@ class _LeastSquares:
     are tried by the Barzilai-Borwein rule, as in the spectral projected gradient method.
     """
 
-    shares: list[str]
     supplies: list[float]
     targets: list[float]
     max_rate: float
 
-    def solve(self, members: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
-        """The table with a column ``rate``."""
+    def solve(
+        self, members: DataFrame, tolerance: float, max_steps: int
+    ) -> tuple[DataFrame, float]:
+        """The table with a column ``rate``, and by how many tokens a target is missed at most."""
         start = min(sum(self.targets) / (sum(self.supplies) or 1), self.max_rate)
         rates = members.withColumn("rate", F.lit(float(start)))
         totals = [start * supply for supply in self.supplies]
@@ -168,7 +185,7 @@ class _LeastSquares:
             if self._largest_miss(totals) <= tolerance:
                 break
             trial = self._step(rates, totals, length)
-            reached = _measure(trial, self.shares)
+            reached = _measure(trial, len(totals))
             error = self._distance(reached.totals, self.targets)
             if length > 1 and error > max(errors[-_REMEMBERED_ERRORS:]):
                 length = max(length / 4, 1.0)
@@ -182,13 +199,15 @@ class _LeastSquares:
             length = max(reached.movement / curvature, 1.0)
         if self._largest_miss(totals) > tolerance:
             _log.warning("the mix expects %s tokens for the targets %s", totals, self.targets)
-        return rates
+        return rates, self._largest_miss(totals)
 
     def _step(self, rates: DataFrame, totals: list[float], length: float) -> DataFrame:
-        gradient = sum(
-            F.col(share) * ((total - target) / max(size, 1))
-            for share, total, target, size in zip(self.shares, totals, self.targets, self.supplies)
+        excesses = ", ".join(
+            double_literal((total - target) / max(size, 1))
+            for total, target, size in zip(totals, self.targets, self.supplies)
         )
+        terms = f"zip_with(shares, array({excesses}), (share, excess) -> share * excess)"
+        gradient = F.expr(f"aggregate({terms}, 0D, (a, b) -> a + b)")
         moved = F.col("rate") - length * gradient
         projected = F.least(F.greatest(moved, F.lit(0.0)), F.lit(self.max_rate))
         return rates.withColumns({"last": F.col("rate"), "rate": projected})
@@ -200,8 +219,9 @@ class _LeastSquares:
         return max((abs(total - target) for total, target in zip(totals, self.targets)), default=0)
 
 
-def _measure(rates: DataFrame, shares: list[str]) -> _Measured:
-    sums = [f"tokens * rate * {share}" for share in shares] + ["tokens * pow(rate - last, 2)"]
+def _measure(rates: DataFrame, domains: int) -> _Measured:
+    sums = [f"tokens * rate * shares[{domain}]" for domain in range(domains)]
+    sums.append("tokens * pow(rate - last, 2)")
     *totals, movement = rates.selectExpr(*[f"coalesce(sum({term}), 0D)" for term in sums]).first()
     return _Measured(totals, movement)
 

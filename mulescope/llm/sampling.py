@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from mulescope.plans.literals import small_table
 
-MAX_LABELS = 256
+# Guards against a column of ids that is taken for labels. It can be raised in every call.
+MAX_LABELS = 4_096
 
 
 def lowest_draws(rows: DataFrame, key: str, count: int, seed: int = 0) -> DataFrame:
@@ -19,15 +20,18 @@ def lowest_draws(rows: DataFrame, key: str, count: int, seed: int = 0) -> DataFr
     return rows.where(draw < (share - 0.5) * 2.0**64).orderBy(draw, key).limit(count)
 
 
-def sample_per_label(texts: DataFrame, rows_per_label: int) -> tuple[DataFrame, dict[str, int]]:
+def sample_per_label(
+    texts: DataFrame, rows_per_label: int, max_labels: int
+) -> tuple[DataFrame, dict[str, int]]:
     """Thin out each ``label`` to about ``rows_per_label`` rows; and all rows' count per label.
 
-    The input has ``doc_id``, ``label`` and ``text``. Rows without a label are left out.
+    The input has ``doc_id``, ``label`` and ``text``. Rows without a label are left out. More than
+    ``max_labels`` different ones raise ``ValueError``, as a model grows with their number.
     """
     labelled = texts.where(F.col("label").isNotNull())
-    counts = dict(sorted(labelled.groupBy("label").count().take(MAX_LABELS + 1)))
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"a classifier can tell at most {MAX_LABELS} labels apart")
+    counts = dict(sorted(labelled.groupBy("label").count().take(max_labels + 1)))
+    if len(counts) > max_labels:
+        raise ValueError(f"there are over {max_labels} labels; raise max_labels if that is meant")
     sizes = small_table(texts.sparkSession, counts.items(), "label string, size long")
     is_drawn = F.pmod(F.xxhash64("doc_id", "label"), F.col("size")) < rows_per_label
     sample = labelled.join(F.broadcast(sizes), "label").where(is_drawn)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from mulescope.llm import queries
@@ -43,9 +44,36 @@ def test_soft_memberships_are_mixed_to_their_targets(docs, classifier):
     assert sum(row.copies * row.tokens for row in rows) == pytest.approx(2000, rel=0.06)
 
 
+def test_posteriors_and_rates_are_those_of_a_direct_solution(docs, classifier):
+    # The labelled counts of a, b and c in chat, news and wiki, with half a count added to each.
+    chances = (np.array([[20, 20, 60], [60, 20, 20], [20, 60, 20]]) + 0.5) / 101.5
+    counts = np.array([[row.text.count(word) for word in "abc"] for row in sorted(docs.collect())])
+    odds, tokens = np.exp(counts @ np.log(chances).T), counts.sum(axis=1)
+    shares, targets = odds / odds.sum(axis=1, keepdims=True), np.array([800, 1400, 600])
+    # The least change from equal rates, weighted by tokens, that meets the targets.
+    rates = 1 + shares @ np.linalg.solve((shares.T * tokens) @ shares, targets - tokens @ shares)
+
+    weights = dict(zip(["chat", "news", "wiki"], targets.tolist(), strict=True))
+    rows = sorted(mixing_rates(docs, classifier, weights, tolerance=1e-8).collect())
+    np.testing.assert_allclose([[*map(row.posteriors.get, weights)] for row in rows], shares)
+    np.testing.assert_allclose([row.rate for row in rows], rates, atol=1e-6)
+    assert len({row.rate for row in rows}) == 10 and shares.max(axis=1).min() < 0.5
+
+
+def test_hundreds_of_sources_can_be_mixed(spark):
+    rows = [(n, f"w{n % 300} x{n % 300} y{n % 300} " * 9, f"s{n % 300}") for n in range(600)]
+    docs = table(spark, "doc_id long, text string, source string", rows)
+    weights = {f"s{n}": 27 * (1 + n % 3) for n in range(300)}
+    rates = mixing_rates(docs, DomainClassifier.fit(docs, "source"), weights).collect()
+    assert expected_tokens(rates) == pytest.approx(weights, abs=0.1)
+    with pytest.raises(ValueError, match="raise max_labels"):
+        DomainClassifier.fit(docs, "source", max_labels=299)
+
+
 def test_targets_out_of_reach_give_the_closest_mix_and_a_warning(docs, classifier, caplog):
     rows = mixing_rates(docs, classifier, {"chat": 1}, token_budget=300, max_rate=2).collect()
-    assert "for the targets" in caplog.text
+    misses = [abs(got - 300 * (name == "chat")) for name, got in expected_tokens(rows).items()]
+    assert "for the targets" in caplog.text and rows[0].largest_miss == pytest.approx(max(misses))
     assert {row.doc_id % 10 for row in rows if row.rate > 0.01} == {7}
 
 
@@ -67,7 +95,7 @@ def test_empty_tables_give_no_rows_or_no_copies(spark, classifier):
     assert mixing_rates(texts(spark, []), classifier, {"news": 1}).collect() == []
     blank = DomainClassifier.fit(texts(spark, []), "label")
     rates = mixing_rates(texts(spark, [(1, "a")]), blank, {"news": 1})
-    assert rates.collect() == [(1, 1, {}, 0, 0)]
+    assert rates.collect() == [(1, 1, {}, 0, 0, 0)]
 
 
 def test_the_query_meets_its_weights_natively(spark, samples, docs, classifier, capsys):

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from mulescope.llm import queries
@@ -50,6 +51,41 @@ def test_priors_follow_large_sites_and_shrink_sparse_ones(spark, model, as_if_la
     assert evidence == pytest.approx([evidence[0]] * len(places))
 
 
+def plain_priors(own: np.ndarray, hosts: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """Each row's prior from the other rows, with the variances solved from their expectations."""
+    same_row, same_host = np.eye(len(own)), (hosts[:, None] == hosts) * 1.0
+    levels = [np.ones_like(same_row), same_host, same_host * (paths[:, None] == paths), same_row]
+    means = [level / level.sum(axis=1) for level in levels]
+    steps = [finer - coarser for coarser, finer in zip(means, means[1:])]
+    expectations = [[np.trace(step @ level) for level in levels[1:]] for step in steps]
+    *among, within = np.linalg.solve(expectations, [own @ step @ own for step in steps])
+    host_rows, path_rows = np.maximum(within / np.array(among), 2)
+    in_host, in_path = levels[1] - levels[2], levels[2] - same_row
+    certainty = in_host.sum(axis=1) + host_rows
+    of_host = (in_host @ own + host_rows * own.mean()) / certainty
+    weight = 1 / (1 / path_rows + 1 / certainty)
+    return (in_path @ own + weight * of_host) / (in_path.sum(axis=1) + weight)
+
+
+def test_the_posteriors_equal_those_worked_out_row_by_row(spark, model):
+    hesitant = QualityModel(model.weights / 10, model.intercept / 10, 0.0)
+    draw, rows = random.Random(0), []
+    for host, path in [(host, path) for host in range(8) for path in "abc"]:
+        rows += site(str(host), path, draw.randint(1, 15), host / 7 + draw.uniform(-0.4, 0.4))
+        rows.append(("", f"{prose(25, 1)} {junk(8, 0)}", str(host), path))
+    found = sorted(score(spark, hesitant, [(f"{n:03d}", *row[1:]) for n, row in enumerate(rows)]))
+    own = np.array([row.text_quality for row in found])
+    priors = plain_priors(own, *np.array(rows).T[2:])
+    posteriors = own * priors / (own * priors + (1 - own) * (1 - priors))
+    np.testing.assert_allclose([row[2:4] for row in found], np.transpose([priors, posteriors]))
+    assert [row.accepted for row in found] == list(posteriors >= 0.5) != list(own >= 0.5)
+
+
+def test_a_tie_with_the_threshold_is_accepted(spark, model):
+    [row] = score(spark, QualityModel(0 * model.weights, 0.0, 0.0), [("a", "text", "h", "/")])
+    assert (row.quality, row.accepted) == (0.5, True)
+
+
 def test_sites_that_differ_only_by_chance_are_shrunk_hard(spark, model):
     rows = [row for number in range(60) for row in site(f"host{number}", "/", 10, 0.5)]
     priors = [row.site_prior for row in score(spark, model, rows)]

@@ -95,15 +95,22 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    """One row per sequence: its ``n_tokens`` and ``ids``, and three lists about its pieces.
+
+    Those are their ``doc_ids``, their ``starts`` in these documents and their ``offsets`` here.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "start", "ids")))
+    # Gathering lists before the shuffle would only sort all the ids once more.
     return (
-        placed.groupBy("sequence_id")
-        .agg(parts)
+        placed.repartition("sequence_id")
+        .groupBy("sequence_id")
+        .agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
         .selectExpr(
             "sequence_id",
+            "n_tokens",
             "aggregate(parts.ids, X'', (whole, ids) -> concat(whole, ids)) AS ids",
             "parts.doc_id AS doc_ids",
+            "parts.start AS starts",
             "parts.offset AS offsets",
         )
     )

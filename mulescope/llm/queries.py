@@ -97,7 +97,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4,096 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    pieces = training_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), carry=["ids_crc32"])
 
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,10 +150,9 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.fit(docs, labels)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """The packed pieces of these documents, each with a checksum in place of its ids."""
-    pieces = cut_into_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=1))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), carry=["ids_crc32"])
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """These documents' ids, in pieces of at most a training sequence's length."""
+    return cut_into_pieces(docs, Vocabulary.load("word_bpe_49k.json", end_id=1))
 
 
 def _all_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ A stage takes the session, the documents, and the folder whose labelled tables t
 but ``pack`` return the columns that they were given, whatever those are called. A row's verdict is
 looked up by its id, text and source together, so rows with null or repeated ids get their own.
 Only the texts that a stage drops or changes are shuffled to meet their verdicts.
+
+Every stage reads the whole of each text, however long, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +15,18 @@ from mulescope.llm import queries
 from mulescope.llm.jaccard_join import similarity_classes
 from mulescope.llm.language_id import LanguageModel, identify_languages
 from mulescope.llm.mixing import DomainClassifier, mixing_rates, resample
+from mulescope.llm.packing import assemble_sequences, pack_pieces
 from mulescope.llm.quality import score_quality
 from mulescope.plans.scratch import materialize, materialize_counted
 from mulescope.plans.skew import exceptions_join
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in none of the model's languages, and set the others' ``lang``."""
+    """Drop documents that are in none of the model's languages, and set the others' ``lang``.
+
+    A null or empty text has no language and goes. A null source is no evidence, a tie goes to the
+    first language by name, and repeated rows stay or go together.
+    """
     model = LanguageModel.fit(queries.read_table(spark, data_dir, "documents"))
     rows = _keyed(docs)
     labelled = rows.selectExpr("key", "row.text", "row.source", "row.lang AS old_lang")
@@ -35,7 +42,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely bad than good, given their text and their source."""
+    """Drop documents that are more likely bad than good, given their text and their source.
+
+    A null or blank text goes. A null source gets the corpus's prior, a tie stays, and repeated rows
+    stay or go together.
+    """
     rows, model = _keyed(docs), queries.quality_model(spark, data_dir)
     verdicts = score_quality(rows.select("key", "row.text", "row.source"), model, ["key"], "source")
     rejected = materialize(verdicts.where("NOT accepted").select("key"))
@@ -43,7 +54,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each class of near duplicates keep the least id, once. Rows without an id all stay."""
+    """Of each class of near duplicates keep the least id, once. Rows without an id all stay.
+
+    A null or blank text is a copy of nothing and stays. A similarity of exactly 0.8 counts as near.
+    """
     surplus = similarity_classes(docs).where("doc_id != class_id").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     kept = exceptions_join(rows, materialize(surplus), "doc_id", "left_anti")
@@ -58,15 +72,23 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample the largest mix with the target weights that repeats no document."""
+    """Sample the largest mix with the target weights that repeats no document.
+
+    A null or blank text has no tokens and goes. Equal texts are equally likely to stay, and rows
+    that share an id, or have none, stay or go together.
+    """
     labelled = queries.read_table(spark, data_dir, "documents")
     classifier = DomainClassifier.fit(labelled, queries.MIX_DOMAIN)
     return resample(docs, mixing_rates(docs, classifier, queries.MIX_WEIGHTS, max_rate=1.0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the documents out in training sequences: one row per piece, with its place."""
-    return queries.packing_layout(docs)
+    """Tokenize the documents and pack them: one row per training sequence, with its ids.
+
+    A null or empty text is the end id alone, and one longer than a sequence goes on in others.
+    Repeated rows are each packed, and pieces of equal length take their places by their ids.
+    """
+    return assemble_sequences(pack_pieces(queries.training_pieces(docs)))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from mulescope.jobs import (
     one_class,
     prediction,
     profiles,
+    rescoring,
     selection,
     sensitivity,
     submission,
@@ -65,6 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--model", choices=MODELS, help="the model to fit")
     add("predict", prediction.predict)
     add("explain", prediction.explain)
+    add("rescore", rescoring.run)
     add("ledger-to-submission", submission.run)
 
     option = add("walk-forward", backtest.walk_forward)

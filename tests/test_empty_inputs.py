@@ -34,6 +34,7 @@ ROWS_FROM_EMPTY_TABLES = {
     boosting.compare_models: 0,
     boosting.ledger_to_submission: 0,
     boosting.explain_predictions: 0,
+    boosting.rescore_after_delivery: 0,
     boosting.walk_forward_backtest: 0,
     streams.stream_account_flows: 0,
     network.alert_hop_distance: 0,

@@ -13,6 +13,7 @@ from mulescope.jobs import (
     one_class,
     prediction,
     profiles,
+    rescoring,
     selection,
     submission,
     training_set,
@@ -28,6 +29,8 @@ from tests.tables import (
     COLUMNS,
     HEADER,
     TELLING_FEATURE,
+    csv_line,
+    file_lines,
     odd_tables,
     read_csv_folder,
     transfer,
@@ -186,6 +189,53 @@ def test_every_listed_account_gets_a_prediction(spark, tmp_path, out):
     assert len(reasons) == 6 and main.feature == TELLING_FEATURE and main.effect > 0.5
 
 
+def test_deliveries_end_in_the_scores_of_a_fresh_run_despite_a_stop(
+    spark, tmp_path, out, stop_before_commit
+):
+    def payments(account: str, time: str, count: int = 1) -> list[tuple]:
+        return [transfer(account, "x", time=time)] * count
+
+    def as_file(name: str, transfers: list[tuple]) -> list[tuple]:
+        return file_lines(name, HEADER, *map(csv_line, transfers), "a line damaged on purpose")
+
+    night, day = "23:00:00", "08:00:00"
+    ledger = payments("owl", night) + payments("lark", day) + payments("idle", night)
+    first = payments("owl", day, 9) + [transfer("new", "new", time=night)]
+    second = payments("lark", night, 9) + [transfer("new", "new", time=day)] * 10
+    listed = [(name,) for name in ("owl", "owl", "lark", "idle", "new", "ghost", None)]
+    tables = odd_tables() | {"acct_transaction": ledger, "acct_predict": listed}
+    start = write_tables(tmp_path / "start", **tables | {"ledger_lines": as_file("a", first)})
+    later = write_tables(tmp_path / "more", ledger_lines=as_file("a", first) + as_file("b", second))
+
+    rescoring.run(spark, start, str(out), SMALL_MODELS)
+    with stop_before_commit(out / rescoring.STATE, 4):
+        rescoring.run(spark, later, str(out))
+    assert rescoring.run(spark, later, str(out)).report["changed"]
+    rows, report = rescoring.run(spark, later, str(out))
+    assert report == {"version": 4, "changed": False, "cleared": 1, "flagged": 1, "same": 3}
+    rows = sorted(rows.collect())
+    assert [(*row[:3], row.old_label, row.label, row.change) for row in rows] == [
+        ("ghost", 0, 0, 0, 0, "same"),
+        ("idle", 0, 1, 1, 1, "same"),
+        ("lark", 9, 10, 0, 1, "flagged"),
+        ("new", 22, 22, 0, 0, "same"),
+        ("owl", 9, 10, 1, 0, "cleared"),
+    ]
+    assert_submitted(rows, out / prediction.SUBMISSION)
+    changed = read_csv_folder(out / rescoring.LABEL_CHANGES)
+    assert sorted(row["acct"] for row in changed) == ["lark", "owl"]
+
+    store = Store(spark, str(out / rescoring.STATE))
+    history = sorted(store.read(rescoring.LABEL_HISTORY).drop("score").collect())
+    assert history == [(3, "new", 1), (3, "owl", 0), (4, "lark", 1), (4, "new", 0)]
+    assert store.read(ledger_store.REJECTED_LINES).count() == 2
+    assert_same_rows(store.read(ledger_store.TRANSFERS).drop("file_name"), ledger + first + second)
+    for score, transfers in (("old_score", ledger), ("score", ledger + first + second)):
+        folder = write_tables(tmp_path / score, acct_transaction=transfers, acct_predict=listed)
+        fresh = sorted(prediction.predict(spark, folder, str(out)).rows.collect())
+        assert [row.score for row in fresh] == [row[score] for row in rows]
+
+
 def test_a_workflow_stopped_three_times_ends_like_an_unbroken_one(
     spark, samples, tmp_path, out, stop_before_commit, monkeypatch
 ):

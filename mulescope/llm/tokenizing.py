@@ -40,14 +40,15 @@ _PROBE = (
 def portion_sized_batches(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark sends Python no more at once than a tokenizer takes in one portion.
 
-    A larger batch would only wait in buffers on both sides, next to the word cache.
+    A larger batch would only wait in buffers on both sides, next to the word cache. The limit is a
+    property of this thread's jobs, so it touches no other query, and the session's own one wins.
     """
-    usual = spark.conf.get(_BATCH_BYTES_SETTING)
-    spark.conf.set(_BATCH_BYTES_SETTING, str(_PORTION_BYTES * 15 // 16))
+    usual = spark.sparkContext.getLocalProperty(_BATCH_BYTES_SETTING)
+    spark.sparkContext.setLocalProperty(_BATCH_BYTES_SETTING, str(_PORTION_BYTES * 15 // 16))
     try:
         yield
     finally:
-        spark.conf.set(_BATCH_BYTES_SETTING, usual)
+        spark.sparkContext.setLocalProperty(_BATCH_BYTES_SETTING, usual)
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from mulescope.llm import queries
 from mulescope.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, plan_slots
 from mulescope.llm.range_coder import CorruptBlock, decode_block, encode_block
 from mulescope.llm.token_files import read_token_files, write_token_files
-from mulescope.llm.tokenizing import Vocabulary, WordCache
+from mulescope.llm.tokenizing import Vocabulary, WordCache, portion_sized_batches
 from tests.llm.corpus import prose, texts
 
 WORD_BPE = Vocabulary.load("word_bpe_49k.json", end_id=1)
@@ -89,6 +89,18 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert found == [tokenizer.encode(text).ids for text in batch]
 
 
+def test_small_batches_are_asked_for_without_changing_the_session(spark):
+    def batch_count() -> int:
+        rows = spark.range(0, 30, numPartitions=1).selectExpr("repeat('x', 1000000 + int(id)) text")
+        one_each = rows.mapInArrow(lambda batches: (b.slice(0, 1) for b in batches), rows.schema)
+        return one_each.count()
+
+    usual = spark.conf.getAll
+    with portion_sized_batches(spark):
+        assert batch_count() == 4 and spark.conf.getAll == usual
+    assert batch_count() == 1
+
+
 @given(st.lists(st.integers(1, 20), max_size=80))
 def test_the_plan_over_counts_is_best_fit_decreasing(lengths):
     loads, ranks = Counter(), []

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.functions.numbers import named, record
-from mulescope.operators.tallies import DAY, LABELS, Profile
+from mulescope.operators.tallies import DAY, LABELS, Profile, is_facet
 from mulescope.operators.totals import SUM, Total, added, formulas, pooled
 from mulescope.plans.scratch import materialize, materialize_measured
 from mulescope.plans.skew import SaltedRows
@@ -78,6 +78,6 @@ def _merged_with_stored(
         .groupBy(*keys)
         .agg(F.expr(record(pooled(everything))).alias("b"))
     )
-    running = store.lookup(TOTALS, fresh).select(*keys, F.struct(*everything).alias("a"))
-    both = gained.join(running, keys, "left")
+    running = store.lookup(TOTALS, fresh.where(is_facet(profile.facets[0])))
+    both = gained.join(running.select(*keys, F.struct(*everything).alias("a")), keys, "left")
     return tallies, both.select(*keys, *named(added(everything) | {"is_new": "a IS NULL"}))

@@ -13,17 +13,7 @@ from pyspark.sql import DataFrame
 
 from mulescope.functions.clock import hour_of_day
 from mulescope.functions.numbers import named
-from mulescope.operators.totals import (
-    GREATEST,
-    LATEST,
-    LEAST,
-    SQUARES,
-    SUM,
-    Total,
-    formulas,
-    only,
-    pooled,
-)
+from mulescope.operators.totals import GREATEST, LEAST, SQUARES, SUM, Total, formulas, only, pooled
 from mulescope.plans.skew import SALT, SaltedRows
 
 DAY, HOUR, COUNTERPARTY, CHANNEL = FACETS = ("txn_date", "txn_hour", "counterparty", "channel_type")
@@ -59,21 +49,25 @@ def day_terms(prefix: str, legs: str, late_days: int) -> dict[str, Total]:
 
     The last few days all leave different remainders when divided by their number, and each is the
     latest with its remainder. So one slot per remainder is enough, whichever day proves the last.
+    It holds the day times 2^32 plus the day's legs. As its days lie ``late_days`` apart, there is
+    room for that many times 2^32 legs of one account on one day.
     """
     day = f"if({legs} > 0, txn_date, NULL)"
     terms = {f"{prefix}_first": Total(day, LEAST), f"{prefix}_last": Total(day, GREATEST)}
     for slot in range(late_days):
-        in_slot = f"if(pmod(txn_date, {late_days}) = {slot}, {day}, NULL)"
-        terms[f"{prefix}_slot{slot}_day"] = Total(in_slot, GREATEST)
-        terms[f"{prefix}_slot{slot}"] = Total(legs, LATEST)
+        held = f"if(pmod(txn_date, {late_days}) = {slot}, (bigint({day}) << 32) + {legs}, NULL)"
+        terms[f"{prefix}_slot{slot}"] = Total(held, GREATEST)
     return terms
 
 
 def late_legs(prefix: str, late_days: int) -> str:
     """From the totals of ``day_terms``, how many legs lie in the days that end on the last."""
-    slots = [f"{prefix}_slot{slot}" for slot in range(late_days)]
-    before = f"bigint({prefix}_last) - {late_days}"
-    return " + ".join(f"if({slot}_day > {before}, {slot}, 0)" for slot in slots)
+
+    def in_slot(slot: int) -> str:
+        its_day = f"{prefix}_last - pmod({prefix}_last - {slot}L, {late_days})"
+        return f"greatest(try_subtract({prefix}_slot{slot}, ({its_day}) << 32), 0)"
+
+    return " + ".join(map(in_slot, range(late_days)))
 
 
 def hour_terms(prefix: str, legs: str, at_night: str) -> dict[str, Total]:

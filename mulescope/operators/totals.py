@@ -41,7 +41,7 @@ def pooled(totals: Mapping[str, Total]) -> dict[str, str]:
 
 
 def added(totals: Mapping[str, Total]) -> dict[str, str]:
-    """Each total of the struct ``a``, which may be null, and the later struct ``b`` together."""
+    """Each total of the struct ``a``, which may be null, and the struct ``b`` together."""
     return {name: total.merge.added.format(name) for name, total in totals.items()}
 
 
@@ -74,8 +74,4 @@ def _squared_deviations() -> Merge:
 SUM = Merge("sum({0})", "coalesce(a.{0} + b.{0}, a.{0}, b.{0})")
 LEAST = Merge("min({0})", "least(a.{0}, b.{0})")
 GREATEST = Merge("max({0})", "greatest(a.{0}, b.{0})")
-# The value that goes with the greatest ``{0}_day``; for the same day, the later value.
-LATEST = Merge(
-    "max_by({0}, {0}_day)", "if(a.{0}_day > b.{0}_day OR b.{0}_day IS NULL, a.{0}, b.{0})"
-)
 SQUARES = _squared_deviations()

@@ -79,7 +79,7 @@ class SaltedRows:
         """
         salted = cls(key, rows, hot_keys(rows, key, among))
         if among is not None:
-            rows = _narrowed(rows, among, key)
+            rows = narrowed(rows, among, key)
         if salted.parts:
             part = F.spark_partition_id() % salted._part_count() + 1
             rows = rows.withColumn(SALT, F.coalesce(part, F.lit(0)))
@@ -144,7 +144,7 @@ class KeyedRows:
 
     def narrow(self, lookup: DataFrame) -> Self:
         """Drop most rows whose key a lookup lacks, before a join with it would shuffle them."""
-        return replace(self, ordinary=_narrowed(self.ordinary, lookup, self.key))
+        return replace(self, ordinary=narrowed(self.ordinary, lookup, self.key))
 
     def join(self, lookup: DataFrame, how: str = "inner", also_on: Sequence[str] = ()) -> Self:
         """Join a table that holds no more than a few rows per key; ``how`` is inner or left-sided.
@@ -225,8 +225,8 @@ def exceptions_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> D
     return joined.unionByName(rows.join(*may_match, "left_anti"), allowMissingColumns=True)
 
 
-def _narrowed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """A lookup too large to broadcast is stood in for by a Bloom filter, if there can be one."""
+def narrowed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose key a large lookup lacks, by a Bloom filter if there can be one."""
     may_match = None if is_small(lookup) else _bloom_filter(lookup, key)
     return rows.join(*may_match, "left_semi") if may_match else rows
 

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mulescope import files
-from mulescope.plans.scratch import materialize_unless_small
 from mulescope.plans.sizes import is_small
-from mulescope.plans.skew import KeyedRows
+from mulescope.plans.skew import narrowed
 
 _log = logging.getLogger(__name__)
 
@@ -79,20 +78,23 @@ class Store:
         return _read(self, table, self._entry(table))
 
     def lookup(self, table: str, wanted: DataFrame, where: Column | str = "true") -> DataFrame:
-        """The rows of a keyed table whose keys occur in ``wanted``, which is read more than once.
+        """The rows of a keyed table that a join with ``wanted`` needs, and perhaps a few others.
 
-        A few keys are pushed down to the files. Many are a filter on the scan. Either way, the rows
-        of other keys are neither shuffled nor sorted. ``where`` is pushed down too, and must hold
-        for every version of a wanted row.
+        A few keys are pushed down to the files. Many are a filter on the scan. Either way, nearly
+        all other rows are neither shuffled nor sorted. ``wanted`` is read more than once. ``where``
+        is pushed down too, and must hold for every version of a row or for none.
         """
         entry = self._entry(table)
-        rows, keys = _scan(self, table, entry).where(where), entry["keys"]
-        hashed = materialize_unless_small(_with_key_hash(wanted.select(*keys), keys).distinct())
-        few = [row[_KEY_HASH] for row in hashed.take(_MAX_PUSHED_KEYS + 1)]
+        rows = _scan(self, table, entry).where(where)
+        hashes = _with_key_hash(wanted, entry["keys"]).select(_KEY_HASH)
+        few = [row[_KEY_HASH] for row in hashes.take(_MAX_PUSHED_KEYS + 1)]
         if len(few) <= _MAX_PUSHED_KEYS:
-            rows = rows.where(_is_any_hash(few))
-        found = KeyedRows(_KEY_HASH, rows).narrow(hashed).join(hashed, "left_semi", keys).rows()
-        return _newest(found, entry).select(*_columns(entry))
+            rows = rows.where(_is_any_hash(sorted(set(few))))
+        elif is_small(hashes):
+            rows = rows.join(F.broadcast(hashes), _KEY_HASH, "left_semi")
+        else:
+            rows = narrowed(rows, hashes, _KEY_HASH)
+        return _newest(rows, entry).select(*_columns(entry))
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:

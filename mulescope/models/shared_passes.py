@@ -176,4 +176,7 @@ def _one_pass(blocks: RDD, steps: dict[int, Step], parts: int, teams: int) -> li
     while unmerged > 1:
         unmerged = math.ceil(unmerged / _PARTS_PER_SUM)
         partial = partial.map(to_fewer_parts).reduceByKey(np.add, unmerged * teams)
-    return partial.map(pick_splits).collect()
+    outcomes = partial.map(pick_splits).collect()
+    # Hundreds of passes' shuffle files should not have to wait for the garbage collector.
+    partial.cleanShuffleDependencies()
+    return outcomes

@@ -111,7 +111,7 @@ class SaltedRows:
         return KeyedRows.by_values(self.rows.drop(SALT), self.key, self.parts)
 
     def _part_count(self) -> Column:
-        """Null for an ordinary key. A map is searched from its start, so only hot keys get there."""
+        """Null for an ordinary key. A map is searched from its start, so only hot keys try it."""
         key, named = F.col(self.key), {v: count for v, count in self.parts.items() if v is not None}
         counts = F.map_from_arrays(F.lit([*named]), F.lit([*named.values()]))
         of_null = F.when(key.isNull(), F.lit(self.parts.get(None)).cast("int"))

@@ -199,6 +199,8 @@ class _Model:
         is_new = self._keys[places] != keys
         gaps = places[is_new]
         moved = np.cumsum(np.bincount(gaps, minlength=len(self._keys)) + 1, dtype=np.int32) - 1
+        # Pair 0 also stands for no pair at all.
+        moved[0] = 0
         self._counts[places[~is_new]] += counts[~is_new]
         self._counts = np.insert(self._counts, gaps, counts[is_new])
         self._keys = np.insert(self._keys, gaps, keys[is_new])

@@ -167,6 +167,14 @@ def test_each_order_of_the_model_pays_off(order, most_bits):
     assert 8 * len(block) / len(ids) < most_bits and decode_block(block).tolist() == ids
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_ids_with_a_long_tail_of_new_pairs_come_back_exactly(seed):
+    draw = np.random.default_rng(seed)
+    ids = draw.permutation(5_000).astype(np.uint32)[draw.zipf(1.3, 200_000) % 5_000]
+    ids[::300] = 0
+    assert (decode_block(encode_block(ids)) == ids).all()
+
+
 def test_the_model_follows_statistics_that_change_late_in_a_lane():
     lanes = np.random.default_rng(0).integers(0, 4, (200, 1024), np.uint32)
     lanes[:, 620:] += 40_000

@@ -77,7 +77,7 @@ def decode_block(block: bytes) -> np.ndarray:
     for step in range(steps):
         model.predict(step, coder.range)
         pairs = model.pairs_at(coder.code)
-        grid[step] = model.second_ids.take(pairs)
+        grid[step] = _pick(model.second_ids, pairs)
         new = (grid[step] == bound).nonzero()[0]
         coder.narrow(*model.observe(pairs, new))
         if len(new):
@@ -102,6 +102,11 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
     return turned
 
 
+def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The entries at places that are known to exist; not checking them lets the reads overlap."""
+    return table.take(places, mode="wrap")
+
+
 class _Model:
     """Shares out each lane's range among the ids that may come next.
 
@@ -127,12 +132,12 @@ class _Model:
         if step in _EARLY_COUNTS or step % _STEPS_PER_COUNT == 0:
             self._count_up_to(step)
             self._share_out()
-        self._context = self._grid[step - 1] if step else np.zeros_like(self._grid[0])
-        memory = self._order2.take(self._last_pairs).astype(np.int64)
+        self._context = self._grid[step - 1].astype(np.int64) if step else np.zeros_like(ranges)
+        memory = _pick(self._order2, self._last_pairs).astype(np.int64)
         self._guess, self._streak = memory >> _STREAK_BITS, memory & (_STREAKS - 1)
-        self._bonus = (ranges >> _WEIGHT_BITS) * self._weights.take(self._streak)
+        self._bonus = (ranges >> _WEIGHT_BITS) * _pick(self._weights, self._streak)
         shared = (ranges - self._bonus).astype(np.float64)
-        self._unit = (shared * self._slot_shares.take(self._context)).astype(np.int64)
+        self._unit = (shared * _pick(self._slot_shares, self._context)).astype(np.int64)
 
     def pairs_ending_in(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For the encoder: the pair that codes each lane's next id, and the lanes that escape."""
@@ -142,8 +147,8 @@ class _Model:
                 chosen = np.flatnonzero((self._widths >= least_width) & self._is_seen)
                 self._by_hash[self._hash(self._keys[chosen])] = chosen
         keys = self._key(self._context, ids)
-        pairs = self._by_hash.take(self._hash(keys)).astype(np.int64)
-        missed = (self._keys.take(pairs) != keys).nonzero()[0]
+        pairs = _pick(self._by_hash, self._hash(keys)).astype(np.int64)
+        missed = (_pick(self._keys, pairs) != keys).nonzero()[0]
         found = self._keys.searchsorted(keys[missed])
         pairs[missed] = found
         new = missed[self._keys[found] != keys[missed]]
@@ -154,26 +159,26 @@ class _Model:
         """For the decoder: the pair in whose share each lane's code lies."""
         if self._by_slot is None:
             self._by_slot = np.repeat(np.arange(len(self._keys), dtype=np.int32), self._widths)
-        before_guess = (self._spans.take(self._guess) >> _WORD_BITS) * self._unit
+        before_guess = (_pick(self._spans, self._guess) >> _WORD_BITS) * self._unit
         without_bonus = np.minimum(np.maximum(before_guess, codes - self._bonus), codes)
         slots = without_bonus.view(np.uint64) // self._unit.view(np.uint64)
-        places = self._first_slots.take(self._context) + slots.view(np.int64)
-        return self._by_slot.take(places).astype(np.int64)
+        places = _pick(self._first_slots, self._context) + slots.view(np.int64)
+        return _pick(self._by_slot, places).astype(np.int64)
 
     def observe(self, pairs: np.ndarray, escaping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the pairs that came, and return the start and width of their shares."""
-        spans = self._spans.take(pairs)
+        spans = _pick(self._spans, pairs)
         starts = (spans >> _WORD_BITS) * self._unit + self._bonus * (self._guess < pairs)
         widths = (spans & _WORD_MASK) * self._unit
         hits = (self._guess == pairs).nonzero()[0]
-        bonus, streaks = self._bonus[hits], self._streak[hits]
-        widths[hits] += bonus
+        bonus, streaks = _pick(self._bonus, hits), _pick(self._streak, hits)
+        widths[hits] = with_bonus = _pick(widths, hits) + bonus
 
-        np.add.at(self._credit, streaks, bonus // ((widths[hits] >> _WEIGHT_BITS) + 1))
+        np.add.at(self._credit, streaks, bonus // ((with_bonus >> _WEIGHT_BITS) + 1))
         self._trials += np.bincount(self._streak, minlength=_STREAKS)
         self._weights = np.minimum(self._credit // self._trials + 1, _MAX_WEIGHT)
         memory = pairs.astype(np.int32) * _STREAKS + 1
-        memory[hits] += np.minimum(streaks, _STREAKS - 2)
+        memory[hits] = _pick(memory, hits) + np.minimum(streaks, _STREAKS - 2)
         self._order2[self._last_pairs] = memory
         # After an escape there is no pair to look back to: pair 0 stands in, and never guesses.
         self._last_pairs = pairs
@@ -187,7 +192,10 @@ class _Model:
 
     def order0_ids_at(self, ranges: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """The ids in whose shares these codes lie after an escape."""
-        return self._below.searchsorted(codes // (ranges // self._below[-1]), "right") - 1
+        if self._by_mass is None:
+            ids = np.arange(self._bound + 1, dtype=np.min_scalar_type(self._bound))
+            self._by_mass = np.repeat(ids, self._order0)
+        return self._by_mass.take(codes // (ranges // self._below[-1]))
 
     def _count_up_to(self, step: int) -> None:
         """Merge the pairs since the last count into the table. Halving makes no pair a single."""
@@ -198,15 +206,24 @@ class _Model:
         places = self._keys.searchsorted(keys)
         is_new = self._keys[places] != keys
         gaps = places[is_new]
-        moved = np.cumsum(np.bincount(gaps, minlength=len(self._keys)) + 1, dtype=np.int32) - 1
-        # Pair 0 also stands for no pair at all.
-        moved[0] = 0
+        is_old = np.ones(len(self._keys) + len(gaps), bool)
+        is_old[inserted := gaps + np.arange(len(gaps))] = False
+        moved = np.flatnonzero(is_old)
+
+        def merged(old: np.ndarray, new: np.ndarray | int) -> np.ndarray:
+            table = np.empty(len(is_old), old.dtype)
+            table[moved], table[inserted] = old, new
+            return table
+
         self._counts[places[~is_new]] += counts[~is_new]
-        self._counts = np.insert(self._counts, gaps, counts[is_new])
-        self._keys = np.insert(self._keys, gaps, keys[is_new])
-        guesses, streaks = self._order2 >> _STREAK_BITS, self._order2 & (_STREAKS - 1)
-        self._order2 = np.insert(moved.take(guesses) << _STREAK_BITS | streaks, gaps, 0)
-        self._last_pairs = moved.take(self._last_pairs)
+        self._counts = merged(self._counts, counts[is_new])
+        self._keys = merged(self._keys, keys[is_new])
+        # Pair 0 also stands for no pair at all, so it keeps its number.
+        renumbered = moved.astype(np.int32)
+        renumbered[0] = 0
+        guesses = _pick(renumbered, self._order2 >> _STREAK_BITS)
+        self._order2 = merged(guesses << _STREAK_BITS | self._order2 & (_STREAKS - 1), 0)
+        self._last_pairs = renumbered.take(self._last_pairs)
 
     def _share_out(self) -> None:
         widths = self._counts.copy()
@@ -229,7 +246,7 @@ class _Model:
         self._spans = (starts - np.repeat(self._first_slots, sizes)) << _WORD_BITS | widths
         # A shade below the true share, so that rounding never hands out more than the range.
         self._slot_shares = (1 - 2**-48) / np.add.reduceat(widths, firsts)
-        self._by_hash = self._by_slot = None
+        self._by_hash = self._by_slot = self._by_mass = None
 
     def _key(self, firsts: np.ndarray, seconds: np.ndarray | int) -> np.ndarray:
         return firsts.astype(self._key_type, copy=False) * (self._bound + 1) + seconds

@@ -16,6 +16,7 @@ import numpy as np
 NO_CUT = 255
 
 _LEAST_GAIN = 1e-6
+_CACHED_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -92,8 +93,9 @@ def empty_trees(count: int, depth: int, cut_type: str = "u1") -> np.ndarray:
 def add_trees(margins: np.ndarray, trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The rows' margins with the values of their leaves added, tree by tree."""
     depth = trees.dtype["cut"].shape[0].bit_length()
-    for tree in trees:
-        margins = margins + tree["value"].take(_descend(tree, depth, rows))
+    for some in _cache_sized(trees, 2**depth // 2 * rows[:1].nbytes):
+        for values, leaves in zip(some["value"], _descend(some, depth, rows), strict=True):
+            margins = margins + values.take(leaves)
     return margins
 
 
@@ -112,9 +114,9 @@ def level_sums(step: Step, bins: np.ndarray, labels: np.ndarray, margins: np.nda
     derivatives = _derivatives(step, labels, add_trees(margins, step.unapplied, bins))
     visits, places = [np.arange(len(labels))], [np.zeros(len(labels), np.intp)]
     subtractions, slot_count = [], 1
-    for tree, level in zip(step.growing, step.levels, strict=True):
-        nodes = _descend(tree, level, bins)
-        slots = slot_count - 1 + np.cumsum(_is_open(tree, level))
+    for number, level in enumerate(step.levels):
+        [nodes] = _descend(step.growing[number : number + 1], level, bins)
+        slots = slot_count - 1 + _is_open(step.growing[number], level).cumsum()
         fullest = int(np.bincount(nodes).argmax())
         visits.append(np.flatnonzero(nodes != fullest))
         places.append((slots * width).take(nodes.take(visits[-1])))
@@ -123,8 +125,10 @@ def level_sums(step: Step, bins: np.ndarray, labels: np.ndarray, margins: np.nda
 
     visits, places = np.concatenate(visits), np.concatenate(places)
     terms, sums = derivatives.take(visits), np.zeros((len(bins), slot_count, width), complex)
-    for visited, cells in zip(bins.T.copy().take(visits, axis=0).T, sums, strict=True):
-        np.add.at(cells.ravel(), places + visited, terms)
+    for line, cells in zip(bins, sums, strict=True):
+        visited = line.astype(np.intp).take(visits, mode="wrap")
+        visited += places
+        np.add.at(cells.ravel(), visited, terms)
     for fullest, siblings in subtractions:
         sums[:, fullest] = sums[:, 0] - sums[:, siblings].sum(axis=1)
     return sums[:, 1:]
@@ -165,39 +169,61 @@ def _derivatives(step: Step, labels: np.ndarray, margins: np.ndarray) -> np.ndar
 
 
 def _best_splits(sums: np.ndarray, settings: BoostingSettings) -> tuple[np.ndarray, ...]:
-    """Per node: feature, cut, gain, left sums and whole sums. Ties go to the first of each."""
+    """Per node: feature, cut, gain, left sums and whole sums. Ties go to the first of each.
 
-    def quality(side: np.ndarray) -> np.ndarray:
-        is_allowed = side.imag >= settings.min_child_weight
-        return np.where(is_allowed, side.real**2 / (side.imag + settings.l2), -np.inf)
+    A node that is too light for two children is not searched.
+    """
 
-    left = np.cumsum(sums, axis=2)
-    whole, nodes = left[0, :, -1], np.arange(sums.shape[1])
-    both = quality(left) + quality(whole[:, None] - left)
-    features = both.max(axis=2).argmax(axis=0)
-    cuts = both[features, nodes].argmax(axis=1)
-    gains = both[features, nodes, cuts] - whole.real**2 / (whole.imag + settings.l2)
-    return features, cuts, gains, left[features, nodes, cuts], whole
+    def quality(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+        values = np.square(slopes)
+        values /= curvatures + settings.l2
+        np.putmask(values, curvatures < settings.min_child_weight, -np.inf)
+        return values
+
+    whole = sums[0].sum(axis=1)
+    features, cuts = np.zeros((2, len(whole)), np.intp)
+    gains, chosen = np.full(len(whole), -np.inf), np.zeros_like(whole)
+    heavy = np.flatnonzero(whole.imag >= 2 * settings.min_child_weight)
+    for nodes in _cache_sized(heavy, sums[:, 0].nbytes):
+        left = np.cumsum(sums.swapaxes(0, 1)[nodes], axis=2).reshape(len(nodes), -1)
+        slopes, curvatures, own = left.real.copy(), left.imag.copy(), whole[nodes, None]
+        both = quality(slopes, curvatures)
+        both += quality(own.real - slopes, own.imag - curvatures)
+        best = np.arange(len(nodes)), both.argmax(axis=1)
+        features[nodes], cuts[nodes] = np.divmod(best[1], settings.bins)
+        gains[nodes], chosen[nodes] = both[best], left[best]
+    return features, cuts, gains - whole.real**2 / (whole.imag + settings.l2), chosen, whole
 
 
 def _is_open(tree: np.void, level: int) -> np.ndarray:
-    """Which nodes of a level rows can reach."""
-    is_open = np.ones(1, bool)
-    for above in range(level):
-        is_open = np.repeat(is_open, 2)
-        is_open[1::2] &= tree["cut"][2**above - 1 : 2 ** (above + 1) - 1] != NO_CUT
+    """Which nodes of a level rows can reach: those whose last turn to the right is at a split."""
+    paths = np.arange(2**level, 2 ** (level + 1))
+    is_open = tree["cut"].take(paths // (paths & -paths) // 2 - 1) != NO_CUT
+    is_open[0] = True
     return is_open
 
 
-def _descend(tree: np.void, level: int, rows: np.ndarray) -> np.ndarray:
-    """The node of a level that each row reaches.
+def _descend(trees: np.ndarray, level: int, rows: np.ndarray) -> np.ndarray:
+    """Per tree, the node of a level that each row reaches.
 
     All conditions above the level are evaluated, and folded from the bottom up. On bytes that is
     quicker than following each row's own path.
     """
-    nodes = np.arange(2**level, dtype=np.min_scalar_type(2**level - 1))[:, None]
+    if not level:
+        return np.zeros((len(trees), rows.shape[1]), np.uint8)
+    features, cuts = trees["feature"].T, trees["cut"].T[:, :, None]
+    nodes = np.arange(2**level, dtype=np.min_scalar_type(2**level - 1))[:, None, None]
     for above in reversed(range(level)):
         places = slice(2**above - 1, 2 ** (above + 1) - 1)
-        goes_right = rows[tree["feature"][places]] > tree["cut"][places, None]
-        nodes = nodes[::2] + goes_right.view(np.uint8) * (nodes[1::2] - nodes[::2])
-    return np.broadcast_to(nodes[0], rows.shape[1])
+        goes_right = rows.take(features[places], axis=0) > cuts[places]
+        reached = goes_right.view(np.uint8).astype(nodes.dtype, copy=False)
+        reached *= nodes[1::2] - nodes[::2]
+        reached += nodes[::2]
+        nodes = reached
+    return nodes[0]
+
+
+def _cache_sized(items: np.ndarray, bytes_each: int) -> list[np.ndarray]:
+    """Runs of as many items as can be worked on within the processor's cache, at least one."""
+    count = max(_CACHED_BYTES // max(bytes_each, 1), 1)
+    return [items[first : first + count] for first in range(0, len(items), count)]

@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from mulescope.models import boosted_trees
 from mulescope.models.boosted_trees import BoostingSettings, Step, add_trees, grow_level, level_sums
 from mulescope.operators.splits import ClassCounts
+from mulescope.plans import workers
 from mulescope.plans.scratch import RollingCheckpoint
 
 # Tasks get this code with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(boosted_trees)
+cloudpickle.register_pickle_by_value(workers)
 
 ROWS_PER_TASK_SETTING = "spark.mulescope.trainingRowsPerTask"
 
@@ -157,6 +159,7 @@ def _one_pass(blocks: RDD, steps: dict[int, Step], parts: int, teams: int) -> li
     """Per model's position, what ``grow_level`` makes of its sums over all the rows."""
 
     def sum_part(task: int, own_blocks: Iterator[tuple]) -> Iterator[tuple]:
+        workers.freeze_imports()
         totals = {}
         for bins, labels, margins in own_blocks:
             for position in margins.keys() & steps.keys():
@@ -176,7 +179,9 @@ def _one_pass(blocks: RDD, steps: dict[int, Step], parts: int, teams: int) -> li
     while unmerged > 1:
         unmerged = math.ceil(unmerged / _PARTS_PER_SUM)
         partial = partial.map(to_fewer_parts).reduceByKey(np.add, unmerged * teams)
-    outcomes = partial.map(pick_splits).collect()
-    # Hundreds of passes' shuffle files should not have to wait for the garbage collector.
-    partial.cleanShuffleDependencies()
+    picked = partial.map(pick_splits)
+    outcomes = picked.collect()
+    if parts > 1:
+        # Hundreds of passes' shuffle files should not have to wait for the garbage collector.
+        picked.cleanShuffleDependencies()
     return outcomes

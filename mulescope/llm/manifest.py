@@ -6,15 +6,17 @@ and never shuffled, and a group of any size is spread over many tasks.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mulescope.functions.numbers import named
 from mulescope.llm.time_forward import BLOCK_NODES, PROOF_TYPE, HashForest
 from mulescope.plans.ordering import row_numbers
 from mulescope.plans.scratch import materialize, materialize_measured
 from mulescope.plans.skew import lookup_join
+from mulescope.sources.store import Store, Transaction
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -25,6 +27,16 @@ class Manifest(NamedTuple):
     root: str | None
     entries: DataFrame
 
+    @classmethod
+    def load(cls, store: Store) -> Self:
+        """The manifest that was last saved in a store."""
+        return cls(store.note("manifest_root"), store.read("manifest"))
+
+    def save(self, transaction: Transaction) -> None:
+        """Write the entries, together with the root."""
+        transaction.replace("manifest", self.entries)
+        transaction.set_note("manifest_root", self.root)
+
 
 def leaf_digest(fields: Sequence[str | Column] = DOCUMENT_FIELDS) -> Column:
     """The hash of a row's fields, each as ``-`` if null, else as its size in bytes, ``:``, text."""
@@ -91,3 +103,47 @@ def build_manifest(
         "own.*", "digest AS leaf", "root AS subroot", "proof"
     )
     return Manifest(top.roots.first().digest if trees else None, entries)
+
+
+def audit_copy(
+    rows: DataFrame,
+    manifest: Manifest,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    key: str = "doc_id",
+) -> DataFrame:
+    """Per ``key``, how many rows of a copy are ``intact``, ``altered``, ``missing`` or ``added``.
+
+    Only the root is trusted. An entry whose proof does not lead to it is counted as ``unproven``
+    and vouches for no row, and an entry that is repeated vouches for one. A row that was removed
+    together with its entry shows only in the root of a new manifest.
+
+    Rows are hashed where they are read, and then only counted, so one key may have any number of
+    them. Null is a key like any other. Either table may be empty, and other columns are ignored.
+    """
+    is_proven = F.coalesce(fold_proof(F.col("leaf")) == F.lit(manifest.root), F.lit(False))
+    place = F.transform("proof", lambda step: F.length(step.before))
+    listed = manifest.entries.select(
+        F.col(key).alias("key"), "leaf", place.alias("place"), is_proven.alias("is_proven")
+    ).distinct()
+    present = rows.select(F.col(key).alias("key"), leaf_digest(fields).alias("leaf"))
+    of_leaf = {
+        "found": "count_if(is_proven IS NULL)",
+        "expected": "count_if(is_proven)",
+        "unproven": "count_if(NOT is_proven)",
+    }
+    of_key = {name: f"sum({name})" for name in of_leaf} | {"intact": "sum(least(found, expected))"}
+    return (
+        listed.unionByName(present, allowMissingColumns=True)
+        .groupBy("key", "leaf")
+        .agg(*named(of_leaf))
+        .groupBy("key")
+        .agg(*named(of_key))
+        .selectExpr(
+            f"key AS `{key}`",
+            "intact",
+            "least(found, expected) - intact AS altered",
+            "greatest(expected - found, 0) AS missing",
+            "greatest(found - expected, 0) AS added",
+            "unproven",
+        )
+    )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mulescope.llm import manifest
+from mulescope.sources.store import Store
 from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, table, with_clashing_columns
 
@@ -91,3 +92,35 @@ def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     assert entries.collect() == [(1, None, root, root, [])] and root == leaf_of(ODD_ROWS[0])
     root, entries = manifest.build_manifest(table(spark, DOCUMENTS, []))
     assert root is None and entries.collect() == []
+
+
+def test_an_audit_against_a_saved_manifest_names_every_difference(spark, tmp_path):
+    def findings(rows: list[tuple], trusted: manifest.Manifest) -> dict:
+        audit = manifest.audit_copy(with_clashing_columns(table(spark, DOCUMENTS, rows)), trusted)
+        kinds = audit.columns[1:]
+        return {row.doc_id: {k: row[k] for k in kinds if row[k]} for row in audit.collect()}
+
+    with Store(spark, str(tmp_path)).transaction() as transaction:
+        manifest.build_manifest(table(spark, DOCUMENTS, ODD_ROWS)).save(transaction)
+    saved = manifest.Manifest.load(Store(spark, str(tmp_path)))
+    intact = {row[0]: {"intact": 1} for row in ODD_ROWS} | {4: {"intact": 3}}
+    assert findings(ODD_ROWS, saved) == intact
+    assert findings([], saved) == {key: {"missing": n["intact"]} for key, n in intact.items()}
+
+    # The copy is damaged on purpose, and the entries are forged to cover up two of its faults.
+    edited = (7, "edited", "en", "a", 1)
+    copy = [row for row in ODD_ROWS if row[0] not in (2, 4, 5, 7)]
+    copy += [(2, None, "", "", 0), ODD_ROWS[4], edited, ODD_ROWS[-1], (9, "new", "en", "a", 3)]
+    forged = saved.entries.withColumn("leaf", F.expr(f"if(doc_id = 7, '{leaf_of(edited)}', leaf)"))
+    forged = saved._replace(entries=forged.union(forged.where("doc_id = 8")))
+    assert findings(copy, forged) == intact | {
+        2: {"altered": 1},
+        4: {"intact": 1, "missing": 2},
+        5: {"missing": 1},
+        7: {"added": 1, "unproven": 1},
+        8: {"intact": 1, "added": 1},
+        9: {"added": 1},
+    }
+    assert findings(ODD_ROWS[:1], manifest.Manifest(None, saved.entries.limit(0))) == {
+        1: {"added": 1}
+    }

@@ -23,9 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.llm.text_arrays import matrix_rows
+from mulescope.plans.literals import small_table
+from mulescope.sources.store import Store, Transaction
 
 WHITENED_SCHEMA = "vec_id long, deviation decimal(38, 0), whitened array<double>"
 
+_DIMENSION_SCHEMA = "dimension int, sum string, covariance array<double>, axes array<double>"
 _VALUES_PER_BLOCK = 2**16
 # Sums of any size travel as digits of this many bits, which Spark adds as decimals.
 _DIGIT_BITS = 62
@@ -67,6 +70,24 @@ class Whitening:
         signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(longest)])
         return cls(scale, count, list(sums), covariance, variances[kept], (axes * signs)[:, kept])
 
+    @classmethod
+    def load(cls, store: Store) -> Self:
+        """The fit that was last saved in a store, so that later vectors land in the same space."""
+        lines, note = sorted(store.read("whitening").collect()), store.note("whitening")
+        sums, variances = [int(line.sum) for line in lines], np.array(note["variances"])
+        covariance = np.reshape([line.covariance for line in lines], (len(sums), len(sums)))
+        axes = np.reshape([line.axes for line in lines], (len(sums), len(variances)))
+        return cls(note["scale"], note["count"], sums, covariance, variances, axes)
+
+    def save(self, transaction: Transaction) -> None:
+        """Write a table with one row per dimension; no digit is lost."""
+        lines = zip(map(str, self.sums), self.covariance, self.axes, strict=True)
+        rows = [(dimension, *line) for dimension, line in enumerate(lines)]
+        table = small_table(transaction.store.spark, rows, _DIMENSION_SCHEMA)
+        transaction.replace("whitening", table)
+        described = {"scale": self.scale, "count": self.count, "variances": self.variances.tolist()}
+        transaction.set_note("whitening", described)
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the whole variance."""

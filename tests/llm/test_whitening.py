@@ -8,6 +8,7 @@ import pytest
 
 from mulescope.llm import queries
 from mulescope.llm.whitening import Whitening
+from mulescope.sources.store import Store
 from tests.llm.corpus import table, with_clashing_columns
 
 
@@ -78,3 +79,17 @@ def test_the_query_projects_on_the_leading_eigenvectors(spark, samples):
     np.testing.assert_allclose(found.explained[:8], variances / np.trace(covariance))
     assert list(found.deviation[::8]) == list((centred**2).sum(axis=1))
     assert set(found.n) == {len(stored)} and found.identity_error.max() < 1e-12
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_loaded_fit_puts_later_vectors_in_the_same_space(spark, tmp_path, count):
+    vectors = (np.random.default_rng(1).normal(size=(50, 4)) * 1e6 + 5e15).tolist()
+    model = Whitening.fit(embeddings(spark, enumerate(vectors[:count])), components=3)
+    with Store(spark, str(tmp_path)).transaction() as transaction:
+        model.save(transaction)
+    loaded = Whitening.load(Store(spark, str(tmp_path)))
+    assert (loaded.sums, loaded.explained) == (model.sums, model.explained)
+    later = embeddings(spark, enumerate(vectors[40:]))
+    found, expected = (fit.transform(later).collect() for fit in (loaded, model))
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    np.testing.assert_allclose([row[2] for row in found], [row[2] for row in expected], atol=1e-14)

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mulescope.functions.numbers import named, record
 from mulescope.llm.pii_candidates import (
     ANY_SIGN,
     FEATURES,
@@ -29,9 +30,10 @@ from mulescope.llm.pii_candidates import (
 )
 from mulescope.llm.tasks import map_texts
 from mulescope.models.boosted_trees import BoostingSettings, add_trees, probability
-from mulescope.models.boosting import Fit, fit_boosters
+from mulescope.models.boosting import Booster, Fit, fit_boosters
 from mulescope.plans.literals import arrow_schema
 from mulescope.plans.scratch import materialize
+from mulescope.sources.store import Store, Transaction
 
 TREES = BoostingSettings(trees=40, learning_rate=0.3, max_depth=6)
 
@@ -91,6 +93,22 @@ def fit_pii_model(annotated: DataFrame, settings: BoostingSettings = TREES) -> P
     return PiiModel(booster.trees, {kind: isotonic_curve(by_kind[kind]) for kind in KINDS})
 
 
+def save_pii_model(model: PiiModel, transaction: Transaction) -> None:
+    """Write the trees and their curves, so that every later batch is redacted alike."""
+    Booster(list(FEATURES), model.trees, gains=[], seconds=0.0).save(transaction)
+    curves = {kind: curve.tolist() for kind, curve in model.curves.items()}
+    transaction.set_note("calibration", curves)
+
+
+def load_pii_model(store: Store) -> PiiModel:
+    """The model that was last saved in a store, if candidates are still described alike."""
+    booster = Booster.load(store)
+    if tuple(booster.features) != FEATURES:
+        raise ValueError(f"the model in {store.root} was fitted on other features")
+    curves = store.note("calibration")
+    return PiiModel(booster.trees, {kind: np.array(curves[kind]) for kind in KINDS})
+
+
 def find_personal_data(
     docs: DataFrame, model: PiiModel, miss_cost: float = 2.0, redact: bool = False
 ) -> DataFrame:
@@ -118,6 +136,41 @@ def find_personal_data(
     return map_texts(docs.selectExpr("doc_id", "string(text) AS text"), measure, schema)
 
 
+def measure_detection(annotated: DataFrame, model: PiiModel, miss_cost: float = 2.0) -> DataFrame:
+    """How well a model does, per ``kind``, on each ``text`` and its true ``spans``.
+
+    Of the ``expected`` and the ``found`` spans, ``hits`` agree in kind, start and end. That gives
+    the ``precision`` and the ``recall``, each null without a divisor. ``leaked`` are the expected
+    spans of which redaction leaves a character standing, whatever kinds cover the rest.
+
+    Null spans count as none, and a span that a text lists twice counts once. Repeated rows all
+    count, and a kind without any span has no row. Only partial counts are shuffled.
+    """
+    # The true spans travel in the place of an id, so no join is needed.
+    docs = annotated.selectExpr("spans AS doc_id", "text")
+    place = record({"kind": "s.kind", "start": "bigint(s.start)", "end": "bigint(s.end)"})
+    plain = f"array_distinct(coalesce(transform(array_compact({{}}), s -> {place}), array()))"
+    both = find_personal_data(docs, model, miss_cost).selectExpr(
+        f"{plain.format('doc_id')} AS truth", f"{plain.format('spans')} AS chosen"
+    )
+    # Chosen spans ascend by start, so one fold tells how far they cover a span without a gap.
+    reach = "aggregate(chosen, span.start, (n, s) -> if(s.start <= n, greatest(n, s.end), n))"
+    judged = both.selectExpr("*", "explode(array_union(truth, chosen)) AS span").selectExpr(
+        "span.kind",
+        "array_contains(truth, span) AS is_true",
+        "array_contains(chosen, span) AS is_chosen",
+        f"{reach} < span.end AS is_exposed",
+    )
+    counts = {
+        "expected": "count_if(is_true)",
+        "found": "count_if(is_chosen)",
+        "hits": "count_if(is_true AND is_chosen)",
+        "leaked": "count_if(is_exposed)",
+    }
+    shares = {"precision": "try_divide(hits, found)", "recall": "try_divide(hits, expected)"}
+    return judged.groupBy("kind").agg(*named(counts)).select("*", *named(shares))
+
+
 def isotonic_curve(bins: Sequence[Sequence[float]]) -> np.ndarray:
     """Mean scores and rising hit rates, from ascending bins' sums of scores, hits and rows.
 

@@ -9,10 +9,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mulescope.llm import queries
-from mulescope.llm.pii import PiiModel, find_personal_data, fit_pii_model, isotonic_curve
+from mulescope.llm.pii import (
+    PiiModel,
+    find_personal_data,
+    fit_pii_model,
+    isotonic_curve,
+    load_pii_model,
+    measure_detection,
+    save_pii_model,
+)
 from mulescope.llm.pii_candidates import ANY_SIGN, base_spans, candidates
-from mulescope.llm.pii_examples import planted_examples
-from tests.llm.corpus import prose, texts
+from mulescope.llm.pii_examples import ANNOTATED_SCHEMA, planted_examples
+from mulescope.sources.store import Store
+from tests.llm.corpus import prose, table, texts, with_clashing_columns
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -101,6 +110,35 @@ def test_examples_in_an_unseen_language_are_found_with_few_false_alarms(spark, m
     assert len(true & (added | base)) > 0.95 * len(true) and len(true & added) > 0.95 * len(added)
 
 
+def test_a_loaded_model_finds_what_the_saved_one_does(spark, model, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with store.transaction() as transaction:
+        save_pii_model(model, transaction)
+    loaded = load_pii_model(Store(spark, store.root))
+    assert loaded.find(HAND_WRITTEN, 0.01) == model.find(HAND_WRITTEN, 0.01)
+    with store.transaction() as transaction:
+        transaction.set_note("booster", store.note("booster") | {"features": ["length"]})
+    with pytest.raises(ValueError, match="other features"):
+        load_pii_model(store)
+
+
+def test_a_measurement_tells_inexact_spans_from_leaks(spark, model):
+    rows = [
+        ("kim@example.org", [("email", 0, 15), ("email", 0, 15), None]),
+        ("kim@example.org", [("email", 0, 3)]),
+        ("Kim kim@example.org", [("name", 0, 3), ("email", 0, 19)]),
+        ("host 10.0.0.1", None),
+        (None, []),
+    ]
+    annotated = with_clashing_columns(table(spark, ANNOTATED_SCHEMA, rows))
+    assert sorted(measure_detection(annotated, model).collect()) == [
+        ("email", 3, 3, 1, 1, 1 / 3, 1 / 3),
+        ("ip", 0, 1, 0, 0, 0.0, None),
+        ("name", 1, 0, 0, 1, None, 0.0),
+    ]
+    assert measure_detection(annotated.limit(0), model).collect() == []
+
+
 def test_calibration_pools_bins_that_are_out_of_order():
     curve = isotonic_curve([(2, 6, 10), (4, 2, 10), (8, 9, 10)])
     np.testing.assert_allclose(curve, [[0, 0.3, 0.8, 1], [0, 0.4, 0.9, 1]])

@@ -34,7 +34,7 @@ def add_legs(transaction: Transaction, profile: Profile, legs: SaltedRows) -> Da
     else:
         tallies, totals = fresh, profile.totals(legs.shuffled()).withColumn("is_new", F.lit(True))
     narrow = tallies.select(*keys, "label", DAY, *_remembered(profile))
-    transaction.upsert(TALLIES, narrow, [*keys, "label"], sorted_by=[DAY])
+    transaction.meanwhile(lambda: transaction.upsert(TALLIES, narrow, [*keys, "label"], [DAY]))
     transaction.upsert(TOTALS, totals, keys)
     return profile.describe(transaction.last_written(TOTALS), ["is_new"])
 

@@ -49,8 +49,9 @@ def unloaded_lines(store: Store, lines: DataFrame) -> DataFrame | None:
 def take_delivery(transaction: Transaction, lines: DataFrame) -> DataFrame:
     """Record the files as loaded, quarantine their rejected lines, and return their transfers."""
     checked = materialize(deliveries.check_lines(lines))
-    transaction.append(LOADED_FILES, deliveries.audit_files(checked))
-    transaction.append(REJECTED_LINES, deliveries.rejected_lines(checked))
+    audit, rejected = deliveries.audit_files(checked), deliveries.rejected_lines(checked)
+    transaction.meanwhile(lambda: transaction.append(LOADED_FILES, audit))
+    transaction.meanwhile(lambda: transaction.append(REJECTED_LINES, rejected))
     return deliveries.accepted_transfers(checked)
 
 

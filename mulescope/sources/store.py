@@ -9,12 +9,14 @@ lookup skip the files and pages of other keys.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -100,8 +102,11 @@ class Store:
     def transaction(self) -> Iterator["Transaction"]:
         """Collect writes, and commit them together if the block ends without an error."""
         commit = deepcopy(self._commit) | {"version": self.version + 1}
-        transaction = Transaction(self, commit)
-        yield transaction
+        with ThreadPoolExecutor() as threads:
+            transaction = Transaction(self, commit, threads)
+            yield transaction
+        for write in transaction.side_writes:
+            write.result()
         files.publish_json(self.spark, f"{self.root}/commits/{commit['version']:010d}.json", commit)
         self._commit = commit
         _log.info("committed version %d of %s", self.version, self.root)
@@ -132,10 +137,12 @@ class Store:
 class Transaction:
     """The writes of one commit."""
 
-    def __init__(self, store: Store, commit: dict) -> None:
+    def __init__(self, store: Store, commit: dict, threads: Executor) -> None:
         self.store = store
         self.written: list[str] = []
+        self.side_writes: list[Future] = []
         self._commit = commit
+        self._threads = threads
 
     @property
     def version(self) -> int:
@@ -146,6 +153,14 @@ class Transaction:
         """Keep a small JSON value with the tables."""
         self._commit["notes"][name] = value
 
+    def meanwhile(self, write: Callable[[], None]) -> None:
+        """Run a write beside the rest of the transaction, which must leave its table alone.
+
+        The commit waits for it, and is not made if it fails.
+        """
+        in_same_job_group = inheritable_thread_target(self.store.spark)(write)
+        self.side_writes.append(self._threads.submit(in_same_job_group))
+
     def new_folder(self, name: str) -> str:
         """An unused path for files of any format, which take the place of those of that name."""
         self._commit["tables"][name] = {"segments": []}
@@ -196,8 +211,9 @@ class Transaction:
     def _new_segment(self, table: str) -> str:
         segments = self._commit["tables"][table]["segments"]
         segments.append(f"segment={self.version:010d}-{len(self.written):06d}-{uuid4().hex}")
-        self.written.append(f"{self.store.root}/{table}/{segments[-1]}")
-        return self.written[-1]
+        path = f"{self.store.root}/{table}/{segments[-1]}"
+        self.written.append(path)
+        return path
 
     def _write_clustered(
         self, table: str, rows: DataFrame, keys: Sequence[str], sorted_by: Sequence[str]

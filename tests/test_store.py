@@ -1,4 +1,5 @@
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,6 +34,29 @@ def test_tables_change_together_or_not_at_all(spark, store):
         assert not view.has("others") and view.note("done") is None
 
 
+def test_a_commit_waits_for_a_write_on_the_side(spark, store):
+    rest_is_done = Event()
+
+    def write_last() -> None:
+        assert rest_is_done.wait(timeout=120)
+        transaction.append("side", spark.range(5))
+
+    with store.transaction() as transaction:
+        transaction.meanwhile(write_last)
+        transaction.append("main", spark.range(3))
+        rest_is_done.set()
+    reopened = Store(spark, store.root)
+    assert (reopened.read("side").count(), reopened.read("main").count()) == (5, 3)
+
+
+def test_nothing_is_committed_if_a_write_on_the_side_fails(spark, store):
+    failing = spark.range(1).where("assert_true(id < 0, 'no such row') IS NULL")
+    with pytest.raises(Exception, match="no such row"), store.transaction() as transaction:
+        transaction.meanwhile(lambda: transaction.append("side", failing))
+        transaction.set_note("done", True)
+    assert store.version == Store(spark, store.root).version == 0
+
+
 def test_of_two_writers_only_the_first_commits(spark, store):
     rival = Store(spark, store.root)
     with store.transaction() as transaction:

@@ -4,41 +4,109 @@ The state is two keyed tables. ``totals`` has a row of running totals per profil
 ``tallies`` has a narrow row per profile and day, hour, counterparty or channel, and serves to tell
 by how much a batch changes each term. A batch looks up and writes only the rows that its own legs
 fall under: a transfer to a hub costs one of the hub's days and partners, not its history.
+
+An account's tallies lie in one file, and are written by the task that counts them. Its totals then
+come from that file, so that only one row of them is shuffled. A hub's counterparties, which have no
+bound, are spread over further files.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mulescope.functions.numbers import named, record
-from mulescope.operators.tallies import DAY, LABELS, Profile, is_facet
+from mulescope.operators.tallies import (
+    COUNTERPARTY,
+    DAY,
+    FACETS,
+    LABELS,
+    Profile,
+    is_facet,
+    with_hours,
+)
 from mulescope.operators.totals import SUM, Total, added, formulas, pooled
 from mulescope.plans.scratch import materialize, materialize_measured
+from mulescope.plans.sizes import is_small
 from mulescope.plans.skew import SaltedRows
-from mulescope.sources.store import Transaction
+from mulescope.sources.store import Transaction, file_count, hash_range
 
 TOTALS = "totals"
 TALLIES = "tallies"
 
 # A tally's labels as one text that is never null. A null value differs from an empty one.
 _LABEL = f"concat_ws(':', {', '.join(f'string({label})' for label in LABELS)}) AS label"
+_HAS_COUNTERPARTY = f"startswith(label, '{FACETS.index(COUNTERPARTY)}:')"
+_COUNTERPARTY_OF_LABEL = f"if({_HAS_COUNTERPARTY}, substring(label, 3), NULL) AS {COUNTERPARTY}"
+
+_FILE = "_file"
+_FILES_PER_HUB_FILE = 4
 
 
 def add_legs(transaction: Transaction, profile: Profile, legs: SaltedRows) -> DataFrame:
     """Add legs to the state, and return the whole new profile of each row that they touch.
 
-    ``is_new`` follows the keys, and tells that the row had no legs before.
+    ``is_new`` follows the keys, and tells that the row had no legs before. The rows are clustered
+    by their keys, as ``Transaction.upsert_clustered`` asks.
     """
-    keys, fresh = list(profile.keys), profile.tally(legs.rows).selectExpr("*", _LABEL)
     if transaction.store.has(TOTALS):
-        tallies, totals = _merged_with_stored(transaction, profile, fresh)
+        totals = _merged_with_stored(transaction, profile, legs)
     else:
-        tallies, totals = fresh, profile.totals(legs.shuffled()).withColumn("is_new", F.lit(True))
-    narrow = tallies.select(*keys, "label", DAY, *_remembered(profile))
-    transaction.meanwhile(lambda: transaction.upsert(TALLIES, narrow, [*keys, "label"], [DAY]))
-    transaction.upsert(TOTALS, totals, keys)
+        tallies = _upsert_tallies(transaction, profile, _fresh_tallies(profile, legs))
+        totals = profile.pool(tallies).withColumn("is_new", F.lit(True))
+    transaction.upsert(TOTALS, totals, profile.keys)
     return profile.describe(transaction.last_written(TOTALS), ["is_new"])
 
 
+def _label_hash(profile: Profile) -> str:
+    return f"xxhash64({', '.join(profile.keys)}, label)"
+
+
+def _by_file(rows: DataFrame, profile: Profile, legs: SaltedRows) -> DataFrame:
+    """Shuffle a batch's legs or tallies to the tasks that write them, numbered in ``_FILE``."""
+    if is_small(legs.rows):
+        return rows.withColumn(_FILE, F.lit(0)).repartition("account")
+    files, is_hub = file_count(rows.sparkSession, legs.size), legs.divided().is_hot
+    number = F.expr(hash_range("xxhash64(account)", files))
+    if is_hub is not None:
+        hub_files = math.ceil(files / _FILES_PER_HUB_FILE)
+        further = files + F.expr(hash_range(_label_hash(profile), hub_files))
+        number = F.when(is_hub & F.expr(_HAS_COUNTERPARTY), further).otherwise(number)
+        files += hub_files
+    return rows.withColumn(_FILE, number).repartitionById(files, _FILE)
+
+
+def _fresh_tallies(profile: Profile, legs: SaltedRows) -> DataFrame:
+    """A batch's tallies, each in the task of its file.
+
+    Hubs are counted before that shuffle, and their ``whole`` tallies pass through it with the legs.
+    """
+    keys, columns, parts = profile.keys, [*LABELS, *profile.measures], legs.divided()
+    rows = with_hours(parts.ordinary)
+    if parts.hot is None:
+        tallies = profile.tally(_by_file(rows, profile, legs), [_FILE])
+        return tallies.selectExpr(*keys, *columns, _LABEL)
+    whole = F.struct(*columns).alias("whole")
+    of_hubs = profile.tally(parts.hot).select(*keys, F.expr(_LABEL), whole)
+    rows = _by_file(rows.unionByName(of_hubs, allowMissingColumns=True), profile, legs)
+    tallies = profile.tally(rows, [_FILE, "whole"]).where("whole IS NULL OR whole.facet = facet")
+    either = {name: f"if(whole IS NULL, {name}, whole.{name})" for name in columns}
+    return tallies.select(*keys, *named(either)).selectExpr("*", _LABEL)
+
+
+def _upsert_tallies(transaction: Transaction, profile: Profile, tallies: DataFrame) -> DataFrame:
+    """Write tallies from the tasks of their files, and read them back with all their columns.
+
+    Their hash has 38 bits of the account, then 2 of the facet, and 24 of the whole key.
+    """
+    keys, rows = [*profile.keys, "label"], tallies.drop(COUNTERPARTY)
+    of_account, of_facet = "xxhash64(account) >> 26 << 26", "bigint(left(label, 1)) << 24"
+    key_hash = f"({of_account}) | ({of_facet}) | {hash_range(_label_hash(profile), 2**24)}"
+    passing = [name for name in rows.columns if name not in {*keys, DAY, *_remembered(profile)}]
+    written = transaction.upsert_clustered(TALLIES, rows, keys, [DAY], key_hash, passing)
+    return written.selectExpr("*", _COUNTERPARTY_OF_LABEL)
+
+
 def _remembered(profile: Profile) -> dict[str, Total]:
     """The measures that the terms depend on. The others live on in the totals alone."""
     with_amounts = any("amount" in term.formula for term in profile.terms.values())
@@ -49,17 +117,28 @@ def _remembered(profile: Profile) -> dict[str, Total]:
     }
 
 
-def _merged_with_stored(
-    transaction: Transaction, profile: Profile, fresh: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The tallies and the totals that a batch's tallies touch, as they stand after it."""
+def _merged_with_stored(transaction: Transaction, profile: Profile, legs: SaltedRows) -> DataFrame:
+    """Upsert the tallies that a batch touches, and return its totals as they stand after it."""
     store, keys, remembered = transaction.store, list(profile.keys), _remembered(profile)
+    # In the order of their keys, the tallies compress well both here and in the next shuffle.
+    fresh = _fresh_tallies(profile, legs).drop(COUNTERPARTY).sortWithinPartitions(*keys, "label")
     fresh, first_day = materialize_measured(fresh, F.min(DAY))
     # Stored tallies lie in the order of their days, so those before the batch are not read.
-    stored = store.lookup(TALLIES, fresh, F.col(DAY).isNull() | (F.col(DAY) >= F.lit(first_day)))
+    is_recent = F.col(DAY).isNull() | (F.col(DAY) >= F.lit(first_day))
+    stored = store.lookup(TALLIES, fresh, is_recent, legs.size)
     before = stored.select(*keys, "label", F.struct(*remembered).alias("a"))
-    pairs = materialize(fresh.join(before, [*keys, "label"], "left"))
-    pairs = pairs.select(*keys, *LABELS, "label", "a", F.struct(*profile.measures).alias("b"))
+    labels = [label for label in LABELS if label != COUNTERPARTY]
+    batch = F.struct(*labels, *profile.measures).alias("b")
+    sides = fresh.select(*keys, "label", batch).unionByName(before, allowMissingColumns=True)
+    # Unlike a join, a grouping can leave the rows in the tasks of their files.
+    pairs = (
+        _by_file(sides, profile, legs)
+        .groupBy(*keys, "label", _FILE)
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in "ab"))
+        .where("b IS NOT NULL")
+    )
+    after = pairs.select("*", *[f"b.{label}" for label in labels], *named(added(remembered)))
+    pairs = _upsert_tallies(transaction, profile, after).drop(*remembered)
 
     # A sum moves by what its term gains. Any other term can only be outdone, so it is offered anew.
     old_terms = record({name: t.formula for name, t in profile.terms.items() if t.merge == SUM})
@@ -80,4 +159,4 @@ def _merged_with_stored(
     )
     running = store.lookup(TOTALS, fresh.where(is_facet(profile.facets[0])))
     both = gained.join(running.select(*keys, F.struct(*everything).alias("a")), keys, "left")
-    return tallies, both.select(*keys, *named(added(everything) | {"is_new": "a IS NULL"}))
+    return both.select(*keys, *named(added(everything) | {"is_new": "a IS NULL"}))

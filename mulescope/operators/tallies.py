@@ -29,6 +29,11 @@ def is_facet(facet: str) -> str:
     return f"facet = {FACETS.index(facet)}"
 
 
+def with_hours(legs: DataFrame) -> DataFrame:
+    """The legs with their hour, which takes less room in a shuffle than their time."""
+    return legs if HOUR in legs.columns else legs.withColumn(HOUR, hour_of_day("txn_time"))
+
+
 def summed(value: str, condition: str) -> Total:
     """The sum of a value over the tallies that meet a condition."""
     return Total(f"if({condition}, {value}, 0)", SUM)
@@ -138,12 +143,17 @@ class Profile:
         # Facets that are left out become nulls of the right type, so their columns are not read.
         values |= {facet: f"if(false, {facet}, NULL)" for facet in FACETS if facet not in values}
         return (
-            legs.withColumn("txn_hour", hour_of_day("txn_time"))
+            with_hours(legs)
             .selectExpr("*", f"explode(array({numbers})) AS facet")
             .groupBy(*self.keys, *apart, "facet", *named(values))
             .agg(*named(formulas(self.measures)))
         )
 
+    def pool(self, tallies: DataFrame) -> DataFrame:
+        """Each key's totals, from its whole tallies."""
+        with_terms = tallies.select("*", *named(formulas(self.terms)))
+        return with_terms.groupBy(*self.keys).agg(*named(pooled(self.measures | self.terms)))
+
     def totals(self, legs: DataFrame) -> DataFrame:
         """Each key's totals. Legs that were shuffled by account and salt are not shuffled again.
 
@@ -153,7 +163,7 @@ class Profile:
         """
         terms, merged = formulas(self.terms), named(pooled(self.measures | self.terms))
         if SALT not in legs.columns:
-            return self.tally(legs).select("*", *named(terms)).groupBy(*self.keys).agg(*merged)
+            return self.pool(self.tally(legs))
         if_partial = {label: f"if({SALT} > 0, {label}, NULL)" for label in LABELS}
         of_whole = {name: f"if(facet IS NULL, {name}, {term})" for name, term in terms.items()}
         return (

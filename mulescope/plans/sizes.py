@@ -1,7 +1,12 @@
 """Size checks that cost no Spark job."""
 
-from pyspark.sql import DataFrame
+import math
 
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLED_ROWS_SETTING = "spark.mulescope.shuffledRowsPerTask"
+
+_DEFAULT_SHUFFLED_ROWS = 400_000
 _NARROW_ROWS_PER_TASK = 250_000
 
 
@@ -22,6 +27,35 @@ def sized_for(rows: DataFrame, known_rows: int) -> DataFrame:
     return rows.coalesce(known_rows // _NARROW_ROWS_PER_TASK + 2)
 
 
+def tasks_for(spark: SparkSession, expected_rows: int) -> int:
+    """How many tasks it takes to group or sort so many rows within a fixed amount of memory."""
+    per_task = int(spark.conf.get(SHUFFLED_ROWS_SETTING, str(_DEFAULT_SHUFFLED_ROWS)))
+    return math.ceil(expected_rows / per_task)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of tasks after a shuffle, before Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def outgrows_session(spark: SparkSession, expected_rows: int) -> bool:
+    """Whether Spark, left to itself, might shuffle so many rows into too few tasks."""
+    fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return tasks_for(spark, expected_rows) > fewest
+
+
+def spread(rows: DataFrame, expected_rows: int, *keys: str) -> DataFrame:
+    """Shuffle by the keys into tasks whose number grows with the rows, so that their size does not.
+
+    Spark never exceeds the session's number of partitions, and merges them by their compressed
+    bytes, which say little of the memory that grouping them takes.
+    """
+    spark = rows.sparkSession
+    if not outgrows_session(spark, expected_rows):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks_for(spark, expected_rows), *keys)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows that are costly to process, if their files are too small to be split."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

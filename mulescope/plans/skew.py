@@ -8,6 +8,8 @@ result. There are two ways to keep them from overloading a task:
 * ``KeyedRows`` leave the hot keys' rows spread over the tasks that read them: lookups are broadcast
   to them, and only their partial aggregates are shuffled. Any steps will do, and the hot rows never
   move, but the table is read once for them and once for the others.
+
+The sample also gives the rows' ``size``, their estimated number, by which shuffles get their tasks.
 """
 
 import logging
@@ -20,7 +22,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mulescope.plans.sizes import is_small
+from mulescope.plans.sizes import is_small, outgrows_session, spread
 
 _log = logging.getLogger(__name__)
 
@@ -48,16 +50,26 @@ def hot_keys(rows: DataFrame, key: str, among: DataFrame | None = None) -> dict:
     They are estimated from a sample. At most the 10,000 largest are returned, largest first, so any
     other value holds under 0.01% of the rows. With ``among``, only that table's values count.
     """
+    return _sampled(rows, key, among)[0]
+
+
+def _sampled(rows: DataFrame, key: str, among: DataFrame | None = None) -> tuple[dict, int]:
+    """``hot_keys``, and about how many rows there are once joined to ``among``; 0 if few."""
     if is_small(rows):
-        return {}
+        return {}, 0
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") >= hot_rows * fraction)
+    counts, size = rows.select(key).sample(fraction, seed=0).groupBy(key).count(), F.col("count")
     if among is not None:
-        hot = hot.join(among.select(key).distinct(), key)
-    largest = hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return {value: math.ceil(count / (hot_rows * fraction)) for value, count in largest}
+        counts = counts.join(among.groupBy(key).agg(F.count("*").alias("matches")), key)
+        size *= F.col("matches")
+    with_total = counts.rollup(key).agg(
+        F.sum("count").alias("count"), F.sum(size).alias("size"), F.grouping(key).alias("is_total")
+    )
+    wanted = with_total.where((F.col("is_total") == 1) | (F.col("count") >= hot_rows * fraction))
+    largest = wanted.orderBy(F.desc("is_total"), F.desc("count")).take(_MAX_HOT_KEYS + 1)
+    parts = {value: math.ceil(count / (hot_rows * fraction)) for value, count, *_ in largest[1:]}
+    return parts, round(largest[0]["size"] / fraction) if largest else 0
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,6 +82,7 @@ class SaltedRows:
     key: str
     rows: DataFrame
     parts: Mapping[object, int]
+    size: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, among: DataFrame | None = None) -> Self:
@@ -77,7 +90,7 @@ class SaltedRows:
 
         The salt comes from the task that reads a row, so even exact copies of a row are spread.
         """
-        salted = cls(key, rows, hot_keys(rows, key, among))
+        salted = cls(key, rows, *_sampled(rows, key, among))
         if among is not None:
             rows = narrowed(rows, among, key)
         if salted.parts:
@@ -104,11 +117,11 @@ class SaltedRows:
 
     def shuffled(self) -> DataFrame:
         """The rows, with each ordinary key and each part of a hot one within one task."""
-        return self.rows.repartition(*[self.key, SALT] if self.parts else [self.key])
+        return spread(self.rows, self.size, *[self.key, SALT] if self.parts else [self.key])
 
     def divided(self) -> "KeyedRows":
         """The rows without their salt, for steps whose results cannot be merged."""
-        return KeyedRows.by_values(self.rows.drop(SALT), self.key, self.parts)
+        return KeyedRows.by_values(self.rows.drop(SALT), self.key, self.parts, self.size)
 
     def _part_count(self) -> Column:
         """Null for an ordinary key. A map is searched from its start, so only hot keys try it."""
@@ -126,21 +139,22 @@ class KeyedRows:
     ordinary: DataFrame
     hot: DataFrame | None = None
     is_hot: Column | None = None
+    size: int = 0
 
     @classmethod
     def split(cls, rows: DataFrame, key: str) -> Self:
         """Find the hot values of ``key`` and divide the rows by them."""
-        return cls.by_values(rows, key, hot_keys(rows, key))
+        return cls.by_values(rows, key, *_sampled(rows, key))
 
     @classmethod
-    def by_values(cls, rows: DataFrame, key: str, hot_values: Iterable) -> Self:
+    def by_values(cls, rows: DataFrame, key: str, hot_values: Iterable, size: int = 0) -> Self:
         """Divide the rows by given hot values, among which a null does not count."""
         values = [value for value in hot_values if value is not None]
         if not values:
-            return cls(key, rows)
+            return cls(key, rows, size=size)
         _log.info("%d hot values of %s", len(values), key)
         is_hot = F.col(key).isNotNull() & F.col(key).isin(values)
-        return cls(key, rows.where(~is_hot), rows.where(is_hot), is_hot)
+        return cls(key, rows.where(~is_hot), rows.where(is_hot), is_hot, size)
 
     def narrow(self, lookup: DataFrame) -> Self:
         """Drop most rows whose key a lookup lacks, before a join with it would shuffle them."""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mulescope import files
-from mulescope.plans.sizes import is_small
+from mulescope.plans.sizes import is_small, outgrows_session, shuffle_partitions, spread, tasks_for
 from mulescope.plans.skew import narrowed
 
 _log = logging.getLogger(__name__)
@@ -35,6 +35,19 @@ _PAGE_ROWS = 4096
 # A smaller segment costs as much to open, and so counts as this large.
 _LEAST_BYTES = 2**15
 _MAX_PUSHED_KEYS = 512
+_MERGED_FILE_BYTES = 2**24
+# Ids are most of a store's bytes, and Snappy hardly shortens them.
+_COMPRESSION = "zstd"
+
+
+def hash_range(hashed: str, count: int) -> str:
+    """Which of so many equal ranges, numbered in ascending order, a 64-bit hash lies in."""
+    return f"int(((({hashed}) >> 32) + {2**31}) * {count} >> 32)"
+
+
+def file_count(spark: SparkSession, expected_rows: int = 0) -> int:
+    """Into how many files a large segment is cut."""
+    return max(shuffle_partitions(spark), tasks_for(spark, expected_rows))
 
 
 class Store:
@@ -79,23 +92,29 @@ class Store:
         """The table's committed rows. Later commits do not change the returned DataFrame."""
         return _read(self, table, self._entry(table))
 
-    def lookup(self, table: str, wanted: DataFrame, where: Column | str = "true") -> DataFrame:
+    def lookup(
+        self, table: str, wanted: DataFrame, where: Column | str = "true", expected_rows: int = 0
+    ) -> DataFrame:
         """The rows of a keyed table that a join with ``wanted`` needs, and perhaps a few others.
 
         A few keys are pushed down to the files. Many are a filter on the scan. Either way, nearly
         all other rows are neither shuffled nor sorted. ``wanted`` is read more than once. ``where``
-        is pushed down too, and must hold for every version of a row or for none.
+        is pushed down too, and must hold for every version of a row or for none. The more
+        ``expected_rows`` there are, the more tasks pick each row's newest version.
         """
         entry = self._entry(table)
         rows = _scan(self, table, entry).where(where)
-        hashes = _with_key_hash(wanted, entry["keys"]).select(_KEY_HASH)
+        hashes = _with_key_hash(wanted, entry).select(_KEY_HASH)
         few = [row[_KEY_HASH] for row in hashes.take(_MAX_PUSHED_KEYS + 1)]
         if len(few) <= _MAX_PUSHED_KEYS:
             rows = rows.where(_is_any_hash(sorted(set(few))))
         elif is_small(hashes):
             rows = rows.join(F.broadcast(hashes), _KEY_HASH, "left_semi")
         else:
-            rows = narrowed(rows, hashes, _KEY_HASH)
+            scanned, rows = rows, narrowed(rows, hashes, _KEY_HASH)
+            if len(entry["segments"]) > 1 and outgrows_session(self.spark, expected_rows):
+                unfiltered = rows.count() if rows is scanned else 0
+                rows = spread(rows, max(expected_rows, unfiltered), *entry["keys"])
         return _newest(rows, entry).select(*_columns(entry))
 
     @contextmanager
@@ -185,13 +204,33 @@ class Transaction:
         themselves, and a large one is rewritten only once half its size has piled up after it.
         Within a file, rows are ``sorted_by`` any columns that lookups will filter on.
         """
-        sizes = self._declare(table, rows, keys)["bytes"]
-        keep = len(sizes) - 1
-        while keep > 0 and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
-            keep -= 1
-        if len(sizes) - keep >= SEGMENTS_PER_MERGE:
-            self._write_clustered(table, self.take_back(table, keep), keys, sorted_by)
-        self._write_clustered(table, rows, keys, sorted_by)
+        self._declare(table, rows, keys)
+        self._merge_recent(table, sorted_by)
+        hashed = _with_key_hash(rows, self._commit["tables"][table])
+        if not is_small(rows):
+            # Hashes are uniform, so equal ranges of them make even files without any sampling.
+            count = file_count(rows.sparkSession)
+            hashed = hashed.repartitionById(count, F.expr(hash_range(_KEY_HASH, count)))
+        self._write_sorted(table, hashed, sorted_by)
+
+    def upsert_clustered(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        sorted_by: Sequence[str] = (),
+        key_hash: str | None = None,
+        passing: Sequence[str] = (),
+    ) -> DataFrame:
+        """``upsert`` without a shuffle, for rows whose tasks hold ranges of the key's hash already.
+
+        A new table may get a ``key_hash`` of its own, as SQL over the keys. Returns the rows from
+        their files, with the ``passing`` columns, which do not become columns of the table.
+        """
+        entry = self._declare(table, rows.drop(*passing), keys, key_hash)
+        self._merge_recent(table, sorted_by)
+        path = self._write_sorted(table, _with_key_hash(rows, entry), sorted_by)
+        return self.store.spark.read.schema(rows.schema).parquet(path)
 
     def take_back(self, table: str, keep: int) -> DataFrame:
         """Unlist all but a table's first segments, and return their rows to be written anew."""
@@ -204,9 +243,11 @@ class Transaction:
         """The rows of the latest write to a table, from their files."""
         return _read(self.store, table, _part(self._commit["tables"][table], slice(-1, None)))
 
-    def _declare(self, table: str, rows: DataFrame, keys: Sequence[str]) -> dict:
+    def _declare(
+        self, table: str, rows: DataFrame, keys: Sequence[str], key_hash: str | None = None
+    ) -> dict:
         entry = {"schema": rows.schema.jsonValue(), "keys": list(keys), "segments": [], "bytes": []}
-        return self._commit["tables"].setdefault(table, entry)
+        return self._commit["tables"].setdefault(table, entry | {_KEY_HASH: key_hash})
 
     def _new_segment(self, table: str) -> str:
         segments = self._commit["tables"][table]["segments"]
@@ -215,18 +256,27 @@ class Transaction:
         self.written.append(path)
         return path
 
-    def _write_clustered(
-        self, table: str, rows: DataFrame, keys: Sequence[str], sorted_by: Sequence[str]
-    ) -> None:
-        """Hashes are uniform, so equal ranges of them make even files without any sampling."""
-        spark, hashed, path = self.store.spark, _with_key_hash(rows, keys), self._new_segment(table)
-        if not is_small(rows):
-            count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            file_number = F.expr(f"int((({_KEY_HASH} >> 32) + {2**31}) * {count} >> 32)")
-            hashed = hashed.repartitionById(count, file_number)
+    def _merge_recent(self, table: str, sorted_by: Sequence[str]) -> None:
+        """The files' ranges come from a sample, as a table's own hash need not be uniform."""
+        entry = self._commit["tables"][table]
+        sizes, keep = entry["bytes"], len(entry["bytes"]) - 1
+        while keep > 0 and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
+            keep -= 1
+        if len(sizes) - keep < SEGMENTS_PER_MERGE:
+            return
+        count = max(file_count(self.store.spark), sum(sizes[keep:]) // _MERGED_FILE_BYTES)
+        merged = _with_key_hash(self.take_back(table, keep), entry)
+        if not is_small(merged):
+            merged = merged.repartitionByRange(count, _KEY_HASH)
+        self._write_sorted(table, merged, sorted_by)
+
+    def _write_sorted(self, table: str, hashed: DataFrame, sorted_by: Sequence[str]) -> str:
+        spark, path = self.store.spark, self._new_segment(table)
         writer = hashed.sortWithinPartitions(*sorted_by, _KEY_HASH).write
-        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+        writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.parquet(path, compression=_COMPRESSION)
         self._commit["tables"][table]["bytes"].append(max(files.size(spark, path), _LEAST_BYTES))
+        return path
 
 
 def _read(store: Store, table: str, entry: dict) -> DataFrame:
@@ -263,8 +313,9 @@ def _columns(entry: dict) -> list[str]:
     return StructType.fromJson(entry["schema"]).names
 
 
-def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
+def _with_key_hash(rows: DataFrame, entry: dict) -> DataFrame:
+    own = entry.get(_KEY_HASH)
+    return rows.withColumn(_KEY_HASH, F.expr(own) if own else F.xxhash64(*entry["keys"]))
 
 
 def _is_any_hash(hashes: list[int]) -> str:

@@ -64,7 +64,7 @@ def track_directional_profiles(transfers: DataFrame, store: Store) -> DataStream
 
     def write(transaction: Transaction, batch: DataFrame) -> None:
         changed = add_legs(transaction, profile, salted_legs(batch))
-        transaction.upsert(DIRECTIONAL_PROFILES, changed.drop("is_new"), ["account"])
+        transaction.upsert_clustered(DIRECTIONAL_PROFILES, changed.drop("is_new"), ["account"])
 
     return into_store(transfers, store, write)
 

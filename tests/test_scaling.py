@@ -1,10 +1,19 @@
 """What keeps tasks, shuffles and workers small as the tables grow. All transfers are made up."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from mulescope.models import boosted_trees, shared_passes
 from mulescope.models.boosted_trees import BoostingSettings
+from mulescope.operators import directional, incremental
+from mulescope.operators.legs import salted_legs
+from mulescope.plans import sizes
+from mulescope.schemas import LEDGER
+from mulescope.sources.store import Store
+from tests.compare import assert_same_rows
+from tests.tables import frame, transfer
 
 
 def test_many_fits_share_out_the_cores_before_the_rows_are_cut_small(spark):
@@ -33,3 +42,20 @@ def test_trees_that_are_alike_share_one_visit_of_the_rows_and_all_sums_are_exact
     found = boosted_trees.level_sums(step, bins, labels, np.zeros(600))
     assert np.array_equal(found, np.concatenate(expected, axis=1))
     assert (len(list(boosted_trees._shared_groups(step, bins))) == 1) == alike
+
+
+@pytest.fixture
+def ledger_of(spark, as_if_large, configure):
+    """Makes ledgers without hubs, in a session whose tasks take 100 legs each."""
+    configure(sizes.SHUFFLED_ROWS_SETTING, "100")
+    return lambda count: frame(spark, LEDGER, [transfer(f"a{n}", f"b{n}") for n in range(count)])
+
+
+def test_a_larger_batch_is_merged_into_the_state_by_more_tasks(spark, ledger_of, tmp_path):
+    store, profile = Store(spark, str(tmp_path)), directional.definition()
+    for count, tasks in ((500, 10), (600, 12), (700, 14)):
+        with store.transaction() as transaction:
+            changed = incremental.add_legs(transaction, profile, salted_legs(ledger_of(count)))
+        assert len(list(Path(store.segments(incremental.TALLIES)[-1]).glob("*.parquet"))) == tasks
+    everything = ledger_of(500).union(ledger_of(600)).union(ledger_of(700))
+    assert_same_rows(changed.drop("is_new"), directional.directional_profile(everything))

@@ -17,6 +17,7 @@ from mulescope.operators import directional
 from mulescope.operators.legs import salted_legs
 from mulescope.operators.metrics import CLASS_COUNTS, THRESHOLDS, roc_auc
 from mulescope.operators.splits import ClassCounts
+from mulescope.operators.tallies import with_hours
 from mulescope.plans.scratch import materialize
 from mulescope.schemas import DEPTHWISE, DIRECTIONAL_FEATURES
 from mulescope.sources.csv_tables import write_csv
@@ -80,9 +81,11 @@ def _snapshots(
 ) -> DataFrame:
     """Per cutoff day, the profiles of the accounts not yet reported, labelled by what came next."""
     profile = replace(directional.definition(), keys=["cutoff_date", "account"])
-    legs = salted_legs(ledger.where(F.col("txn_date") < max(cutoff_dates))).shuffled()
-    # A leg is shuffled once, and only then repeated for the later cutoffs.
-    repeated = legs.withColumn("cutoff_date", F.explode(F.lit(sorted(set(cutoff_dates)))))
+    days = sorted(set(cutoff_dates))
+    legs = salted_legs(ledger.where(F.col("txn_date") < days[-1])).transform(with_hours)
+    # A leg is shuffled once, into tasks with room to repeat it for the later cutoffs.
+    shuffled = replace(legs, size=legs.size * len(days)).shuffled()
+    repeated = shuffled.withColumn("cutoff_date", F.explode(F.lit(days)))
     profiles = profile.describe(profile.totals(repeated.where("txn_date < cutoff_date")))
     reports = alerts.groupBy(F.col("acct").alias("account")).agg(F.min("event_date").alias("day"))
     return (

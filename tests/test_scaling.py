@@ -5,12 +5,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from mulescope.jobs import backtest
 from mulescope.models import boosted_trees, shared_passes
 from mulescope.models.boosted_trees import BoostingSettings
 from mulescope.operators import directional, incremental
 from mulescope.operators.legs import salted_legs
 from mulescope.plans import sizes
-from mulescope.schemas import LEDGER
+from mulescope.schemas import ALERTS, LEDGER
 from mulescope.sources.store import Store
 from tests.compare import assert_same_rows
 from tests.tables import frame, transfer
@@ -59,3 +60,9 @@ def test_a_larger_batch_is_merged_into_the_state_by_more_tasks(spark, ledger_of,
         assert len(list(Path(store.segments(incremental.TALLIES)[-1]).glob("*.parquet"))) == tasks
     everything = ledger_of(500).union(ledger_of(600)).union(ledger_of(700))
     assert_same_rows(changed.drop("is_new"), directional.directional_profile(everything))
+
+
+def test_the_backtest_has_tasks_for_the_legs_of_every_cutoff(spark, ledger_of):
+    alerts = frame(spark, ALERTS, [(1, "a1", 70)])
+    snapshots = backtest._snapshots(ledger_of(200), alerts, [31, 61, 91], 30)
+    assert snapshots.select("account").rdd.getNumPartitions() == 12

@@ -105,5 +105,4 @@ def _add_transfers(transaction: Transaction, transfers: DataFrame) -> DataFrame:
     """Add transfers to the ledger and the profiles, and return the profiles that they touch."""
     transaction.meanwhile(lambda: ledger_store.append_transfers(transaction, transfers))
     touched = add_legs(transaction, directional.definition(), salted_legs(transfers))
-    transaction.upsert(PROFILES, touched.drop("is_new"), ["account"])
-    return transaction.last_written(PROFILES)
+    return transaction.upsert_clustered(PROFILES, touched.drop("is_new"), ["account"])

@@ -193,7 +193,8 @@ class Transaction:
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, creating it if need be."""
         self._declare(table, rows, [])
-        rows.write.partitionBy(*partition_by).parquet(self._new_segment(table))
+        writer = rows.write.partitionBy(*partition_by)
+        writer.parquet(self._new_segment(table), compression=_COMPRESSION)
 
     def upsert(
         self, table: str, rows: DataFrame, keys: Sequence[str], sorted_by: Sequence[str] = ()

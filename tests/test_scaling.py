@@ -12,6 +12,7 @@ from mulescope.operators import directional, incremental
 from mulescope.operators.legs import salted_legs
 from mulescope.plans import sizes
 from mulescope.schemas import ALERTS, LEDGER
+from mulescope.sources import ledger_store
 from mulescope.sources.store import Store
 from tests.compare import assert_same_rows
 from tests.tables import frame, transfer
@@ -66,3 +67,11 @@ def test_the_backtest_has_tasks_for_the_legs_of_every_cutoff(spark, ledger_of):
     alerts = frame(spark, ALERTS, [(1, "a1", 70)])
     snapshots = backtest._snapshots(ledger_of(200), alerts, [31, 61, 91], 30)
     assert snapshots.select("account").rdd.getNumPartitions() == 12
+
+
+def test_stored_ids_take_far_less_room_than_their_text(spark, tmp_path):
+    one = frame(spark, LEDGER, [transfer("a", "b")]).drop("from_acct")
+    transfers = spark.range(20_000).selectExpr("md5(string(id)) AS from_acct").crossJoin(one)
+    with Store(spark, str(tmp_path)).transaction() as transaction:
+        ledger_store.append_transfers(transaction, transfers)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.7 * 32 * 20_000

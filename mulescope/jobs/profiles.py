@@ -84,4 +84,4 @@ def _refresh(
 
 def _upsert(transaction: Transaction, profiles: DataFrame, keys: list[str], change: str) -> None:
     marked = profiles.selectExpr("*", f"{change} AS change", f"{transaction.version} AS version")
-    transaction.upsert(PROFILES, marked.drop("is_new"), keys)
+    transaction.upsert_clustered(PROFILES, marked.drop("is_new"), keys)

@@ -75,3 +75,14 @@ def test_stored_ids_take_far_less_room_than_their_text(spark, tmp_path):
     with Store(spark, str(tmp_path)).transaction() as transaction:
         ledger_store.append_transfers(transaction, transfers)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.7 * 32 * 20_000
+
+
+def test_an_accounts_tallies_stay_together_but_a_hubs_are_spread(spark, as_if_large, tmp_path):
+    store = Store(spark, str(tmp_path))
+    legs = salted_legs(frame(spark, LEDGER, [transfer(f"a{n}", "hub") for n in range(200)]))
+    for _ in range(2):
+        with store.transaction() as transaction:
+            incremental.add_legs(transaction, directional.definition(), legs)
+        written = spark.read.parquet(store.segments(incremental.TALLIES)[-1])
+        places = written.select("account", "_metadata.file_name").distinct()
+        assert dict(places.groupBy("account").count().where("count > 1").collect()) == {"hub": 3}

@@ -107,13 +107,15 @@ class SaltedRows:
 
         Unless it is small and broadcast, a hot key's rows in it are repeated for each part.
         """
-        on = [self.key]
+        rows, on = self.rows, [self.key]
         if is_small(lookup):
-            lookup = F.broadcast(lookup)
-        elif self.parts:
+            return replace(self, rows=rows.join(F.broadcast(lookup), on, how))
+        if self.parts:
             salts = F.coalesce(F.sequence(F.lit(1), self._part_count()), F.lit([0]))
             lookup, on = lookup.withColumn(SALT, F.explode(salts)), [self.key, SALT]
-        return replace(self, rows=self.rows.join(lookup, on, how))
+        if outgrows_session(rows.sparkSession, self.size):
+            rows, lookup = self.shuffled(), spread(lookup, self.size, *on)
+        return replace(self, rows=rows.join(lookup, on, how))
 
     def shuffled(self) -> DataFrame:
         """The rows, with each ordinary key and each part of a hot one within one task."""

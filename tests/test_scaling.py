@@ -8,7 +8,7 @@ import pytest
 from mulescope.jobs import backtest
 from mulescope.models import boosted_trees, shared_passes
 from mulescope.models.boosted_trees import BoostingSettings
-from mulescope.operators import directional, incremental
+from mulescope.operators import cohorts, directional, incremental, pooled
 from mulescope.operators.legs import salted_legs
 from mulescope.plans import sizes
 from mulescope.schemas import ALERTS, LEDGER
@@ -86,3 +86,10 @@ def test_an_accounts_tallies_stay_together_but_a_hubs_are_spread(spark, as_if_la
         written = spark.read.parquet(store.segments(incremental.TALLIES)[-1])
         places = written.select("account", "_metadata.file_name").distinct()
         assert dict(places.groupBy("account").count().where("count > 1").collect()) == {"hub": 3}
+
+
+def test_snapshots_have_tasks_for_the_listed_accounts_legs_at_every_cutoff(ledger_of):
+    listed = ledger_of(300).selectExpr("from_acct AS acct")
+    ledger, members = ledger_of(1000), cohorts.snapshot_members(listed, [31, 61, 91, 121])
+    assert cohorts.member_legs(ledger, members).rows.rdd.getNumPartitions() == 12
+    assert pooled.pooled_profile(ledger, members).rdd.getNumPartitions() == 12

@@ -190,7 +190,7 @@ class KeyedRows:
 
     def aggregate(self, step: Step) -> DataFrame:
         """Apply a chain of ``groupBy`` steps whose groups all include the key."""
-        result = step(self.ordinary.repartition(self.key))
+        result = step(spread(self.ordinary, self.size, self.key))
         return result if self.hot is None else result.unionByName(step(self.hot))
 
     def with_totals(self, totals: Mapping[str, Column], within: Sequence[str] = ()) -> DataFrame:

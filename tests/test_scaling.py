@@ -8,7 +8,7 @@ import pytest
 from mulescope.jobs import backtest
 from mulescope.models import boosted_trees, shared_passes
 from mulescope.models.boosted_trees import BoostingSettings
-from mulescope.operators import cohorts, directional, incremental, pooled
+from mulescope.operators import cohorts, directional, incremental, pass_through, pooled
 from mulescope.operators.legs import salted_legs
 from mulescope.plans import sizes
 from mulescope.schemas import ALERTS, LEDGER
@@ -93,3 +93,8 @@ def test_snapshots_have_tasks_for_the_listed_accounts_legs_at_every_cutoff(ledge
     ledger, members = ledger_of(1000), cohorts.snapshot_members(listed, [31, 61, 91, 121])
     assert cohorts.member_legs(ledger, members).rows.rdd.getNumPartitions() == 12
     assert pooled.pooled_profile(ledger, members).rdd.getNumPartitions() == 12
+
+
+def test_twice_the_legs_get_twice_the_tasks_for_payment_delays(ledger_of):
+    results = [pass_through.payment_delays(ledger_of(count)) for count in (500, 1000)]
+    assert [rows.rdd.getNumPartitions() for rows in results] == [10, 20]

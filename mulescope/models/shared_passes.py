@@ -111,7 +111,7 @@ def grow_together(binned: DataFrame, models: Sequence[Growth], passes: int = 0)
                 blocks = checkpoint.advance(_with_trees(blocks, _steps(models, checkpointed, done)))
                 checkpointed = done
             steps = _steps(models, checkpointed, done)
-            outcomes = _one_pass(blocks, steps, parts, len(teams))
+            outcomes = _one_pass(blocks, steps, parts)
             features = sum(len(step.columns) for step in steps.values())
             seconds = (time.perf_counter() - started) / features
             for position, outcome in outcomes:
@@ -165,7 +165,7 @@ def _with_trees(blocks: RDD, steps: dict[int, Step]) -> RDD:
     return blocks.flatMap(apply)
 
 
-def _one_pass(blocks: RDD, steps: dict[int, Step], parts: int, teams: int) -> list[tuple]:
+def _one_pass(blocks: RDD, steps: dict[int, Step], parts: int) -> list[tuple]:
     """Per model's position, what ``grow_level`` makes of its sums over all the rows."""
 
     def sum_part(task: int, own_blocks: Iterator[tuple]) -> Iterator[tuple]:
@@ -181,6 +181,10 @@ def _one_pass(blocks: RDD, steps: dict[int, Step], parts: int, teams: int) -> li
         (position, part), sums = entry
         return (position, part // _PARTS_PER_SUM), sums
 
+    def merging_task(key: tuple) -> int:
+        position, part = key
+        return part * len(steps) + list(steps).index(position)
+
     def pick_splits(entry: tuple) -> tuple:
         (position, _), sums = entry
         return position, grow_level(steps[position], sums)
@@ -188,7 +192,8 @@ def _one_pass(blocks: RDD, steps: dict[int, Step], parts: int, teams: int) -> li
     partial, unmerged = blocks.mapPartitionsWithIndex(sum_part), parts
     while unmerged > 1:
         unmerged = math.ceil(unmerged / _PARTS_PER_SUM)
-        partial = partial.map(to_fewer_parts).reduceByKey(np.add, unmerged * teams)
+        tasks = min(unmerged * len(steps), blocks.context.defaultParallelism)
+        partial = partial.map(to_fewer_parts).reduceByKey(np.add, tasks, merging_task)
     picked = partial.map(pick_splits)
     outcomes = picked.collect()
     if parts > 1:

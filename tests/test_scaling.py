@@ -4,9 +4,10 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from mulescope.jobs import backtest
-from mulescope.models import boosted_trees, shared_passes
+from mulescope.models import boosted_trees, experiments, shared_passes
 from mulescope.models.boosted_trees import BoostingSettings
 from mulescope.operators import cohorts, directional, incremental, pass_through, pooled
 from mulescope.operators.legs import salted_legs
@@ -98,3 +99,30 @@ def test_snapshots_have_tasks_for_the_listed_accounts_legs_at_every_cutoff(ledge
 def test_twice_the_legs_get_twice_the_tasks_for_payment_delays(ledger_of):
     results = [pass_through.payment_delays(ledger_of(count)) for count in (500, 1000)]
     assert [rows.rdd.getNumPartitions() for rows in results] == [10, 20]
+
+
+@pytest.fixture
+def points(spark):
+    columns = "string(id) AS account", "int(id % 3 = 0) AS label", "id % 6 AS x", "id % 7 AS y"
+    return spark.range(400).selectExpr(*columns, "if(id < 300, 'train', 'validation') AS split")
+
+
+@pytest.fixture
+def merging_tasks(configure, monkeypatch) -> list[int]:
+    """The number of tasks of each merge of sums, with the rows dealt to all the cores."""
+    counts, reduce_by_key = [], RDD.reduceByKey
+
+    def counted(pairs, merge, tasks, *rest):
+        counts.append(tasks)
+        return reduce_by_key(pairs, merge, tasks, *rest)
+
+    configure(shared_passes.ROWS_PER_TASK_SETTING, "1")
+    monkeypatch.setattr(RDD, "reduceByKey", counted)
+    return counts
+
+
+def test_the_prefixes_sums_are_not_merged_by_one_task(spark, points, merging_tasks):
+    rankings = {"depthwise": ["x", "y"], "leaf_capped": ["y", "x"]}
+    presets = dict.fromkeys(rankings, BoostingSettings(1, 0.1, 1))
+    experiments.sweep_prefixes(points, rankings, presets)
+    assert merging_tasks[-1] == min(4, spark.sparkContext.defaultParallelism)

@@ -103,11 +103,14 @@ def grow_together(binned: DataFrame, models: Sequence[Growth], passes: int = 0)
     context, source = binned.sparkSession.sparkContext, binned.rdd
     parts = source.getNumPartitions()
     teams = _teams(models, context.defaultParallelism // parts)
-    blocks, checkpointed = context.union([_with_margins(source, team) for team in teams]), 0
+    # Python steps on both sides of the union would each hold a worker process of their own.
+    saved = _steps(models, 0, passes)
+    start = context.union([_with_trees(_with_margins(source, team), saved) for team in teams])
     with RollingCheckpoint(binned.sparkSession) as checkpoint:
+        blocks, checkpointed = checkpoint.advance(start), passes
         for done in remaining:
             started = time.perf_counter()
-            if done in remaining[::_PASSES_PER_CHECKPOINT]:
+            if done == checkpointed + _PASSES_PER_CHECKPOINT:
                 blocks = checkpoint.advance(_with_trees(blocks, _steps(models, checkpointed, done)))
                 checkpointed = done
             steps = _steps(models, checkpointed, done)

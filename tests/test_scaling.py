@@ -9,6 +9,7 @@ from pyspark import RDD
 from mulescope.jobs import backtest
 from mulescope.models import boosted_trees, experiments, shared_passes
 from mulescope.models.boosted_trees import BoostingSettings
+from mulescope.models.boosting import Fit, fit_boosters
 from mulescope.operators import cohorts, directional, incremental, pass_through, pooled
 from mulescope.operators.legs import salted_legs
 from mulescope.plans import sizes
@@ -126,3 +127,21 @@ def test_the_prefixes_sums_are_not_merged_by_one_task(spark, points, merging_tas
     presets = dict.fromkeys(rankings, BoostingSettings(1, 0.1, 1))
     experiments.sweep_prefixes(points, rankings, presets)
     assert merging_tasks[-1] == min(4, spark.sparkContext.defaultParallelism)
+
+
+@pytest.fixture
+def lineages(monkeypatch) -> list[str]:
+    """The lineage of each pass's blocks, last step first."""
+    seen, one_pass = [], shared_passes._one_pass
+
+    def watched(blocks, *arguments):
+        seen.append(blocks.toDebugString().decode())
+        return one_pass(blocks, *arguments)
+
+    monkeypatch.setattr(shared_passes, "_one_pass", watched)
+    return seen
+
+
+def test_one_python_worker_prepares_a_tasks_blocks(points, lineages):
+    fit_boosters(points, [Fit(BoostingSettings(1, 0.1, 1), ["x", "y"])])
+    assert lineages[0].count("PythonRDD[") == 1

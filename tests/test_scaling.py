@@ -145,3 +145,8 @@ def lineages(monkeypatch) -> list[str]:
 def test_one_python_worker_prepares_a_tasks_blocks(points, lineages):
     fit_boosters(points, [Fit(BoostingSettings(1, 0.1, 1), ["x", "y"])])
     assert lineages[0].count("PythonRDD[") == 1
+
+
+def test_twice_the_legs_get_twice_the_tasks_for_rolling_weeks(ledger_of):
+    results = [pass_through.rolling_week(ledger_of(count)) for count in (500, 1000)]
+    assert [rows.rdd.getNumPartitions() for rows in results] == [10, 20]

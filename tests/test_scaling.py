@@ -150,3 +150,9 @@ def test_one_python_worker_prepares_a_tasks_blocks(points, lineages):
 def test_twice_the_legs_get_twice_the_tasks_for_rolling_weeks(ledger_of):
     results = [pass_through.rolling_week(ledger_of(count)) for count in (500, 1000)]
     assert [rows.rdd.getNumPartitions() for rows in results] == [10, 20]
+
+
+def test_the_trials_sums_are_not_merged_by_one_task(spark, points, merging_tasks):
+    space, presets = {"small": {"l2": (1.0, 2.0, 3.0)}}, {"small": BoostingSettings(1, 0.1, 1)}
+    experiments.search_settings(points, {"small": ["x", "y"]}, space, presets)
+    assert merging_tasks[-1] == min(3, spark.sparkContext.defaultParallelism)

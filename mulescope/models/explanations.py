@@ -7,6 +7,7 @@ from mulescope.functions.numbers import double_literal, named, records
 from mulescope.models.boosting import Booster
 from mulescope.operators.feature_tables import feature_values
 from mulescope.plans.ordering import exact_percentiles
+from mulescope.plans.scratch import materialize
 
 
 def feature_effects(booster: Booster, profiles: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def feature_effects(booster: Booster, profiles: DataFrame, labelled: DataFrame)
     )
     shown = ["account", "feature", "feature_value", "typical_value", "score"]
     altered = {name: f"if(feature = '{name}', typical_value, {name})" for name in booster.features}
-    variants = booster.score(profiles).selectExpr("*", f"inline({choices})")
+    # In one plan, the two scorings would keep two Python workers alive for every task.
+    variants = materialize(booster.score(profiles)).selectExpr("*", f"inline({choices})")
     rescored = booster.score(variants.select(*shown, *named(altered)), "score_if_typical")
     strongest_first = Window.partitionBy("account").orderBy(F.desc("effect"), "feature")
     effects = rescored.selectExpr(*shown, "score - score_if_typical AS effect")

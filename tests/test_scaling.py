@@ -9,7 +9,8 @@ from pyspark import RDD
 from mulescope.jobs import backtest
 from mulescope.models import boosted_trees, experiments, shared_passes
 from mulescope.models.boosted_trees import BoostingSettings
-from mulescope.models.boosting import Fit, fit_boosters
+from mulescope.models.boosting import Booster, Fit, fit_boosters
+from mulescope.models.explanations import feature_effects
 from mulescope.operators import cohorts, directional, incremental, pass_through, pooled
 from mulescope.operators.legs import salted_legs
 from mulescope.plans import sizes
@@ -156,3 +157,9 @@ def test_the_trials_sums_are_not_merged_by_one_task(spark, points, merging_tasks
     space, presets = {"small": {"l2": (1.0, 2.0, 3.0)}}, {"small": BoostingSettings(1, 0.1, 1)}
     experiments.search_settings(points, {"small": ["x", "y"]}, space, presets)
     assert merging_tasks[-1] == min(3, spark.sparkContext.defaultParallelism)
+
+
+def test_explanations_take_one_python_worker_per_task(points, capsys):
+    booster = Booster(["x", "y"], boosted_trees.empty_trees(1, 1, "<f4"), [0.0, 0.0], 0.0)
+    feature_effects(booster, points, points).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

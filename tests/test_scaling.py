@@ -163,3 +163,8 @@ def test_explanations_take_one_python_worker_per_task(points, capsys):
     booster = Booster(["x", "y"], boosted_trees.empty_trees(1, 1, "<f4"), [0.0, 0.0], 0.0)
     feature_effects(booster, points, points).explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_twice_the_legs_get_twice_the_tasks_for_quick_transfers(ledger_of):
+    results = [directional.quick_transfers(ledger_of(count)) for count in (500, 1000)]
+    assert [rows.rdd.getNumPartitions() for rows in results] == [10, 20]

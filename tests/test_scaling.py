@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
 
@@ -168,3 +169,8 @@ def test_explanations_take_one_python_worker_per_task(points, capsys):
 def test_twice_the_legs_get_twice_the_tasks_for_quick_transfers(ledger_of):
     results = [directional.quick_transfers(ledger_of(count)) for count in (500, 1000)]
     assert [rows.rdd.getNumPartitions() for rows in results] == [10, 20]
+
+
+def test_the_folds_blocks_pass_no_second_python_worker(points, lineages):
+    experiments.out_of_fold_scores(points, BoostingSettings(1, 0.1, 1), ["x", "y"])
+    assert "UnionRDD" in lineages[0].splitlines()[0]

@@ -7,7 +7,7 @@ Guestrin, "XGBoost: A Scalable Tree Boosting System", KDD 2016.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +18,9 @@ NO_CUT = 255
 
 _LEAST_GAIN = 1e-6
 _CACHED_BYTES = 2**18
+_CACHED_ROWS = _CACHED_BYTES // 16
+# Beyond so many possible paths through the growing trees, only those taken get a number.
+_MOST_PATHS = 2**16
 # So many terms of a matrix product take about as long as adding one row to its cell.
 _PRODUCTS_PER_VISIT = 64
 
@@ -83,6 +86,34 @@ class Step(NamedTuple):
     growing: np.ndarray
     levels: list[int]
 
+    @property
+    def work(self) -> tuple:
+        """Steps that agree in this get the same sums from the same rows and margins."""
+        shape = self.settings.max_depth, self.settings.bins, tuple(self.columns), tuple(self.levels)
+        weights = self.positive_weight, self.total_weight
+        return *shape, *weights, self.unapplied.tobytes(), self.growing.tobytes()
+
+
+class Line:
+    """One feature's values. They are compared with a cut once, however many trees split there."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self.values, self._above = values, {}
+
+    def above(self, cut: float) -> np.ndarray:
+        """A packed bit per row: whether it goes right."""
+        if cut not in self._above:
+            self._above[cut] = np.packbits(self.values > cut)
+        return self._above[cut]
+
+
+Rows = np.ndarray | Sequence[Line]
+
+
+def as_lines(rows: Rows) -> Sequence[Line]:
+    """The rows in the form that lets several calls share their comparisons."""
+    return [*map(Line, rows)] if isinstance(rows, np.ndarray) else rows
+
 
 def empty_trees(count: int, depth: int, cut_type: str = "u1") -> np.ndarray:
     """Trees with a ``feature`` and a ``cut`` per inner node and a ``value`` per leaf."""
@@ -93,11 +124,15 @@ def empty_trees(count: int, depth: int, cut_type: str = "u1") -> np.ndarray:
     return trees
 
 
-def add_trees(margins: np.ndarray, trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def add_trees(margins: np.ndarray, trees: np.ndarray, rows: Rows) -> np.ndarray:
     """The rows' margins with the values of their leaves added, tree by tree."""
-    depth = trees.dtype["cut"].shape[0].bit_length()
+    depth, lines = trees.dtype["cut"].shape[0].bit_length(), as_lines(rows)
+    margins, stretches = margins.astype(float), _stretches(len(margins))
     for tree in trees:
-        margins = margins + tree["value"].take(_descend(tree, depth, rows), mode="wrap")
+        leaves, values = _descend(tree, depth, lines), tree["value"].copy()
+        for own in stretches:
+            some = margins[own]
+            some += values.take(leaves[own], mode="wrap")
     return margins
 
 
@@ -106,23 +141,40 @@ def probability(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margins, -700)))
 
 
-def level_sums(step: Step, bins: np.ndarray, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+def alike_fits(
+    steps: dict[int, Step], margins: dict[int, np.ndarray]
+) -> list[tuple[Step, np.ndarray, list[int]]]:
+    """The different steps on a block's margins, each with the positions of the fits that take it.
+
+    Fits that have been alike so far hold the very same array, which pickling preserves.
+    """
+    alike = {}
+    for position in margins.keys() & steps.keys():
+        step, own = steps[position], margins[position]
+        alike.setdefault((id(own), step.work), (step, own, []))[2].append(position)
+    return list(alike.values())
+
+
+def level_sums(step: Step, bins: Rows, labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
     """These rows' derivatives summed by feature, by open node of the growing trees, and by bin.
 
     Neighbouring trees divide the rows much alike. So the rows are summed once for several trees, by
     the groups that none of them divides, and a node's sums are put together from its groups'.
     """
-    bins, width = bins[step.columns], step.settings.bins
-    derivatives = _derivatives(step, labels, add_trees(margins, step.unapplied, bins))
-    sums, visited = [], np.empty(len(labels), np.intp)
-    for groups, members in _shared_groups(step, bins):
-        places, cells = groups * width, np.empty((members.shape[1], width), complex)
-        places = places.astype(np.min_scalar_type(cells.size))
-        sums.append(np.empty((len(bins), len(members), width), complex))
-        for line, of_nodes in zip(bins, sums[-1], strict=True):
-            cells[:], visited[:] = 0, places + line
-            np.add.at(cells.ravel(), visited, derivatives)
-            np.matmul(members, cells.view(float), out=of_nodes.view(float))
+    bins, width = as_lines(bins), step.settings.bins
+    lines, stretches = [bins[column] for column in step.columns], _stretches(len(labels))
+    margins = add_trees(margins, step.unapplied, lines)
+    derivatives = [_derivatives(step, labels[own], margins[own]) for own in stretches]
+    sums = []
+    for places, members in _shared_groups(step, lines):
+        sums.append(np.empty((len(lines), len(members), width), complex))
+        for features in _cache_sized(np.arange(len(lines)), members.shape[1] * width * 16):
+            cells = np.zeros((len(features), members.shape[1], width), complex)
+            for own, amounts in zip(stretches, derivatives, strict=True):
+                for feature, of_feature in zip(features, cells, strict=True):
+                    visited = (places[own] + lines[feature].values[own]).astype(np.intp)
+                    np.add.at(of_feature.ravel(), visited, amounts)
+            sums[-1][features] = (members @ cells.view(float)).view(complex)
     return np.concatenate(sums, axis=1)
 
 
@@ -148,22 +200,47 @@ def grow_level(step: Step, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return trees, gained
 
 
-def _shared_groups(step: Step, bins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per run of growing trees: each row's group, and a matrix of open nodes by groups in them.
+def _shared_groups(step: Step, bins: Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per run of growing trees: each row's group's first cell, and open nodes by groups in them.
 
     A run ends before the tree with which its groups would cost more than another visit of the rows.
+    The groups are worked out on one row of each path through all the trees.
     """
-    undivided = np.zeros(bins.shape[1], np.intp), np.zeros((0, 1))
+    lines, width = as_lines(bins), step.settings.bins
+    trees = list(zip(step.growing, step.levels, strict=True))
+    reached = [_descend(tree, level, lines) for tree, level in trees]
+    paths = _paths(reached, step.levels)
+    examples = np.full(paths.max() + 1, -1)
+    examples[paths] = np.arange(len(paths))
+    taken = np.flatnonzero(examples >= 0)
+
+    def of_rows(groups: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.zeros(len(examples), np.min_scalar_type(members.shape[1] * width))
+        places[taken] = groups * width
+        return places.take(paths, mode="wrap"), members
+
+    undivided = np.zeros(len(taken), np.intp), np.zeros((0, 1))
     groups, members = undivided
-    for number, level in enumerate(step.levels):
-        nodes = _descend(step.growing[number], level, bins)
-        open_nodes = np.flatnonzero(_is_open(step.growing[number], level))
+    for (tree, level), all_nodes in zip(trees, reached, strict=True):
+        nodes, open_nodes = all_nodes[examples[taken]], np.flatnonzero(_is_open(tree, level))
         finer = _divided(groups, members, nodes, open_nodes)
-        if len(members) and finer[1].size * step.settings.bins > _PRODUCTS_PER_VISIT * len(nodes):
-            yield groups, members
+        if len(members) and finer[1].size * width > _PRODUCTS_PER_VISIT * len(paths):
+            yield of_rows(groups, members)
             finer = _divided(*undivided, nodes, open_nodes)
         groups, members = finer
-    yield groups, members
+    yield of_rows(groups, members)
+
+
+def _paths(reached: list[np.ndarray], levels: list[int]) -> np.ndarray:
+    """A number per row, the same for just those rows that reach the same node in every tree."""
+    paths, count = reached[0], 2 ** levels[0]
+    for nodes, level in zip(reached[1:], levels[1:], strict=True):
+        count <<= level
+        paths = paths.astype(np.min_scalar_type(count), copy=False) * 2**level + nodes
+        if count > _MOST_PATHS:
+            taken, paths = np.unique(paths, return_inverse=True)
+            count = len(taken)
+    return paths.astype(np.intp)
 
 
 def _divided(
@@ -185,10 +262,13 @@ def _derivatives(step: Step, labels: np.ndarray, margins: np.ndarray) -> np.ndar
     So the sums depend neither on the order of the rows nor on how they are dealt to tasks.
     """
     scale = 2.0 ** (52 - math.ceil(math.log2(step.total_weight)))
-    chance, weights = probability(margins), np.where(labels, step.positive_weight * scale, scale)
+    chance, positives = probability(margins), np.flatnonzero(labels != 0)
     parts = np.empty((len(labels), 2))
-    np.multiply(weights, chance - labels, out=parts[:, 0])
-    np.multiply(weights * chance, 1 - chance, out=parts[:, 1])
+    slopes, curvatures = parts.T
+    np.multiply(chance, scale, out=slopes)
+    slopes[positives] *= step.positive_weight
+    np.multiply(slopes, 1 - chance, out=curvatures)
+    slopes[positives] = step.positive_weight * scale * (chance[positives] - 1)
     np.rint(parts, out=parts)
     parts *= 1 / scale
     return parts.view(complex).ravel()
@@ -229,25 +309,34 @@ def _is_open(tree: np.void, level: int) -> np.ndarray:
     return is_open
 
 
-def _descend(tree: np.void, level: int, rows: np.ndarray) -> np.ndarray:
+def _descend(tree: np.void, level: int, lines: Sequence[Line]) -> np.ndarray:
     """The node of a level that each row reaches.
 
-    All splits above the level are evaluated, and folded from the bottom up. On bytes that is
-    quicker than following each row's own path, and one split at a time stays in the cache.
+    A node's rows are a set of packed bits, which its split divides. That is far quicker than
+    following each row's own path.
     """
-    features, cuts = tree["feature"].tolist(), tree["cut"]
-    is_split = (cuts != (NO_CUT if cuts.dtype == np.uint8 else np.inf)).tolist()
-    inner, kind = 2**level - 1, np.min_scalar_type(2**level - 1)
-    reached = [None] * inner + list(np.arange(2**level, dtype=kind))
-    for node in reversed(range(inner)):
-        right, left = reached.pop(), reached.pop()
-        if is_split[node]:
-            turns = (rows[features[node]] > cuts[node]).view(np.uint8).astype(kind, copy=False)
-            if node < inner // 2:
-                turns *= right - left
-            left = np.add(turns, left, out=turns)
-        reached[node] = left
-    return reached[0] if reached[0].ndim else np.zeros(rows.shape[1], kind)
+    features, cuts, count = tree["feature"].tolist(), tree["cut"].tolist(), len(lines[0].values)
+    no_cut = NO_CUT if tree["cut"].dtype == np.uint8 else np.inf
+    reached = np.zeros(count, np.min_scalar_type(2**level - 1))
+    everyone = np.full(math.ceil(count / 8), 255, np.uint8)
+    held = {0: everyone}
+    for _ in range(level):
+        turns, below = np.zeros(len(everyone), np.uint8), {}
+        for node, rows in held.items():
+            if cuts[node] != no_cut:
+                below[2 * node + 2] = right = rows & lines[features[node]].above(cuts[node])
+                turns |= right
+                rows ^= right
+            below[2 * node + 1] = rows
+        held = below
+        reached += reached
+        reached += np.unpackbits(turns, count=count)
+    return reached
+
+
+def _stretches(rows: int) -> list[slice]:
+    """So many rows in stretches whose derivatives stay within the processor's cache."""
+    return [slice(first, first + _CACHED_ROWS) for first in range(0, rows, _CACHED_ROWS)]
 
 
 def _cache_sized(items: np.ndarray, bytes_each: int) -> list[np.ndarray]:

@@ -6,19 +6,31 @@ are picked where the total lands, and only the new tree levels come back to the
 
 The blocks of binned rows carry each fit's margins. They are an RDD, as in Spark ML's own trees:
 they are opaque to Catalyst, and a pass is often over sooner than a query could be planned.
+
+Fits that have grown the very same trees so far share one array of margins and one visit of the
+rows. Each still picks its own splits, and they part ways at the first one that differs.
 """
 
 import math
 import time
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from mulescope.models import boosted_trees
-from mulescope.models.boosted_trees import BoostingSettings, Step, add_trees, grow_level, level_sums
+from mulescope.models.boosted_trees import (
+    BoostingSettings,
+    Step,
+    add_trees,
+    alike_fits,
+    as_lines,
+    grow_level,
+    level_sums,
+)
 from mulescope.operators.splits import ClassCounts
 from mulescope.plans import workers
 from mulescope.plans.scratch import RollingCheckpoint
@@ -38,8 +50,9 @@ _FITS_PER_TEAM = 4
 # A team's sums take 16 bytes a cell.
 _CELLS_PER_TEAM = 2**22
 _PARTS_PER_SUM = 32
-# In between, each pass applies the trees finished since the checkpoint anew.
-_PASSES_PER_CHECKPOINT = 16
+# In between, each pass applies the trees finished since the last update of the margins anew.
+_PASSES_PER_UPDATE = 4
+_PASSES_PER_CHECKPOINT = 4 * _PASSES_PER_UPDATE
 
 
 @dataclass
@@ -59,7 +72,7 @@ class Growth:
         """The most sums that a pass takes for this model."""
         return len(self.columns) * 2**self.settings.max_depth * self.settings.bins
 
-    def step(self, checkpointed: int, passes: int) -> Step:
+    def step(self, updated: int, passes: int) -> Step:
         """This model's part in the next pass, on margins as of an earlier number of passes."""
         first, levels = self.settings.finished_trees(passes), self.settings.levels(passes)
         return Step(
@@ -67,7 +80,7 @@ class Growth:
             self.columns,
             self.classes.positive_weight,
             2 * self.classes.negatives,
-            self.trees[self.settings.finished_trees(checkpointed) : first],
+            self.trees[self.settings.finished_trees(updated) : first],
             self.trees[first : first + len(levels)],
             levels,
         )
@@ -107,13 +120,14 @@ def grow_together(binned: DataFrame, models: Sequence[Growth], passes: int = 0)
     saved = _steps(models, 0, passes)
     start = context.union([_with_trees(_with_margins(source, team), saved) for team in teams])
     with RollingCheckpoint(binned.sparkSession) as checkpoint:
-        blocks, checkpointed = checkpoint.advance(start), passes
+        blocks, updated = checkpoint.advance(start), passes
         for done in remaining:
             started = time.perf_counter()
-            if done == checkpointed + _PASSES_PER_CHECKPOINT:
-                blocks = checkpoint.advance(_with_trees(blocks, _steps(models, checkpointed, done)))
-                checkpointed = done
-            steps = _steps(models, checkpointed, done)
+            if done == updated + _PASSES_PER_UPDATE:
+                blocks = _with_trees(blocks, _steps(models, updated, done))
+                checkpoint.advance(blocks, durable=(done - passes) % _PASSES_PER_CHECKPOINT == 0)
+                updated = done
+            steps = _steps(models, updated, done)
             outcomes = _one_pass(blocks, steps, parts)
             features = sum(len(step.columns) for step in steps.values())
             seconds = (time.perf_counter() - started) / features
@@ -123,22 +137,30 @@ def grow_together(binned: DataFrame, models: Sequence[Growth], passes: int = 0)
             yield done + 1
 
 
-def _steps(models: Sequence[Growth], checkpointed: int, passes: int) -> dict[int, Step]:
+def _steps(models: Sequence[Growth], updated: int, passes: int) -> dict[int, Step]:
     return {
-        position: model.step(checkpointed, passes)
+        position: model.step(updated, passes)
         for position, model in enumerate(models)
         if passes < model.settings.passes
     }
 
 
 def _teams(models: Sequence[Growth], spare_cores: int) -> list[dict[int, int]]:
-    """Deal the models out, back and forth by size. A team maps their positions to row sets."""
+    """Deal the models out, back and forth by size. A team maps their positions to row sets.
+
+    Models that differ only in the least weight of a leaf are often alike on many rows. They are
+    dealt together if that still leaves enough to even out the teams.
+    """
     needed = math.ceil(sum(model.cells for model in models) / _CELLS_PER_TEAM)
     teams = [{} for _ in range(min(max(spare_cores, needed), len(models)))]
-    turns = teams + teams[::-1]
+    turns, kin = teams + teams[::-1], defaultdict(dict)
     by_size = sorted(enumerate(models), key=lambda pair: (pair[1].settings.passes, pair[1].cells))
-    for turn, (position, model) in enumerate(reversed(by_size)):
-        turns[turn % len(turns)][position] = model.row_set
+    for position, model in reversed(by_size):
+        kind = replace(model.settings, min_child_weight=1.0), model.row_set, *model.columns
+        kin[kind][position] = model.row_set
+    alone = [{position: model.row_set} for position, model in reversed(by_size)]
+    for turn, dealt in enumerate(kin.values() if len(kin) >= len(turns) else alone):
+        turns[turn % len(turns)].update(dealt)
     return teams
 
 
@@ -158,11 +180,11 @@ def _with_trees(blocks: RDD, steps: dict[int, Step]) -> RDD:
 
     def apply(block: tuple) -> Iterator[tuple]:
         bins, labels, margins = block
-        if current := {
-            position: add_trees(margins[position], step.unapplied, bins[step.columns])
-            for position, step in steps.items()
-            if position in margins
-        }:
+        lines, current = as_lines(bins), {}
+        for step, before, positions in alike_fits(steps, margins):
+            after = add_trees(before, step.unapplied, [lines[column] for column in step.columns])
+            current |= dict.fromkeys(positions, after)
+        if current:
             yield bins, labels, current
 
     return blocks.flatMap(apply)
@@ -175,9 +197,11 @@ def _one_pass(blocks: RDD, steps: dict[int, Step], parts: int) -> list[tuple]:
         workers.freeze_imports()
         totals = {}
         for bins, labels, margins in own_blocks:
-            for position in margins.keys() & steps.keys():
-                sums = level_sums(steps[position], bins, labels, margins[position])
-                totals[position] = sums + totals[position] if position in totals else sums
+            lines = as_lines(bins)
+            for step, own_margins, positions in alike_fits(steps, margins):
+                sums = level_sums(step, lines, labels, own_margins)
+                for position in positions:
+                    totals[position] = sums + totals[position] if position in totals else sums
         return (((position, task % parts), sums) for position, sums in totals.items())
 
     def to_fewer_parts(entry: tuple) -> tuple:

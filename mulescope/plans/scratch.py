@@ -64,24 +64,32 @@ class RollingCheckpoint(AbstractContextManager):
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._states: list[RDD] = []
+        self._cached: list[RDD] = []
+        self._written: list[RDD] = []
         folder = shared_folder(spark)
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(folder)
 
-    def advance(self, state: RDD) -> RDD:
-        """Make this the current state. A job must have used the one before."""
+    def advance(self, state: RDD, durable: bool = True) -> RDD:
+        """Make this the current state. A job must have used the one before.
+
+        A state that is not ``durable`` is only cached, and if lost follows from the last that was.
+        """
         self._release(keep=1)
-        state.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        self._states.append(state)
+        self._cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+        if durable:
+            state.checkpoint()
+            self._written.append(state)
         return state
 
     def __exit__(self, *error: object) -> None:
         self._release(keep=0)
 
     def _release(self, keep: int) -> None:
-        while len(self._states) > keep:
-            if path := self._states.pop(0).unpersist().getCheckpointFile():
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+        while len(self._written) > keep:
+            if path := self._written.pop(0).getCheckpointFile():
                 file_system, location = files.locate(self._spark, path)
                 file_system.delete(location, True)
 

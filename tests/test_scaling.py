@@ -174,3 +174,53 @@ def test_twice_the_legs_get_twice_the_tasks_for_quick_transfers(ledger_of):
 def test_the_folds_blocks_pass_no_second_python_worker(points, lineages):
     experiments.out_of_fold_scores(points, BoostingSettings(1, 0.1, 1), ["x", "y"])
     assert "UnionRDD" in lineages[0].splitlines()[0]
+
+
+def test_fits_share_their_sums_until_they_differ_and_equal_their_separate_fits(points, monkeypatch):
+    visits, one_pass = [], shared_passes._one_pass
+
+    def watched(blocks, steps, parts):
+        [(_, _, margins)] = blocks.collect()
+        visits.append(sorted(sorted(fits) for *_, fits in boosted_trees.alike_fits(steps, margins)))
+        return one_pass(blocks, steps, parts)
+
+    fits = [Fit(BoostingSettings(5, 0.1, 2, min_child_weight=w), ["x", "y"]) for w in (1, 2, 50)]
+    separate = [fit_boosters(points, [fit])[0].trees.tobytes() for fit in fits]
+    monkeypatch.setattr(shared_passes, "_one_pass", watched)
+    monkeypatch.setattr(shared_passes, "_teams", lambda *_: [dict.fromkeys(range(3), 0)])
+    assert [booster.trees.tobytes() for booster in fit_boosters(points, fits)] == separate
+    assert (visits[0], visits[-1]) == ([[0, 1, 2]], [[0, 1], [2]])
+
+
+def test_trials_that_may_stay_alike_join_the_same_team_unless_cores_would_idle():
+    trials = [BoostingSettings(9, 0.1, d, min_child_weight=w) for d in (2, 3, 4, 5) for w in (1, 9)]
+    models = [shared_passes.Growth(settings, 0, [0], None, None, None) for settings in trials]
+    assert sorted(map(sorted, shared_passes._teams(models, 2))) == [[0, 1, 6, 7], [2, 3, 4, 5]]
+    assert [*map(len, shared_passes._teams(models, 8))] == [1] * 8
+
+
+def test_a_pass_applies_only_a_few_finished_trees_anew(points, monkeypatch):
+    unapplied, one_pass = [], shared_passes._one_pass
+
+    def watched(blocks, steps, parts):
+        unapplied.append(len(steps[0].unapplied))
+        return one_pass(blocks, steps, parts)
+
+    monkeypatch.setattr(shared_passes, "_one_pass", watched)
+    fit_boosters(points, [Fit(BoostingSettings(10, 0.1, 1), ["x", "y"])])
+    assert max(unapplied) == 3
+
+
+def test_deep_trees_that_grow_together_get_the_sums_that_each_would_get_alone():
+    draw, trees, levels = np.random.default_rng(0), boosted_trees.empty_trees(4, 10), [9, 8, 7, 6]
+    for field, limit in {"feature": 5, "cut": 7}.items():
+        trees[field] = draw.integers(0, limit, trees[field].shape)
+    bins, labels = draw.integers(0, 8, (5, 40_001), np.uint8), draw.integers(0, 2, 40_001, np.uint8)
+    settings, margins = BoostingSettings(4, 0.1, 10, bins=8), draw.normal(size=40_001)
+
+    def sums(own: slice) -> np.ndarray:
+        step = boosted_trees.Step(settings, [*range(5)], 3, 2e5, trees[:0], trees[own], levels[own])
+        return boosted_trees.level_sums(step, bins, labels, margins)
+
+    alone = [sums(slice(number, number + 1)) for number in range(4)]
+    assert np.array_equal(sums(slice(4)), np.concatenate(alone, axis=1))
